@@ -16,10 +16,15 @@ def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> D
     from that grouping, which buys the split for one more shuffle of the smaller side.
     Null keys still match nothing.
     """
-    twins = {name: f"_matched_{name}" for name in key}
     known = table.where(" AND ".join(f"`{name}` IS NOT NULL" for name in key))
+    return join_null_safe(rows, known, *key, how=how)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, *key: str, how: str = "left") -> DataFrame:
+    """Join on the `key` columns with null as a value, keeping the left side's copy of them."""
+    twins = {name: f"_matched_{name}" for name in key}
     condition = F.expr(" AND ".join(f"`{name}` <=> `{twin}`" for name, twin in twins.items()))
-    return rows.join(known.withColumnsRenamed(twins), condition, how).drop(*twins.values())
+    return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
 def flag_known(rows: DataFrame, column: str, known: DataFrame, flag: str) -> DataFrame:
@@ -28,9 +33,15 @@ def flag_known(rows: DataFrame, column: str, known: DataFrame, flag: str) -> Dat
     return lookup(rows, values, column).withColumn(flag, F.isnotnull(flag))
 
 
-def stack(*frames: DataFrame) -> DataFrame:
-    """All rows of all frames, by column name; a column that a frame lacks is null."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+def without(rows: DataFrame, done: DataFrame | None, *key: str) -> DataFrame:
+    """The rows whose `key` is not in `done`; all of them if nothing has been done yet."""
+    return rows if done is None else rows.join(done.select(*key), list(key), "left_anti")
+
+
+def stack(*frames: DataFrame | None) -> DataFrame:
+    """All rows of the frames that exist, by column name; a column that a frame lacks is null."""
+    present = [frame for frame in frames if frame is not None]
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), present)
 
 
 def side_by_side(*totals: DataFrame) -> DataFrame:

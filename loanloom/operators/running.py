@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions import ColumnOrName
 from loanloom.functions.money import or_zero
+from loanloom.operators.joins import join_null_safe
 from loanloom.operators.slices import SLICE, slice_groups
 
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
@@ -113,7 +114,7 @@ def measure(
     if sliced.any_cut:
         types = dict(result.dtypes)
         inherited = F.broadcast(_inherited(sliced.rows, keys, order, measures))
-        result = result.join(inherited, [*keys, SLICE], "left").withColumns(
+        result = join_null_safe(result, inherited, *keys, SLICE).withColumns(
             {
                 name: each.combine(F.col(name), F.col(f"_inherited.{name}")).cast(types[name])
                 for name, each in measures.items()

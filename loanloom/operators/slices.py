@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanloom.operators.joins import join_null_safe
 from loanloom.session import materialize_measuring
 
 SLICE = "_slice"
@@ -87,7 +88,7 @@ def _number_slices(
 ) -> DataFrame:
     """Count the cuts at or before each row, by a binary search unrolled into projections."""
     if keys:
-        rows, positions = rows.join(F.broadcast(cuts), list(keys), "left"), F.col("_cuts")
+        rows, positions = join_null_safe(rows, F.broadcast(cuts), *keys), F.col("_cuts")
     else:
         positions = cuts.scalar()
     rows = rows.withColumn(SLICE, F.when(positions.isNotNull(), 0))

@@ -24,6 +24,18 @@ def earliest(
     return _pick("min_by", rows, key, by, extra)
 
 
+def compacted(versions: DataFrame, keep_first: bool = False, **extra: Column) -> DataFrame:
+    """One row per `id`, with when it first appeared and how many versions and repeats it had."""
+    distinct_versions = F.count_distinct("updated_at")
+    return (earliest if keep_first else latest)(
+        versions,
+        first_updated_at=F.min("updated_at"),
+        versions=distinct_versions,
+        repeats_dropped=F.count("*") - distinct_versions,
+        **extra,
+    )
+
+
 def _pick(
     function: str, rows: DataFrame, key: Sequence[str], by: str, extra: dict[str, Column]
 ) -> DataFrame:

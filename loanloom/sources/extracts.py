@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.operators.versions import latest
-from loanloom.sources.schemas import MIXED_CASE_COLUMNS, SCHEMAS
+from loanloom.sources.schemas import MIXED_CASE_COLUMNS, REPEATING_FEEDS, SCHEMAS, VERSIONED_TABLES
 
 
 class SourceError(ValueError):
@@ -15,8 +15,10 @@ class SourceError(ValueError):
 
 def lower_codes(rows: DataFrame) -> DataFrame:
     """Lower-case statuses, roles and other codes, so that jobs compare them plainly."""
-    coded = [name for name in rows.columns if name in MIXED_CASE_COLUMNS]
-    return rows.withColumns({name: F.lower(name) for name in coded})
+    lowered = {name: F.lower(name) for name in rows.columns if name in MIXED_CASE_COLUMNS}
+    if "kyc" in rows.columns:
+        lowered["kyc"] = F.col("kyc").withField("status", F.lower("kyc.status"))
+    return rows.withColumns(lowered)
 
 
 @dataclass(frozen=True)
@@ -38,13 +40,20 @@ class Extracts:
         """Every row of the table, with its codes in lower case."""
         return lower_codes(self.raw(table))
 
+    def records(self, table: str) -> DataFrame:
+        """One row per record: the current version of it, or one of its copies."""
+        rows = self.read(table)
+        if table in VERSIONED_TABLES:
+            return latest(rows)
+        return rows.dropDuplicates(rows.columns[:1]) if table in REPEATING_FEEDS else rows
+
     def users(self) -> DataFrame:
         """The current version of each user."""
-        return latest(self.read("app_user"))
+        return self.records("app_user")
 
     def loans(self) -> DataFrame:
         """The current version of each loan."""
-        return latest(self.read("loan"))
+        return self.records("loan")
 
     def verified(self, table: str) -> DataFrame:
         """The raw table, after checking that no declared column would silently read as null."""

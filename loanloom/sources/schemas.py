@@ -63,5 +63,9 @@ SCHEMAS = {
         rate_date date, source string""",
 }
 
+# Tables that hold one row per version of a record, and feeds that may deliver a row again.
+VERSIONED_TABLES = ("app_user", "loan")
+REPEATING_FEEDS = ("payment", "transaction_ledger", "audit_log", "ops_event")
+
 # The coded columns that the source systems write in mixed case.
 MIXED_CASE_COLUMNS = ("role", "status", "transaction_type", "action", "outcome", "step_type")

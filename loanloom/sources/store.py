@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanloom.operators.joins import where_within
 from loanloom.session import in_parallel, work_folder
 from loanloom.sources.files import Folder
 
@@ -28,7 +29,7 @@ _MAX_COMMITS = 10**9
 
 @dataclass(frozen=True)
 class Write:
-    """New rows for one table; build it with `append`, `replace`, `replace_where` or `upsert`."""
+    """New rows for one table; build it with one of the functions below."""
 
     table: str
     rows: DataFrame
@@ -62,6 +63,14 @@ def replace_where(
     )
 
 
+def replace_run(
+    table: str, rows: DataFrame, run_id: int, abandoned_runs: Sequence[int] = ()
+) -> Write:
+    """Store the rows under `run_id`, in place of that run's earlier rows and of abandoned runs'."""
+    stamped = rows.selectExpr(f"{run_id:d} AS run_id", "*")
+    return replace_where(table, stamped, "run_id", [run_id, *abandoned_runs])
+
+
 def upsert(
     table: str, rows: DataFrame, key: Sequence[str], time_column: str | None = None
 ) -> Write:
@@ -99,38 +108,66 @@ class TableStore:
     def read(self, table: str, since: date | datetime | None = None) -> DataFrame:
         """The table's rows; with `since`, those from that time on, leaving older files unopened."""
         entry = self._tables[table]
-        schema = StructType.fromJson(entry["schema"])
         parts = [part for part in entry["parts"] if since is None or part["newest"] >= str(since)]
-        if not parts:
-            return self.spark.createDataFrame([], schema).limit(0)
-        base = f"{self.root}/{table}"
-        reader = self.spark.read.schema(StructType(list(schema)).add(_PART, "string"))
-        rows = reader.option("basePath", base).parquet(*[f"{base}/{_PART}={p['id']}" for p in parts])
+        rows = self._scan(table, parts)
         if since is not None:
-            column = schema[entry["time_column"]]
-            rows = rows.where(F.col(column.name) >= F.lit(str(since)).cast(column.dataType))
-        for part in parts:
-            if part["dropped"]:
-                is_dropped = F.col(entry["replaced_column"]).cast("string").isin(part["dropped"])
-                rows = rows.where(~((F.col(_PART) == part["id"]) & is_dropped))
+            rows = where_within(rows, entry["time_column"], low=since)
         if entry["key"] and len(parts) > 1:
             newest_first = Window.partitionBy(*entry["key"]).orderBy(F.desc(_PART))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return rows.select(schema.names)
+        return rows.select([field["name"] for field in entry["schema"]["fields"]])
+
+    def read_where(self, table: str, value: int | date) -> DataFrame:
+        """The rows that `replace_where` stored for one day or run, leaving other files unopened."""
+        entry = self._tables[table]
+        rows = self._scan(table, [part for part in entry["parts"] if str(value) in part["values"]])
+        return where_within(rows, entry["replaced_column"], value, value).drop(_PART)
 
     def commit(self, *writes: Write) -> dict[str, int]:
         """Run the writes side by side, publish all or none, and return each table's new rows."""
         part_id = f"{self.commits + 1:010d}-{uuid.uuid4().hex[:12]}"
         parts = in_parallel(self.spark, lambda write: self._write(write, part_id), writes)
-        changed = {write.table: self._entry(write, part) for write, part in zip(writes, parts)}
-        self.publish({**self._tables, **changed})
+        self.publish({write.table: self._entry(write, part) for write, part in zip(writes, parts)})
         return {write.table: part["rows"] for write, part in zip(writes, parts)}
 
-    def publish(self, tables: dict) -> None:
+    def publish(self, changed: dict) -> None:
         """Rename the next manifest into place: the one step at which a commit takes effect."""
+        tables = self._tables | changed
         self._folder.publish_text(_manifest(self.commits + 1), json.dumps(tables))
         self._tables, self.commits = tables, self.commits + 1
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many small commits have built as a single part."""
+        entry = self._tables[table]
+        values = [value for part in entry["parts"] for value in part["values"]]
+        layout = {name: entry[name] for name in entry.keys() - {"schema", "parts"}}
+        rows = self.read(table)
+        self.commit(Write(table, rows, keeps_stored=False, replaced_values=values, **layout))
+
+    def unused_folders(self) -> list[str]:
+        """Superseded and abandoned parts, for a retention policy to remove while no job runs."""
+        used = {
+            f"{table}/{_PART}={part['id']}"
+            for table, entry in self._tables.items()
+            for part in entry["parts"]
+        }
+        found = self._folder.glob(f"*/{_PART}=*")
+        return [f"{self.root}/{name}" for name in found if name not in used]
+
+    def _scan(self, table: str, parts: list[dict]) -> DataFrame:
+        entry = self._tables[table]
+        schema = StructType.fromJson(entry["schema"]).add(_PART, "string")
+        if not parts:
+            return self.spark.createDataFrame([], schema).limit(0)
+        base = f"{self.root}/{table}"
+        folders = [f"{base}/{_PART}={part['id']}" for part in parts]
+        rows = self.spark.read.schema(schema).option("basePath", base).parquet(*folders)
+        for part in parts:
+            if part["dropped"]:
+                is_dropped = F.col(entry["replaced_column"]).cast("string").isin(part["dropped"])
+                rows = rows.where(~((F.col(_PART) == part["id"]) & is_dropped))
+        return rows
+
     def _write(self, write: Write, part_id: str) -> dict:
         written = Observation()
         newest = F.max(write.time_column or F.lit(None)).alias("newest")
@@ -165,24 +202,6 @@ class TableStore:
             "parts": parts + [new_part] if new_part["rows"] else parts,
         }
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table that many small commits have built as a single part."""
-        entry = self._tables[table]
-        values = [value for part in entry["parts"] for value in part["values"]]
-        layout = {name: entry[name] for name in entry.keys() - {"schema", "parts"}}
-        rows = self.read(table)
-        self.commit(Write(table, rows, keeps_stored=False, replaced_values=values, **layout))
-
-    def unused_folders(self) -> list[str]:
-        """Superseded and abandoned parts, for a retention policy to remove while no job runs."""
-        used = {
-            f"{table}/{_PART}={part['id']}"
-            for table, entry in self._tables.items()
-            for part in entry["parts"]
-        }
-        found = self._folder.glob(f"*/{_PART}=*")
-        return [f"{self.root}/{name}" for name in found if name not in used]
-
 
 def _manifest(commit: int) -> str:
     return f"_commits/{commit:010d}.json"
