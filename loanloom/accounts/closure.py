@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.audit import history
-from loanloom.operators.joins import flag_known, lookup, stack
+from loanloom.operators.joins import flag_known, id_set, lookup, stack
 from loanloom.operators.versions import latest
 from loanloom.session import materialize
 from loanloom.sources.extracts import lower_codes
@@ -52,8 +52,8 @@ def purge(store: TableStore, tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     current = {**tables, "loan": latest(tables["loan"])}
     requested = materialize(_requested_users(current))
-    user_ids = requested.where("NOT is_restricted").select("id")
-    wallet_ids = _naming(tables["wallet_account"], "user_id", user_ids).select("id")
+    user_ids = id_set(requested.where("NOT is_restricted"))
+    wallet_ids = id_set(_naming(tables["wallet_account"], "user_id", user_ids))
     cascade = {
         "app_user": ("id", user_ids),
         "wallet_account": ("user_id", user_ids),
@@ -67,9 +67,9 @@ def purge(store: TableStore, tables: Mapping[str, DataFrame]) -> DataFrame:
         writes.append(replace(table, kept))
         effects.append(_effect(table, _naming(tables[table], column, gone), "deleted"))
     for table, column in SET_NULL.items():
-        flagged = flag_known(tables[table], column, user_ids, "is_gone")
-        cleared = flagged.withColumn(column, F.when(~F.col("is_gone"), F.col(column)))
-        writes.append(replace(table, cleared.drop("is_gone")))
+        marked = lookup(tables[table], user_ids.selectExpr(f"id AS {column}", "id AS gone"), column)
+        cleared = marked.withColumn(column, F.nullif(column, "gone"))
+        writes.append(replace(table, cleared.drop("gone")))
         effects.append(_effect(table, _naming(current[table], column, user_ids), "set_null"))
     store.commit(*writes)
     return stack(*effects).distinct()

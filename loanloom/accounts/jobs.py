@@ -48,7 +48,8 @@ def user_profile_safe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_users(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
     """Show the safe profiles of the users who registered last."""
-    return user_profile_safe(spark, data_dir).orderBy(F.desc("created_at"), F.desc("user_id")).limit(count)
+    newest_first = F.desc("created_at"), F.desc("user_id")
+    return user_profile_safe(spark, data_dir).orderBy(*newest_first).limit(count)
 
 
 def user_roles(spark: SparkSession, data_dir: str) -> DataFrame:

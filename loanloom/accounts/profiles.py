@@ -31,7 +31,8 @@ def access_flags(users: DataFrame) -> DataFrame:
         f"exists(granted_roles, granted -> lower(granted) = '{role}') IS TRUE AS {flag}"
         for flag, role in _ACCESS_FLAGS.items()
     ]
-    return users.selectExpr("id AS user_id", "coalesce(role, 'unknown') AS role", *flags, "is_active")
+    main_role = "coalesce(role, 'unknown') AS role"
+    return users.selectExpr("id AS user_id", main_role, *flags, "is_active")
 
 
 def role_summary(users: DataFrame) -> DataFrame:

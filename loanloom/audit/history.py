@@ -10,6 +10,7 @@ from loanloom.functions.documents import decimal_member, integer_member, parse_o
 from loanloom.functions.money import MONEY, TOTAL
 from loanloom.operators import running
 from loanloom.operators.joins import where_given, where_within
+from loanloom.operators.versions import once
 
 MAX_COMMENT_LENGTH = 1000
 
@@ -31,7 +32,9 @@ def search(
 
 def balance_changes(entries: DataFrame) -> DataFrame:
     """Wallet and loan entries with the balances in their JSON; broken JSON gives nulls."""
-    documents = entries.withColumns({side: parse_object(f"{side}_values") for side in ("old", "new")})
+    documents = entries.withColumns(
+        {"old": parse_object("old_values"), "new": parse_object("new_values")}
+    )
     balances = {
         f"{side}_balance": F.when(
             F.col("table_name") == "loan", decimal_member(side, "$.outstanding_balance", MONEY)
@@ -80,7 +83,7 @@ def record_histories(log: DataFrame) -> DataFrame:
 def action_summary(log: DataFrame, recent_from: date) -> DataFrame:
     """Entries and distinct actors per action and table, with the recent entries counted apart."""
     return (
-        log.dropDuplicates(["id"])
+        once(log, "id", "action", "table_name", "user_id", "created_at")
         .groupBy("action", F.coalesce("table_name", F.lit("none")).alias("table_name"))
         .agg(
             F.count("*").alias("entries"),

@@ -46,9 +46,7 @@ def change_loans(loans: DataFrame) -> Write:
 
 def funds(wallets: DataFrame, key: str) -> DataFrame:
     """Each wallet's id as `key`, with its `owner_id` and its `funds`; a null balance is 0."""
-    return wallets.select(
-        F.col("id").alias(key), F.col("user_id").alias("owner_id"), or_zero("balance").alias("funds")
-    )
+    return wallets.selectExpr(f"id AS {key}", "user_id AS owner_id", "nvl(balance, 0) AS funds")
 
 
 def book(
@@ -81,7 +79,9 @@ def book(
     )
     nets = moves.groupBy(F.col("wallet_id").alias("id")).agg(F.sum("amount").alias("net"))
     balance = (or_zero("balance") + F.col("net")).cast(TOTAL)
-    changed = wallets.join(nets, "id").withColumns({"balance": balance, "updated_at": changed_on(day)})
+    changed = wallets.join(nets, "id").withColumns(
+        {"balance": balance, "updated_at": changed_on(day)}
+    )
     balance_audit = trail.updates("wallet_account", wallets, changed, ["balance"], owner="user_id")
     return [
         append(LEDGER, entries.withColumn("created_at", time_literal(day))),

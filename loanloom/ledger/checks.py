@@ -3,19 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.money import MONEY, TOTAL, money_sum, or_zero
+from loanloom.functions.money import TOTAL, money_sum, or_zero
 from loanloom.operators import running
 from loanloom.operators.joins import stack
+from loanloom.operators.versions import once
 from loanloom.sources.payments import agreed_instalments, posted_repayments
 
 # A wallet's entries are booked in this order.
 BOOKING_ORDER = ("created_at", "id")
+_MOVEMENT = ("wallet_id", *BOOKING_ORDER, "amount", "balance_before")
 
 
 def broken_entries(ledger: DataFrame) -> DataFrame:
     """Entries whose balances do not add up, or do not continue from the wallet's previous entry."""
     chained = running.measure(
-        ledger.dropDuplicates(["id"]),
+        once(ledger, *_MOVEMENT, "balance_after"),
         ["wallet_id"],
         BOOKING_ORDER,
         previous=running.previous_row("id", "balance_after"),
@@ -32,7 +34,7 @@ def broken_entries(ledger: DataFrame) -> DataFrame:
 def running_balances(ledger: DataFrame) -> DataFrame:
     """Each entry's net position from the amounts alone, and its recorded balance's drift."""
     measured = running.measure(
-        ledger.dropDuplicates(["id"]),
+        once(ledger, *_MOVEMENT, "balance_after"),
         ["wallet_id"],
         BOOKING_ORDER,
         entry_no=running.row_number(),
@@ -51,12 +53,10 @@ def running_balances(ledger: DataFrame) -> DataFrame:
 def reconcile_wallets(wallets: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each wallet's stored balance against its opening funds plus all its entries."""
     opening = or_zero(F.min_by("balance_before", F.struct(*BOOKING_ORDER)))
-    implied = (
-        ledger.dropDuplicates(["id"])
-        .groupBy("wallet_id")
-        .agg(F.count("*").alias("entries"), (opening + F.sum("amount")).cast(TOTAL).alias("implied"))
-    )
-    stored = wallets.selectExpr("id AS wallet_id", f"cast(coalesce(balance, 0) AS {MONEY}) AS stored")
+    closing = (opening + F.sum("amount")).cast(TOTAL)
+    entries = once(ledger, *_MOVEMENT).groupBy("wallet_id")
+    implied = entries.agg(F.count("*").alias("entries"), closing.alias("implied"))
+    stored = wallets.selectExpr("id AS wallet_id", "coalesce(balance, 0) AS stored")
     return stored.join(implied, "wallet_id", "full").selectExpr(
         "wallet_id",
         "coalesce(entries, 0) AS entries",

@@ -48,7 +48,8 @@ def ledger_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def wallet_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each wallet's stored balance with the one its ledger implies."""
     source = Extracts(spark, data_dir)
-    return checks.reconcile_wallets(source.read("wallet_account"), source.read("transaction_ledger"))
+    wallets, ledger = source.read("wallet_account"), source.read("transaction_ledger")
+    return checks.reconcile_wallets(wallets, ledger)
 
 
 def repayment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.money import TOTAL, from_cents, or_zero, to_hundredths
 from loanloom.ledger import books, transfers
-from loanloom.operators.folds import reconcile_openings
+from loanloom.operators.folds import SLICES_PER_PARTITION, reconcile_openings
 from loanloom.operators.joins import lookup, stack
 from loanloom.operators.slices import SLICE, slice_groups
 from loanloom.session import materialize
@@ -30,7 +30,7 @@ def settle(payments: DataFrame, wallets: DataFrame) -> DataFrame:
     payable = screened.where("refusal IS NULL").select(
         *PAYMENT_ORDER, "from_account_id", "to_account_id", to_hundredths("amount").alias("cents")
     )
-    sliced = slice_groups(payable, [], PAYMENT_ORDER)
+    sliced = slice_groups(payable, [], PAYMENT_ORDER, SLICES_PER_PARTITION)
     queue = sliced.rows.withColumn(SLICE, or_zero(SLICE))
 
     def replay(openings: DataFrame, function, schema: str) -> DataFrame:
@@ -41,7 +41,7 @@ def settle(payments: DataFrame, wallets: DataFrame) -> DataFrame:
     openings = lookup(touched.distinct(), books.funds(wallets, "wallet_id"), "wallet_id").select(
         "wallet_id", SLICE, to_hundredths("funds").alias("opening")
     )
-    if sliced.any_cut:
+    if sliced.cut_rows is not None:
         openings = reconcile_openings(
             openings, "wallet_id", lambda assumed: replay(assumed, _wallet_changes, _CHANGES)
         )
@@ -86,7 +86,8 @@ def _replay_slice(queue: pa.Table, openings: pa.Table) -> tuple[list[tuple], dic
 
 def _wallet_changes(queue: pa.Table, openings: pa.Table) -> pa.Table:
     _, closing = _replay_slice(queue, openings)
-    changes = [closing[wallet] - start for wallet, start in _tuples(openings, "wallet_id", "opening")]
+    starts = _tuples(openings, "wallet_id", "opening")
+    changes = [closing[wallet] - start for wallet, start in starts]
     return openings.append_column("change", pa.array(changes, pa.int64()))
 
 

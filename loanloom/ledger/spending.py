@@ -17,8 +17,8 @@ def spend_in_order(orders: DataFrame, shortfall: str) -> DataFrame:
     """
     due = orders.withColumns({"funds": or_zero("funds"), "due": F.expr("nvl2(refusal, 0, amount)")})
     paid = fold_balance(due, "from_account_id", PAYMENT_ORDER, "funds", ["due"], _spend)
-    is_short = F.col("due") > F.col("balance_before")
-    return paid.withColumn("refusal", F.coalesce("refusal", F.when(is_short, shortfall))).drop("due")
+    for_want_of_funds = F.when(F.col("due") > F.col("balance_before"), shortfall)
+    return paid.withColumn("refusal", F.coalesce("refusal", for_want_of_funds)).drop("due")
 
 
 def _spend(funds: int, amount: int) -> int:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.domain import BASE_CURRENCY
-from loanloom.functions.dates import day_of
 from loanloom.functions.money import TOTAL, money_sum
 from loanloom.operators.joins import lookup, where_given, where_within
+from loanloom.operators.versions import once
 
 # 2^14 registers give a standard error of about 0.8 %.
 _SKETCH_PRECISION = 14
@@ -54,7 +54,7 @@ def newest_entries(ledger: DataFrame, count: int) -> DataFrame:
     Spark applies a limit on a rank before the shuffle, so a busy wallet sends at most `count` rows
     from each task. The total is aggregated apart, as counting over the window would prevent that.
     """
-    entries = ledger.dropDuplicates(["id"])
+    entries = once(ledger, "id", "wallet_id", "created_at", "transaction_type", "amount")
     newest_first = Window.partitionBy("wallet_id").orderBy(F.desc("created_at"), F.desc("id"))
     newest = entries.withColumn("recency", F.row_number().over(newest_first)).where(
         F.col("recency") <= count
@@ -105,8 +105,8 @@ def active_wallets(ledger: DataFrame, trailing_days: int) -> DataFrame:
     the ledger is read once rather than once per day of the span.
     """
     days = (
-        ledger.dropDuplicates(["id"])
-        .groupBy(day_of("created_at").alias("day"))
+        once(ledger, "id", "wallet_id", "to_date(created_at) AS day")
+        .groupBy("day")
         .agg(
             F.count("*").alias("entries"),
             F.hll_sketch_agg("wallet_id", _SKETCH_PRECISION).alias("wallets"),

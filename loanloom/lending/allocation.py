@@ -23,7 +23,8 @@ def split_payments(payments: DataFrame, loans: DataFrame) -> DataFrame:
     folded = fold_balance(
         receipts, "loan_id", PAYMENT_ORDER, "principal_amount", ["amount", "interest_rate"], _repay
     )
-    interest = simple_interest(F.greatest("balance_before", F.lit(0)).cast(MONEY), "interest_rate", F.lit(1))
+    owed = F.greatest("balance_before", F.lit(0)).cast(MONEY)
+    interest = simple_interest(owed, "interest_rate", months=F.lit(1))
     return folded.select(
         "pay_id",
         "loan_id",
@@ -52,7 +53,8 @@ def allocate(payments: DataFrame, schedule: DataFrame) -> DataFrame:
         "greatest(interest_amount, 0) AS interest",
         "interest + greatest(principal_amount, 0) AS amount",
     )
-    dues = _end_to_end(owed.where("amount > 0"), ["due_date", "installment_number", "id"]).selectExpr(
+    oldest_first = ["due_date", "installment_number", "id"]
+    dues = _end_to_end(owed.where("amount > 0"), oldest_first).selectExpr(
         "loan_id", "start", "id", "struct(id, start + interest AS interest_end, end) AS instalment"
     )
     starts = stack(receipts, dues).withColumn("is_payment", F.isnotnull("payment"))
@@ -78,7 +80,8 @@ def allocate(payments: DataFrame, schedule: DataFrame) -> DataFrame:
 
 
 def _receipts(payments: DataFrame) -> DataFrame:
-    return posted_repayments(payments.where("amount > 0")).select("loan_id", *PAYMENT_ORDER, "amount")
+    receipts = posted_repayments(payments.where("amount > 0"))
+    return receipts.select("loan_id", *PAYMENT_ORDER, "amount")
 
 
 def _end_to_end(rows: DataFrame, order: Sequence[str]) -> DataFrame:

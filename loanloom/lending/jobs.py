@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from loanloom.domain import BUSINESS_DATE
 from loanloom.functions.credit import term_category
 from loanloom.functions.money import level_payment, simple_interest
-from loanloom.lending import allocation, intake, matching, origination, repayments, review, schedules
+from loanloom.lending import (
+    allocation,
+    intake,
+    matching,
+    origination,
+    repayments,
+    review,
+    schedules,
+)
 from loanloom.operators.joins import stack
 from loanloom.sources.extracts import Extracts
 from loanloom.sources.store import TableStore, replace

@@ -67,17 +67,14 @@ def _lenders(users: DataFrame, wanted: DataFrame) -> DataFrame:
 
     Lenders skip their own applications, so they reach that much further than their budget.
     """
-    lenders = (
-        users.where("auto_lending.enabled")
-        .select(
-            F.col("id").alias("lender_id"),
-            F.coalesce("auto_lending.max_per_loan", F.lit(DEFAULT_MAX_PER_LOAN)).alias("cap"),
-            F.coalesce("auto_lending.max_total", F.lit(DEFAULT_MAX_TOTAL)).alias("budget"),
-            grade_rank(F.coalesce("auto_lending.min_grade", F.lit(DEFAULT_MIN_GRADE))).alias("grade"),
-        )
-        .where("cap > 0 AND budget > 0 AND grade IS NOT NULL")
+    min_grade = F.coalesce("auto_lending.min_grade", F.lit(DEFAULT_MIN_GRADE))
+    settings = users.where("auto_lending.enabled").select(
+        F.col("id").alias("lender_id"),
+        F.coalesce("auto_lending.max_per_loan", F.lit(DEFAULT_MAX_PER_LOAN)).alias("cap"),
+        F.coalesce("auto_lending.max_total", F.lit(DEFAULT_MAX_TOTAL)).alias("budget"),
+        grade_rank(min_grade).alias("grade"),
     )
-    lenders = materialize(lenders)
+    lenders = materialize(settings.where("cap > 0 AND budget > 0 AND grade IS NOT NULL"))
     own = (
         lookup(wanted.withColumnRenamed("applicant_id", "lender_id"), lenders, "lender_id")
         .where("amount <= cap AND risk <= grade")

@@ -26,7 +26,7 @@ def screen(
     requests: DataFrame, offers: DataFrame, applications: DataFrame, loan_versions: DataFrame
 ) -> DataFrame:
     """Each request with its offer's terms, and any `refusal` that other requests cannot change."""
-    terms = offers.drop("conditions_text", "created_at").withColumnRenamed("app_id", "application_id")
+    terms = offers.selectExpr("app_id AS application_id", "* EXCEPT (app_id, conditions_text)")
     applicants = applications.selectExpr(
         "id AS application_id", "applicant_id AS borrower_id", "product_code"
     )
@@ -129,7 +129,7 @@ def originate(
         books.change_loans(loans.select(loan_versions.columns)),
         upsert(books.OFFERS, accepted.withColumn("status", F.lit("accepted")), ["offer_id"]),
         upsert(books.APPLICATIONS, approved, ["id"]),
-        append(INSTALMENTS, schedules.instalment_plans(loans).withColumn("status", F.lit("pending"))),
+        append(INSTALMENTS, schedules.instalment_plans(loans).selectExpr("*", "'pending' status")),
         *books.book(store, materialize(disbursements(loans, wallets)), wallets, day, audit_rows),
     )
     return store.read(DECISIONS)

@@ -88,7 +88,7 @@ def apply_requests(store: TableStore, log: DataFrame, applications: DataFrame) -
     requests = without(queued_requests(log), store.find(DECISIONS), "request_id")
     decisions = materialize(decide(requests, applications))
     applied = decisions.where("outcome = 'applied'")
-    reviewed = applications.join(applied.withColumnRenamed("application_id", "id"), "id").withColumns(
+    reviewed = applications.join(applied, F.expr("id = application_id")).withColumns(
         {
             "status": F.col("status_after"),
             "reviewed_by": F.col("requested_by"),

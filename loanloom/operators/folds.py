@@ -20,6 +20,9 @@ from loanloom.session import materialize, materialize_measuring
 # Takes the balance and a row's inputs, all in whole hundredths, and returns the next balance.
 Step = Callable[..., int]
 
+# Few, because in the worst case each slice of an account takes a pass of its own.
+SLICES_PER_PARTITION = 2
+
 
 def fold_balance(
     rows: DataFrame,
@@ -34,17 +37,17 @@ def fold_balance(
     `account` is a non-null id. `opening` is the same on all rows of an account; it and the
     `inputs` are non-null decimals with two places. Balances must fit 64 bits as cents.
     """
-    sliced = slice_groups(rows, [account], order)
+    sliced = slice_groups(rows, [account], order, SLICES_PER_PARTITION)
     arguments = {f"_input_{name}": to_hundredths(name) for name in inputs}
-    steps = sliced.rows.withColumns({"_opening": to_hundredths(opening), **arguments})
+    integers = {"_opening": to_hundredths(opening), **arguments}
+    steps = sliced.rows.withColumns(integers)
 
     def fold(part: DataFrame) -> DataFrame:
         return _fold_slices(part, account, order, list(arguments), step)
 
-    if sliced.any_cut:
-        needed = [account, SLICE, *order, "_opening", *arguments]
-        cut = materialize(steps.where(F.isnotnull(SLICE)).select(needed))
-        steps = _open_with(steps, _true_openings(cut, account, fold), account)
+    if sliced.cut_rows is not None:
+        cut = sliced.cut_rows.withColumns(integers).select(account, SLICE, *order, *integers)
+        steps = _open_with(steps, _true_openings(materialize(cut), account, fold), account)
     return fold(steps).select(
         *rows.columns,
         from_cents("_before").alias("balance_before"),
@@ -80,8 +83,8 @@ def _true_openings(
     opening = F.first("_opening").alias("opening")
 
     def run_slices(openings: DataFrame) -> DataFrame:
-        folded = fold(_open_with(cut, openings, account))
-        return folded.groupBy(account, SLICE).agg(opening, F.expr("sum(_after - _before) AS change"))
+        change = F.expr("sum(_after - _before) AS change")
+        return fold(_open_with(cut, openings, account)).groupBy(account, SLICE).agg(opening, change)
 
     return reconcile_openings(cut.groupBy(account, SLICE).agg(opening), account, run_slices)
 

@@ -6,6 +6,11 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.session import materialize_measuring
+
+# So many ids take a few tens of megabytes on each executor.
+MAX_BROADCAST_IDS = 1_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> DataFrame:
     """Join `rows`, in which one key may be very frequent, to a `table` with few rows per key.
@@ -33,6 +38,16 @@ def flag_known(rows: DataFrame, column: str, known: DataFrame, flag: str) -> Dat
     return lookup(rows, values, column).withColumn(flag, F.isnotnull(flag))
 
 
+def id_set(rows: DataFrame, column: str = "id") -> DataFrame:
+    """The distinct ids in `column`, computed once and marked for broadcast if they are few.
+
+    Filtering a large table by a small id set then needs no shuffle of the table, which Spark could
+    not foresee from its estimates. A large set is joined by shuffle as usual.
+    """
+    ids, count = materialize_measuring(rows.select(column).distinct(), F.count("*"))
+    return F.broadcast(ids) if count <= MAX_BROADCAST_IDS else ids
+
+
 def without(rows: DataFrame, done: DataFrame | None, *key: str) -> DataFrame:
     """The rows whose `key` is not in `done`; all of them if nothing has been done yet."""
     return rows if done is None else rows.join(done.select(*key), list(key), "left_anti")

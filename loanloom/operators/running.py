@@ -19,6 +19,9 @@ from loanloom.functions.money import or_zero
 from loanloom.operators.joins import join_null_safe
 from loanloom.operators.slices import SLICE, slice_groups
 
+# Slices reach their partitions by hash, so it takes several each to fill them evenly.
+_SLICES_PER_PARTITION = 8
+
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE_HERE = (Window.unboundedPreceding, -1)
 _EVERYTHING = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -106,14 +109,15 @@ def measure(
 
     `order` must not tie within a group. Without keys the table is one group, and always cut.
     """
-    sliced = slice_groups(rows, keys, order, whole_up_to=None if keys else 0)
-    window = Window.partitionBy(*keys, *([SLICE] if sliced.any_cut else [])).orderBy(*order)
+    sliced = slice_groups(rows, keys, order, _SLICES_PER_PARTITION, None if keys else 0)
+    group = list(keys) if sliced.cut_rows is None else [*keys, SLICE]
+    window = Window.partitionBy(group).orderBy(*order)
     result = sliced.rows.withColumns(
         {name: each.within_slice(window) for name, each in measures.items()}
     )
-    if sliced.any_cut:
+    if sliced.cut_rows is not None:
         types = dict(result.dtypes)
-        inherited = F.broadcast(_inherited(sliced.rows, keys, order, measures))
+        inherited = F.broadcast(_inherited(sliced.cut_rows, keys, order, measures))
         result = join_null_safe(result, inherited, *keys, SLICE).withColumns(
             {
                 name: each.combine(F.col(name), F.col(f"_inherited.{name}")).cast(types[name])
@@ -128,10 +132,8 @@ def _inherited(
 ) -> DataFrame:
     """One row per slice of a cut group, so its size is bounded like the number of cuts."""
     position = F.struct(*order)
-    summaries = (
-        rows.where(F.isnotnull(SLICE))
-        .groupBy(*keys, SLICE)
-        .agg(*[each.summary(position).alias(name) for name, each in measures.items()])
+    summaries = rows.groupBy(*keys, SLICE).agg(
+        *[each.summary(position).alias(name) for name, each in measures.items()]
     )
     slices = Window.partitionBy(*keys).orderBy(SLICE)
     values = [each.inherited(F.col(name), slices).alias(name) for name, each in measures.items()]

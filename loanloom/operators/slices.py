@@ -19,37 +19,43 @@ SLICE = "_slice"
 WHOLE_GROUP_SETTING = "spark.loanloom.wholeGroupRows"
 WHOLE_GROUP_ROWS = 100_000
 
-_SAMPLES_PER_SLICE = 64
+_SAMPLES_PER_SLICE = 32
 
 
 class Sliced(NamedTuple):
     """Rows with their slice number, which is null in groups that were left whole."""
 
     rows: DataFrame
-    any_cut: bool
+    # The rows of the groups that were cut, filtered as early as Spark can; None if there are none.
+    cut_rows: DataFrame | None
 
 
 def slice_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], whole_up_to: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    per_partition: int,
+    whole_up_to: int | None = None,
 ) -> Sliced:
     """Number the slices of each group that holds more rows than an average shuffle partition.
 
     `order` is ascending with nulls first. Its last column should tell a group's rows apart, as the
     sample is drawn by its hash; that also lets Spark push the sampling below a deduplication.
-    A slice is half a partition, so there are about twice as many cuts as shuffle partitions at
-    most, whatever the size of the data. That bound is what allows broadcasting them.
+    There are at most about `per_partition` slices for each shuffle partition, whatever the size of
+    the data. That bound is what allows broadcasting one row per slice.
     """
     conf = rows.sparkSession.conf
     if whole_up_to is None:
         whole_up_to = int(conf.get(WHOLE_GROUP_SETTING, str(WHOLE_GROUP_ROWS)))
     total, largest = _estimate_sizes(rows, keys, order, whole_up_to)
-    limit = max(whole_up_to, total // int(conf.get("spark.sql.shuffle.partitions")), 2)
+    limit = max(whole_up_to, total // int(conf.get("spark.sql.shuffle.partitions")), 1)
     if largest > limit:
-        cuts = _cuts(rows, keys, order, limit // 2)
+        cuts = _cuts(rows, keys, order, limit, slice_rows=max(limit // per_partition, 1))
         cuts, most_cuts = materialize_measuring(cuts, F.max(F.size("_cuts")))
         if most_cuts:
-            return Sliced(_number_slices(rows, keys, order, cuts, most_cuts), True)
-    return Sliced(rows.withColumn(SLICE, F.lit(None).cast("int")), False)
+            hot = join_null_safe(rows, F.broadcast(cuts), *keys, how="left_semi") if keys else rows
+            return Sliced(*[_numbered(part, keys, order, cuts, most_cuts) for part in (rows, hot)])
+    return Sliced(rows.withColumn(SLICE, F.lit(None).cast("int")), None)
 
 
 def _sample(rows: DataFrame, order: Sequence[str], one_in: int) -> DataFrame:
@@ -67,8 +73,10 @@ def _estimate_sizes(
     return (total or 0) * one_in, (largest or 0) * one_in
 
 
-def _cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> DataFrame:
-    """For each group of more than two slices, the sorted positions at which a slice starts."""
+def _cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, slice_rows: int
+) -> DataFrame:
+    """For each group of more than `limit` rows, the sorted positions at which a slice starts."""
     one_in = max(1, slice_rows // _SAMPLES_PER_SLICE)
     stride = slice_rows // one_in
     group = Window.partitionBy(*keys)
@@ -77,13 +85,13 @@ def _cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows
         .select(*keys, F.struct(*order).alias("_position"))
         .withColumn("_rank", F.row_number().over(group.orderBy("_position")))
         .withColumn("_size", F.count("*").over(group))
-        .where(f"_size > {2 * stride} AND _rank % {stride} = 0")
+        .where(f"_size > {limit // one_in} AND _rank % {stride} = 0")
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
     )
 
 
-def _number_slices(
+def _numbered(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
 ) -> DataFrame:
     """Count the cuts at or before each row, by a binary search unrolled into projections."""

@@ -6,6 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def once(feed: DataFrame, *columns: str) -> DataFrame:
+    """The `columns`, which must include the id, with each redelivered row counted once.
+
+    Repeats are exact copies, so this equals dropping duplicate ids. But it is a plain hash
+    aggregation, and Spark can move any later filter ahead of its shuffle.
+    """
+    return feed.selectExpr(*columns).distinct()
+
+
 def latest(
     rows: DataFrame, key: Sequence[str] = ("id",), by: str = "updated_at", **extra: Column
 ) -> DataFrame:

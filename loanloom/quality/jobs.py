@@ -33,9 +33,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each record and column that holds a value the source schema forbids."""
     source = Extracts(spark, data_dir)
-    current = {"app_user": source.users(), "loan": source.loans()}
-    others = {table: source.read(table) for table in constraints.CONSTRAINTS.keys() - current.keys()}
-    return constraints.violations(current | others)
+    tables = {table: source.read(table) for table in constraints.CONSTRAINTS}
+    return constraints.violations(tables | {"app_user": source.users(), "loan": source.loans()})
 
 
 def unique_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,8 @@ def period_metrics(
     """
 
     def per_period(time: str, aggregate, name: str) -> Column:
-        spans = [F.col(time).between(time_literal(day), time_literal(end)) for day in starts.values()]
+        until = time_literal(end)
+        spans = [F.col(time).between(time_literal(day), until) for day in starts.values()]
         return F.array(*map(aggregate, spans)).alias(name)
 
     def revenue(in_period: Column) -> Column:

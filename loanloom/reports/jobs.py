@@ -36,7 +36,9 @@ def lender_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.lender_results(source.loans(), source.read("payment"))
 
 
-def admin_dashboard(spark: SparkSession, data_dir: str, *, as_of: date = BUSINESS_DATE) -> DataFrame:
+def admin_dashboard(
+    spark: SparkSession, data_dir: str, *, as_of: date = BUSINESS_DATE
+) -> DataFrame:
     """Give the platform's users, open work, volume, this month's revenue and default rate."""
     source = Extracts(spark, data_dir)
     applications, payments = source.read("loan_application"), source.read("payment")
@@ -150,7 +152,8 @@ def recent_loans(
 ) -> DataFrame:
     """Show the newest loans of a status with their borrowers."""
     source = Extracts(spark, data_dir)
-    return listings.newest_loans(listings.search_loans(source.loans(), source.users(), status), count)
+    found = listings.search_loans(source.loans(), source.users(), status)
+    return listings.newest_loans(found, count)
 
 
 def user_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +169,11 @@ def payment_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def application_list(
-    spark: SparkSession, data_dir: str, *, applicant_id: int | None = None, status: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    applicant_id: int | None = None,
+    status: str | None = None,
 ) -> DataFrame:
     """List applications as their applicants see them, optionally for one applicant or status."""
     applications = Extracts(spark, data_dir).read("loan_application")

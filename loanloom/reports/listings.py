@@ -8,6 +8,7 @@ from loanloom.functions.money import TOTAL
 from loanloom.functions.text import abbreviated
 from loanloom.operators import running
 from loanloom.operators.joins import lookup, where_given
+from loanloom.operators.versions import once
 from loanloom.session import materialize
 from loanloom.sources.payments import PAYMENT_ORDER
 
@@ -24,7 +25,9 @@ _LABEL_LENGTH = 50
 
 def active_loans(loans: DataFrame, users: DataFrame) -> DataFrame:
     """Active loans of known borrowers, with the borrower and, where known, the lender."""
-    borrowers = users.selectExpr("id borrower_id", "full_name borrower_name", "email borrower_email")
+    borrowers = users.selectExpr(
+        "id AS borrower_id", "full_name AS borrower_name", "email AS borrower_email"
+    )
     lenders = users.selectExpr("id AS lender_id", "full_name AS lender_name")
     with_borrower = lookup(loans.where("status = 'active'"), borrowers, "borrower_id", how="inner")
     return lookup(with_borrower, lenders, "lender_id").selectExpr(
@@ -120,7 +123,7 @@ def loans_by_participant(loans: DataFrame, schedule: DataFrame) -> DataFrame:
 def numbered_payments(payments: DataFrame, loans: DataFrame) -> DataFrame:
     """Every payment of a known loan in order, with what had been posted up to it."""
     history = running.measure(
-        payments.where("loan_id IS NOT NULL").dropDuplicates(["pay_id"]),
+        once(payments.where("loan_id IS NOT NULL"), "loan_id", *PAYMENT_ORDER, "amount", "status"),
         ["loan_id"],
         PAYMENT_ORDER,
         payment_no=running.row_number(),
@@ -144,7 +147,8 @@ def applications_of(
     applications: DataFrame, applicant_id: int | None = None, status: str | None = None
 ) -> DataFrame:
     """Applications as their applicants see them, with a short label beside the whole purpose."""
-    matching = where_given(applications, applicant_id=applicant_id, status=status and status.lower())
+    status = status and status.lower()
+    matching = where_given(applications, applicant_id=applicant_id, status=status)
     return matching.select(
         F.col("id").alias("application_id"),
         "applicant_id",

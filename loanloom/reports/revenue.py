@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.dates import date_literal, day_of, quarter_label
-from loanloom.functions.money import TOTAL, percent_sum
+from loanloom.functions.money import TOTAL, money_sum
 from loanloom.operators.joins import lookup, stack, where_within
 from loanloom.sources import lookups
 from loanloom.sources.payments import posted_repayments
@@ -25,19 +25,20 @@ def earning_payments(
     return lookup(paid.select("loan_id", "amount", "created_at"), terms, "loan_id", how="inner")
 
 
-def by_thirty_days(payments: DataFrame, loans: DataFrame, offers: DataFrame, end: date) -> DataFrame:
+def by_thirty_days(
+    payments: DataFrame, loans: DataFrame, offers: DataFrame, end: date
+) -> DataFrame:
     """The year up to `end` as bucket 0, and its first 360 days as buckets 1 to 12."""
     start = date_literal(end - YEAR)
     earning = earning_payments(payments, _with_fees(loans, offers), end - YEAR, end)
-    bucket = (F.floor(F.datediff(day_of("created_at"), start) / BUCKET_DAYS) + 1).alias("bucket")
+    bucket = F.floor(F.datediff(day_of("created_at"), start) / BUCKET_DAYS) + 1
     every_bucket = payments.sparkSession.range(1, BUCKETS + 1, numPartitions=1).toDF("bucket")
-    totals = stack(earning.select("*", bucket), every_bucket).rollup("bucket").agg(*_revenue())
-    days_in = F.expr(f"int(coalesce(bucket - 1, 0)) * {BUCKET_DAYS}")
-    return totals.where(f"bucket IS NULL OR bucket <= {BUCKETS}").select(
-        F.expr("int(coalesce(bucket, 0)) AS bucket_no"),
-        F.date_add(start, days_in).alias("period_start"),
-        *totals.columns[1:],
+    counted = stack(_unrounded(earning, bucket.alias("bucket")), every_bucket).withColumn(
+        "bucket_no", F.expr("explode(array(0, int(bucket)))")
     )
+    period_start = F.date_add(start, F.expr(f"greatest(bucket_no - 1, 0) * {BUCKET_DAYS}"))
+    reported = counted.where(F.col("bucket_no") <= BUCKETS)
+    return _rounded(reported, "bucket_no", period_start.alias("period_start"))
 
 
 def breakdown(
@@ -48,36 +49,45 @@ def breakdown(
     ref_entries: DataFrame,
     end: date,
 ) -> DataFrame:
-    """The year up to `end` by month, quarter, year, product type and geography, in one pass."""
+    """The year up to `end` by month, quarter, year, product type and geography.
+
+    Payments are summed once, by month, product and region; the five breakdowns regroup those sums.
+    """
     homes = users.selectExpr("id AS borrower_id", "region_code")
-    regions = lookups.entries(ref_entries, "region").selectExpr("code region_code", "code geography")
-    placed = lookup(lookup(_with_fees(loans, offers), homes, "borrower_id"), regions, "region_code")
-    described = lookup(placed, lookups.product_categories(ref_entries), "product_code")
-    day = day_of("created_at")
+    placed = lookup(_with_fees(loans, offers), homes, "borrower_id")
+    month = F.trunc(day_of("created_at"), "month").alias("first_day")
+    earning = earning_payments(payments, placed, end - YEAR, end)
+    cells = _unrounded(earning, month, "product_code", "region_code")
+    cells = lookup(cells, lookups.product_categories(ref_entries), "product_code")
+    cells = lookup(cells, lookups.region_names(ref_entries), "region_code")
     labels = {
-        "month": F.substring(day.cast("string"), 1, 7),
-        "quarter": quarter_label(day),
-        "year": F.year(day).cast("string"),
-        "product_type": F.coalesce("category", F.lit("unknown")),
-        "geography": F.coalesce("geography", F.lit("unknown")),
+        "month": F.date_format("first_day", "yyyy-MM"),
+        "quarter": quarter_label("first_day"),
+        "year": F.date_format("first_day", "yyyy"),
+        "product_type": F.expr("coalesce(category, 'unknown')"),
+        "geography": F.expr("if(region_name IS NULL, 'unknown', region_code)"),
     }
-    return (
-        earning_payments(payments, described, end - YEAR, end)
-        .withColumns(labels)
-        .unpivot(["amount", "interest_rate", "fees_percent"], list(labels), "breakdown_by", "label")
-        .groupBy("breakdown_by", "label")
-        .agg(*_revenue())
+    labelled = cells.withColumns(labels).unpivot(
+        ["interest", "fees"], list(labels), "breakdown_by", "label"
     )
+    return _rounded(labelled, "breakdown_by", "label")
 
 
 def _with_fees(loans: DataFrame, offers: DataFrame) -> DataFrame:
     return lookup(loans, offers.select("offer_id", "fees_percent"), "offer_id")
 
 
-def _revenue() -> list[Column]:
-    interest, fees = percent_sum("amount", "interest_rate"), percent_sum("amount", "fees_percent")
-    return [
+def _unrounded(earning: DataFrame, *keys: Column | str) -> DataFrame:
+    return earning.groupBy(*keys).agg(
+        F.expr("sum(amount * interest_rate) * 0.01 AS interest"),
+        F.expr("sum(amount * fees_percent) * 0.01 AS fees"),
+    )
+
+
+def _rounded(sums: DataFrame, *keys: Column | str) -> DataFrame:
+    interest, fees = money_sum("interest"), money_sum("fees")
+    return sums.groupBy(*keys).agg(
         interest.alias("interest_revenue"),
         fees.alias("fee_revenue"),
         (interest + fees).cast(TOTAL).alias("total_revenue"),
-    ]
+    )

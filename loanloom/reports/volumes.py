@@ -68,7 +68,8 @@ def by_region(ref_entries: DataFrame, users: DataFrame, loans: DataFrame) -> Dat
     """
     listed = lookups.entries(ref_entries, "region")
     parents = listed.selectExpr("code AS parent_code", "code AS parent", "name AS parent_name")
-    regions = materialize(lookup(listed, parents, "parent_code").select("code", "parent", "parent_name"))
+    linked = lookup(listed, parents, "parent_code")
+    regions = materialize(linked.select("code", "parent", "parent_name"))
     paths = ancestors(regions.select("code", "parent"))
     roots = paths.join(regions.where("parent IS NULL").selectExpr("code AS ancestor"), "ancestor")
 
@@ -78,7 +79,11 @@ def by_region(ref_entries: DataFrame, users: DataFrame, loans: DataFrame) -> Dat
     local = (
         users.join(borrowed, "id", "left")
         .groupBy(F.col("region_code").alias("node"))
-        .agg(F.count("*").alias("users"), F.sum("loans").alias("loans"), money_sum("principal").alias("principal"))
+        .agg(
+            F.count("*").alias("users"),
+            F.sum("loans").alias("loans"),
+            money_sum("principal").alias("principal"),
+        )
     )
     rolled_up = (
         paths.join(local, "node", "left")

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.domain import BASE_CURRENCY
-from loanloom.functions.dates import day_of
 from loanloom.operators import running
 from loanloom.operators.joins import lookup
+from loanloom.operators.versions import once
 from loanloom.session import materialize
 
 ALERT_SCORE = 4.0
@@ -37,24 +37,32 @@ _MIN_SPREAD = 0.05
 
 def wallet_traits(ledger: DataFrame, wallets: DataFrame) -> DataFrame:
     """One row of traits per wallet in the ledger, with its owner, status and currency."""
-    days = (
-        ledger.dropDuplicates(["id"])
-        .groupBy("wallet_id", day_of("created_at"))
-        .agg(
-            F.expr("count(*) AS entries"),
-            F.expr("sum(greatest(amount, 0)) AS money_in"),
-            F.expr("sum(greatest(-amount, 0)) AS money_out"),
-            F.expr("max(abs(amount)) AS largest"),
-            F.expr("count_if(amount < 0 AND transaction_type IN ('withdrawal', 'transfer')) cash_outs"),
-            F.expr("count_if(hour(created_at) < 5) AS at_night"),
-            F.expr("count_if(balance_before + amount != balance_after) AS unbalanced"),
-        )
+    entries = once(
+        ledger,
+        "id",
+        "wallet_id",
+        "to_date(created_at) AS day",
+        "double(amount) AS amount",
+        "transaction_type IN ('withdrawal', 'transfer') AS is_cash",
+        "hour(created_at) < 5 AS is_at_night",
+        "balance_before + amount != balance_after AS is_unbalanced",
+    )
+    days = entries.groupBy("wallet_id", "day").agg(
+        F.expr("count(*) AS entries"),
+        F.expr("sum(greatest(amount, 0)) AS money_in"),
+        F.expr("sum(greatest(-amount, 0)) AS money_out"),
+        F.expr("max(abs(amount)) AS largest"),
+        F.expr("count_if(is_cash AND amount < 0) AS cash_outs"),
+        F.expr("count_if(is_at_night) AS at_night"),
+        F.expr("count_if(is_unbalanced) AS unbalanced"),
     )
     traits = days.groupBy("wallet_id").agg(
         F.sum("entries").alias("entry_count"),
         *[F.expr(f"double({formula}) AS {name}") for name, formula in TRAITS.items()],
     )
-    details = wallets.selectExpr("id AS wallet_id", "user_id", "status AS wallet_status", "currency")
+    details = wallets.selectExpr(
+        "id AS wallet_id", "user_id", "status AS wallet_status", "currency"
+    )
     return traits.join(details, "wallet_id", "left").fillna(BASE_CURRENCY, ["currency"])
 
 

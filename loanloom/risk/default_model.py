@@ -69,7 +69,8 @@ def examples(
                 "split": split,
             }
         )
-        .selectExpr("id AS application_id", "split", "label", "grade", f"array({signals}) AS signals")
+        .withColumn("signals", F.expr(f"array({signals})"))
+        .selectExpr("id AS application_id", "split", "label", "grade", "signals")
     )
 
 
@@ -81,7 +82,8 @@ def train_and_score(store: TableStore, all_examples: DataFrame, test_from: date)
     rows = materialize(all_examples)
     labelled = rows.where("label IS NOT NULL").groupBy("split", "label").count()
     counts = {(split, label): count for split, label, count in labelled.collect()}
-    train, test = ([counts.get((split, label), 0) for label in (0, 1)] for split in ("train", "test"))
+    train = [counts.get(("train", label), 0) for label in (0, 1)]
+    test = [counts.get(("test", label), 0) for label in (0, 1)]
 
     version, path = store.commits + 1, None
     if all(train):

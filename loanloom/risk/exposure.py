@@ -79,9 +79,9 @@ def exposure_by_tier(users: DataFrame, loans: DataFrame, ref_entries: DataFrame)
     by_score = (
         users.join(debts, "id", "left")
         .groupBy("credit_score")
-        .agg(F.count("*").alias("users"), F.sum("loans").alias("loans"), F.sum("owed").alias("owed"))
+        .agg(F.count("*").alias("users"), *[F.sum(name).alias(name) for name in ("loans", "owed")])
     )
-    tier = F.struct("ref_id", "code", "min_score", "max_score", "risk_weight", "default_probability")
+    tier = F.expr("struct(ref_id, code, min_score, max_score, risk_weight, default_probability)")
     tiers = ref_entries.where("ref_type = 'tier'").agg(F.sort_array(F.collect_list(tier))).scalar()
     holds_score = "coalesce(credit_score, 0) BETWEEN tier.min_score AND tier.max_score"
     exposure = money_sum("owed")

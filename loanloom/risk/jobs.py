@@ -71,7 +71,11 @@ def delinquency_buckets(
 
 
 def delinquency_roll_rates(
-    spark: SparkSession, data_dir: str, *, as_of: date = BUSINESS_DATE, months: int = SNAPSHOT_MONTHS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = BUSINESS_DATE,
+    months: int = SNAPSHOT_MONTHS,
 ) -> DataFrame:
     """Measure how active loans move between buckets from one month end to the next."""
     source, days = Extracts(spark, data_dir), month_ends_before(as_of, months)

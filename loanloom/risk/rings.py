@@ -13,7 +13,8 @@ MAX_HOLDERS = 20
 def identifiers(users: DataFrame, log: DataFrame) -> DataFrame:
     """Each user's phone, document number and the addresses from which they applied, once each."""
     on_file = users.selectExpr(
-        "stack(2, 'phone', phone, 'document', kyc.document_number) AS (kind, value)", "id AS user_id"
+        "stack(2, 'phone', phone, 'document', kyc.document_number) AS (kind, value)",
+        "id AS user_id",
     )
     addresses = log.where("action = 'application_submitted'").selectExpr(
         "'address' AS kind", "ip_address AS value", "user_id"
@@ -44,4 +45,5 @@ def find_rings(users: DataFrame, log: DataFrame, max_holders: int = MAX_HOLDERS)
     """Each user who is linked to another, with their ring's least user id and its size."""
     members = connected_components(links(identifiers(users, log), max_holders))
     members = members.toDF("user_id", "ring_id")
-    return lookup(members, members.groupBy("ring_id").agg(F.count("*").alias("ring_size")), "ring_id")
+    sizes = members.groupBy("ring_id").agg(F.count("*").alias("ring_size"))
+    return lookup(members, sizes, "ring_id")

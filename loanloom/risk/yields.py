@@ -31,7 +31,10 @@ def realized_yields(loans: DataFrame, payments: DataFrame) -> DataFrame:
         .groupBy("loan_id", "principal_amount", "days")
         .agg(F.sum("amount").alias("amount"))
     )
-    flow = F.expr(f"struct(days / {PERIOD_DAYS} AS time, double(amount) / principal_amount AS share)")
+    flow = F.struct(
+        (F.col("days") / PERIOD_DAYS).alias("time"),
+        F.expr("double(amount) / principal_amount").alias("share"),
+    )
     receipts = daily.groupBy("loan_id").agg(
         F.sum("amount").alias("received"), F.sort_array(F.collect_list(flow)).alias("flows")
     )

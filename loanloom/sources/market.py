@@ -58,7 +58,8 @@ def convert_on_the_day(rows: DataFrame, rates: DataFrame, amount: str, time: str
         "code AS currency_code", "rate_date", "rate"
     )
     next_date = F.lead("rate_date").over(Window.partitionBy("currency_code").orderBy("rate_date"))
-    daily = quotes.withColumn("until", F.coalesce(F.date_sub(next_date, 1), "rate_date")).selectExpr(
+    until = F.coalesce(F.date_sub(next_date, 1), "rate_date")
+    daily = quotes.withColumn("until", until).selectExpr(
         "currency_code", "explode(sequence(rate_date, until)) AS day", "rate_date", "rate"
     )
     last_quoted = usable.groupBy("code").agg(F.max("rate_date")).toDF("currency_code", "last_day")

@@ -10,7 +10,9 @@ PAYMENT_ORDER = ("created_at", "pay_id")
 
 def posted_repayments(payments: DataFrame) -> DataFrame:
     """Payments on a loan that have been booked."""
-    return payments.where("status = 'posted' AND loan_id IS NOT NULL").dropDuplicates(["pay_id"])
+    posted = payments.where("status = 'posted' AND loan_id IS NOT NULL")
+    # Naming the loan too lets Spark move a later filter on it ahead of this shuffle.
+    return posted.dropDuplicates(["pay_id", "loan_id"])
 
 
 def pending_repayments(payments: DataFrame) -> DataFrame:

@@ -117,6 +117,10 @@ class TableStore:
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
         return rows.select([field["name"] for field in entry["schema"]["fields"]])
 
+    def read_superseded_too(self, table: str) -> DataFrame:
+        """Every row that was upserted, which is a plain scan: enough to find the greatest key."""
+        return self._scan(table, self._tables[table]["parts"]).drop(_PART)
+
     def read_where(self, table: str, value: int | date) -> DataFrame:
         """The rows that `replace_where` stored for one day or run, leaving other files unopened."""
         entry = self._tables[table]

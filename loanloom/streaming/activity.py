@@ -32,13 +32,14 @@ def application_floods(audit_feed: DataFrame) -> Stream:
 
 def activity_windows(audit_feed: DataFrame) -> Stream:
     """Count each user's actions in ten-minute windows that start every five minutes."""
-    actions = audit_feed.where("user_id IS NOT NULL")
-    rows = actions.selectExpr("id", "created_at", "user_id", "action = 'login_failed' AS is_failure")
+    rows = audit_feed.where("user_id IS NOT NULL").selectExpr(
+        "id", "created_at", "user_id", "action = 'login_failed' AS is_failure"
+    )
     return Stream("activity_windows", rows, _merge_windows)
 
 
 def user_sessions(audit_feed: DataFrame) -> Stream:
-    """Group what each user does into sessions; updates are the database's doing and do not count."""
+    """Group what each user does into sessions, leaving out the database's own updates."""
     rows = audit_feed.where("user_id IS NOT NULL AND action != 'update'").selectExpr(
         "id", "created_at", "user_id", "action = 'application_submitted' AS is_application"
     )
@@ -64,8 +65,9 @@ def _merge_alerts(store: TableStore, batch: DataFrame) -> list[Write]:
     recent = stack(new.rows, store.find(SUBMISSIONS, since=new.earliest - timedelta(hours=1)))
     touched = new.rows.withColumn("window_start", hour).select(*key).distinct()
     submissions = lookup(recent.withColumn("window_start", hour), touched, *key, how="left_semi")
+    in_time = Window.partitionBy(key).orderBy("created_at")
     raised = (
-        submissions.withColumn("n", F.row_number().over(Window.partitionBy(key).orderBy("created_at")))
+        submissions.withColumn("n", F.row_number().over(in_time))
         .where(F.col("n") == min(ALERT_LEVELS.values()))
         .selectExpr(*key, "created_at AS raised_at")
     )

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanloom.operators.joins import stack, without
+from loanloom.functions.money import or_zero
+from loanloom.operators.joins import without
 from loanloom.session import materialize
 from loanloom.sources.store import TableStore, Write, append, upsert
 
@@ -63,7 +64,7 @@ def first_arrivals(
     earliest = batch.agg(F.min(time)).first()[0]
     if earliest is None:
         return None
-    rows = materialize(without(batch, store.find(table, since=earliest), key).dropDuplicates([key]))
+    rows = materialize(without(batch.dropDuplicates([key]), store.find(table, earliest), key))
     kept = rows.select(key, time) if ids_only else rows
     return Arrivals(rows, earliest, append(table, kept, time_column=time))
 
@@ -74,13 +75,12 @@ def add_to_counters(
     """Add to the stored counters. The first column of `key` is a time, in no row before `since`."""
     stored = store.find(table, since)
     if stored is not None:
-        types = dict(increments.dtypes)
-        totals = [F.sum(name).cast(types[name]).alias(name) for name in types if name not in key]
-        increments = (
-            stack(increments.withColumn("_is_touched", F.lit(True)), stored)
-            .groupBy(*key)
-            .agg(*totals, F.bool_or("_is_touched").alias("_is_touched"))
-            .where("_is_touched")
-            .select(*types)
-        )
+        counters = {name: kind for name, kind in increments.dtypes if name not in key}
+        so_far = stored.select(*key, F.struct(*counters).alias("so_far"))
+        totals = {
+            name: (F.col(name) + or_zero(f"so_far.{name}")).cast(kind)
+            for name, kind in counters.items()
+        }
+        added = increments.join(so_far, list(key), "left").withColumns(totals)
+        increments = added.select(increments.columns)
     return upsert(table, increments, key, time_column=key[0])

@@ -69,7 +69,8 @@ def _merge_hours(store: TableStore, batch: DataFrame) -> list[Write]:
     updated, count = materialize_measuring(batch, F.count("*"))
     if not count and LIVE_HOURS in store.tables():
         return []
-    stored = store.find(LIVE_HOURS)
-    hours = updated if stored is None else stack(updated, without(stored, updated, "hour_start", "operation"))
+    hours = updated
+    if (stored := store.find(LIVE_HOURS)) is not None:
+        hours = stack(updated, without(stored, updated, "hour_start", "operation"))
     oldest_live = hours.agg(F.max("hour_start") - timedelta(hours=RETENTION_HOURS)).scalar()
     return [replace(LIVE_HOURS, hours.where(F.col("hour_start") >= oldest_live))]

@@ -21,12 +21,12 @@ BOOKING_DELAY = timedelta(hours=1)
 
 
 def ledger_flows(ledger_feed: DataFrame) -> Stream:
-    """Append each entry to the stored ledger once, and keep each wallet's money in and out by day."""
+    """Append each entry to the stored ledger once, and keep each wallet's daily money flows."""
     return Stream("ledger_flows", ledger_feed, _merge_entries)
 
 
 def payment_matches(payment_feed: DataFrame, ledger_feed: DataFrame) -> Stream:
-    """Keep for each posted payment what its sender's wallet was debited within the hour after it."""
+    """Keep for each posted payment what its sender's wallet was debited in the hour after it."""
     payments = payment_feed.where("status = 'posted'").selectExpr(
         "pay_id", "from_account_id AS wallet_id", "amount", "created_at"
     )
@@ -73,7 +73,7 @@ def _judge(payments: DataFrame, debits: DataFrame) -> DataFrame:
     ordered = payments.selectExpr("pay_id", "wallet_id", "created_at AS ordered_at")
     booked = (
         lookup(debits, ordered, "pay_id", "wallet_id", how="inner")
-        .where(F.col("created_at").between(F.col("ordered_at"), F.col("ordered_at") + BOOKING_DELAY))
+        .where((F.col("created_at") - F.col("ordered_at")).between(timedelta(0), BOOKING_DELAY))
         .groupBy("pay_id")
         .agg(F.count("*").alias("entries"), (-F.sum("amount")).alias("debited"))
     )
@@ -81,5 +81,8 @@ def _judge(payments: DataFrame, debits: DataFrame) -> DataFrame:
         *payments.columns,
         or_zero("entries").alias("bookings"),
         or_zero("debited").cast(TOTAL).alias("booked_amount"),
-        F.expr("nvl2(debited, if(debited = amount, 'matched', 'amount_differs'), 'unbooked') result"),
+        F.when(F.isnull("debited"), "unbooked")
+        .when(F.col("debited") == F.col("amount"), "matched")
+        .otherwise("amount_differs")
+        .alias("result"),
     )

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.operators.joins import stack
+from loanloom.operators.joins import id_set, stack, without
 from loanloom.operators.versions import earliest, latest
 from loanloom.quality import validation
 from loanloom.session import materialize
@@ -37,16 +37,17 @@ def _merge_loans(store: TableStore, batch: DataFrame, users: DataFrame) -> list[
     valid = validation.passed(checked)
     stored = store.find(CURRENT_LOANS)
     if stored is not None:
-        stored = stored.join(valid.select("id").distinct(), "id", "left_semi")
+        stored = stored.join(id_set(valid), "id", "left_semi")
     merged = latest(
         stack(valid.withColumn("first_updated_at", F.col("updated_at")), stored),
         first_seen=F.min("first_updated_at"),
     )
     current = merged.drop("first_updated_at").withColumnRenamed("first_seen", "first_updated_at")
+    new_loans = without(earliest(valid), stored, "id")
     return [
         _quarantine(QUARANTINED_LOANS, checked),
         upsert(CURRENT_LOANS, current, ["id"]),
-        facts.append_originations(store, facts.ORIGINATIONS, facts.originations(earliest(valid))),
+        facts.append_new(store, facts.ORIGINATIONS, facts.originations(new_loans)),
     ]
 
 

@@ -23,7 +23,8 @@ def summarise(events: DataFrame) -> DataFrame:
     def total(column: str, step_type: str) -> Column:
         return F.expr(f"coalesce(sum({column}) FILTER (WHERE step_type = '{step_type}'), 0)")
 
-    transformed, rejected = total("rows_processed", "transform"), total("rows_rejected", "transform")
+    transformed = total("rows_processed", "transform")
+    rejected = total("rows_rejected", "transform")
     loaded, seconds = total("rows_processed", "load"), or_zero(F.sum("duration_seconds"))
     bad, good = rejected.cast(TOTAL), transformed.cast(TOTAL)
     return (

@@ -13,6 +13,7 @@ from loanloom.operators import running
 from loanloom.operators.asof import join_as_of
 from loanloom.operators.joins import lookup, stack, without
 from loanloom.operators.keys import fill_keys
+from loanloom.operators.versions import once
 from loanloom.sources.payments import posted_repayments
 from loanloom.sources.store import TableStore, Write, append
 
@@ -71,18 +72,20 @@ def originations(valid_loans: DataFrame, *carried: str | Column) -> DataFrame:
 
 
 def append_originations(store: TableStore, table: str, facts: DataFrame) -> Write:
-    """Append the facts of loans that have none yet, each under a new `transaction_key`."""
-    stored = store.find(table)
-    new = without(facts, stored, "loan_id", "transaction_type")
-    keyed = fill_keys(new, "transaction_key", ["loan_id"], stored)
+    """Append the facts of those loans that have none yet."""
+    return append_new(store, table, without(facts, store.find(table), "loan_id"))
+
+
+def append_new(store: TableStore, table: str, new_facts: DataFrame) -> Write:
+    """Append facts that are known to be new, each under an unused `transaction_key`."""
+    keyed = fill_keys(new_facts, "transaction_key", ["loan_id"], taken=store.find(table))
     return append(table, keyed, partition_by="partition_name")
 
 
 def loan_events(loan_versions: DataFrame, payments: DataFrame) -> DataFrame:
     """Each loan's origination, status changes and posted repayments, with its status then."""
-    versions = loan_versions.dropDuplicates(["id", "updated_at"]).selectExpr(
-        "id AS loan_id", "updated_at AS event_at", "status", "principal_amount", "outstanding_balance"
-    )
+    amounts = "principal_amount", "outstanding_balance"
+    versions = once(loan_versions, "id AS loan_id", "updated_at AS event_at", "status", *amounts)
     steps = running.measure(versions, ["loan_id"], ["event_at"], old=running.previous_row("status"))
     changes = steps.where("old IS NULL OR old.status IS DISTINCT FROM status").selectExpr(
         "if(old IS NULL, 'origination', 'status_change') AS transaction_type",

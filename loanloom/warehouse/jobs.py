@@ -50,7 +50,8 @@ def star_schema_setup(
     """Create the date, currency and status dimensions, and return the calendar."""
     store = TableStore(spark, store_dir)
     store.commit(*dimensions.fixed_dimensions(store, Extracts(spark, data_dir).read("ref_entry")))
-    return store.read(dimensions.DIM_DATE).where(F.col("date_key") != key_of(dimensions.UNKNOWN_DAY))
+    is_real_day = F.col("date_key") != key_of(dimensions.UNKNOWN_DAY)
+    return store.read(dimensions.DIM_DATE).where(is_real_day)
 
 
 def dim_user_scd2(

@@ -23,8 +23,8 @@ def with_dimension_keys(store: TableStore, facts: DataFrame) -> DataFrame:
     current = user_history.stored_versions(store).where("is_current")
     facts = lookup(facts, current.selectExpr("user_id AS borrower_id", "user_key"), "borrower_id")
     for column, (table, key, code) in _CODED.items():
-        members = dimensions.stored_members(store, table, key).select(F.col(code).alias(column), key)
-        facts = lookup(facts, members, column)
+        members = dimensions.stored_members(store, table, key)
+        facts = lookup(facts, members.select(F.col(code).alias(column), key), column)
     keys = ["user_key", *[key for _, key, _ in _CODED.values()]]
     return facts.drop(*_CODED).fillna(UNKNOWN_KEY, keys)
 

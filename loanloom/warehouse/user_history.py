@@ -13,8 +13,8 @@ from loanloom.functions.credit import credit_tier, loan_date
 from loanloom.functions.dates import END_OF_TIME, date_literal, day_of
 from loanloom.functions.text import normalized
 from loanloom.operators.asof import join_as_of
-from loanloom.operators.joins import lookup, stack
-from loanloom.operators.keys import carry_keys
+from loanloom.operators.joins import id_set, lookup, stack
+from loanloom.operators.keys import fill_keys
 from loanloom.operators.versions import latest
 from loanloom.quality import validation
 from loanloom.quality.error_log import log_errors
@@ -28,7 +28,7 @@ USER_DAYS = "user_days"
 
 # A change in one of these opens a new version.
 TRACKED = ("email", "role", "credit_score")
-_VERSION = ("user_id", "effective_date")
+_VERSION = ["user_id", "effective_date"]
 
 
 def day_states(valid_users: DataFrame, earlier_states: DataFrame | None = None) -> DataFrame:
@@ -71,12 +71,20 @@ def merge(store: TableStore, valid_users: DataFrame, ref_entries: DataFrame | No
 
     Without `ref_entries`, region names are left null.
     """
-    earlier = store.find(USER_DAYS)
-    if earlier is not None:
-        touched = valid_users.selectExpr("id AS user_id").distinct()
-        earlier = earlier.join(touched, "user_id", "left_semi")
-    days = materialize(day_states(valid_users, earlier))
-    versions = carry_keys(versions_of(days), "user_key", _VERSION, stored_versions(store))
+    if USER_DAYS in store.tables():
+        touched = id_set(valid_users).toDF("user_id")
+        old_days, old_versions = (
+            store.read(table).join(touched, "user_id", "left_semi")
+            for table in (USER_DAYS, DIM_USER)
+        )
+        days = materialize(day_states(valid_users, old_days))
+        old_keys = old_versions.select(*_VERSION, "user_key")
+        versions = versions_of(days).join(old_keys, _VERSION, "left")
+        taken = store.read_superseded_too(DIM_USER)
+    else:
+        days = materialize(day_states(valid_users))
+        versions, taken = versions_of(days), None
+    versions = fill_keys(versions, "user_key", _VERSION, taken)
     if ref_entries is None:
         versions = versions.withColumn("region_name", F.lit(None).cast("string"))
     else:
@@ -104,7 +112,9 @@ def borrowers_then_and_now(loans: DataFrame, user_versions: DataFrame) -> DataFr
     days = day_states(validation.valid_users(user_versions)).selectExpr(
         "user_id AS borrower_id", "effective_date AS loan_date", "credit_score"
     )
-    dated = loans.select(F.col("id").alias("loan_id"), "borrower_id", loan_date().alias("loan_date"))
+    dated = loans.withColumn("loan_date", loan_date()).selectExpr(
+        "id AS loan_id", "borrower_id", "loan_date"
+    )
     linked = join_as_of(dated, days, "borrower_id", "loan_date", "loan_id", into="then")
     current = days.groupBy("borrower_id").agg(
         F.max_by(F.struct("credit_score"), "loan_date").alias("now")

@@ -76,9 +76,9 @@ def test_contact_details(check):
 def test_only_one_complete_object_parses(check):
     # The broken texts are made up for the test.
     good = ['{"a": 1}', " {}\n", '{"a": {"b": [1, "}"]}}']
-    bad = ['{"a": 1', '{"a": 1} x', '{"a": 1}{}', '{"a": 1},2', '{"a": 1}]', "{'a': 1}", '{"a": NaN}']
-    other = ['[{"a": 1}]', "null", "7", "", None]
-    cases = dict.fromkeys(good, True) | dict.fromkeys(bad + other, False)
+    trailing = ['{"a": 1} x', '{"a": 1}{}', '{"a": 1},2', '{"a": 1}]']
+    other = ['{"a": 1', "{'a': 1}", '{"a": NaN}', '[{"a": 1}]', "null", "7", "", None]
+    cases = dict.fromkeys(good, True) | dict.fromkeys(trailing + other, False)
     check("string", documents.parse_object("x").isNotNull(), cases)
 
 

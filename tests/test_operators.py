@@ -66,8 +66,8 @@ def test_side_by_side_keeps_null_totals(spark):
 def test_a_hot_group_that_ties_on_time_is_cut_evenly(spark, configure):
     configure(WHOLE_GROUP_SETTING, 2000)
     rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", "0 AS at", "id")
-    sliced = slice_groups(rows, ["key"], ["at", "id"])
-    slices = sliced.rows.where(F.isnotnull(SLICE)).groupBy("key", SLICE).count().collect()
+    sliced = slice_groups(rows, ["key"], ["at", "id"], per_partition=2)
+    slices = sliced.cut_rows.groupBy("key", SLICE).count().collect()
     assert {row.key for row in slices} == {-1}
     assert sum(row["count"] for row in slices) == 30_000
     assert max(row["count"] for row in slices) < 90_000 / 8
@@ -75,7 +75,7 @@ def test_a_hot_group_that_ties_on_time_is_cut_evenly(spark, configure):
 
 def test_even_groups_are_left_whole(spark, tiny_slices):
     rows = spark.range(1000).selectExpr("id % 100 AS key", "id")
-    assert not slice_groups(rows, ["key"], ["id"]).any_cut
+    assert slice_groups(rows, ["key"], ["id"], per_partition=2).cut_rows is None
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -115,7 +115,8 @@ def test_as_of_join_equals_a_search(spark, lopsided, either_way):
     joined = join_as_of(lopsided, versions, "key", "at", "id", into="version")
     expected = {}
     for event in lopsided.collect():
-        earlier = [label for key, at, label in changes if key == event.key and at <= (event.at or 0)]
+        at = event.at or 0
+        earlier = [label for key, since, label in changes if key == event.key and since <= at]
         expected[event.id] = earlier[-1] if earlier else None
     assert mapping(joined, "id", "version.label") == expected
 
