@@ -21,13 +21,13 @@ def parse_object(text: ColumnOrName) -> Column:
     """The text as a variant if it is exactly one complete JSON object, else null.
 
     Spark's parsers stop after the first value and ignore whatever follows it. The text is therefore
-    parsed as the head of a list that must go on with the text's own hash.
+    also skimmed as the head of a list, which must go on with the text's own hash.
     """
     source = as_column(text)
     seal = F.xxhash64(source).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), source, F.lit(","), seal, F.lit("]")))
-    is_whole = F.try_variant_get(sealed, "$[1]", "string") == seal
-    return F.when(is_whole & source.rlike(r"\A\s*\{"), F.try_variant_get(sealed, "$[0]", "variant"))
+    sealed = F.concat(F.lit("["), source, F.lit(","), seal, F.lit("]"))
+    is_whole_object = source.rlike(r"\A\s*\{") & (F.get_json_object(sealed, "$[1]") == seal)
+    return F.when(is_whole_object, F.try_parse_json(source))
 
 
 def text_member(document: ColumnOrName, path: str) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.money import MONEY, TOTAL, simple_interest
+from loanloom.functions.money import MONEY, from_cents, simple_interest, to_hundredths
 from loanloom.lending.schedules import monthly_interest
 from loanloom.operators import running
 from loanloom.operators.folds import fold_balance
@@ -19,7 +19,7 @@ def split_payments(payments: DataFrame, loans: DataFrame) -> DataFrame:
     terms = loans.where("principal_amount > 0 AND interest_rate BETWEEN 0 AND 100").selectExpr(
         "id AS loan_id", "principal_amount", "interest_rate"
     )
-    receipts = lookup(_receipts(payments), terms, "loan_id", how="inner")
+    receipts = materialize(lookup(_receipts(payments), terms, "loan_id", how="inner"))
     folded = fold_balance(
         receipts, "loan_id", PAYMENT_ORDER, "principal_amount", ["amount", "interest_rate"], _repay
     )
@@ -42,19 +42,19 @@ def allocate(payments: DataFrame, schedule: DataFrame) -> DataFrame:
     a payment goes to the instalments that it overlaps. Every overlap begins where a payment or an
     instalment begins, so one walk along those starting points finds them all without pairing.
     """
-    receipts = _end_to_end(_receipts(payments), PAYMENT_ORDER).selectExpr(
+    paid = _receipts(payments).withColumn("cents", to_hundredths("amount"))
+    receipts = _end_to_end(paid, PAYMENT_ORDER).selectExpr(
         "loan_id", "start", "pay_id AS id", "struct(pay_id, end) AS payment"
     )
-    owed = agreed_instalments(schedule).selectExpr(
-        "loan_id",
-        "id",
-        "due_date",
-        "installment_number",
-        "greatest(interest_amount, 0) AS interest",
-        "interest + greatest(principal_amount, 0) AS amount",
+    interest = F.greatest(to_hundredths("interest_amount"), F.lit(0))
+    principal = F.greatest(to_hundredths("principal_amount"), F.lit(0))
+    # The hash never decides the order; slicing samples by it, ahead of the search for doubles.
+    number_hash = F.xxhash64("loan_id", "installment_number")
+    owed = agreed_instalments(schedule).withColumns(
+        {"interest": interest, "cents": interest + principal, "number_hash": number_hash}
     )
-    oldest_first = ["due_date", "installment_number", "id"]
-    dues = _end_to_end(owed.where("amount > 0"), oldest_first).selectExpr(
+    oldest_first = ["due_date", "installment_number", "number_hash"]
+    dues = _end_to_end(owed.where("cents > 0"), oldest_first).selectExpr(
         "loan_id", "start", "id", "struct(id, start + interest AS interest_end, end) AS instalment"
     )
     starts = stack(receipts, dues).withColumn("is_payment", F.isnotnull("payment"))
@@ -65,17 +65,14 @@ def allocate(payments: DataFrame, schedule: DataFrame) -> DataFrame:
         paying=running.last_known("payment"),
         due=running.last_known("instalment"),
     )
-    return (
-        walked.where("paying.end > start AND due.end > start")
-        .selectExpr("*", "least(paying.end, due.end) AS end")
-        .selectExpr("*", "greatest(least(end, due.interest_end), start) AS interest_end")
-        .selectExpr(
-            "paying.pay_id",
-            "due.id AS schedule_id",
-            "loan_id",
-            f"cast(interest_end - start AS {MONEY}) AS to_interest",
-            f"cast(end - interest_end AS {MONEY}) AS to_principal",
-        )
+    end = F.least("paying.end", "due.end")
+    interest_end = F.greatest(F.least(end, "due.interest_end"), "start")
+    return walked.where("paying.end > start AND due.end > start").select(
+        "paying.pay_id",
+        F.col("due.id").alias("schedule_id"),
+        "loan_id",
+        from_cents(interest_end - F.col("start")).cast(MONEY).alias("to_interest"),
+        from_cents(end - interest_end).cast(MONEY).alias("to_principal"),
     )
 
 
@@ -85,11 +82,9 @@ def _receipts(payments: DataFrame) -> DataFrame:
 
 
 def _end_to_end(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add where each row's `amount` starts and ends in its loan's running total."""
-    totals = running.measure(rows, ["loan_id"], order, total=running.total("amount"))
-    return totals.selectExpr(
-        "*", f"cast(total - amount AS {TOTAL}) AS start", f"cast(total AS {TOTAL}) AS end"
-    )
+    """Add where each row's `cents` start and end in its loan's running total."""
+    totals = running.measure(rows, ["loan_id"], order, end=running.total("cents"))
+    return totals.withColumn("start", F.col("end") - F.col("cents"))
 
 
 def _repay(balance: int, amount: int, rate: int) -> int:

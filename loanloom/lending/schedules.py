@@ -4,6 +4,7 @@ Interest is rounded every month, so a closed formula would drift from the plan.
 loan, 360 at most, are worked out in whole numbers by an Arrow function; Spark does the rest.
 """
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,13 @@ from loanloom.lending import intake
 # A yearly rate in hundredths of a per cent, divided by this, is the rate for one month.
 _MONTHLY = 100 * 100 * 12
 
+Integers = int | np.ndarray
 
-def monthly_interest(cents: int, rate: int) -> int:
-    """A month's interest in cents on a balance that is not negative."""
-    return _divide(cents * rate, _MONTHLY)
+
+def monthly_interest(cents: Integers, rate: Integers) -> Integers:
+    """A month's interest on a balance that is not negative, in steps that fit 64 bits."""
+    whole, rest = divmod(cents, _MONTHLY)
+    return whole * rate + _divide(rest * rate, _MONTHLY)
 
 
 def schedulable(loans: DataFrame) -> DataFrame:
@@ -44,7 +48,8 @@ def instalment_plans(loans: DataFrame) -> DataFrame:
     )
 
 
-def _divide(dividend: int, divisor: int) -> int:
+def _divide(dividend: Integers, divisor: int) -> Integers:
+    """The quotient, rounded half up."""
     return (2 * dividend + divisor) // (2 * divisor)
 
 
@@ -55,17 +60,18 @@ def _level_payment(cents: int, rate: int, months: int) -> int:
     return _divide(cents * rate * grown, _MONTHLY * (grown - _MONTHLY**months))
 
 
-def _plan(balance: int, rate: int, months: int) -> list[tuple[int, int, int]]:
-    payment, plan = _level_payment(balance, rate, months), []
-    for month in range(1, months + 1):
-        interest = monthly_interest(balance, rate)
-        principal = balance if month == months else min(payment - interest, balance)
-        balance -= principal
-        plan.append((principal, interest, balance))
-    return plan
-
-
 def _plans(cents: pa.Array, rates: pa.Array, months: pa.Array) -> pa.Array:
-    instalment = pa.struct([(name, pa.int64()) for name in ("principal", "interest", "rest")])
-    terms = (column.to_numpy().tolist() for column in (cents, rates, months))
-    return pa.array(list(map(_plan, *terms)), pa.list_(instalment))
+    """Step all the loans of a batch through their months together."""
+    balance, rate, term = (column.to_numpy() for column in (cents, rates, months))
+    payment = np.array(list(map(_level_payment, balance.tolist(), rate.tolist(), term.tolist())))
+    offsets = np.concatenate([[0], np.cumsum(term)])
+    figures = np.empty((3, offsets[-1]), np.int64)
+    for month in range(term.max(initial=0)):
+        interest = monthly_interest(balance, rate)
+        principal = np.where(month + 1 == term, balance, np.minimum(payment - interest, balance))
+        balance = balance - principal
+        is_running = month < term
+        instalments = principal[is_running], interest[is_running], balance[is_running]
+        figures[:, offsets[:-1][is_running] + month] = instalments
+    flat = pa.StructArray.from_arrays(list(figures), ["principal", "interest", "rest"])
+    return pa.ListArray.from_arrays(offsets, flat)

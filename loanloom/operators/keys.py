@@ -5,19 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_LANES_PER_PARTITION = 16
+
 
 def fill_keys(
     rows: DataFrame, key: str, natural_key: Sequence[str], taken: DataFrame | None = None
 ) -> DataFrame:
     """Give each row that has no `key` a positive one above every `key` in `taken`.
 
-    Rows are unique in `natural_key`. They are hashed into one lane per shuffle partition, and lane
-    i hands out i, i + lanes, i + 2 * lanes and so on. Keys are nearly dense and a retried task
-    repeats them exactly.
+    Rows are unique in `natural_key`. They are hashed into a few lanes per shuffle partition, and
+    lane i hands out i, i + lanes, i + 2 * lanes and so on. Keys are nearly dense in a large table,
+    and a retried task repeats them exactly.
     """
     if key not in rows.columns:
         rows = rows.withColumn(key, F.lit(None).cast("bigint"))
-    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = _LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lane = F.pmod(F.xxhash64(*natural_key), F.lit(lanes))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(key, *natural_key)).cast("bigint")
     new_key = (turn - 1) * lanes + lane + 1

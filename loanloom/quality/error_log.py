@@ -21,7 +21,7 @@ def log_errors(
     findings: DataFrame,
     process: str,
     run_id: int,
-    severity: str = "ERROR",
+    severity: str | Column = "ERROR",
     abandoned_runs: Sequence[int] = (),
 ) -> Write:
     """Log one process's findings for a run, in place of those it logged for that run before.

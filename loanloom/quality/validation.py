@@ -119,11 +119,10 @@ def explain_loans(loans: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def every_error(checked: DataFrame, entity: Entity) -> DataFrame:
+def every_error(versions: DataFrame, rejected: DataFrame, entity: Entity) -> DataFrame:
     """One row per version and broken rule, and one per version that arrived more than once."""
-    rejected = checked.where("error_code IS NOT NULL").dropDuplicates(["id", "updated_at"])
-    broken = rules.all_broken(rejected, entity.rules, "id", "updated_at")
-    copies = checked.groupBy("id", "updated_at").count().where("count > 1")
+    broken = rules.all_broken(rejected, entity.rules, "id", "updated_at").distinct()
+    copies = versions.groupBy("id", "updated_at").count().where("count > 1")
     duplicates = copies.selectExpr(
         "id",
         "updated_at",
@@ -149,19 +148,19 @@ def sort_out(
     store: TableStore, user_versions: DataFrame, loan_versions: DataFrame, run_id: int
 ) -> DataFrame:
     """Store a run's valid rows, rejected rows, errors and error counts; return the errors."""
-    checked = {
-        USER: check_users(user_versions.drop("password_hash")),
-        LOAN: check_loans(loan_versions, user_versions),
-    }
-    errors = materialize(stack(*[every_error(rows, entity) for entity, rows in checked.items()]))
-    tables = {
-        "error_counts": errors.groupBy("source_table", "error_type").agg(
-            F.sum("occurrences").alias("occurrences")
-        )
-    }
-    for entity, rows in checked.items():
-        tables[f"valid_{entity.table}"] = passed(rows)
-        tables[f"rejected_{entity.table}"] = rows.where("error_code IS NOT NULL")
+    users = user_versions.drop("password_hash")
+    tables, found = {}, []
+    for entity, versions, checked in (
+        (USER, users, check_users(users)),
+        (LOAN, loan_versions, check_loans(loan_versions, users)),
+    ):
+        rejected = checked.where("error_code IS NOT NULL")
+        tables |= {f"valid_{entity.table}": passed(checked), f"rejected_{entity.table}": rejected}
+        found.append(every_error(versions, rejected, entity))
+    errors = materialize(stack(*found))
+    tables["error_counts"] = errors.groupBy("source_table", "error_type").agg(
+        F.sum("occurrences").alias("occurrences")
+    )
     findings = errors.withColumns(
         {
             "error_code": F.col("error_type"),
@@ -169,6 +168,7 @@ def sort_out(
             "error_data": json_object(updated_at="updated_at", field="field", value="value"),
         }
     )
+    severity = F.expr("if(error_type = 'DUPLICATE', 'WARNING', 'ERROR')")
     writes = [replace_run(name, rows, run_id) for name, rows in tables.items()]
-    store.commit(*writes, log_errors(findings, "row_rules", run_id))
+    store.commit(*writes, log_errors(findings, "row_rules", run_id, severity))
     return errors.drop("value")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.money import money_sum, or_zero, percent_sum, ratio, share
-from loanloom.operators.joins import lookup
+from loanloom.operators.joins import lookup, stack
 from loanloom.sources.payments import posted_repayments
 
 # What each side calls its loans, their principal, the active ones and those ones' balance.
@@ -58,9 +58,11 @@ def dashboard(users: DataFrame, wallets: DataFrame, loans: DataFrame) -> DataFra
         .withColumns({name: or_zero(name) for name in (*LENDING, *BORROWING)})
     )
     owned = wallets.selectExpr("user_id", "id AS wallet_id", "balance AS wallet_balance")
+    # Starting from the wallets keeps the join splittable when one user owns very many of them.
+    walletless = users.selectExpr("id AS user_id").subtract(owned.select("user_id").distinct())
     at_risk = ratio(F.col("outstanding_receivables") * 100, "total_amount_lent", 25, 2)
     debt_load = ratio(F.col("total_amount_owed") * 100, "wallet_balance", 25, 2)
-    return lookup(people, owned, "user_id").select(
+    return lookup(stack(owned, walletless), people, "user_id", how="inner").select(
         "user_id",
         "wallet_id",
         "role",

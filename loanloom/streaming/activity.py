@@ -58,8 +58,6 @@ def stored_sessions(store: TableStore) -> DataFrame:
 
 def _merge_alerts(store: TableStore, batch: DataFrame) -> list[Write]:
     new = first_arrivals(store, batch, SUBMISSIONS, "id", "created_at")
-    if new is None:
-        return []
     key = ["ip_address", "window_start"]
     hour = F.window("created_at", "1 hour").start
     recent = stack(new.rows, store.find(SUBMISSIONS, since=new.earliest - timedelta(hours=1)))
@@ -81,8 +79,6 @@ def _merge_alerts(store: TableStore, batch: DataFrame) -> list[Write]:
 
 def _merge_windows(store: TableStore, batch: DataFrame) -> list[Write]:
     new = first_arrivals(store, batch, SEEN_FOR_BURSTS, "id", "created_at", ids_only=True)
-    if new is None:
-        return []
     window = F.window("created_at", _interval(BURST_WINDOW), _interval(BURST_WINDOW / 2))
     counts = (
         new.rows.withColumn("window_start", window.start)
@@ -100,8 +96,6 @@ def _merge_sessions(store: TableStore, batch: DataFrame) -> list[Write]:
     span first. That leaves a user two rows per hour at most, however busy they are.
     """
     new = first_arrivals(store, batch, SEEN_FOR_SESSIONS, "id", "created_at", ids_only=True)
-    if new is None:
-        return []
     spans = new.rows.groupBy("user_id", F.window("created_at", _interval(SESSION_GAP))).agg(
         F.min("created_at").alias("session_start"),
         F.max("created_at").alias("session_end"),

@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loanloom.functions.dates import END_OF_TIME, time_literal
 from loanloom.functions.money import or_zero
 from loanloom.operators.joins import without
 from loanloom.session import materialize
@@ -53,17 +54,20 @@ class Arrivals(NamedTuple):
     remember: Write
 
 
+def earliest_time(time: str) -> Column:
+    """How far back a batch reaches. An empty one starts after everything that is stored."""
+    return F.coalesce(F.min(time), time_literal(END_OF_TIME))
+
+
 def first_arrivals(
     store: TableStore, batch: DataFrame, table: str, key: str, time: str, ids_only: bool = False
-) -> Arrivals | None:
-    """Drop the rows that `table` already holds; None for an empty batch.
+) -> Arrivals:
+    """Drop the rows that `table` already holds.
 
     A repeat carries the time of its original, so only stored rows from the batch's earliest time
     on can match, however long ago that was.
     """
-    earliest = batch.agg(F.min(time)).first()[0]
-    if earliest is None:
-        return None
+    earliest = batch.agg(earliest_time(time)).first()[0]
     rows = materialize(without(batch.dropDuplicates([key]), store.find(table, earliest), key))
     kept = rows.select(key, time) if ids_only else rows
     return Arrivals(rows, earliest, append(table, kept, time_column=time))

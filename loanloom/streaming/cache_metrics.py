@@ -53,8 +53,6 @@ def live_hours(event_feed: DataFrame) -> Stream:
 
 def _merge_minutes(store: TableStore, batch: DataFrame) -> list[Write]:
     new = first_arrivals(store, batch, SEEN_CALLS, "event_id", "ts", ids_only=True)
-    if new is None:
-        return []
     key = ["minute_start", "operation"]
     counts = (
         new.rows.withColumn("minute_start", F.window("ts", "1 minute").start)

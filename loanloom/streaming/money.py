@@ -10,7 +10,7 @@ from loanloom.functions.money import TOTAL, money_sum, or_zero
 from loanloom.operators.joins import lookup, stack, without
 from loanloom.session import materialize_measuring
 from loanloom.sources.store import TableStore, Write, append, upsert
-from loanloom.streaming.batches import Stream, add_to_counters, first_arrivals
+from loanloom.streaming.batches import Stream, add_to_counters, earliest_time, first_arrivals
 
 LANDED_LEDGER = "streamed_ledger"
 DAILY_FLOWS = "wallet_daily_flows"
@@ -38,8 +38,6 @@ def payment_matches(payment_feed: DataFrame, ledger_feed: DataFrame) -> Stream:
 
 def _merge_entries(store: TableStore, batch: DataFrame) -> list[Write]:
     new = first_arrivals(store, batch, LANDED_LEDGER, "id", "created_at")
-    if new is None:
-        return []
     amount = F.col("amount")
     flows = new.rows.groupBy("wallet_id", day_of("created_at").alias("entry_date")).agg(
         F.count("*").alias("entries"),
@@ -52,9 +50,7 @@ def _merge_entries(store: TableStore, batch: DataFrame) -> list[Write]:
 
 def _merge_matches(store: TableStore, batch: DataFrame) -> list[Write]:
     """Judge afresh every payment that the batch brings or debits, whichever side came first."""
-    arrived, earliest = materialize_measuring(batch.distinct(), F.min("created_at"))
-    if earliest is None:
-        return []
+    arrived, earliest = materialize_measuring(batch.distinct(), earliest_time("created_at"))
     since = earliest - BOOKING_DELAY
     old_debits, old_payments = store.find(DEBITS, since), store.find(MATCHES, since)
     new_debits = without(arrived.where("entry_id IS NOT NULL"), old_debits, "entry_id")

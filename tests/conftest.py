@@ -6,6 +6,8 @@ import pytest
 from loanloom.operators.slices import WHOLE_GROUP_SETTING
 from loanloom.session import get_session
 from loanloom.sources.store import TableStore
+from tests.helpers import write_extracts
+from tests.hostile import write_hostile_extracts
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +60,33 @@ def either_way(request):
     """Run a test once with groups left whole and once with them cut."""
     if request.param == "sliced":
         request.getfixturevalue("tiny_slices")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(spark, tmp_path_factory) -> str:
+    return write_hostile_extracts(tmp_path_factory.mktemp("hostile"), seed=1)
+
+
+@pytest.fixture(params=["sample", "hostile"])
+def any_dir(request) -> str:
+    """The sample tables, and the hostile ones with every large group cut into slices."""
+    if request.param == "hostile":
+        request.getfixturevalue("tiny_slices")
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def extracts(spark, tmp_path_factory):
+    """Write a new folder of extracts from rows given as dicts."""
+    return lambda **tables: write_extracts(tmp_path_factory.mktemp("extracts"), **tables)
+
+
+@pytest.fixture
+def stored(spark, store):
+    """Read a table from the test's store as a new reader would find it."""
+    return lambda table: TableStore(spark, store.root).read(table)

@@ -30,6 +30,7 @@ _TEXTS = ["", " ", "Ann", ' "Bo", \\ Jr ', "line\r\nbreak\n", "Zoë 😀" * 9, "
 _CURRENCIES = ["USD", "USD", "usd", "EUR", "CHF", "PEN", "EURO", "UNKNOWN", "€€€"]
 _PRODUCTS = ["P1", "P2", "P3", "p1", "UNKNOWN"]
 _GRADES = ["A", "A", "B", "B", "C", "D", "E", "a", "F"]
+_OUTCOMES = ["hit", "miss", "error", "invalidation", "success", "failed", "running"]
 _REGION_PARENTS = {
     "TOP": None,
     **{f"R{n}": f"R{n - 1}" for n in range(1, 7)},
@@ -249,7 +250,7 @@ def _event(dice: _Dice) -> dict:
         "ts": dice.time(["2025-03-09", "2026-02-13", "2026-02-14", "2026-02-15"]),
         "kind": dice.choice(["cache", "cache", "step", "log", "other"]),
         "operation": dice.maybe(["read", "Read", "general", "é", "😀", "～"]),
-        "outcome": dice.code("hit", "miss", "error", "invalidation", "success", "failed", "running"),
+        "outcome": dice.code(*_OUTCOMES),
         "latency_ms": dice.maybe([dice.amount()]),
         "keys_invalidated": dice.maybe([0, 3, 2**31 - 1]),
         "run_id": dice.maybe([dice.pointer(60)]),
@@ -270,7 +271,7 @@ def _event(dice: _Dice) -> dict:
 
 
 def _lookups(dice: _Dice) -> list[dict]:
-    tiers = [("TOP", 750, 850), ("WIDE", 600, 800), ("LOW", 300, 549), ("NONE", 0, 0), ("X", 1, None)]
+    tiers = [("A", 750, 850), ("WIDE", 600, 800), ("D", 300, 549), ("NONE", 0, 0), ("X", 1, None)]
     rows = [{"ref_type": "currency", "code": code} for code in ("USD", "EUR", "PEN", "UNKNOWN")]
     rows += [{"ref_type": "Product", "code": "P3"}]
     rows += [
@@ -294,7 +295,8 @@ def _lookups(dice: _Dice) -> list[dict]:
 
 def _rates(dice: _Dice) -> list[dict]:
     quotes = [("fx", code, "USD") for code in ("EUR", "CHF", "USD")] + [("fx", "PEN", "EUR")]
-    quotes += [("benchmark", "PRIME", "1"), ("spread", "GOOD", "farm"), ("spread", "POOR", "personal")]
+    quotes += [("spread", "GOOD", "farm"), ("spread", "POOR", "personal")]
+    quotes += [("benchmark", "PRIME", "1")]
     rows = [
         {"series": series, "code": code, "qualifier": qualifier, "rate_date": day}
         | {"rate": dice.choice([0, -2, "0.000001", 0.8, 1.234567, 3, "999999999.999999"])}
