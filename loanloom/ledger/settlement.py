@@ -4,15 +4,16 @@ Any transfer may depend on any earlier one, so there is no key to group by. The
 consecutive slices instead, and the slices are replayed side by side, each from assumed opening
 balances of the wallets it touches. The openings are corrected until the slices join up. Chains
 inside a slice cost nothing extra, however long they are, and a busy wallet is one number per slice.
+The slow case is a wallet that keeps running dry and being refilled: it takes a pass per slice.
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from loanloom.functions.money import TOTAL, from_cents, or_zero, to_hundredths
 from loanloom.ledger import books, transfers
-from loanloom.operators.folds import SLICES_PER_PARTITION, reconcile_openings
+from loanloom.operators.folds import reconcile_openings
 from loanloom.operators.joins import lookup, stack
 from loanloom.operators.slices import SLICE, slice_groups
 from loanloom.session import materialize
@@ -30,23 +31,21 @@ def settle(payments: DataFrame, wallets: DataFrame) -> DataFrame:
     payable = screened.where("refusal IS NULL").select(
         *PAYMENT_ORDER, "from_account_id", "to_account_id", to_hundredths("amount").alias("cents")
     )
-    sliced = slice_groups(payable, [], PAYMENT_ORDER, SLICES_PER_PARTITION)
+    sliced = slice_groups(payable, [], PAYMENT_ORDER, per_partition=1)
     queue = sliced.rows.withColumn(SLICE, or_zero(SLICE))
 
-    def replay(openings: DataFrame, function, schema: str) -> DataFrame:
-        orders = queue.withColumnRenamed(SLICE, "slice_no").groupBy("slice_no")
-        return orders.cogroup(openings.groupBy(F.col(SLICE))).applyInArrow(function, schema)
+    def run_slices(assumed: DataFrame, is_chosen: Column) -> DataFrame:
+        return _by_slice(queue.where(is_chosen), assumed).applyInArrow(_wallet_changes, _CHANGES)
 
     touched = queue.selectExpr("explode(array(from_account_id, to_account_id)) AS wallet_id", SLICE)
     openings = lookup(touched.distinct(), books.funds(wallets, "wallet_id"), "wallet_id").select(
         "wallet_id", SLICE, to_hundredths("funds").alias("opening")
     )
     if sliced.cut_rows is not None:
-        openings = reconcile_openings(
-            openings, "wallet_id", lambda assumed: replay(assumed, _wallet_changes, _CHANGES)
-        )
+        openings = reconcile_openings(openings, "wallet_id", run_slices)
+    posted = _by_slice(queue, openings).applyInArrow(_transfer_results, _RESULTS)
     by_funds = F.when(F.isnull("from_after"), transfers.SHORTFALL).otherwise("posted")
-    return screened.join(replay(openings, _transfer_results, _RESULTS), "pay_id", "left").select(
+    return screened.join(posted, "pay_id", "left").select(
         "pay_id",
         "from_account_id",
         "to_account_id",
@@ -69,6 +68,11 @@ def closing_balances(settled: DataFrame, wallets: DataFrame) -> DataFrame:
     )
 
 
+def _by_slice(queue: DataFrame, openings: DataFrame) -> PandasCogroupedOps:
+    orders = queue.withColumnRenamed(SLICE, "slice_no").groupBy("slice_no")
+    return orders.cogroup(openings.groupBy(F.col(SLICE)))
+
+
 def _replay_slice(queue: pa.Table, openings: pa.Table) -> tuple[list[tuple], dict[int, int]]:
     """The slice's posted transfers with both balances after them, and its closing balances."""
     balances = dict(_tuples(openings, "wallet_id", "opening"))

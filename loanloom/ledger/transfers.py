@@ -58,8 +58,8 @@ def post(store: TableStore, payments: DataFrame, wallets: DataFrame, day: date)
     """Post the pending transfers not decided before, in one commit; return all stored decisions."""
     wallets = books.with_changes(store, books.WALLETS, wallets)
     new = without(pending_transfers(payments), store.find(DECISIONS), "pay_id")
-    decisions = materialize(decide(new, wallets))
-    moves = journal(decisions.where("refusal IS NULL")).selectExpr(
+    (decisions,) = store.write_ahead(append(DECISIONS, decide(new, wallets)))
+    moves = journal(decisions.rows.where("refusal IS NULL")).selectExpr(
         "account_id AS wallet_id",
         "if(direction = 'DEBIT', -amount, amount) AS amount",
         "'transfer' AS transaction_type",
@@ -70,7 +70,7 @@ def post(store: TableStore, payments: DataFrame, wallets: DataFrame, day: date)
     )
     details = ("from_account_id", "to_account_id", "amount", "refusal", "deficit")
     audit_rows = trail.entries(
-        decisions,
+        decisions.rows,
         F.expr("if(refusal IS NULL, 'TRANSFER', 'TRANSFER_FAILED')"),
         "payment",
         record_id="pay_id",
@@ -78,5 +78,5 @@ def post(store: TableStore, payments: DataFrame, wallets: DataFrame, day: date)
         at=time_literal(day),
         new=json_object(**{name: name for name in details}),
     )
-    store.commit(append(DECISIONS, decisions), *books.book(store, moves, wallets, day, audit_rows))
+    store.commit(decisions, *books.book(store, moves, wallets, day, audit_rows))
     return store.read(DECISIONS)

@@ -9,7 +9,6 @@ from loanloom.functions.documents import json_object
 from loanloom.ledger import books
 from loanloom.lending.intake import open_applications
 from loanloom.operators.joins import lookup, without
-from loanloom.session import materialize
 from loanloom.sources.store import TableStore, append, upsert
 
 DECISIONS = "review_decisions"
@@ -86,8 +85,8 @@ def apply_requests(store: TableStore, log: DataFrame, applications: DataFrame) -
     """Apply the requests not decided before, in one commit; return all stored decisions."""
     applications = books.with_changes(store, books.APPLICATIONS, applications)
     requests = without(queued_requests(log), store.find(DECISIONS), "request_id")
-    decisions = materialize(decide(requests, applications))
-    applied = decisions.where("outcome = 'applied'")
+    (decisions,) = store.write_ahead(append(DECISIONS, decide(requests, applications)))
+    applied = decisions.rows.where("outcome = 'applied'")
     reviewed = applications.join(applied, F.expr("id = application_id")).withColumns(
         {
             "status": F.col("status_after"),
@@ -107,7 +106,7 @@ def apply_requests(store: TableStore, log: DataFrame, applications: DataFrame) -
         new=json_object(status="status_after"),
     )
     store.commit(
-        append(DECISIONS, decisions),
+        decisions,
         upsert(books.APPLICATIONS, reviewed.select(applications.columns), ["id"]),
         append(trail.AUDIT_LOG, audit_rows),
     )

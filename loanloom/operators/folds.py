@@ -9,11 +9,12 @@ corrected until every slice opens where the one before it closed.
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from loanloom.functions.money import from_cents, or_zero, to_hundredths
+from loanloom.operators.joins import stack
 from loanloom.operators.slices import SLICE, slice_groups
 from loanloom.session import materialize, materialize_measuring
 
@@ -21,7 +22,7 @@ from loanloom.session import materialize, materialize_measuring
 Step = Callable[..., int]
 
 # Few, because in the worst case each slice of an account takes a pass of its own.
-SLICES_PER_PARTITION = 2
+_SLICES_PER_PARTITION = 2
 
 
 def fold_balance(
@@ -37,7 +38,7 @@ def fold_balance(
     `account` is a non-null id. `opening` is the same on all rows of an account; it and the
     `inputs` are non-null decimals with two places. Balances must fit 64 bits as cents.
     """
-    sliced = slice_groups(rows, [account], order, SLICES_PER_PARTITION)
+    sliced = slice_groups(rows, [account], order, _SLICES_PER_PARTITION)
     arguments = {f"_input_{name}": to_hundredths(name) for name in inputs}
     integers = {"_opening": to_hundredths(opening), **arguments}
     steps = sliced.rows.withColumns(integers)
@@ -56,35 +57,38 @@ def fold_balance(
 
 
 def reconcile_openings(
-    assumed: DataFrame, account: str, run_slices: Callable[[DataFrame], DataFrame]
+    assumed: DataFrame, account: str, run_slices: Callable[[DataFrame, Column], DataFrame]
 ) -> DataFrame:
     """Correct each account's `opening` per slice until the slices join up.
 
-    `assumed` must be right for each account's first slice. `run_slices` returns the openings it
-    is given with the `change` that each slice then makes. Every pass settles at least one more
-    slice and usually most of them, and openings that reproduce themselves are the exact ones.
+    `assumed` must be right for each account's first slice. `run_slices` gets some slices' openings
+    and the filter that chose them, and returns those with the `change` that the slice then makes.
+    Openings that reproduce themselves are the exact ones. Every pass settles at least one more
+    slice, usually most of them, and only slices whose openings moved are run again.
     """
     slices = Window.partitionBy(account).orderBy(SLICE)
     earlier_changes = F.sum("change").over(slices.rowsBetween(Window.unboundedPreceding, -1))
     corrected = F.first("opening").over(slices) + or_zero(earlier_changes)
-    mismatches = None
-    while mismatches != 0:
-        revised = run_slices(assumed).select(
-            account, SLICE, F.col("opening").alias("tried"), corrected.alias("opening")
-        )
-        revised, mismatches = materialize_measuring(revised, F.expr("count_if(opening != tried)"))
-        assumed = revised.drop("tried")
-    return assumed
+    moved = F.collect_set(F.when(F.col("corrected") != F.col("opening"), F.col(SLICE)))
+    runs = run_slices(assumed, F.lit(True))
+    while True:
+        runs, stale = materialize_measuring(runs.withColumn("corrected", corrected), moved)
+        openings = runs.select(account, SLICE, F.col("corrected").alias("opening"))
+        if not stale:
+            return openings
+        is_stale = F.expr(f"{SLICE} IN ({', '.join(map(str, stale))})")
+        runs = stack(runs.where(~is_stale), run_slices(openings.where(is_stale), is_stale))
 
 
 def _true_openings(
     cut: DataFrame, account: str, fold: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    opening = F.first("_opening").alias("opening")
+    opening = F.expr("first(_opening) AS opening")
+    change = F.expr("sum(_after - _before) AS change")
 
-    def run_slices(openings: DataFrame) -> DataFrame:
-        change = F.expr("sum(_after - _before) AS change")
-        return fold(_open_with(cut, openings, account)).groupBy(account, SLICE).agg(opening, change)
+    def run_slices(openings: DataFrame, is_chosen: Column) -> DataFrame:
+        folded = fold(_open_with(cut.where(is_chosen), openings, account))
+        return folded.groupBy(account, SLICE).agg(opening, change)
 
     return reconcile_openings(cut.groupBy(account, SLICE).agg(opening), account, run_slices)
 

@@ -43,6 +43,7 @@ def by_month(facts: DataFrame, year: int | None = None, newest: int | None = Non
         .groupBy("year", "month", "month_name")
         .agg(F.sum("loans").alias("originations"), money_sum("principal").alias("volume"))
     )
+    # Only the calendar's months are left to number.
     recency = F.row_number().over(Window.orderBy(F.desc("year"), F.desc("month")))
     return where_within(months.withColumn("recency", recency), "recency", high=newest)
 

@@ -1,0 +1,68 @@
+"""The manifest of a table store: which Parquet folders make up each table after a commit."""
+
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
+from datetime import date, datetime
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table's parts relate to each other, as its latest write stated it."""
+
+    # Rows of a later part supersede the rows with the same key in earlier ones.
+    key: Sequence[str] = ()
+    # The day or run by which rows are replaced.
+    replaced_by: str | None = None
+    partitioned_by: str | None = None
+    # The time by which readers may ask for recent rows only.
+    time_column: str | None = None
+
+
+@dataclass(frozen=True)
+class Part:
+    """The folder that one write made. Ids sort in the order of their commits."""
+
+    id: str
+    rows: int
+    newest_time: str | None
+    # The days or runs for which this part holds the rows, and those that later parts took over.
+    values: Sequence[str] = ()
+    dropped_values: Sequence[str] = ()
+
+    def reaches(self, time: date | datetime) -> bool:
+        """Whether the part has rows from that time on."""
+        return datetime.fromisoformat(self.newest_time) >= datetime.fromisoformat(str(time))
+
+
+@dataclass(frozen=True)
+class Table:
+    """A table's schema, as Spark's JSON, and its parts."""
+
+    schema: dict
+    layout: Layout
+    parts: list[Part]
+
+
+def parts_after(stored: Sequence[Part], new: Part) -> list[Part]:
+    """The parts that count once `new` is added and has taken its days or runs from the others."""
+    taken, parts = set(new.values), []
+    for part in stored:
+        kept = [value for value in part.values if value not in taken]
+        lost = [value for value in part.values if value in taken]
+        if kept or not lost:
+            parts.append(replace(part, values=kept, dropped_values=[*part.dropped_values, *lost]))
+    return [*parts, new] if new.rows else parts
+
+
+def dumps(tables: dict[str, Table]) -> str:
+    """The manifest as JSON."""
+    return json.dumps({name: asdict(table) for name, table in tables.items()})
+
+
+def loads(text: str) -> dict[str, Table]:
+    """The tables of a manifest, by name."""
+    return {
+        name: Table(it["schema"], Layout(**it["layout"]), [Part(**part) for part in it["parts"]])
+        for name, it in json.loads(text).items()
+    }

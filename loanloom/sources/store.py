@@ -9,11 +9,10 @@ last, lists the subfolders that count. A job that dies halfway leaves files that
 """
 
 import bisect
-import json
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,31 +20,30 @@ from pyspark.sql.types import StructType
 
 from loanloom.operators.joins import where_within
 from loanloom.session import in_parallel, work_folder
+from loanloom.sources import manifest
 from loanloom.sources.files import Folder
+from loanloom.sources.manifest import Layout, Part, Table
 
 _PART = "part_id"
 _MAX_COMMITS = 10**9
 
 
-@dataclass(frozen=True)
-class Write:
+class Write(NamedTuple):
     """New rows for one table; build it with one of the functions below."""
 
     table: str
     rows: DataFrame
-    keeps_stored: bool = True
-    key: Sequence[str] = ()
-    replaced_column: str | None = None
+    layout: Layout = Layout()
     replaced_values: Sequence[str] = ()
-    partition_by: str | None = None
-    time_column: str | None = None
+    keeps_stored: bool = True
+    written: Part | None = None
 
 
 def append(
     table: str, rows: DataFrame, partition_by: str | None = None, time_column: str | None = None
 ) -> Write:
     """Add the rows. Naming a `time_column` lets readers ask for recent rows only."""
-    return Write(table, rows, partition_by=partition_by, time_column=time_column)
+    return Write(table, rows, Layout(partitioned_by=partition_by, time_column=time_column))
 
 
 def replace(table: str, rows: DataFrame) -> Write:
@@ -57,10 +55,8 @@ def replace_where(
     table: str, rows: DataFrame, column: str, values: Iterable, partition_by: str | None = None
 ) -> Write:
     """Drop the stored rows with one of the `values` (days or run ids) in `column`, then add."""
-    texts = [str(value) for value in values]
-    return Write(
-        table, rows, replaced_column=column, replaced_values=texts, partition_by=partition_by
-    )
+    layout = Layout(replaced_by=column, partitioned_by=partition_by)
+    return Write(table, rows, layout, [str(value) for value in values])
 
 
 def replace_run(
@@ -78,7 +74,7 @@ def upsert(
 
     A key's `time_column`, if one is named, must never move back.
     """
-    return Write(table, rows, key=key, time_column=time_column)
+    return Write(table, rows, Layout(key=key, time_column=time_column))
 
 
 class TableStore:
@@ -91,121 +87,131 @@ class TableStore:
         self.spark = spark
         self._folder = Folder(spark, root or work_folder(spark, "store"))
         self.root = self._folder.path
-        self.commits = bisect.bisect(
-            range(1, _MAX_COMMITS), False, key=lambda n: not self._folder.exists(_manifest(n))
-        )
-        manifest = self._folder.read_text(_manifest(self.commits)) if self.commits else "{}"
-        self._tables = json.loads(manifest)
+        self.commits = self._count_commits() if root else 0
+        text = self._folder.read_text(_manifest_name(self.commits)) if self.commits else "{}"
+        self._tables = manifest.loads(text)
 
     def tables(self) -> list[str]:
         """The names of all tables written so far."""
         return sorted(self._tables)
 
-    def find(self, table: str, since: date | datetime | None = None) -> DataFrame | None:
-        """Like `read`, but None for a table that was never written."""
-        return self.read(table, since) if table in self._tables else None
-
-    def read(self, table: str, since: date | datetime | None = None) -> DataFrame:
-        """The table's rows; with `since`, those from that time on, leaving older files unopened."""
-        entry = self._tables[table]
-        parts = [part for part in entry["parts"] if since is None or part["newest"] >= str(since)]
-        rows = self._scan(table, parts)
+    def read(
+        self, table: str, since: date | datetime | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """The table's rows, or those from the time `since` on, or those with a key `among` some.
+
+        Both filters apply before upserts are merged, and `since` leaves older files unopened.
+        """
+        stored = self._tables[table]
+        parts = [part for part in stored.parts if since is None or part.reaches(since)]
+        rows = self._scan(table, stored, parts)
+        columns = rows.columns[:-1]
         if since is not None:
-            rows = where_within(rows, entry["time_column"], low=since)
-        if entry["key"] and len(parts) > 1:
-            newest_first = Window.partitionBy(*entry["key"]).orderBy(F.desc(_PART))
+            rows = where_within(rows, stored.layout.time_column, low=since)
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
+        if stored.layout.key and len(parts) > 1:
+            newest_first = Window.partitionBy(*stored.layout.key).orderBy(F.desc(_PART))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return rows.select([field["name"] for field in entry["schema"]["fields"]])
+        return rows.selectExpr(columns)
 
-    def read_superseded_too(self, table: str) -> DataFrame:
-        """Every row that was upserted, which is a plain scan: enough to find the greatest key."""
-        return self._scan(table, self._tables[table]["parts"]).drop(_PART)
+    def find(
+        self, table: str, since: date | datetime | None = None, among: DataFrame | None = None
+    ) -> DataFrame | None:
+        """Like `read`, but None for a table that was never written."""
+        return self.read(table, since, among) if table in self._tables else None
 
     def read_where(self, table: str, value: int | date) -> DataFrame:
         """The rows that `replace_where` stored for one day or run, leaving other files unopened."""
-        entry = self._tables[table]
-        rows = self._scan(table, [part for part in entry["parts"] if str(value) in part["values"]])
-        return where_within(rows, entry["replaced_column"], value, value).drop(_PART)
+        stored = self._tables[table]
+        parts = [part for part in stored.parts if str(value) in part.values]
+        rows = self._scan(table, stored, parts)
+        return where_within(rows, stored.layout.replaced_by, value, value).drop(_PART)
+
+    def read_superseded_too(self, table: str) -> DataFrame:
+        """Every row that was upserted, which is a plain scan: enough to find the greatest key."""
+        stored = self._tables[table]
+        return self._scan(table, stored, stored.parts).drop(_PART)
+
+    def write_ahead(self, *writes: Write) -> list[Write]:
+        """Write files for the next commit now; the `rows` of the returned writes read them back.
+
+        This serves as a checkpoint when other tables of the same commit derive from these rows.
+        """
+        done = []
+        for write, part in zip(writes, in_parallel(self.spark, self._write, writes)):
+            alone = self._table_after(write._replace(keeps_stored=False), part)
+            rows = self._scan(write.table, alone, alone.parts).drop(_PART)
+            done.append(write._replace(rows=rows, written=part))
+        return done
 
     def commit(self, *writes: Write) -> dict[str, int]:
         """Run the writes side by side, publish all or none, and return each table's new rows."""
-        part_id = f"{self.commits + 1:010d}-{uuid.uuid4().hex[:12]}"
-        parts = in_parallel(self.spark, lambda write: self._write(write, part_id), writes)
-        self.publish({write.table: self._entry(write, part) for write, part in zip(writes, parts)})
-        return {write.table: part["rows"] for write, part in zip(writes, parts)}
-
-    def publish(self, changed: dict) -> None:
+        if len({write.table for write in writes}) < len(writes):
+            raise ValueError("a commit takes one write per table")
+        done = list(zip(writes, in_parallel(self.spark, self._write, writes)))
+        if done:
+            self.publish({write.table: self._table_after(write, part) for write, part in done})
+        return {write.table: part.rows for write, part in done}
+
+    def publish(self, changed: dict[str, Table]) -> None:
         """Rename the next manifest into place: the one step at which a commit takes effect."""
         tables = self._tables | changed
-        self._folder.publish_text(_manifest(self.commits + 1), json.dumps(tables))
+        self._folder.publish_text(_manifest_name(self.commits + 1), manifest.dumps(tables))
         self._tables, self.commits = tables, self.commits + 1
 
     def compact(self, table: str) -> None:
-        """Rewrite a table that many small commits have built as a single part."""
-        entry = self._tables[table]
-        values = [value for part in entry["parts"] for value in part["values"]]
-        layout = {name: entry[name] for name in entry.keys() - {"schema", "parts"}}
-        rows = self.read(table)
-        self.commit(Write(table, rows, keeps_stored=False, replaced_values=values, **layout))
+        """Rewrite a table that several commits have built as a single part."""
+        stored = self._tables[table]
+        if len(stored.parts) > 1:
+            values = [value for part in stored.parts for value in part.values]
+            self.commit(Write(table, self.read(table), stored.layout, values, keeps_stored=False))
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned parts, for a retention policy to remove while no job runs."""
-        used = {
-            f"{table}/{_PART}={part['id']}"
-            for table, entry in self._tables.items()
-            for part in entry["parts"]
-        }
-        found = self._folder.glob(f"*/{_PART}=*")
-        return [f"{self.root}/{name}" for name in found if name not in used]
-
-    def _scan(self, table: str, parts: list[dict]) -> DataFrame:
-        entry = self._tables[table]
-        schema = StructType.fromJson(entry["schema"]).add(_PART, "string")
+        tables = self._tables.items()
+        used = {self._part_folder(name, part.id) for name, table in tables for part in table.parts}
+        found = [f"{self.root}/{name}" for name in self._folder.glob(f"*/{_PART}=*")]
+        return [folder for folder in found if folder not in used]
+
+    def _count_commits(self) -> int:
+        def is_missing(commit: int) -> bool:
+            return not self._folder.exists(_manifest_name(commit))
+
+        return bisect.bisect(range(1, _MAX_COMMITS), False, key=is_missing)
+
+    def _scan(self, name: str, table: Table, parts: Sequence[Part]) -> DataFrame:
+        """The rows that still count in the `parts`, with the part's id as the last column."""
+        schema = StructType.fromJson(table.schema).add(_PART, "string")
         if not parts:
             return self.spark.createDataFrame([], schema).limit(0)
-        base = f"{self.root}/{table}"
-        folders = [f"{base}/{_PART}={part['id']}" for part in parts]
-        rows = self.spark.read.schema(schema).option("basePath", base).parquet(*folders)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+        rows = reader.parquet(*[self._part_folder(name, part.id) for part in parts])
         for part in parts:
-            if part["dropped"]:
-                is_dropped = F.col(entry["replaced_column"]).cast("string").isin(part["dropped"])
-                rows = rows.where(~((F.col(_PART) == part["id"]) & is_dropped))
-        return rows
-
-    def _write(self, write: Write, part_id: str) -> dict:
-        written = Observation()
-        newest = F.max(write.time_column or F.lit(None)).alias("newest")
-        writer = write.rows.observe(written, F.count("*").alias("rows"), newest).write
+            if part.dropped_values:
+                value = F.col(table.layout.replaced_by).cast("string")
+                rows = rows.where((F.col(_PART) != part.id) | ~value.isin(part.dropped_values))
+        return rows.selectExpr(schema.names)
+
+    def _write(self, write: Write) -> Part:
+        if write.written:
+            return write.written
+        part_id, seen = f"{self.commits + 1:010d}-{uuid.uuid4().hex[:12]}", Observation()
+        newest = F.expr(f"cast(max({write.layout.time_column or 'NULL'}) AS string) AS newest_time")
+        writer = write.rows.observe(seen, F.expr("count(*) AS rows"), newest).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-            f"{self.root}/{write.table}/{_PART}={part_id}", partitionBy=write.partition_by
+            self._part_folder(write.table, part_id), partitionBy=write.layout.partitioned_by
         )
-        figures = written.get
-        return {
-            "id": part_id,
-            "rows": figures["rows"],
-            "newest": str(figures["newest"]),
-            "values": list(write.replaced_values),
-            "dropped": [],
-        }
-
-    def _entry(self, write: Write, new_part: dict) -> dict:
-        """What the manifest says of the table once the write counts."""
-        stored = self._tables.get(write.table) if write.keeps_stored else None
-        replaced, parts = set(write.replaced_values), []
-        for part in stored["parts"] if stored else []:
-            kept = [value for value in part["values"] if value not in replaced]
-            lost = [value for value in part["values"] if value in replaced]
-            if kept or not lost:
-                parts.append({**part, "values": kept, "dropped": part["dropped"] + lost})
-        return {
-            "schema": write.rows.schema.jsonValue(),
-            "key": list(write.key),
-            "replaced_column": write.replaced_column,
-            "partition_by": write.partition_by,
-            "time_column": write.time_column,
-            "parts": parts + [new_part] if new_part["rows"] else parts,
-        }
-
-
-def _manifest(commit: int) -> str:
+        return Part(part_id, values=write.replaced_values, **seen.get)
+
+    def _table_after(self, write: Write, part: Part) -> Table:
+        stored = self._tables.get(write.table)
+        parts = manifest.parts_after(stored.parts if stored and write.keeps_stored else [], part)
+        return Table(write.rows.schema.jsonValue(), write.layout, parts)
+
+    def _part_folder(self, table: str, part_id: str) -> str:
+        return f"{self.root}/{table}/{_PART}={part_id}"
+
+
+def _manifest_name(commit: int) -> str:
     return f"_commits/{commit:010d}.json"

@@ -78,7 +78,7 @@ def _merge_alerts(store: TableStore, batch: DataFrame) -> list[Write]:
 
 
 def _merge_windows(store: TableStore, batch: DataFrame) -> list[Write]:
-    new = first_arrivals(store, batch, SEEN_FOR_BURSTS, "id", "created_at", ids_only=True)
+    new = first_arrivals(store, batch, SEEN_FOR_BURSTS, "id", "created_at")
     window = F.window("created_at", _interval(BURST_WINDOW), _interval(BURST_WINDOW / 2))
     counts = (
         new.rows.withColumn("window_start", window.start)
@@ -95,7 +95,7 @@ def _merge_sessions(store: TableStore, batch: DataFrame) -> list[Write]:
     Actions within one gap-long slot of the clock always share a session, so they are reduced to one
     span first. That leaves a user two rows per hour at most, however busy they are.
     """
-    new = first_arrivals(store, batch, SEEN_FOR_SESSIONS, "id", "created_at", ids_only=True)
+    new = first_arrivals(store, batch, SEEN_FOR_SESSIONS, "id", "created_at")
     spans = new.rows.groupBy("user_id", F.window("created_at", _interval(SESSION_GAP))).agg(
         F.min("created_at").alias("session_start"),
         F.max("created_at").alias("session_end"),

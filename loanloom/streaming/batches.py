@@ -1,18 +1,18 @@
 """Running a stream into a table store, and the steps that its batches have in common."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.functions.dates import END_OF_TIME, time_literal
 from loanloom.functions.money import or_zero
 from loanloom.operators.joins import without
-from loanloom.session import materialize
 from loanloom.sources.store import TableStore, Write, append, upsert
 
 
@@ -23,7 +23,8 @@ class Stream:
     name: str
     rows: DataFrame
     merge: Callable[[TableStore, DataFrame], Sequence[Write]]
-    output_mode: str = "append"
+    # Whether the rows are an aggregation kept in Spark's state, whose changes are to be merged.
+    is_stateful: bool = False
 
     def start(self, store: TableStore, every: str | None = None) -> StreamingQuery:
         """Resume from the progress saved in the store.
@@ -31,19 +32,28 @@ class Stream:
         With an interval such as "1 minute" the stream keeps running; without one it works off what
         has arrived and stops.
         """
-
-        def commit(batch: DataFrame, _batch_id: int) -> None:
-            if writes := self.merge(store, batch):
-                store.commit(*writes)
-
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        return (
-            self.rows.writeStream.outputMode(self.output_mode)
+        writer = (
+            self.rows.writeStream.trigger(**trigger)
             .option("checkpointLocation", f"{store.root}/_progress/{self.name}")
-            .foreachBatch(commit)
-            .trigger(**trigger)
-            .start()
+            .foreachBatch(lambda batch, _: store.commit(*self.merge(store, batch)))
         )
+        if not self.is_stateful:
+            return writer.start()
+        with _one_partition_per_core(self.rows.sparkSession):
+            return writer.outputMode("update").start()
+
+
+@contextmanager
+def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """A stream keeps the partitions it starts with, and commits state for each in every batch."""
+    setting = "spark.sql.shuffle.partitions"
+    for_batch_jobs = int(spark.conf.get(setting))
+    spark.conf.set(setting, min(for_batch_jobs, spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, for_batch_jobs)
 
 
 class Arrivals(NamedTuple):
@@ -60,7 +70,7 @@ def earliest_time(time: str) -> Column:
 
 
 def first_arrivals(
-    store: TableStore, batch: DataFrame, table: str, key: str, time: str, ids_only: bool = False
+    store: TableStore, batch: DataFrame, table: str, key: str, time: str
 ) -> Arrivals:
     """Drop the rows that `table` already holds.
 
@@ -68,9 +78,9 @@ def first_arrivals(
     on can match, however long ago that was.
     """
     earliest = batch.agg(earliest_time(time)).first()[0]
-    rows = materialize(without(batch.dropDuplicates([key]), store.find(table, earliest), key))
-    kept = rows.select(key, time) if ids_only else rows
-    return Arrivals(rows, earliest, append(table, kept, time_column=time))
+    unseen = without(batch.dropDuplicates([key]), store.find(table, since=earliest), key)
+    (written,) = store.write_ahead(append(table, unseen, time_column=time))
+    return Arrivals(written.rows, earliest, written)
 
 
 def add_to_counters(

@@ -48,11 +48,11 @@ def live_hours(event_feed: DataFrame) -> Stream:
     )
     hour_start = F.timestamp_add("SECOND", F.unix_seconds("hour"), time_literal(EPOCH))
     rows = counts.select(hour_start.alias("hour_start"), *counts.columns[1:])
-    return Stream("cache_hours", rows, _merge_hours, output_mode="update")
+    return Stream("cache_hours", rows, _merge_hours, is_stateful=True)
 
 
 def _merge_minutes(store: TableStore, batch: DataFrame) -> list[Write]:
-    new = first_arrivals(store, batch, SEEN_CALLS, "event_id", "ts", ids_only=True)
+    new = first_arrivals(store, batch, SEEN_CALLS, "event_id", "ts")
     key = ["minute_start", "operation"]
     counts = (
         new.rows.withColumn("minute_start", F.window("ts", "1 minute").start)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.dates import day_of
 from loanloom.functions.money import TOTAL, money_sum, or_zero
-from loanloom.operators.joins import lookup, stack, without
+from loanloom.operators.joins import id_set, lookup, stack, without
 from loanloom.session import materialize_measuring
 from loanloom.sources.store import TableStore, Write, append, upsert
 from loanloom.streaming.batches import Stream, add_to_counters, earliest_time, first_arrivals
@@ -52,12 +52,13 @@ def _merge_matches(store: TableStore, batch: DataFrame) -> list[Write]:
     """Judge afresh every payment that the batch brings or debits, whichever side came first."""
     arrived, earliest = materialize_measuring(batch.distinct(), earliest_time("created_at"))
     since = earliest - BOOKING_DELAY
-    old_debits, old_payments = store.find(DEBITS, since), store.find(MATCHES, since)
-    new_debits = without(arrived.where("entry_id IS NOT NULL"), old_debits, "entry_id")
+    old_debits = store.find(DEBITS, since)
+    debits = arrived.where("entry_id IS NOT NULL")
+    new_debits = without(debits, old_debits, "entry_id")
     payments = arrived.where("entry_id IS NULL").drop("entry_id")
-    if old_payments is not None:
-        debited = old_payments.join(arrived.select("pay_id").distinct(), "pay_id", "left_semi")
-        payments = stack(payments, debited.select(payments.columns)).dropDuplicates(["pay_id"])
+    if MATCHES in store.tables():
+        debited = store.read(MATCHES, since, among=id_set(debits, "pay_id"))
+        payments = stack(payments, debited.select(payments.columns)).distinct()
     matches = _judge(payments, stack(new_debits, old_debits))
     return [
         append(DEBITS, new_debits, time_column="created_at"),

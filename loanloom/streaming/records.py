@@ -35,9 +35,7 @@ def user_versions(user_feed: DataFrame, ref_entries: DataFrame | None = None) ->
 def _merge_loans(store: TableStore, batch: DataFrame, users: DataFrame) -> list[Write]:
     checked = materialize(validation.check_loans(batch, users))
     valid = validation.passed(checked)
-    stored = store.find(CURRENT_LOANS)
-    if stored is not None:
-        stored = stored.join(id_set(valid), "id", "left_semi")
+    stored = store.find(CURRENT_LOANS, among=id_set(valid))
     merged = latest(
         stack(valid.withColumn("first_updated_at", F.col("updated_at")), stored),
         first_seen=F.min("first_updated_at"),

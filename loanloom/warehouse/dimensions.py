@@ -17,7 +17,6 @@ from loanloom.operators.joins import side_by_side, stack
 from loanloom.operators.keys import carry_keys, fill_keys
 from loanloom.operators.versions import latest
 from loanloom.quality import validation
-from loanloom.session import materialize
 from loanloom.sources import lookups
 from loanloom.sources.store import TableStore, Write, replace, upsert
 
@@ -154,12 +153,10 @@ def current_user_dimension(store: TableStore, versions: DataFrame, load_date: da
         "is_active",
     )
     stored = store.find(DIM_CURRENT_USER)
-    merged = materialize(overwrite_members(incoming, stored, "user_key", "user_id", load_date))
+    merged = overwrite_members(incoming, stored, "user_key", "user_id", load_date)
+    (members,) = store.write_ahead(upsert(DIM_CURRENT_USER, merged, ["user_id"]))
     rejected = checked.where("error_code IS NOT NULL")
-    return [
-        upsert(DIM_CURRENT_USER, merged, ["user_id"]),
-        _record_counts(DIM_CURRENT_USER, load_date, merged, rejected),
-    ]
+    return [members, _record_counts(DIM_CURRENT_USER, load_date, members.rows, rejected)]
 
 
 def _record_counts(table: str, load_date: date, merged: DataFrame, rejected: DataFrame) -> Write:

@@ -81,6 +81,7 @@ def measure_history(loan_versions: DataFrame, first: date, last: date) -> DataFr
         *[(F.col(name) - or_zero(F.lag(name).over(by_day))).alias(name) for name in _CONTRIBUTIONS],
     )
     calendar = dates.calendar(loan_versions.sparkSession, first, last, "counted_from")
+    # This window runs over the totals, one row per day.
     so_far = Window.orderBy("counted_from")
     totals = (
         stack(differences, calendar)

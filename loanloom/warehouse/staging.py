@@ -42,7 +42,6 @@ def stage(
         USER: validation.check_users(users),
         LOAN: validation.check_loans(loans, stack(users, earlier_users)),
     }
-    tables = {entity: f"staging_{entity.name.lower()}" for entity in checked}
     tallies, writes = {entity: Observation() for entity in checked}, []
     for entity, rows in checked.items():
         counted = rows.observe(
@@ -50,11 +49,11 @@ def stage(
             F.count_if(F.isnull("error_code")).alias("valid_rows"),
             F.count("error_code").alias("invalid_rows"),
         )
-        writes.append(replace_run(tables[entity], counted, run_id, abandoned_runs))
-    store.commit(*writes)
+        table = f"staging_{entity.name.lower()}"
+        writes.append(replace_run(table, counted, run_id, abandoned_runs))
+    writes = store.write_ahead(*writes)
     staged = {
-        entity: Staged(store.read_where(table, run_id), **tallies[entity].get)
-        for entity, table in tables.items()
+        entity: Staged(write.rows, **tallies[entity].get) for entity, write in zip(checked, writes)
     }
     rejected = stack(*[validation.rejections(each.rows, entity) for entity, each in staged.items()])
     totals = small_frame(
@@ -63,6 +62,7 @@ def stage(
         "entity string, valid_rows bigint, invalid_rows bigint",
     )
     store.commit(
+        *writes,
         log_errors(rejected, "staging", run_id, abandoned_runs=abandoned_runs),
         replace_run(STAGING_COUNTS, totals, run_id, abandoned_runs),
     )

@@ -18,7 +18,6 @@ from loanloom.operators.keys import fill_keys
 from loanloom.operators.versions import latest
 from loanloom.quality import validation
 from loanloom.quality.error_log import log_errors
-from loanloom.session import materialize
 from loanloom.sources import lookups
 from loanloom.sources.store import TableStore, Write, upsert
 from loanloom.warehouse.dimensions import UNKNOWN_CODE, stored_members, with_unknown_member
@@ -71,26 +70,21 @@ def merge(store: TableStore, valid_users: DataFrame, ref_entries: DataFrame | No
 
     Without `ref_entries`, region names are left null.
     """
-    if USER_DAYS in store.tables():
-        touched = id_set(valid_users).toDF("user_id")
-        old_days, old_versions = (
-            store.read(table).join(touched, "user_id", "left_semi")
-            for table in (USER_DAYS, DIM_USER)
-        )
-        days = materialize(day_states(valid_users, old_days))
-        old_keys = old_versions.select(*_VERSION, "user_key")
-        versions = versions_of(days).join(old_keys, _VERSION, "left")
+    touched = id_set(valid_users).toDF("user_id") if DIM_USER in store.tables() else None
+    merged_days = day_states(valid_users, store.find(USER_DAYS, among=touched))
+    (days,) = store.write_ahead(upsert(USER_DAYS, merged_days, ["user_id"]))
+    versions, taken = versions_of(days.rows), None
+    if touched is not None:
+        old_keys = store.read(DIM_USER, among=touched).select(*_VERSION, "user_key")
+        versions = versions.join(old_keys, _VERSION, "left")
         taken = store.read_superseded_too(DIM_USER)
-    else:
-        days = materialize(day_states(valid_users))
-        versions, taken = versions_of(days), None
     versions = fill_keys(versions, "user_key", _VERSION, taken)
     if ref_entries is None:
         versions = versions.withColumn("region_name", F.lit(None).cast("string"))
     else:
         versions = lookup(versions, lookups.region_names(ref_entries), "region_code")
     members = with_unknown_member(versions, "user_key", credit_tier=UNKNOWN_CODE)
-    return [upsert(USER_DAYS, days, ["user_id"]), upsert(DIM_USER, members, ["user_id"])]
+    return [days, upsert(DIM_USER, members, ["user_id"])]
 
 
 def load(store: TableStore, user_versions: DataFrame, ref_entries: DataFrame, run_id: int) -> None:

@@ -55,6 +55,13 @@ def test_a_failed_write_publishes_none_of_the_commit(spark, store, pairs):
     assert any("/a/" in folder for folder in reopened.unused_folders())
 
 
+def test_rows_written_ahead_stay_hidden_until_the_commit(spark, store, pairs):
+    (early,) = store.write_ahead(append("a", pairs((1, "x"))))
+    assert tuples(early.rows) == [(1, "x")] and TableStore(spark, store.root).tables() == []
+    assert store.commit(early, append("b", early.rows)) == {"a": 1, "b": 1}
+    assert store.unused_folders() == []
+
+
 def test_a_writer_that_missed_a_commit_is_refused(spark, store, pairs):
     rival = TableStore(spark, store.root)
     store.commit(append("a", pairs((1, "x"))))
