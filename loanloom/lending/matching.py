@@ -18,7 +18,7 @@ from loanloom.functions.money import MONEY, or_zero
 from loanloom.lending.intake import open_applications
 from loanloom.operators import running
 from loanloom.operators.joins import lookup
-from loanloom.session import materialize, materialize_measuring
+from loanloom.session import materialize, materialize_as_table, materialize_measuring
 
 # The settings that apply where a lender has chosen none.
 DEFAULT_MAX_PER_LOAN = 1000
@@ -49,14 +49,10 @@ def propose(users: DataFrame, applications: DataFrame) -> DataFrame:
     queues = wanted.selectExpr("* EXCEPT (risk)", grades, "0L AS band")
     while width > 1:
         width //= _FAN_OUT
-        queues = materialize(_narrow(queues, lenders, width))
+        queues = materialize_as_table(_narrow(queues, lenders, width))
 
-    taken = running.measure(
-        materialize(_within_reach(lenders, queues)),
-        ["lender_id"],
-        _QUEUE_ORDER,
-        total=running.total("amount"),
-    )
+    candidates = _within_reach(lenders, queues)
+    taken = running.measure(candidates, ["lender_id"], _QUEUE_ORDER, total=running.total("amount"))
     return taken.where("total <= budget").selectExpr(
         "lender_id", "application_id", "amount", f"cast(total AS {MONEY}) AS running_total"
     )
@@ -81,8 +77,9 @@ def _lenders(users: DataFrame, wanted: DataFrame) -> DataFrame:
         .groupBy("lender_id")
         .agg(F.sum("amount").alias("skipped"))
     )
-    caps = running.measure(lenders.select("cap").distinct(), [], ["cap"], no=running.row_number())
-    return lookup(lenders.join(own, "lender_id", "left"), caps, "cap").select(
+    classes = lenders.select("grade", "cap").distinct()
+    ranks = running.measure(classes, ["grade"], ["cap"], no=running.row_number())
+    return lookup(lenders.join(own, "lender_id", "left"), ranks, "grade", "cap").select(
         *lenders.columns,
         (F.col("no") - 1).alias("cap_no"),
         (F.col("budget") + or_zero("skipped")).alias("reach"),

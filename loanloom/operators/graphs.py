@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.operators.joins import lookup
-from loanloom.session import materialize, materialize_measuring
+from loanloom.session import materialize_as_table, materialize_measuring
 
-# A task contracts at most about this many edges at a time, which bounds its memory.
+# A task merges at most about this many edges at a time, which bounds its memory.
 _EDGES_IN_MEMORY = 1_000_000
 
 
@@ -18,16 +18,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` that has a neighbour with its `component`, the least id it can reach.
 
     `edges` has two bigint columns. The large-star and small-star steps of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (2014), alternate until every component is a
-    star around its least node. Between them each task contracts the edges that it happens to hold,
-    as a combiner would. No step adds edges or gathers the neighbours of a node.
+    "Connected Components in MapReduce and Beyond" (2014), pull every component together around its
+    least node. Between them each task merges the edges that it happens to hold, as a combiner
+    would. Nodes left hanging by a single edge are set aside and labelled at the end, so the graph
+    shrinks with every pass. No step adds edges or gathers the neighbours of a node.
     """
-    pairs = edges.toDF("a", "b").where("a != b")
-    links = materialize(_contract(pairs.selectExpr("greatest(a, b) AS high", "least(a, b) AS low")))
-    while not _are_stars(links):
-        links = materialize(_contract(_small_star(_large_star(links))))
-    centres = links.selectExpr("low AS high", "low").distinct()
-    return links.union(centres).toDF("node", "component")
+    pairs = edges.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    links, set_aside = pairs.where("high != low"), []
+    while True:
+        leaves, core = _split_off_leaves(materialize_as_table(_contract(links)))
+        set_aside.append(leaves)
+        core, remaining = materialize_measuring(core, F.count("*"))
+        if not remaining:
+            break
+        links = _small_star(_large_star(core))
+
+    labels = set_aside.pop()
+    for leaves in reversed(set_aside):
+        attached = lookup(leaves, labels.toDF("low", "root"), "low")
+        labels = materialize_as_table(labels.union(attached.selectExpr("high", "nvl(root, low)")))
+    centres = labels.selectExpr("low AS high", "low").distinct()
+    return labels.union(centres).toDF("node", "component")
 
 
 def ancestors(parents: DataFrame) -> DataFrame:
@@ -72,11 +83,11 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.selectExpr("if(low = least, high, low) AS high", "least AS low")
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a lesser neighbour has no other edge."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    degrees = ends.groupBy("node").agg(F.expr("count(*) > 1 AND any(is_high) AS is_inner"))
-    return degrees.where("is_inner").isEmpty()
+def _split_off_leaves(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links that are their greater node's only one, and the others."""
+    ends = links.selectExpr("explode(array(high, low)) AS high")
+    inner = ends.groupBy("high").count().where("count > 1").select("high")
+    return tuple(lookup(links, inner, "high", how=how) for how in ("left_anti", "left_semi"))
 
 
 def _contract(links: DataFrame) -> DataFrame:

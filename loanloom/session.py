@@ -66,6 +66,18 @@ def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame
     return stored, observation.get["value"]
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Materialize `rows` as Parquet in the shared folder, so that Spark knows their true size.
+
+    Loops that join their last result with itself need this. A checkpoint keeps the size estimate of
+    its plan, which each such join squares, until mere arithmetic on it stalls the planner.
+    """
+    spark = rows.sparkSession
+    folder = work_folder(spark, "pass")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def in_parallel(spark: SparkSession, action: Callable, items: Sequence) -> list:
     """Submit one Spark action per item at the same time, so that small jobs share the cluster."""
     with ThreadPoolExecutor() as pool:

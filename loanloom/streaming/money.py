@@ -49,7 +49,7 @@ def _merge_entries(store: TableStore, batch: DataFrame) -> list[Write]:
 
 
 def _merge_matches(store: TableStore, batch: DataFrame) -> list[Write]:
-    """Judge afresh every payment that the batch brings or debits, whichever side came first."""
+    """Match afresh every payment that the batch brings or debits, whichever side came first."""
     arrived, earliest = materialize_measuring(batch.distinct(), earliest_time("created_at"))
     since = earliest - BOOKING_DELAY
     old_debits = store.find(DEBITS, since)
@@ -59,14 +59,14 @@ def _merge_matches(store: TableStore, batch: DataFrame) -> list[Write]:
     if MATCHES in store.tables():
         debited = store.read(MATCHES, since, among=id_set(debits, "pay_id"))
         payments = stack(payments, debited.select(payments.columns)).distinct()
-    matches = _judge(payments, stack(new_debits, old_debits))
+    matches = _match(payments, stack(new_debits, old_debits))
     return [
         append(DEBITS, new_debits, time_column="created_at"),
         upsert(MATCHES, matches, ["pay_id"], time_column="created_at"),
     ]
 
 
-def _judge(payments: DataFrame, debits: DataFrame) -> DataFrame:
+def _match(payments: DataFrame, debits: DataFrame) -> DataFrame:
     ordered = payments.selectExpr("pay_id", "wallet_id", "created_at AS ordered_at")
     booked = (
         lookup(debits, ordered, "pay_id", "wallet_id", how="inner")

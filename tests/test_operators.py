@@ -160,6 +160,13 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, configure, coalesce
     assert Counter(mapping(labels, "node", "component").values()) == {0: 300, 500: 201, -3: 3}
 
 
+def test_components_of_a_chain_that_takes_many_passes(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    chain = spark.range(30_000).selectExpr("xxhash64(id)", "xxhash64(id + 1)")
+    labels = graphs.connected_components(chain)
+    assert tuples(labels, "count(*)", "count(DISTINCT component)") == [(30_001, 1)]
+
+
 def test_ancestors_of_a_deep_chain_and_of_a_cycle(spark):
     parents = [(n, n - 1 or None) for n in range(1, 12)] + [(20, 21), (21, 20), (22, 20), (30, 30)]
     found = tuples(graphs.ancestors(small_frame(spark, parents, "node int, parent int")))
