@@ -1,7 +1,8 @@
 WITH updates AS (
     SELECT *, if(table_name = 'loan', '$.outstanding_balance', '$.balance') AS member
     FROM audit
-    WHERE action = 'update' AND table_name IN ('wallet_account', 'loan') AND created_at >= '2026-01-16'
+    WHERE action = 'update' AND table_name IN ('wallet_account', 'loan')
+      AND created_at >= '2026-01-16'
 )
 SELECT id AS audit_id, table_name, record_id, user_id, created_at,
        try_cast(try_cast(old_values AS JSON) ->> member AS DECIMAL(15, 2)) AS old_balance,

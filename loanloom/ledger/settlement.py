@@ -22,7 +22,7 @@ from loanloom.sources.payments import PAYMENT_ORDER, pending_transfers
 CLOSING_BALANCES = "settlement_closing_balances"
 
 # Replaying a transfer is cheap next to another pass, so slices are larger than for windows.
-_RELUCTANCE = 5
+_SIZE_FACTOR = 5
 
 _CHANGES = f"wallet_id bigint, {SLICE} int, opening bigint, change bigint"
 _RESULTS = "pay_id bigint, from_after bigint, to_after bigint"
@@ -34,7 +34,7 @@ def settle(payments: DataFrame, wallets: DataFrame) -> DataFrame:
     payable = screened.where("refusal IS NULL").select(
         *PAYMENT_ORDER, "from_account_id", "to_account_id", to_hundredths("amount").alias("cents")
     )
-    sliced = slice_groups(payable, [], PAYMENT_ORDER, per_partition=1, reluctance=_RELUCTANCE)
+    sliced = slice_groups(payable, [], PAYMENT_ORDER, per_partition=1, size_factor=_SIZE_FACTOR)
     queue = sliced.rows.withColumn(SLICE, or_zero(SLICE))
 
     def run_slices(assumed: DataFrame, is_chosen: Column) -> DataFrame:

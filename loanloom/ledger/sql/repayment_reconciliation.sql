@@ -1,4 +1,6 @@
-WITH agreed AS (FROM instalments QUALIFY id = min(id) OVER (PARTITION BY loan_id, installment_number))
+WITH agreed AS (
+    FROM instalments QUALIFY id = min(id) OVER (PARTITION BY loan_id, installment_number)
+)
 SELECT *, payments_total = ledger_total AND ledger_total = schedule_total AS in_agreement
 FROM (
     SELECT l.id AS loan_id,

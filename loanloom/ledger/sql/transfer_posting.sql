@@ -6,7 +6,8 @@ WITH RECURSIVE orders AS MATERIALIZED (
            row_number() OVER (PARTITION BY from_account_id ORDER BY created_at, pay_id) AS turn
     FROM payments WHERE status = 'pending' AND loan_id IS NULL
 ), walk AS (
-    SELECT id AS from_account_id, 1::BIGINT AS turn, coalesce(balance, 0) AS funds FROM wallet_account
+    SELECT id AS from_account_id, 1::BIGINT AS turn, coalesce(balance, 0) AS funds
+    FROM wallet_account
     UNION ALL
     SELECT from_account_id, turn + 1, funds - if(fault IS NULL AND amount <= funds, amount, 0)
     FROM walk JOIN orders USING (from_account_id, turn)

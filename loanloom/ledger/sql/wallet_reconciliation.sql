@@ -1,6 +1,7 @@
 WITH implied AS (
     SELECT wallet_id, count(*) AS entries,
-           coalesce(first(balance_before ORDER BY created_at, id), 0) + sum(amount) AS ledger_balance
+           coalesce(first(balance_before ORDER BY created_at, id), 0) + sum(amount)
+               AS ledger_balance
     FROM ledger GROUP BY 1
 )
 SELECT coalesce(id, wallet_id) AS wallet_id, coalesce(entries, 0) AS entries,

@@ -7,7 +7,8 @@ FROM (
     FROM applications
     UNION ALL
     SELECT 'loan_offer', offer_id, unnest([
-        ('principal_amount', principal_amount >= 25), ('term_months', term_months BETWEEN 1 AND 360),
+        ('principal_amount', principal_amount >= 25),
+        ('term_months', term_months BETWEEN 1 AND 360),
         ('interest_rate_apr', interest_rate_apr BETWEEN 0 AND 100),
         ('currency_code', length(currency_code) <= 3)])
     FROM offers

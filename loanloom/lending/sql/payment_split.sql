@@ -7,7 +7,8 @@ WITH RECURSIVE receipts AS MATERIALIZED (
     FROM loans WHERE principal_amount > 0 AND interest_rate BETWEEN 0 AND 100
     UNION ALL
     SELECT r.loan_id, r.turn, rate,
-           round((greatest(balance_after, 0) * 100)::HUGEINT * rate // 12000 * 0.001, 2) AS interest,
+           round((greatest(balance_after, 0) * 100)::HUGEINT * rate // 12000 * 0.001, 2)
+               AS interest,
            balance_after - greatest(amount - interest, 0)
     FROM walk JOIN receipts r ON r.loan_id = walk.loan_id AND r.turn = walk.turn + 1
 )

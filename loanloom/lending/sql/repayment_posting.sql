@@ -8,7 +8,8 @@ WITH RECURSIVE orders AS MATERIALIZED (
     LEFT JOIN wallet_account w ON w.id = from_account_id AND w.user_id = borrower_id
     WHERE p.status = 'pending' AND loan_id IS NOT NULL
 ), walk AS (
-    SELECT id AS from_account_id, 0::BIGINT AS turn, false AS is_posted, coalesce(balance, 0) AS funds
+    SELECT id AS from_account_id, 0::BIGINT AS turn, false AS is_posted,
+           coalesce(balance, 0) AS funds
     FROM wallet_account
     UNION ALL
     SELECT o.from_account_id, o.turn, fault IS NULL AND amount <= funds AS passes,
@@ -17,7 +18,8 @@ WITH RECURSIVE orders AS MATERIALIZED (
 ), paid AS (
     SELECT pay_id, 'posted' AS outcome, funds AS wallet_balance_after,
            coalesce(outstanding_balance, 0)
-           - sum(amount) OVER (PARTITION BY loan_id ORDER BY created_at, pay_id) AS loan_balance_after,
+           - sum(amount) OVER (PARTITION BY loan_id ORDER BY created_at, pay_id)
+               AS loan_balance_after,
            if(loan_balance_after > 0, 'active', 'paid_off') AS loan_status_after
     FROM orders JOIN walk USING (from_account_id, turn) WHERE is_posted
 )

@@ -109,7 +109,7 @@ def measure(
 
     `order` must not tie within a group. Without keys the table is one group, and always cut.
     """
-    sliced = slice_groups(rows, keys, order, _SLICES_PER_PARTITION, reluctance=1 if keys else 0)
+    sliced = slice_groups(rows, keys, order, _SLICES_PER_PARTITION, size_factor=1 if keys else 0)
     group = list(keys) if sliced.cut_rows is None else [*keys, SLICE]
     window = Window.partitionBy(group).orderBy(*order)
     result = sliced.rows.withColumns(

@@ -35,18 +35,18 @@ def slice_groups(
     keys: Sequence[str],
     order: Sequence[str],
     per_partition: int,
-    reluctance: int = 1,
+    size_factor: int = 1,
 ) -> Sliced:
     """Number the slices of each group that holds more rows than an average shuffle partition.
 
     `order` is ascending with nulls first. Its last column should tell a group's rows apart, as the
     sample is drawn by its hash; that also lets Spark push the sampling below a deduplication.
     There are at most about `per_partition` slices for each shuffle partition, whatever the size of
-    the data. That bound is what allows broadcasting one row per slice. `reluctance` multiplies the
-    size up to which a group is always left whole.
+    the data. That bound is what allows broadcasting one row per slice. `size_factor` multiplies
+    the size up to which a group is always left whole.
     """
     conf = rows.sparkSession.conf
-    whole_up_to = reluctance * int(conf.get(WHOLE_GROUP_SETTING, str(WHOLE_GROUP_ROWS)))
+    whole_up_to = size_factor * int(conf.get(WHOLE_GROUP_SETTING, str(WHOLE_GROUP_ROWS)))
     total, largest = _estimate_sizes(rows, keys, order, whole_up_to)
     limit = max(whole_up_to, total // int(conf.get("spark.sql.shuffle.partitions")), 1)
     if largest > limit:

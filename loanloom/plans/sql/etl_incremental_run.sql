@@ -10,6 +10,7 @@ WITH extracted AS (
 SELECT id AS loan_id, run_date, status, principal_amount, outstanding_balance, updated_at
 FROM valid_loan_rows JOIN extracted USING (id, updated_at)
 WHERE EXISTS (
-    FROM app_user u WHERE u.id = borrower_id AND u.updated_at > '1970-01-01' AND u.updated_at < run_date
+    FROM app_user u
+    WHERE u.id = borrower_id AND u.updated_at > '1970-01-01' AND u.updated_at < run_date
 )
 QUALIFY run_date = min(run_date) OVER (PARTITION BY id)

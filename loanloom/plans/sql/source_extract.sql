@@ -8,7 +8,8 @@ WITH changes AS (
                              'repayment_schedule']), NULL
 ), taken AS (
     SELECT 'full' AS mode, * FROM changes
-    UNION ALL SELECT 'incremental', table_name, if(changed > '2026-01-01', changed, NULL) FROM changes
+    UNION ALL SELECT 'incremental', table_name, if(changed > '2026-01-01', changed, NULL)
+              FROM changes
 )
 SELECT mode, table_name, 'transaction_db' AS source_system, count(changed) AS row_count,
        coalesce(max(changed), '2026-01-01') AS next_watermark

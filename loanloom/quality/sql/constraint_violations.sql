@@ -26,7 +26,8 @@ FROM (
     UNION ALL
     SELECT 'transaction_ledger', id,
            ('transaction_type', transaction_type IN ('deposit', 'withdrawal', 'loan_disbursement',
-                                                     'loan_repayment', 'fee', 'interest', 'transfer'))
+                                                     'loan_repayment', 'fee', 'interest',
+                                                     'transfer'))
     FROM ledger
     UNION ALL
     SELECT 'repayment_schedule', id, unnest([

@@ -3,9 +3,11 @@ WITH pointers AS (
            user_id IN (SELECT id FROM users) AS found FROM wallet_account
     UNION ALL SELECT 'loan_application.applicant_id', applicant_id,
                      applicant_id IN (SELECT id FROM users) FROM applications
-    UNION ALL SELECT 'loan.borrower_id', borrower_id, borrower_id IN (SELECT id FROM users) FROM loans
+    UNION ALL SELECT 'loan.borrower_id', borrower_id, borrower_id IN (SELECT id FROM users)
+              FROM loans
     UNION ALL SELECT 'loan.lender_id', lender_id, lender_id IN (SELECT id FROM users) FROM loans
-    UNION ALL SELECT 'loan_offer.app_id', app_id, app_id IN (SELECT id FROM applications) FROM offers
+    UNION ALL SELECT 'loan_offer.app_id', app_id, app_id IN (SELECT id FROM applications)
+              FROM offers
     UNION ALL SELECT 'loan.application_id', application_id,
                      application_id IN (SELECT id FROM applications) FROM loans
     UNION ALL SELECT 'loan.offer_id', offer_id, offer_id IN (SELECT offer_id FROM offers) FROM loans

@@ -10,7 +10,8 @@ totals AS (
     FROM paths LEFT JOIN users u ON region_code = region LEFT JOIN loans l ON borrower_id = u.id
     GROUP BY 1
 )
-SELECT r.code AS region_code, p.name AS parent_name, above AS root_code, len(seen)::INT - 1 AS depth,
+SELECT r.code AS region_code, p.name AS parent_name, above AS root_code,
+       len(seen)::INT - 1 AS depth,
        user_count, loan_count, total_principal
 FROM regions r JOIN totals t ON t.code = r.code
 LEFT JOIN regions p ON p.code = r.parent_code LEFT JOIN roots ON region = r.code

@@ -4,6 +4,7 @@ WITH spans AS (
     FROM range(13) buckets(n)
 )
 SELECT bucket_no, period_start, coalesce(round(sum(interest), 2), 0) AS interest_revenue,
-       coalesce(round(sum(fee), 2), 0) AS fee_revenue, interest_revenue + fee_revenue AS total_revenue
+       coalesce(round(sum(fee), 2), 0) AS fee_revenue,
+       interest_revenue + fee_revenue AS total_revenue
 FROM spans LEFT JOIN earnings ON created_at >= period_start AND created_at < period_end
 GROUP BY 1, 2

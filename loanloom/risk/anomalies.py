@@ -21,7 +21,7 @@ MIN_PEERS = 30
 TRAITS = {
     "turnover": "log1p(sum(money_in + money_out))",
     "largest_entry": "log1p(max(largest))",
-    "busiest_day": "log1p(max(entries))",
+    "burst": "ln(max(entries) / avg(entries))",
     "pass_through": "sum(least(money_in, money_out)) / (sum(money_in) + 1) "
     "* count(*) / (count(*) + 5)",
     "cash_out": "sum(cash_outs) / (sum(entries) + 5)",

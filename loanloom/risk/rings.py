@@ -19,8 +19,9 @@ def identifiers(users: DataFrame, log: DataFrame) -> DataFrame:
     addresses = log.where("action = 'application_submitted'").selectExpr(
         "'address' AS kind", "ip_address AS value", "user_id"
     )
-    of_users = lookup(addresses, users.selectExpr("id AS user_id"), "user_id", how="left_semi")
-    return on_file.unionByName(of_users).where("value != ''").distinct()
+    user_ids = users.selectExpr("id AS user_id")
+    of_users = lookup(addresses.distinct(), user_ids, "user_id", how="left_semi")
+    return on_file.unionByName(of_users).where("value != ''")
 
 
 def links(held: DataFrame, max_holders: int) -> DataFrame:

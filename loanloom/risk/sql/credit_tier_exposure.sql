@@ -1,5 +1,6 @@
 WITH banded AS (
-    SELECT id, credit_score, coalesce(code, 'UNRATED') AS tier_code, risk_weight, default_probability
+    SELECT id, credit_score, coalesce(code, 'UNRATED') AS tier_code, risk_weight,
+           default_probability
     FROM users LEFT JOIN (FROM ref_entry WHERE ref_type = 'tier')
       ON coalesce(credit_score, 0) BETWEEN min_score AND max_score
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY ref_id) = 1

@@ -5,7 +5,8 @@ WITH states AS (
     QUALIFY updated_at = max(updated_at) OVER (PARTITION BY month, id)
 ), buckets AS (
     SELECT day, s.id, s.status, least(coalesce(day - min(due_date), 0) // 30, 3) AS months_late,
-           CASE s.status WHEN 'active' THEN ['CURRENT', 'DPD_30', 'DPD_60', 'DPD_90'][months_late + 1]
+           CASE s.status WHEN 'active'
+               THEN ['CURRENT', 'DPD_30', 'DPD_60', 'DPD_90'][months_late + 1]
                          WHEN 'defaulted' THEN 'DEFAULT' ELSE 'CLOSED' END AS bucket
     FROM states s LEFT JOIN instalments i
       ON i.loan_id = s.id AND due_date < day

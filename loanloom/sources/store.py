@@ -102,7 +102,7 @@ class TableStore:
 
         Both filters apply before upserts are merged, and `since` leaves older files unopened.
         """
-        stored = self._tables[table]
+        stored = self._table(table)
         parts = [part for part in stored.parts if since is None or part.reaches(since)]
         rows = self._scan(table, stored, parts)
         columns = rows.columns[:-1]
@@ -123,14 +123,14 @@ class TableStore:
 
     def read_where(self, table: str, value: int | date) -> DataFrame:
         """The rows that `replace_where` stored for one day or run, leaving other files unopened."""
-        stored = self._tables[table]
+        stored = self._table(table)
         parts = [part for part in stored.parts if str(value) in part.values]
         rows = self._scan(table, stored, parts)
         return where_within(rows, stored.layout.replaced_by, value, value).drop(_PART)
 
     def read_superseded_too(self, table: str) -> DataFrame:
         """Every row that was upserted, which is a plain scan: enough to find the greatest key."""
-        stored = self._tables[table]
+        stored = self._table(table)
         return self._scan(table, stored, stored.parts).drop(_PART)
 
     def write_ahead(self, *writes: Write) -> list[Write]:
@@ -162,7 +162,7 @@ class TableStore:
 
     def compact(self, table: str) -> None:
         """Rewrite a table that several commits have built as a single part."""
-        stored = self._tables[table]
+        stored = self._table(table)
         if len(stored.parts) > 1:
             values = [value for part in stored.parts for value in part.values]
             self.commit(Write(table, self.read(table), stored.layout, values, keeps_stored=False))
@@ -174,6 +174,11 @@ class TableStore:
         found = [f"{self.root}/{name}" for name in self._folder.glob(f"*/{_PART}=*")]
         return [folder for folder in found if folder not in used]
 
+    def _table(self, name: str) -> Table:
+        if name not in self._tables:
+            raise LookupError(f"{self.root} has no table {name}")
+        return self._tables[name]
+
     def _count_commits(self) -> int:
         def is_missing(commit: int) -> bool:
             return not self._folder.exists(_manifest_name(commit))

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.operators.joins import lookup, stack
+from loanloom.operators.joins import stack
 from loanloom.sources.store import TableStore, Write, upsert
 from loanloom.streaming.batches import Stream, add_to_counters, first_arrivals
 
@@ -59,10 +59,10 @@ def stored_sessions(store: TableStore) -> DataFrame:
 def _merge_alerts(store: TableStore, batch: DataFrame) -> list[Write]:
     new = first_arrivals(store, batch, SUBMISSIONS, "id", "created_at")
     key = ["ip_address", "window_start"]
-    hour = F.window("created_at", "1 hour").start
-    recent = stack(new.rows, store.find(SUBMISSIONS, since=new.earliest - timedelta(hours=1)))
-    touched = new.rows.withColumn("window_start", hour).select(*key).distinct()
-    submissions = lookup(recent.withColumn("window_start", hour), touched, *key, how="left_semi")
+    recent = new.span.stored(store, SUBMISSIONS, "created_at", reach=timedelta(hours=1))
+    submissions = stack(new.rows.withColumn("is_new", F.lit(True)), recent).withColumn(
+        "window_start", F.window("created_at", "1 hour").start
+    )
     in_time = Window.partitionBy(key).orderBy("created_at")
     raised = (
         submissions.withColumn("n", F.row_number().over(in_time))
@@ -70,11 +70,13 @@ def _merge_alerts(store: TableStore, batch: DataFrame) -> list[Write]:
         .selectExpr(*key, "created_at AS raised_at")
     )
     sizes = submissions.groupBy(*key).agg(
-        F.count("*").alias("applications"), F.count_distinct("user_id").alias("applicants")
+        F.count("*").alias("applications"),
+        F.count_distinct("user_id").alias("applicants"),
+        F.bool_or("is_new").alias("has_grown"),
     )
     levels = [F.when(F.col("applications") >= least, name) for name, least in ALERT_LEVELS.items()]
-    alerts = sizes.join(raised, key).withColumn("severity", F.coalesce(*levels))
-    return [new.remember, upsert(ALERTS, alerts, key)]
+    alerts = sizes.where("has_grown").drop("has_grown").join(raised, key)
+    return [new.remember, upsert(ALERTS, alerts.withColumn("severity", F.coalesce(*levels)), key)]
 
 
 def _merge_windows(store: TableStore, batch: DataFrame) -> list[Write]:
@@ -85,8 +87,9 @@ def _merge_windows(store: TableStore, batch: DataFrame) -> list[Write]:
         .groupBy("user_id", "window_start")
         .agg(F.count("*").alias("actions"), F.count_if("is_failure").alias("failed_logins"))
     )
-    key, since = ["window_start", "user_id"], new.earliest - BURST_WINDOW
-    return [new.remember, add_to_counters(store, WINDOW_COUNTERS, counts, key, since)]
+    key = ["window_start", "user_id"]
+    counters = add_to_counters(store, WINDOW_COUNTERS, counts, key, new.span, BURST_WINDOW)
+    return [new.remember, counters]
 
 
 def _merge_sessions(store: TableStore, batch: DataFrame) -> list[Write]:
@@ -103,7 +106,7 @@ def _merge_sessions(store: TableStore, batch: DataFrame) -> list[Write]:
         F.count_if("is_application").alias("applications"),
         F.lit(True).alias("is_new"),
     )
-    stored = store.find(SESSIONS, since=new.earliest - SESSION_GAP)
+    stored = store.find(SESSIONS, since=new.span.earliest - SESSION_GAP)
     changes = _join_up(stack(spans, None if stored is None else _standing(stored)))
     key = ["user_id", "session_start"]
     return [new.remember, upsert(SESSIONS, changes, key, time_column="session_end")]

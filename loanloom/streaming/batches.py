@@ -3,14 +3,14 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime
-from typing import NamedTuple
+from datetime import date, datetime, timedelta
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanloom.functions.dates import END_OF_TIME, time_literal
+from loanloom.functions.dates import END_OF_TIME, ONE_DAY, day_of, time_literal
 from loanloom.functions.money import or_zero
 from loanloom.operators.joins import without
 from loanloom.sources.store import TableStore, Write, append, upsert
@@ -56,17 +56,40 @@ def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, for_batch_jobs)
 
 
-class Arrivals(NamedTuple):
-    """A batch's rows that were never seen before, its earliest time, and the write to keep them."""
+@dataclass(frozen=True)
+class Span:
+    """The time that a batch touches: its earliest moment, and the days on which it has rows."""
 
-    rows: DataFrame
     earliest: datetime
-    remember: Write
+    days: list[date]
+
+    @classmethod
+    def of(cls, batch: DataFrame, time: str) -> Self:
+        """Measure a batch. An empty one starts after everything that is stored."""
+        earliest = F.coalesce(F.min(time), time_literal(END_OF_TIME))
+        return cls(*batch.agg(earliest, F.collect_set(day_of(time))).first())
+
+    def stored(
+        self, store: TableStore, table: str, time: str, reach: timedelta = timedelta(0)
+    ) -> DataFrame | None:
+        """The table's rows within `reach`, at most a day, of the span; None if it is still new.
 
+        One stray row from long ago thus brings in its own day, not all the days since.
+        """
+        rows = store.find(table, since=self.earliest - reach)
+        if rows is None:
+            return None
+        shifts = (-ONE_DAY, timedelta(0), ONE_DAY) if reach else (timedelta(0),)
+        days = sorted({f"DATE '{day + shift}'" for day in self.days for shift in shifts})
+        return rows.where(f"to_date({time}) IN ({', '.join(days or ['NULL'])})")
+
+
+class Arrivals(NamedTuple):
+    """A batch's rows that were never seen before, its span, and the write that keeps them."""
 
-def earliest_time(time: str) -> Column:
-    """How far back a batch reaches. An empty one starts after everything that is stored."""
-    return F.coalesce(F.min(time), time_literal(END_OF_TIME))
+    rows: DataFrame
+    span: Span
+    remember: Write
 
 
 def first_arrivals(
@@ -74,20 +97,25 @@ def first_arrivals(
 ) -> Arrivals:
     """Drop the rows that `table` already holds.
 
-    A repeat carries the time of its original, so only stored rows from the batch's earliest time
-    on can match, however long ago that was.
+    A repeat carries the time of its original, so only stored rows in the batch's span can match,
+    however long ago that was.
     """
-    earliest = batch.agg(earliest_time(time)).first()[0]
-    unseen = without(batch.dropDuplicates([key]), store.find(table, since=earliest), key)
+    span = Span.of(batch, time)
+    unseen = without(batch.dropDuplicates([key]), span.stored(store, table, time), key)
     (written,) = store.write_ahead(append(table, unseen, time_column=time))
-    return Arrivals(written.rows, earliest, written)
+    return Arrivals(written.rows, span, written)
 
 
 def add_to_counters(
-    store: TableStore, table: str, increments: DataFrame, key: Sequence[str], since: datetime
+    store: TableStore,
+    table: str,
+    increments: DataFrame,
+    key: Sequence[str],
+    span: Span,
+    period: timedelta,
 ) -> Write:
-    """Add to the stored counters. The first column of `key` is a time, in no row before `since`."""
-    stored = store.find(table, since)
+    """Add to the stored counters, whose first `key` column is the start of their `period`."""
+    stored = span.stored(store, table, key[0], reach=period)
     if stored is not None:
         counters = {name: kind for name, kind in increments.dtypes if name not in key}
         so_far = stored.select(*key, F.struct(*counters).alias("so_far"))

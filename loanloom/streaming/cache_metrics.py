@@ -59,8 +59,8 @@ def _merge_minutes(store: TableStore, batch: DataFrame) -> list[Write]:
         .groupBy(*key)
         .agg(*cache.counters(), F.sum("keys").alias("invalidated_keys"))
     )
-    since = new.earliest - timedelta(minutes=1)
-    return [new.remember, add_to_counters(store, MINUTE_COUNTERS, counts, key, since)]
+    counters = add_to_counters(store, MINUTE_COUNTERS, counts, key, new.span, timedelta(minutes=1))
+    return [new.remember, counters]
 
 
 def _merge_hours(store: TableStore, batch: DataFrame) -> list[Write]:

@@ -5,12 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.dates import day_of
+from loanloom.functions.dates import ONE_DAY, day_of
 from loanloom.functions.money import TOTAL, money_sum, or_zero
-from loanloom.operators.joins import id_set, lookup, stack, without
-from loanloom.session import materialize_measuring
+from loanloom.operators.joins import lookup, stack, without
+from loanloom.session import materialize
 from loanloom.sources.store import TableStore, Write, append, upsert
-from loanloom.streaming.batches import Stream, add_to_counters, earliest_time, first_arrivals
+from loanloom.streaming.batches import Span, Stream, add_to_counters, first_arrivals
 
 LANDED_LEDGER = "streamed_ledger"
 DAILY_FLOWS = "wallet_daily_flows"
@@ -45,24 +45,26 @@ def _merge_entries(store: TableStore, batch: DataFrame) -> list[Write]:
         money_sum(-amount, amount < 0).alias("money_out"),
     )
     key = ["entry_date", "wallet_id"]
-    return [new.remember, add_to_counters(store, DAILY_FLOWS, flows, key, new.earliest.date())]
+    return [new.remember, add_to_counters(store, DAILY_FLOWS, flows, key, new.span, ONE_DAY)]
 
 
 def _merge_matches(store: TableStore, batch: DataFrame) -> list[Write]:
     """Match afresh every payment that the batch brings or debits, whichever side came first."""
-    arrived, earliest = materialize_measuring(batch.distinct(), earliest_time("created_at"))
-    since = earliest - BOOKING_DELAY
-    old_debits = store.find(DEBITS, since)
+    arrived = materialize(batch.distinct())
+    span = Span.of(arrived, "created_at")
+    old_debits = span.stored(store, DEBITS, "created_at", reach=BOOKING_DELAY)
+    old_payments = span.stored(store, MATCHES, "created_at", reach=BOOKING_DELAY)
     debits = arrived.where("entry_id IS NOT NULL")
     new_debits = without(debits, old_debits, "entry_id")
     payments = arrived.where("entry_id IS NULL").drop("entry_id")
-    if MATCHES in store.tables():
-        debited = store.read(MATCHES, since, among=id_set(debits, "pay_id"))
+    if old_payments is not None:
+        debited = old_payments.join(debits.select("pay_id").distinct(), "pay_id", "left_semi")
         payments = stack(payments, debited.select(payments.columns)).distinct()
     matches = _match(payments, stack(new_debits, old_debits))
     return [
         append(DEBITS, new_debits, time_column="created_at"),
-        upsert(MATCHES, matches, ["pay_id"], time_column="created_at"),
+        # With the time in the key, the span's filter applies before stored versions are merged.
+        upsert(MATCHES, matches, ["pay_id", "created_at"], time_column="created_at"),
     ]
 
 

@@ -5,7 +5,8 @@ WITH lines AS (
 )
 SELECT event_id, is_parsed,
        make_timestamp(epoch_us(try_cast(doc ->> 'timestamp' AS TIMESTAMPTZ))) AS logged_at,
-       CASE WHEN upper(doc ->> 'level') IN ('INFO', 'WARNING', 'CRITICAL') THEN upper(doc ->> 'level')
+       CASE WHEN upper(doc ->> 'level') IN ('INFO', 'WARNING', 'CRITICAL')
+           THEN upper(doc ->> 'level')
             WHEN is_parsed THEN 'ERROR' END AS severity,
        doc ->> 'correlation_id' AS correlation_id,
        try_cast(regexp_extract(doc ->> 'logger', '^etl\.run_([0-9]+)$', 1) AS BIGINT) AS run_id,

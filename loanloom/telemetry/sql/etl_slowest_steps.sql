@@ -10,4 +10,5 @@ WITH timed AS (
            round(sum(scaled) // count(*) * 0.00001, 4) AS overall_avg_duration
     FROM timed GROUP BY 1 HAVING executions > 0
 )
-SELECT *, (row_number() OVER (ORDER BY avg_duration DESC, step_name))::INT AS slowness_rank FROM means
+SELECT *, (row_number() OVER (ORDER BY avg_duration DESC, step_name))::INT AS slowness_rank
+FROM means

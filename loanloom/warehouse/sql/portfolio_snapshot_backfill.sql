@@ -1,5 +1,6 @@
 WITH spans AS (
-    SELECT *, lead(updated_at::DATE, 1, 'infinity') OVER (PARTITION BY id ORDER BY updated_at) AS until
+    SELECT *,
+           lead(updated_at::DATE, 1, 'infinity') OVER (PARTITION BY id ORDER BY updated_at) AS until
     FROM loan_rows
 )
 SELECT strftime(d, '%Y%m%d')::INT AS date_key, count(id) AS total_loans,

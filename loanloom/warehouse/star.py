@@ -31,7 +31,7 @@ def with_dimension_keys(store: TableStore, facts: DataFrame) -> DataFrame:
 
 def resolved_facts(store: TableStore) -> DataFrame:
     """The stored facts with `user_id` and the codes that their keys stand for."""
-    users = user_history.stored_versions(store).select("user_key", "user_id")
+    users = store.read(user_history.DIM_USER).select("user_key", "user_id")
     facts = lookup(store.read(FACTS), users, "user_key").fillna(UNKNOWN_KEY, ["user_id"])
     for column, (table, key, code) in _CODED.items():
         facts = lookup(facts, store.read(table).select(key, F.col(code).alias(column)), key)

@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -93,5 +94,14 @@ def test_compaction_keeps_the_rows_and_the_key(store, pairs):
     assert len(store.unused_folders()) == 2
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    cluster.conf.get.return_value = "hdfs:///scratch/"
+    assert shared_folder(cluster) == "hdfs:///scratch"
+
+
 def test_a_store_without_a_root_lies_in_the_shared_folder(spark):
     assert TableStore(spark).root.startswith(shared_folder(spark))
