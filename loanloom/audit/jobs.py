@@ -31,10 +31,13 @@ def audit_search(
     table: str | None = None,
     record_id: int | None = None,
     since: date | None = RECENTLY,
+    newest: int | None = None,
 ) -> DataFrame:
     """Search the audit log by actor, action, table, record and start; by default, 30 days of it."""
     log = Extracts(spark, data_dir).read("audit_log")
     found = history.search(log, actor, action, table, since, record_id)
+    if newest is not None:
+        found = found.orderBy("created_at", "id", ascending=False).limit(newest)
     return found.withColumnRenamed("id", "audit_id")
 
 

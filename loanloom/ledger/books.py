@@ -1,7 +1,8 @@
 """The books that posting jobs keep: the records they changed and the entries they made.
 
 Extracts are read-only, so a job stores only what it changed and lays that over the extract the next
-time. Jobs that share a store therefore see each other's postings.
+time. Jobs that share a store therefore see each other's postings. A later row in the extract is
+taken to mean that the source system has taken those postings over.
 """
 
 from datetime import date

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.domain import BUSINESS_DATE, HISTORY_START
 from loanloom.functions.dates import ONE_DAY
-from loanloom.operators.joins import where_within
+from loanloom.operators.joins import where_given
 from loanloom.quality.validation import valid_loans
 from loanloom.reports import activity, listings, portfolio, revenue, volumes
 from loanloom.sources.extracts import Extracts
@@ -143,8 +143,9 @@ def loan_listing_pages(
     """Cut the newest-first loan listing into pages: all of them, or one with the next."""
     source = Extracts(spark, data_dir)
     found = listings.search_loans(source.loans(), source.users(), status, borrower_id)
-    pages = listings.paginate(found, page_size)
-    return pages if page is None else where_within(pages, "page", page, page + 1)
+    if page is None:
+        return listings.paginate(found, page_size)
+    return listings.page_with_next(found, page, page_size)
 
 
 def recent_loans(
@@ -156,16 +157,20 @@ def recent_loans(
     return listings.newest_loans(found, count)
 
 
-def user_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_loans(
+    spark: SparkSession, data_dir: str, *, user_id: int | None = None, side: str | None = None
+) -> DataFrame:
     """List for all users the loans they borrowed or funded, with the next instalment due."""
     source = Extracts(spark, data_dir)
-    return listings.loans_by_participant(source.loans(), source.read("repayment_schedule"))
+    loans = listings.loans_by_participant(source.loans(), source.read("repayment_schedule"))
+    return where_given(loans, user_id=user_id, side=side)
 
 
-def payment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_history(spark: SparkSession, data_dir: str, *, loan_id: int | None = None) -> DataFrame:
     """Give every loan's numbered payments, with the borrower and lender who may see them."""
     source = Extracts(spark, data_dir)
-    return listings.numbered_payments(source.read("payment"), source.loans())
+    payments = where_given(source.read("payment"), loan_id=loan_id)
+    return listings.numbered_payments(payments, source.loans())
 
 
 def application_list(

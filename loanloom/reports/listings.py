@@ -1,6 +1,6 @@
 """The lists that screens page through, produced for all users at once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.credit import term_category
@@ -21,6 +21,7 @@ _LISTED = (
     "created_at",
 )
 _LABEL_LENGTH = 50
+_TOP_K_LOANS = 10_000
 
 
 def active_loans(loans: DataFrame, users: DataFrame) -> DataFrame:
@@ -75,13 +76,11 @@ def search_loans(
 
 def newest_loans(found: DataFrame, count: int) -> DataFrame:
     """The first `count` loans of a search in listing order: newest first, undated last."""
-    return found.orderBy(F.desc("created_at"), F.desc("loan_id")).limit(count)
+    return found.orderBy(*_listing_order()).limit(count)
 
 
 def paginate(found: DataFrame, page_size: int) -> DataFrame:
     """Every loan of a search with its page and its place on it, in listing order."""
-    if page_size < 1:
-        raise ValueError("a page holds at least one loan")
     oldest_first = running.measure(
         materialize(found),
         [],
@@ -89,16 +88,19 @@ def paginate(found: DataFrame, page_size: int) -> DataFrame:
         place=running.row_number(),
         total_count=running.group_size(),
     )
-    return oldest_first.selectExpr(
-        "loan_id",
-        f"(total_count - place) DIV {page_size:d} + 1 AS page",
-        f"int((total_count - place) % {page_size:d} + 1) AS page_position",
-        *_LISTED,
-        "total_count",
-        f"(total_count - 1) DIV {page_size:d} + 1 AS total_pages",
-        "page > 1 AS has_prev",
-        "page < total_pages AS has_next",
-    )
+    return _on_pages(oldest_first.withColumn("ahead", F.expr("total_count - place")), page_size)
+
+
+def page_with_next(found: DataFrame, page: int, page_size: int) -> DataFrame:
+    """One page and the one after it. The first pages are a top-k, and need no sort of the rest."""
+    needed = (page + 1) * page_size
+    if needed > _TOP_K_LOANS:
+        pages = paginate(found, page_size)
+    else:
+        ahead = F.row_number().over(Window.orderBy(*_listing_order())).cast("bigint") - 1
+        counts = {"ahead": ahead, "total_count": found.selectExpr("count(*)").scalar()}
+        pages = _on_pages(newest_loans(found, needed).withColumns(counts), page_size)
+    return pages.where(F.col("page").between(page, page + 1))
 
 
 def loans_by_participant(loans: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -161,3 +163,23 @@ def applications_of(
         "created_at",
         "updated_at",
     )
+
+
+def _listing_order() -> list[Column]:
+    return [F.desc("created_at"), F.desc("loan_id")]
+
+
+def _on_pages(numbered: DataFrame, page_size: int) -> DataFrame:
+    """Turn the number of loans `ahead` of each one into its page."""
+    if page_size < 1:
+        raise ValueError("a page holds at least one loan")
+    return numbered.selectExpr(
+        "loan_id",
+        f"ahead DIV {page_size:d} + 1 AS page",
+        f"int(ahead % {page_size:d} + 1) AS page_position",
+        *_LISTED,
+        "total_count",
+        f"(total_count - 1) DIV {page_size:d} + 1 AS total_pages",
+        "page > 1 AS has_prev",
+        "page < total_pages AS has_next",
+    )

@@ -2,7 +2,12 @@ import json
 
 from loanloom.accounts import closure, jobs, onboarding
 from loanloom.audit import trail
-from loanloom.audit.jobs import audit_balance_changes, audit_from_changes, ratings_list
+from loanloom.audit.jobs import (
+    audit_balance_changes,
+    audit_from_changes,
+    audit_search,
+    ratings_list,
+)
 from tests.helpers import mapping, tuples
 
 
@@ -77,4 +82,5 @@ def test_audit_filters_are_optional(spark, extracts):
 
     assert found() == []
     assert found(since=None, actor=2) == [2] and found(since=None, table="loan") == [1]
+    assert tuples(audit_search(spark, folder, since=None, newest=2), "audit_id") == [(2,), (3,)]
     assert [ratings_list(spark, folder, user_id=user).count() for user in (1, 2)] == [0, 1]

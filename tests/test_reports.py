@@ -3,6 +3,8 @@ from collections import defaultdict
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from loanloom.reports import activity, jobs
 from loanloom.sources.extracts import Extracts
 from loanloom.telemetry import cache
@@ -25,7 +27,9 @@ def test_dashboard_ratios_depend_on_the_role(spark, extracts):
     ]
 
 
-def test_one_page_comes_with_the_next(spark, extracts):
+@pytest.mark.parametrize("top_k_loans", [0, 100])
+def test_one_page_comes_with_the_next(spark, extracts, monkeypatch, top_k_loans):
+    monkeypatch.setattr("loanloom.reports.listings._TOP_K_LOANS", top_k_loans)
     loans = [{"id": n, "status": "defaulted", "borrower_id": 1 if n else 2} for n in range(8)]
     folder = extracts(app_user=[{"id": 1}, {"id": 2}], loan=loans)
     options = {"status": "DEFAULTED", "borrower_id": 1, "page_size": 2, "page": 3}
@@ -37,6 +41,16 @@ def test_one_page_comes_with_the_next(spark, extracts):
     ]
 
 
+def test_listings_can_be_narrowed_to_one_user_or_loan(spark, extracts):
+    folder = extracts(
+        loan=[{"id": 1, "lender_id": 2}, {"id": 2, "borrower_id": 2}],
+        payment=[{"pay_id": n, "loan_id": 1 + n % 2} for n in range(4)],
+    )
+    assert tuples(jobs.user_loans(spark, folder, user_id=2, side="lender"), "loan_id") == [(1,)]
+    history = jobs.payment_history(spark, folder, loan_id=2)
+    assert mapping(history, "pay_id", "paid_to_date") == {1: 10, 3: 20}
+
+
 def test_monthly_volume_of_one_year_and_the_newest_months(spark, extracts):
     days = ["2024-10-31", "2024-11-30", "2024-12-31", "2025-01-01"]
     loans = [{"id": n, "created_at": day} for n, day in enumerate(days)]
