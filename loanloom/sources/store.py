@@ -167,6 +167,14 @@ class TableStore:
             values = [value for part in stored.parts for value in part.values]
             self.commit(Write(table, self.read(table), stored.layout, values, keeps_stored=False))
 
+    def crowded_tables(self, max_parts: int) -> list[str]:
+        """The upserted tables with more parts than this, all of which every read has to merge."""
+        return [
+            name
+            for name, table in self._tables.items()
+            if table.layout.key and not table.layout.time_column and len(table.parts) > max_parts
+        ]
+
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned parts, for a retention policy to remove while no job runs."""
         tables = self._tables.items()

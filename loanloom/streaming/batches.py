@@ -15,6 +15,9 @@ from loanloom.functions.money import or_zero
 from loanloom.operators.joins import without
 from loanloom.sources.store import TableStore, Write, append, upsert
 
+# A table that each batch reads in full is compacted when it has gathered more parts than this.
+MAX_PARTS = 50
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -32,11 +35,17 @@ class Stream:
         With an interval such as "1 minute" the stream keeps running; without one it works off what
         has arrived and stops.
         """
+
+        def commit(batch: DataFrame, _batch_id: int) -> None:
+            store.commit(*self.merge(store, batch))
+            for table in store.crowded_tables(MAX_PARTS):
+                store.compact(table)
+
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = (
             self.rows.writeStream.trigger(**trigger)
             .option("checkpointLocation", f"{store.root}/_progress/{self.name}")
-            .foreachBatch(lambda batch, _: store.commit(*self.merge(store, batch)))
+            .foreachBatch(commit)
         )
         if not self.is_stateful:
             return writer.start()

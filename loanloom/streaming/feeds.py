@@ -12,7 +12,8 @@ from loanloom.sources.extracts import Extracts, lower_codes
 from loanloom.sources.files import Folder
 from loanloom.sources.schemas import SCHEMAS
 
-_MAX_ROWS_PER_FILE = 250_000
+# A portion is cut into a file per core, but not into files smaller than this.
+_MIN_ROWS_PER_FILE = 25_000
 
 
 @dataclass(frozen=True)
@@ -35,10 +36,12 @@ class Inbox:
         This is how a stream takes in the history that predates it without one enormous batch.
         """
         folder, waiting = Folder(self.spark, self.folder), f"_waiting-{uuid.uuid4().hex}"
+        cores = self.spark.sparkContext.defaultParallelism
 
         def cut_into_files(table: str) -> list[str]:
             rows = extracts.raw(table)
-            size = min(math.ceil(rows.count() / portions), _MAX_ROWS_PER_FILE)
+            portion_rows = math.ceil(rows.count() / portions)
+            size = math.ceil(portion_rows / max(min(portion_rows // _MIN_ROWS_PER_FILE, cores), 1))
             rows.write.option("maxRecordsPerFile", size).parquet(f"{folder.path}/{waiting}/{table}")
             return folder.glob(f"{waiting}/{table}/*.parquet")
 

@@ -68,6 +68,15 @@ def test_a_late_loan_row_never_overwrites_a_newer_one(feed, stored):
     assert tuples(stored(facts.ORIGINATIONS), "loan_id") == [(1,)]
 
 
+def test_a_long_running_stream_compacts_what_it_keeps_reading(feed, stored, monkeypatch):
+    monkeypatch.setattr("loanloom.streaming.batches.MAX_PARTS", 1)
+    feed("loan_ingest", loan=[{"id": 1}, {"id": 2}])
+    feed("loan_ingest", loan=[{"id": 1, "status": "paid_off", "updated_at": "2025-03-01"}])
+    loans = stored(records.CURRENT_LOANS)
+    assert mapping(loans, "id", "status") == {1: "paid_off", 2: "active"}
+    assert len({Path(file).parent for file in loans.inputFiles()}) == 1
+
+
 def test_a_late_user_row_can_take_back_a_version(spark, feed, store, stored):
     changed = {"id": 1, "credit_score": 500, "updated_at": "2025-01-02 09:00"}
     feed("user_versions", app_user=[{"id": 1}, changed, {"id": 2, "email": ""}])
