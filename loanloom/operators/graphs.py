@@ -53,14 +53,12 @@ def ancestors(parents: DataFrame) -> DataFrame:
     )
     reach = longest = 1
     while longest == reach:
-        joined = lookup(
-            paths.toDF("node", "via", "first_leg"),
-            paths.toDF("via", "ancestor", "second_leg"),
-            "via",
-            how="inner",
-        )
-        doubled = joined.groupBy("node", "ancestor").agg(
-            F.expr("min(first_leg + second_leg) AS steps")
+        farthest = paths.where(F.col("steps") == reach).selectExpr("node", "ancestor AS via")
+        beyond = lookup(farthest, paths.withColumnRenamed("node", "via"), "via", how="inner")
+        doubled = (
+            paths.union(beyond.selectExpr("node", "ancestor", f"steps + {reach}"))
+            .groupBy("node", "ancestor")
+            .agg(F.min("steps").alias("steps"))
         )
         paths, longest = materialize_measuring(doubled, F.max("steps"))
         reach *= 2

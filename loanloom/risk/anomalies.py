@@ -22,8 +22,7 @@ TRAITS = {
     "turnover": "log1p(sum(money_in + money_out))",
     "largest_entry": "log1p(max(largest))",
     "burst": "ln(max(entries) / avg(entries))",
-    "pass_through": "sum(least(money_in, money_out)) / (sum(money_in) + 1) "
-    "* count(*) / (count(*) + 5)",
+    "pass_through": "sum(least(money_in, money_out)) / (sum(money_in) + 5 * max(largest) + 1)",
     "cash_out": "sum(cash_outs) / (sum(entries) + 5)",
     "night_activity": "sum(at_night) / (sum(entries) + 5)",
     "unbalanced_entries": "sum(unbalanced) / (sum(entries) + 5)",

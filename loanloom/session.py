@@ -23,6 +23,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load or a stream repeats more plans than the default 100 compiled classes can hold.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A day of event ids does not belong on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

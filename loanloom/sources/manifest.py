@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime
 
+from pyspark.sql.types import StructType
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -43,16 +45,23 @@ class Table:
     layout: Layout
     parts: list[Part]
 
-
-def parts_after(stored: Sequence[Part], new: Part) -> list[Part]:
-    """The parts that count once `new` is added and has taken its days or runs from the others."""
-    taken, parts = set(new.values), []
-    for part in stored:
-        kept = [value for value in part.values if value not in taken]
-        lost = [value for value in part.values if value in taken]
-        if kept or not lost:
-            parts.append(replace(part, values=kept, dropped_values=[*part.dropped_values, *lost]))
-    return [*parts, new] if new.rows else parts
+    def followed_by(self, new: "Table", taken_values: Sequence[str]) -> "Table":
+        """This table with the parts of `new` added, which take over some days or runs."""
+        old_types, new_types = self._column_types(), new._column_types()
+        changed = [name for name, kind in new_types.items() if old_types.get(name, kind) != kind]
+        if changed:
+            raise TypeError(f"stored files have another type for {', '.join(changed)}")
+        taken, parts = set(taken_values), []
+        for part in self.parts:
+            kept = [value for value in part.values if value not in taken]
+            lost = [value for value in part.values if value in taken]
+            if kept or not lost:
+                dropped = [*part.dropped_values, *lost]
+                parts.append(replace(part, values=kept, dropped_values=dropped))
+        return replace(new, parts=parts + new.parts)
+
+    def _column_types(self) -> dict[str, str]:
+        return {it.name: it.dataType.simpleString() for it in StructType.fromJson(self.schema)}
 
 
 def dumps(tables: dict[str, Table]) -> str:

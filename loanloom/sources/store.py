@@ -219,8 +219,8 @@ class TableStore:
 
     def _table_after(self, write: Write, part: Part) -> Table:
         stored = self._tables.get(write.table)
-        parts = manifest.parts_after(stored.parts if stored and write.keeps_stored else [], part)
-        return Table(write.rows.schema.jsonValue(), write.layout, parts)
+        table = Table(write.rows.schema.jsonValue(), write.layout, [part] if part.rows else [])
+        return stored.followed_by(table, part.values) if stored and write.keeps_stored else table
 
     def _part_folder(self, table: str, part_id: str) -> str:
         return f"{self.root}/{table}/{_PART}={part_id}"

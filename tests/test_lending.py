@@ -6,6 +6,7 @@ from dateutil.relativedelta import relativedelta
 
 from loanloom.audit import trail
 from loanloom.ledger import books
+from loanloom.ledger.jobs import transfer_posting
 from loanloom.lending import intake, jobs, origination, repayments
 from loanloom.sources.extracts import Extracts
 from tests.helpers import mapping, tuples
@@ -115,6 +116,25 @@ def test_repayments_are_posted_once_against_what_is_left(spark, extracts, store,
     assert entries == [(0, 100, -60, 40), (2, 40, -30, 10), (4, 10, -10, 0)]
 
 
+def test_posting_jobs_that_share_a_store_see_each_other(spark, extracts, store, stored):
+    tables = {
+        "loan_application": [{"id": 1}],
+        "loan_offer": [{"offer_id": 1, "principal_amount": 600}],
+        "wallet_account": [{"id": 1}, {"id": 2, "user_id": 2}],
+        "audit_log": [{"id": 1, "action": "accept_requested", "record_id": 1}],
+    }
+    (made,) = jobs.loan_origination(spark, extracts(**tables), store_dir=store.root).collect()
+    repayment = {"pay_id": 1, "loan_id": made.loan_id, "amount": 100, "status": "pending"}
+    transfer = {"pay_id": 2, "amount": 450, "status": "pending"}
+    folder = extracts(**tables, payment=[repayment, transfer])
+    jobs.repayment_posting(spark, folder, store_dir=store.root)
+    transfer_posting(spark, folder, store_dir=store.root)
+    assert mapping(stored(books.WALLETS), "id", "balance") == {1: 50, 2: 450}
+    assert mapping(stored(books.LOANS), "id", "outstanding_balance") == {made.loan_id: 500}
+    chain = tuples(stored(books.LEDGER).where("wallet_id = 1"), "posting_no", "balance_after")
+    assert chain == [(1, 600), (2, 500), (3, 50)]
+
+
 def test_a_lender_skips_their_own_application_and_stops_for_good(spark, extracts):
     settings = {"enabled": True, "max_per_loan": 100, "max_total": 150}
     requests = [(9, 100), (1, 101), (1, 100), (1, 60), (1, 1)]

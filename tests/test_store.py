@@ -63,6 +63,14 @@ def test_rows_written_ahead_stay_hidden_until_the_commit(spark, store, pairs):
     assert store.unused_folders() == []
 
 
+def test_a_column_may_be_added_but_not_retyped(store, pairs):
+    store.commit(append("a", pairs((1, "x")).select("id")))
+    store.commit(append("a", pairs((2, "y"))))
+    with pytest.raises(TypeError, match="id"):
+        store.commit(append("a", pairs((3, "z")).selectExpr("note AS id")))
+    assert tuples(store.read("a")) == [(1, None), (2, "y")]
+
+
 def test_a_writer_that_missed_a_commit_is_refused(spark, store, pairs):
     rival = TableStore(spark, store.root)
     store.commit(append("a", pairs((1, "x"))))
