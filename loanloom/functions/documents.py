@@ -11,7 +11,8 @@ from loanloom.functions import ColumnOrName, as_column
 from loanloom.functions.dates import EPOCH, time_literal
 
 _INTEGER = r"\A-?(0|[1-9]\d*)\z"
-_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+# Rounding a number with a longer exponent could occupy a task for hours.
+_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,4})?\z"
 _CLOCK_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
 _ZONED_TIME = _CLOCK_TIME + r"(Z|[+-]\d\d(:?\d\d)?)\z"
 _PLAIN_TIME = _CLOCK_TIME + r"\z|\A\d{4}-\d\d-\d\d\z"
@@ -20,6 +21,7 @@ _PLAIN_TIME = _CLOCK_TIME + r"\z|\A\d{4}-\d\d-\d\d\z"
 def parse_object(text: ColumnOrName) -> Column:
     """The text as a variant if it is exactly one complete JSON object, else null.
 
+    An object that repeats a member name is ambiguous, and null too.
     Spark's parsers stop after the first value and ignore whatever follows it. The text is therefore
     also skimmed as the head of a list, which must go on with the text's own hash.
     """

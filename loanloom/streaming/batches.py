@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanloom.functions.dates import END_OF_TIME, ONE_DAY, day_of, time_literal
+from loanloom.functions.dates import END_OF_TIME, EPOCH, day_of, time_literal
 from loanloom.functions.money import or_zero
 from loanloom.operators.joins import without
 from loanloom.sources.store import TableStore, Write, append, upsert
@@ -88,9 +88,10 @@ class Span:
         rows = store.find(table, since=self.earliest - reach)
         if rows is None:
             return None
-        shifts = (-ONE_DAY, timedelta(0), ONE_DAY) if reach else (timedelta(0),)
-        days = sorted({f"DATE '{day + shift}'" for day in self.days for shift in shifts})
-        return rows.where(f"to_date({time}) IN ({', '.join(days or ['NULL'])})")
+        shifts = (-1, 0, 1) if reach else (0,)
+        numbers = {(day - EPOCH.date()).days + shift for day in self.days for shift in shifts}
+        listed = ", ".join(map(str, sorted(numbers))) or "NULL"
+        return rows.where(f"unix_date(to_date({time})) IN ({listed})")
 
 
 class Arrivals(NamedTuple):

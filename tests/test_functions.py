@@ -94,6 +94,7 @@ def test_integer_members(check):
 
 def test_decimal_members(check):
     rejected = dict.fromkeys(["9999999999999.995", "1e400", '"1,000"', '"NaN"', "true", "{}"])
+    rejected['"1e-999999999"'] = None
     cases = {"1.005": Decimal("1.01"), '"-2.5"': Decimal("-2.5"), "1e2": Decimal(100)} | rejected
     check("string", documents.decimal_member(_with_member(), "$.m", money.MONEY), cases)
 
