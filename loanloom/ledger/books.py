@@ -16,6 +16,7 @@ from loanloom.functions.money import TOTAL, or_zero
 from loanloom.operators import running
 from loanloom.operators.joins import lookup, stack
 from loanloom.operators.versions import latest
+from loanloom.session import materialize
 from loanloom.sources.store import TableStore, Write, append, upsert
 
 WALLETS = "changed_wallets"
@@ -59,6 +60,8 @@ def book(
     `ordered_at` and a unique `reference_number`. A wallet's entries chain in the order of
     `posting_no` and `line_no`. An entry without a wallet has no balances.
     """
+    totals = moves.groupBy(F.col("wallet_id").alias("id")).agg(F.sum("amount").alias("moved"))
+    touched = materialize(wallets.join(totals, "id"))
     lines = running.measure(
         moves,
         ["wallet_id"],
@@ -66,7 +69,7 @@ def book(
         line_no=running.row_number(),
         net=running.total("amount"),
     )
-    entries = lookup(lines, funds(wallets, "wallet_id"), "wallet_id").selectExpr(
+    entries = lookup(lines, funds(touched, "wallet_id"), "wallet_id").selectExpr(
         "wallet_id",
         f"{store.commits + 1} AS posting_no",
         "line_no",
@@ -78,14 +81,11 @@ def book(
         f"cast(funds + net AS {TOTAL}) AS balance_after",
         "reference_number",
     )
-    nets = moves.groupBy(F.col("wallet_id").alias("id")).agg(F.sum("amount").alias("net"))
-    balance = (or_zero("balance") + F.col("net")).cast(TOTAL)
-    changed = wallets.join(nets, "id").withColumns(
-        {"balance": balance, "updated_at": changed_on(day)}
-    )
-    balance_audit = trail.updates("wallet_account", wallets, changed, ["balance"], owner="user_id")
+    balance = (or_zero("balance") + F.col("moved")).cast(TOTAL)
+    changed = touched.withColumns({"balance": balance, "updated_at": changed_on(day)}).drop("moved")
+    balance_audit = trail.updates("wallet_account", touched, changed, ["balance"], owner="user_id")
     return [
         append(LEDGER, entries.withColumn("created_at", time_literal(day))),
-        upsert(WALLETS, changed.drop("net"), ["id"]),
+        upsert(WALLETS, changed, ["id"]),
         append(trail.AUDIT_LOG, stack(audit_rows, balance_audit)),
     ]

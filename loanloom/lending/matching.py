@@ -9,11 +9,12 @@ neighbouring caps shares a queue, which ends where the applications that suit ev
 use up its largest budget. That queue is handed to a few narrower bands, which shorten it further.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.domain import RISK_GRADES
 from loanloom.functions.credit import grade_rank
+from loanloom.functions.dates import day_of
 from loanloom.functions.money import MONEY, or_zero
 from loanloom.lending.intake import open_applications
 from loanloom.operators import running
@@ -101,12 +102,30 @@ def _narrow(queues: DataFrame, lenders: DataFrame, width: int) -> DataFrame:
         .where("amount <= high")
         .withColumns({"band": F.col("inner_band"), "sure": F.expr("if(amount <= low, amount, 0)")})
     )
-    totals = running.measure(offered, _CLASS, _QUEUE_ORDER, spent=running.total("sure"))
+    head = _days_within_reach(offered)
+    totals = running.measure(head, _CLASS, _QUEUE_ORDER, spent=running.total("sure"))
     return totals.where("spent - sure < reach").selectExpr(
         *_CLASS, *_QUEUE_ORDER, "applicant_id", "amount", "spent - sure AS spent_before"
     )
 
 
+def _days_within_reach(offered: DataFrame) -> DataFrame:
+    """Drop the days after the one on which a band's reach is used up.
+
+    Budgets are tiny next to all open applications, and daily sums find that out without a sort.
+    """
+    dated = offered.withColumn("day", day_of("created_at"))
+    days = dated.groupBy(*_CLASS, "reach", "day").agg(F.sum("sure").alias("sure"))
+    spent = F.sum("sure").over(Window.partitionBy(*_CLASS).orderBy("day"))
+    last_days = (
+        days.withColumn("spent", spent)
+        .where("spent - sure < reach")
+        .groupBy(*_CLASS)
+        .agg(F.max("day").alias("last_day"))
+    )
+    return lookup(dated, materialize_as_table(last_days), *_CLASS).where("day <= last_day")
+
+
 def _within_reach(lenders: DataFrame, queues: DataFrame) -> DataFrame:
     """Each lender with the head of their class's queue, as far as they might get.
 

@@ -66,9 +66,7 @@ def post(
         "created_at AS ordered_at",
         "concat('REPAYMENT-', pay_id) AS reference_number",
     )
-    reduced = _reduced_loans(loans, paid, day)
-    tracked = ("status", "outstanding_balance")
-    audit_rows = trail.updates("loan", loans, reduced, tracked, owner="borrower_id")
+    reduced, audit_rows = _reduce_loans(loans, paid, day)
     store.commit(
         append(POSTED, _receipts(paid)),
         append(REFUSED, refused),
@@ -98,12 +96,11 @@ def _receipts(paid: DataFrame) -> DataFrame:
     )
 
 
-def _reduced_loans(loans: DataFrame, paid: DataFrame, day: date) -> DataFrame:
+def _reduce_loans(loans: DataFrame, paid: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
+    """The repaid loans in their new state, and the audit rows of that change."""
     totals = paid.groupBy(F.col("loan_id").alias("id")).agg(F.sum("amount").alias("repaid"))
+    touched = materialize(loans.join(totals, "id"))
     still_owed = or_zero("outstanding_balance") - F.col("repaid")
-    changes = {
-        "outstanding_balance": still_owed,
-        "status": _status_at(still_owed),
-        "updated_at": books.changed_on(day),
-    }
-    return loans.join(totals, "id").withColumns(changes).drop("repaid")
+    changes = {"status": _status_at(still_owed), "outstanding_balance": still_owed}
+    reduced = touched.withColumns({**changes, "updated_at": books.changed_on(day)}).drop("repaid")
+    return reduced, trail.updates("loan", touched, reduced, list(changes), owner="borrower_id")

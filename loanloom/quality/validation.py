@@ -16,7 +16,9 @@ from loanloom.operators.joins import flag_known, stack
 from loanloom.operators.rules import Rule
 from loanloom.quality.error_log import log_errors
 from loanloom.session import materialize
-from loanloom.sources.store import TableStore, replace_run
+from loanloom.sources.store import TableStore, Write, replace_run
+
+ERROR_COUNTS = "error_counts"
 
 EMAIL = rules.not_blank("email")
 ROLE = rules.one_of("role", ROLES)
@@ -80,6 +82,11 @@ def passed(checked: DataFrame) -> DataFrame:
     return checked.where("error_code IS NULL").drop("error_code", "borrower_known")
 
 
+def failed(checked: DataFrame) -> DataFrame:
+    """The checked rows that are invalid, with their `error_code`."""
+    return checked.where("error_code IS NOT NULL")
+
+
 def valid_users(users: DataFrame) -> DataFrame:
     """The user rows that pass every gate."""
     return passed(check_users(users))
@@ -105,7 +112,7 @@ def verdicts(checked: DataFrame, entity: Entity) -> DataFrame:
 
 def rejections(checked: DataFrame, entity: Entity) -> DataFrame:
     """The invalid rows, ready for the error log."""
-    return verdicts(checked.where("error_code IS NOT NULL"), entity)
+    return verdicts(failed(checked), entity)
 
 
 def explain_loans(loans: DataFrame, users: DataFrame) -> DataFrame:
@@ -149,18 +156,25 @@ def sort_out(
 ) -> DataFrame:
     """Store a run's valid rows, rejected rows, errors and error counts; return the errors."""
     users = user_versions.drop("password_hash")
-    tables, found = {}, []
-    for entity, versions, checked in (
-        (USER, users, check_users(users)),
-        (LOAN, loan_versions, check_loans(loan_versions, users)),
-    ):
-        rejected = checked.where("error_code IS NOT NULL")
-        tables |= {f"valid_{entity.table}": passed(checked), f"rejected_{entity.table}": rejected}
-        found.append(every_error(versions, rejected, entity))
+    versions = {USER: users, LOAN: loan_versions}
+    writes = []
+    for entity, checked in ((USER, check_users(users)), (LOAN, check_loans(loan_versions, users))):
+        writes.append(replace_run(f"valid_{entity.table}", passed(checked), run_id))
+        writes.append(replace_run(f"rejected_{entity.table}", failed(checked), run_id))
+    written = {write.table: write for write in store.write_ahead(*writes)}
+    found = [
+        every_error(rows, written[f"rejected_{entity.table}"].rows, entity)
+        for entity, rows in versions.items()
+    ]
     errors = materialize(stack(*found))
-    tables["error_counts"] = errors.groupBy("source_table", "error_type").agg(
+    counts = errors.groupBy("source_table", "error_type").agg(
         F.sum("occurrences").alias("occurrences")
     )
+    store.commit(*written.values(), replace_run(ERROR_COUNTS, counts, run_id), _log(errors, run_id))
+    return errors.drop("value")
+
+
+def _log(errors: DataFrame, run_id: int) -> Write:
     findings = errors.withColumns(
         {
             "error_code": F.col("error_type"),
@@ -169,6 +183,4 @@ def sort_out(
         }
     )
     severity = F.expr("if(error_type = 'DUPLICATE', 'WARNING', 'ERROR')")
-    writes = [replace_run(name, rows, run_id) for name, rows in tables.items()]
-    store.commit(*writes, log_errors(findings, "row_rules", run_id, severity))
-    return errors.drop("value")
+    return log_errors(findings, "row_rules", run_id, severity)

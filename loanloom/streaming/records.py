@@ -58,4 +58,4 @@ def _merge_users(store: TableStore, batch: DataFrame, ref_entries: DataFrame | N
 
 
 def _quarantine(table: str, checked: DataFrame) -> Write:
-    return upsert(table, checked.where("error_code IS NOT NULL").dropDuplicates(_VERSION), _VERSION)
+    return upsert(table, validation.failed(checked).dropDuplicates(_VERSION), _VERSION)

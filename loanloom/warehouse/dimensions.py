@@ -155,7 +155,7 @@ def current_user_dimension(store: TableStore, versions: DataFrame, load_date: da
     stored = store.find(DIM_CURRENT_USER)
     merged = overwrite_members(incoming, stored, "user_key", "user_id", load_date)
     (members,) = store.write_ahead(upsert(DIM_CURRENT_USER, merged, ["user_id"]))
-    rejected = checked.where("error_code IS NOT NULL")
+    rejected = validation.failed(checked)
     return [members, _record_counts(DIM_CURRENT_USER, load_date, members.rows, rejected)]
 
 
