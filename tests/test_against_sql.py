@@ -11,6 +11,14 @@ from tests.helpers import assert_matches_sql, write_extracts
 
 JOBS = catalog.jobs()
 
+# Generated keys, of which SQL can say nothing but that they must be unique.
+GENERATED_KEYS = {
+    "etl_full_run": "transaction_key",
+    "dim_user_scd2": "user_key",
+    "dim_product_upsert": "product_key",
+    "loan_origination": "loan_id",
+}
+
 
 @pytest.fixture(scope="module", params=["sample", "hostile", "empty"])
 def comparisons(request, spark, tmp_path_factory):
@@ -29,6 +37,9 @@ def comparisons(request, spark, tmp_path_factory):
         result, sql = job(spark, folder), catalog.expected_sql(job)
         rows = result.count() if sql is None else assert_matches_sql(result, sql, folder)
         assert rows > 0 or request.param == "empty"
+        if rows and (key := GENERATED_KEYS.get(job.__name__)):
+            given, distinct = result.selectExpr(f"count({key})", f"count(DISTINCT {key})").first()
+            assert given == distinct > 0
 
     if request.param == "hostile":
         spark.conf.set(WHOLE_GROUP_SETTING, "4")
