@@ -107,7 +107,7 @@ class _Encoder:
 
     def _by_word(self, texts: pa.Array) -> pa.Array:
         data, offsets = buffers.flat_bytes(texts)
-        words, indices, firsts = buffers.distinct_parts(data, offsets, _word_starts(data))
+        words, indices, firsts = buffers.distinct_parts(data, offsets, _word_starts(data, offsets))
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
         places = buffers.places_in(self._words, words)
@@ -118,7 +118,7 @@ class _Encoder:
         return buffers.join_parts(self._ids, places[indices], firsts)
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Cut before a word's leading space, around a line's last break, and before a closing stop."""
     is_cut = np.zeros(len(data), bool)
     signs = np.flatnonzero(data[:-1] <= ord("?"))
@@ -127,4 +127,6 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     is_stop = _IS_STOP[sign] & _IS_LETTER[data[signs - 1]]
     is_cut[signs] = (sign == ord(" ")) & before_word | is_break | is_stop
     is_cut[signs[is_break] + 1] = True
+    # What follows a text's last byte belongs to the next text.
+    is_cut[offsets[offsets > 0] - 1] = False
     return is_cut
