@@ -45,7 +45,7 @@ def keep_only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
         docs.withColumn(variant, text_variant())
         .join(chosen.select("doc_id", "variant").toDF(*keys), keys, "left_semi")
         .dropDuplicates(keys)
-        .select(*[f"`{name}`" for name in docs.columns])
+        .select(*["`" + name.replace("`", "``") + "`" for name in docs.columns])
     )
 
 
