@@ -13,6 +13,8 @@ import numpy as np
 
 _LEARNING_RATE = 0.05
 _INITIAL_SPREAD = 0.03
+# Class 1 is taken to be the rare one until the examples say otherwise.
+_INITIAL_BIAS = -2.0
 # Adam's memory of past gradients and of their squares.
 _MOMENTUM, _SQUARE_MOMENTUM = 0.9, 0.999
 
@@ -49,7 +51,7 @@ def fit_machine(
     """
     size = len(penalties.weights)
     factors = np.random.default_rng(0).normal(0, _INITIAL_SPREAD, (size, rank))
-    machine = Machine(*[np.float32(each) for each in (np.zeros(1), np.zeros(size), factors)])
+    machine = Machine(*[np.float32(each) for each in ([_INITIAL_BIAS], np.zeros(size), factors)])
     means, squares = ([np.zeros_like(each) for each in machine] for _ in range(2))
     for step, (features, labels) in zip(range(1, steps + 1), batches):
         gradients = machine.gradients(features, labels)
