@@ -75,13 +75,30 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder inside the shared folder, which goes when the application ends."""
     folder = work_folder(spark, purpose)
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, path = hadoop_path(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new, empty folder inside the shared folder, which goes when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        file_system, path = hadoop_path(spark, folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system for `path`, with the session's credentials, and its view of the path."""
+    parsed = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they survive the loss of executors."""
     shared_folder(rows.sparkSession)
