@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.corpus import identified, keep_only, lower_ascii, text_or_empty, text_variant
-from loanloom.llm.scratch import stored
-from loanloom.operators.joins import MAX_BROADCAST_IDS, lookup
+from loanloom.llm.scratch import stored, stored_briefly, stored_for_lookup
+from loanloom.operators.joins import lookup
 
 Keep = Literal["smallest", "largest"]
 
@@ -127,12 +127,11 @@ def _verify_copies(texts: DataFrame, normal_text: Column, members: DataFrame) ->
     links = members.selectExpr(
         "member.doc_id", "member.variant", "keeper.doc_id AS keep_id", "keeper.variant AS original"
     )
-    if links.count() <= MAX_BROADCAST_IDS // 4:
-        links = F.broadcast(links)
-    linked = stored(texts.join(links, ["doc_id", "variant"]).withColumn("text", normal_text))
+    linked = texts.join(stored_for_lookup(links), ["doc_id", "variant"])
     is_keeper = F.expr("doc_id = keep_id AND variant = original")
-    originals = linked.where(is_keeper).selectExpr("keep_id", "original", "text AS kept_text")
-    pairs = lookup(linked.where(~is_keeper), originals.distinct(), "keep_id", "original")
-    collided = pairs.agg(F.min(F.when(F.col("text") != F.col("kept_text"), F.col("doc_id"))))
-    if (doc_id := collided.first()[0]) is not None:
+    with stored_briefly(linked.withColumn("text", normal_text)) as rows:
+        originals = rows.where(is_keeper).selectExpr("keep_id", "original", "text AS kept_text")
+        pairs = lookup(rows.where(~is_keeper), originals.distinct(), "keep_id", "original")
+        (doc_id,) = pairs.selectExpr("min(doc_id) FILTER (WHERE text != kept_text)").first()
+    if doc_id is not None:
         raise RuntimeError(f"document {doc_id} shares all its hashes with a different text")

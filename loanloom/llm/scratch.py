@@ -1,8 +1,15 @@
 """Intermediate tables in the shared folder, where they outlive any executor."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loanloom.session import passing_folder, scratch_folder, with_settings
 
-from loanloom.session import scratch_folder, with_settings
+# So many rows of a few fixed-width columns take some tens of megabytes on each executor.
+MAX_BROADCAST_ROWS = 250_000
 
 _WHILE_WRITING = {
     # Once the table is written nothing reads the shuffles behind it, so their disk is freed.
@@ -23,3 +30,19 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
 def stored(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a table that lasts as long as the application."""
     return write_table(rows, f"{scratch_folder(rows.sparkSession, 'corpus')}/rows")
+
+
+def stored_for_lookup(narrow_rows: DataFrame) -> DataFrame:
+    """Store rows of fixed width, and mark them for broadcast if a count shows that they are few.
+
+    Texts that are joined to them then need no shuffle. Many rows are joined by shuffle as usual.
+    """
+    table = stored(narrow_rows)
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute `rows` once, into a table that is removed when the block ends."""
+    with passing_folder(rows.sparkSession, "corpus") as folder:
+        yield write_table(rows, f"{folder}/rows")

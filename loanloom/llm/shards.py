@@ -11,11 +11,12 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.session import hadoop_path
+
 
 def qualified(spark: SparkSession, folder: str) -> str:
     """`folder` as a full URI, so that tasks find the place where Spark itself would write."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(folder))
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, path = hadoop_path(spark, folder)
     return file_system.makeQualified(path).toUri().toASCIIString().rstrip("/")
 
 

@@ -21,8 +21,8 @@ from pyspark.sql.types import StructType
 
 from loanloom.llm import shards, warc_format
 from loanloom.llm.buffers import batches_of
-from loanloom.llm.scratch import stored, write_table
-from loanloom.operators.joins import MAX_BROADCAST_IDS, lookup
+from loanloom.llm.scratch import stored, stored_for_lookup, write_table
+from loanloom.operators.joins import lookup
 
 FILE_BYTES = 1 << 30
 RANGE_BYTES = 4 << 20
@@ -141,8 +141,8 @@ def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
     """The pages whose payload a smaller `page_id` has too, with that `original`."""
     digests = stored(rows.where(F.octet_length("payload") >= min_bytes).select("page_id", "digest"))
     originals = digests.groupBy("digest").agg(F.min("page_id").alias("original"))
-    revisits = stored(lookup(digests, originals, "digest").where("page_id > original").distinct())
-    return F.broadcast(revisits) if revisits.count() <= MAX_BROADCAST_IDS // 4 else revisits
+    revisits = lookup(digests, originals, "digest").where("page_id > original")
+    return stored_for_lookup(revisits.distinct())
 
 
 def _reachable_stretches(files: DataFrame, range_bytes: int) -> DataFrame:
