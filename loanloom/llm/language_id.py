@@ -1,13 +1,13 @@
 """Language identification by compression.
 
-A language's model is a zstandard raw-content dictionary: nothing but sample text. A document is
+A language's model is a zstandard raw-content dictionary that lists its typical words. A document is
 compressed with each dictionary, and the language that makes it smallest wins. Where the runner-up
-does nearly as well, the text is foreign, mixed or noise, and the answer is rejected. Samples and
-documents are first reduced to lower-case words, since case and signs tell little about a language.
+does nearly as well, the text is foreign, mixed or noise, and the answer is rejected. Texts are
+first reduced to lower-case words, since case and signs tell little about a language.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +21,18 @@ from loanloom.llm.words import split_terms
 
 UNDETERMINED = "und"
 
-SAMPLE_DOCUMENTS = 512
-EXCERPT_CHARACTERS = 512
+SAMPLE_DOCUMENTS = 1000
+EXCERPT_CHARACTERS = 1000
+DICTIONARY_WORDS = 20_000
 MAX_LANGUAGES = 256
 MIN_MARGIN = 0.01
 
 # Texts are compressed in chunks, or else a long one would soon serve as its own dictionary.
 _CHUNK_BYTES = 2048
-_LEVEL = 3
+# Follows every chunk, so that even a word or two are compressed and not just stored.
+_PADDING = bytes(64)
+_LEVEL = 5
+_PHRASE_WORDS = 12
 _VERDICT = "lang_pred string, score double, accepted boolean"
 
 
@@ -43,6 +47,7 @@ def fit_dictionaries(
     The sample is drawn by a hash of the text, so neither copies nor the order of rows affect it.
     Rows without a `lang`, or without a letter in their `text`, teach nothing. More than
     `max_languages` labels are an error; with the other two bounds that limits the model's size.
+    The language with the most distinct texts comes first.
     """
     start = F.greatest((F.length("text") - excerpt_characters) / 2, F.lit(0)).cast("int") + 1
     excerpts = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).select(
@@ -50,8 +55,8 @@ def fit_dictionaries(
         F.shiftrightunsigned(F.xxhash64("text"), 1).alias("draw"),
         F.substring("text", start, excerpt_characters).alias("excerpt"),
     )
-    sizes = excerpts.groupBy("lang").agg(F.approx_count_distinct("draw"))
-    sizes = sizes.orderBy("lang").take(max_languages + 1)
+    sizes = excerpts.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
+    sizes = sizes.orderBy(F.desc("texts"), "lang").take(max_languages + 1)
     if len(sizes) > max_languages:
         raise ValueError(f"there are more than {max_languages} different values of lang")
     if not sizes:
@@ -66,10 +71,11 @@ def fit_dictionaries(
         .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("turn") <= sample_documents)
     )
-    by_language = defaultdict(list)
-    for row in sorted(sample.collect()):
-        by_language[row.lang].append(row.excerpt)
-    return {name: b" ".join(_plain(pa.array(texts))) for name, texts in by_language.items()}
+    samples = {name: [] for name in languages}
+    for batch in sample.toArrow().to_batches():
+        for name, excerpt in zip(batch["lang"].to_pylist(), _plain(batch["excerpt"])):
+            samples[name].append(excerpt)
+    return _word_lists(samples)
 
 
 def language_of(
@@ -77,23 +83,25 @@ def language_of(
 ) -> Column:
     """A struct of `lang_pred`, `score` and `accepted` for the whole text.
 
-    `score` is the margin: the share of bytes that the winner saves over the best other dictionary,
-    or over none at all. The answer is `accepted` if that reaches `min_margin`. Ties go to the first
-    language in alphabetical order, with score 0. A text that is null or has no letter is `und` with
-    score 0 and not accepted, and so is every text if there are no dictionaries.
+    `score` is the margin: the share of bytes that the winner saves over the runner-up or, if it is
+    the only language, over no dictionary. The answer is `accepted` if that reaches `min_margin`.
+    Ties go to the earlier of the `dictionaries`, with score 0. A text that is null or has no letter
+    is `und` with score 0 and not accepted, and so is every text if there are no dictionaries.
     """
-    languages = sorted(dictionaries)
+    languages = list(dictionaries)
 
     @F.arrow_udf(_VERDICT)
     def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compressors = [_compressor(dictionaries[name]) for name in languages] + [_compressor(b"")]
+        compressors = [_compressor(dictionaries[name]) for name in languages]
+        if len(languages) == 1:
+            compressors.append(_compressor(b""))
         letter = regex.compile(r"\p{L}")
 
         def verdict(text: str | None, plain: bytes) -> dict:
             if not (languages and text and letter.search(text)):
                 return {"lang_pred": UNDETERMINED, "score": 0.0, "accepted": False}
             sizes = _compressed_sizes(plain or text.encode(), compressors)
-            winner = int(np.argmin(sizes[:-1]))
+            winner = int(np.argmin(sizes[: len(languages)]))
             score = max(0.0, 1 - sizes.pop(winner) / min(sizes))
             return {"lang_pred": languages[winner], "score": score, "accepted": score >= min_margin}
 
@@ -111,6 +119,40 @@ def identify_languages(
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
+def _word_lists(samples: Mapping[str, list[bytes]]) -> dict[str, bytes]:
+    """Each language's commonest words, the very commonest last, where references are cheapest.
+
+    Running text would be a worse dictionary: any boilerplate in it would win every document that
+    holds the same. Phrases whose words are far more common in other languages are quotations.
+    """
+    highest = Counter()
+    for excerpts in samples.values():
+        highest |= _word_shares(_phrases(excerpts))
+
+    def word_list(phrases: list[set[bytes]]) -> bytes:
+        own = _word_shares(phrases)
+        native = (each for each in phrases if sum(2 * own[w] - highest[w] for w in each) >= 0)
+        ranked = sorted((share, word) for word, share in _word_shares(native).items())
+        return b" %b " % b" ".join(word for _, word in ranked[-DICTIONARY_WORDS:])
+
+    return {name: word_list(_phrases(excerpts)) for name, excerpts in samples.items()}
+
+
+def _phrases(excerpts: list[bytes]) -> list[set[bytes]]:
+    return [
+        set(words[start : start + _PHRASE_WORDS])
+        for words in map(bytes.split, excerpts)
+        for start in range(0, len(words), _PHRASE_WORDS)
+    ]
+
+
+def _word_shares(phrases: Iterable[set[bytes]]) -> Counter:
+    """How often each word occurs in a billion; whole numbers add up alike in any order."""
+    counts = Counter(word for phrase in phrases for word in phrase)
+    total = counts.total()
+    return Counter({word: 10**9 * count // total for word, count in counts.items()})
+
+
 def _plain(texts: pa.Array) -> Iterator[bytes]:
     for rows in row_slices(texts):
         words = split_terms(texts[rows])
@@ -121,8 +163,10 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     """Writes frames without the optional headers, which would blur the margins of short texts."""
     parameters = zstandard.ZstdCompressionParameters.from_level(
         _LEVEL,
-        source_size=_CHUNK_BYTES,
-        dict_size=SAMPLE_DOCUMENTS * EXCERPT_CHARACTERS,
+        min_match=4,
+        window_log=20,
+        hash_log=18,
+        chain_log=18,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,
     )
@@ -134,5 +178,6 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _compressed_sizes(data: bytes, compressors: list[zstandard.ZstdCompressor]) -> list[int]:
-    chunks = [data[start : start + _CHUNK_BYTES] for start in range(0, len(data), _CHUNK_BYTES)]
+    starts = range(0, len(data), _CHUNK_BYTES)
+    chunks = [b" %b %b" % (data[start : start + _CHUNK_BYTES], _PADDING) for start in starts]
     return [sum(len(each.compress(chunk)) for chunk in chunks) for each in compressors]
