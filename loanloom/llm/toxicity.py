@@ -3,9 +3,10 @@
 A linear model adds up what each word says on its own. The machine also weighs every pair of terms,
 so it can learn that a group's name and a slight are harmless apart and toxic together.
 
-Spark counts every hashed term by label over all labelled documents. The model takes the terms that
-go most clearly with a label, and the commonest of the others, which may matter only in pairs. Its
-weights are fitted on a sample of bounded size, and scoring is one pass without a shuffle.
+A term is a word or the stem of one, so that forms of a word share their evidence. Spark counts
+every term by label over all labelled documents. The model takes the terms that go most clearly with
+a label, and the commonest ones, which may matter only in pairs. Its weights are fitted on a sample
+of bounded size, and scoring is one pass without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -13,15 +14,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm import buffers
 from loanloom.llm.corpus import bounded_sample
 from loanloom.llm.factorization import Machine, fit_machine
-from loanloom.llm.scratch import stored
-from loanloom.llm.words import split_terms
-from loanloom.operators.joins import MAX_BROADCAST_IDS
+from loanloom.llm.scratch import stored, stored_for_lookup
+from loanloom.llm.words import Words, split_terms
+from loanloom.operators.joins import lookup
 
 SAMPLE_DOCUMENTS = 30_000
 MAX_TERMS = 1024
@@ -29,7 +31,13 @@ RANK = 8
 THRESHOLD = 0.5
 
 _HASH_BITS = 26
-_STEPS, _BATCH_ROWS = 800, 256
+_STEM_BYTES = (4, 6)
+_SKETCH_WORDS, _SKETCH_SIZE = 5, 4
+_STEPS, _BATCH_ROWS = 1500, 256
+# Precisions of the normal priors. A weight's falls from the first value towards the second as the
+# evidence for its term grows; chance alone gives an evidence of about 1.
+_BIAS_PRECISION, _FACTOR_PRECISION = 0.1, 10.0
+_WEIGHT_PRECISIONS = (100.0, 0.02)
 _SCORED_ROWS = 1024
 # One use of a term counts 1 in a text of so many words, and less in a longer one.
 _USUAL_WORDS = 400
@@ -52,17 +60,16 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents for which `labels` holds a `toxic` of 0 or 1.
 
-    Other labels and null ids are ignored; of two labels for one id, 1 wins. At most
-    `sample_documents` documents, reduced to `max_terms` terms, reach the fitting step. Without any
-    labelled document, the model scores every text below the threshold.
+    Other labels and null ids are ignored; of two labels for one id, 1 wins. Copies count once. At
+    most `sample_documents` documents, reduced to `max_terms` terms, reach the fitting step. Without
+    any labelled document, the model scores every text below the threshold.
     """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id")
-    known = stored(known.agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
-    sampled = F.broadcast(stored(bounded_sample(known, "doc_id", sample_documents)))
-    if known.count() <= MAX_BROADCAST_IDS:
-        known = F.broadcast(known)
-    texts = docs.select("doc_id", "text")
+    known = stored_for_lookup(known.agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
+    texts = docs.selectExpr("bigint(doc_id)", "text")
+    known = stored_for_lookup(_without_copies(texts.join(known, "doc_id")))
     terms, evidence = _choose_terms(texts.join(known, "doc_id"), max_terms)
+    sampled = F.broadcast(bounded_sample(known, "doc_id", sample_documents))
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in buffers.small_batches(batches):
@@ -103,12 +110,43 @@ def score_toxicity(
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, hashed term and count of each distinct lower-cased run of letters and digits."""
-    words = split_terms(texts)
-    terms = (words.hashes() >> np.uint64(64 - _HASH_BITS)).astype(np.int64)
-    pairs, counts = np.unique(words.rows << _HASH_BITS | terms, return_counts=True)
-    return *np.divmod(pairs, 1 << _HASH_BITS), counts
+def _without_copies(labelled: DataFrame) -> DataFrame:
+    """`doc_id` and `toxic` of the documents that share no min-hash with an earlier one like it.
+
+    Otherwise every word of one much-copied toxic text would look toxic.
+    """
+    salts = np.random.default_rng(0).integers(2**64, size=(_SKETCH_SIZE, 1), dtype=np.uint64)
+
+    @F.arrow_udf("array<bigint>")
+    def sketch(texts: pa.Array) -> pa.Array:
+        sketches = []
+        for rows in buffers.row_slices(texts):
+            words = split_terms(texts[rows])
+            grams = (words.gram_hashes(_SKETCH_WORDS) ^ salts).view(np.int64)
+            for first, count in zip(words.firsts, words.counts - _SKETCH_WORDS + 1):
+                sketches.append(grams[:, first : first + count].min(axis=1) if count > 0 else None)
+        return pa.array(sketches, pa.list_(pa.int64()))
+
+    marks = F.explode(F.coalesce(sketch("text"), F.array(F.xxhash64("text"))))
+    marks = stored(labelled.select("doc_id", "toxic", marks.alias("mark")))
+    firsts = marks.groupBy("toxic", "mark").agg(F.min("doc_id").alias("first"))
+    return (
+        lookup(marks, firsts, "toxic", "mark")
+        .groupBy("doc_id", "toxic")
+        .agg(F.min("first").alias("first"))
+        .where("first = doc_id")
+        .drop("first")
+    )
+
+
+def _term_counts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, hashed term and count of each distinct term of each text."""
+    owners, stems = zip(*map(words.stem_hashes, _STEM_BYTES))
+    rows = words.rows
+    rows = np.concatenate([rows, *(rows[each] for each in owners)])
+    terms = (np.concatenate([words.hashes(), *stems]) >> 64 - _HASH_BITS).view(np.int64)
+    pairs, counts = np.unique(rows << _HASH_BITS | terms, return_counts=True)
+    return pairs >> _HASH_BITS, pairs & (1 << _HASH_BITS) - 1, counts
 
 
 def _choose_terms(labelled: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +154,7 @@ def _choose_terms(labelled: DataFrame, max_terms: int) -> tuple[np.ndarray, np.n
 
     def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in buffers.small_batches(batches):
-            rows, terms, _ = _term_counts(batch["text"])
+            rows, terms, _ = _term_counts(split_terms(batch["text"]))
             terms, which = np.unique(terms, return_inverse=True)
             toxic = np.bincount(which, batch["toxic"].to_numpy()[rows]).astype(np.int64)
             yield pa.record_batch({"term": terms, "holders": np.bincount(which), "toxic": toxic})
@@ -137,13 +175,17 @@ def _choose_terms(labelled: DataFrame, max_terms: int) -> tuple[np.ndarray, np.n
 
 
 def _features(texts: pa.Array, terms: np.ndarray) -> pa.Array:
-    """For each text, the `column` and `value` of each of the `terms` that it holds."""
-    rows, held, counts = _term_counts(texts)
-    lengths = np.bincount(rows, counts, len(texts))
-    is_known = np.isin(held, terms, kind="sort")
-    rows, held, counts = rows[is_known], held[is_known], counts[is_known]
-    values = 2 * counts / (counts + (1 + lengths[rows] / _USUAL_WORDS) / 2)
-    entries = {"column": np.int32(np.searchsorted(terms, held)), "value": np.float32(values)}
+    """For each text, the `column` and `value` of each of the `terms` that it holds.
+
+    The value rises from 0 towards 2 with the count, the more slowly the longer the text is.
+    """
+    words = split_terms(texts)
+    rows, held, counts = _term_counts(words)
+    columns = pc.index_in(held, pa.array(terms))
+    is_known = columns.is_valid().to_numpy(zero_copy_only=False)
+    rows, counts = rows[is_known], counts[is_known]
+    values = 2 * counts / (counts + (1 + words.counts[rows] / _USUAL_WORDS) / 2)
+    entries = {"column": columns.drop_null(), "value": np.float32(values)}
     firsts = np.searchsorted(rows, np.arange(len(texts) + 1))
     return buffers.list_array(pa.record_batch(entries).to_struct_array(), firsts)
 
@@ -164,6 +206,7 @@ def _fit(sample: pa.Table, evidence: np.ndarray, rank: int) -> Machine:
             rows = random.integers(len(labels), size=_BATCH_ROWS)
             yield _dense(features.take(rows), len(evidence)), labels[rows]
 
-    penalties = 0.1, 0.02 + 100 / (1 + (evidence / 2) ** 4), 10
-    per_row = Machine(*[np.float32(each / max(len(labels), 1)) for each in penalties])
-    return fit_machine(batches(), _STEPS, rank, per_row)
+    doubtful, proven = _WEIGHT_PRECISIONS
+    precisions = _BIAS_PRECISION, proven + doubtful / (1 + (evidence / 2) ** 4), _FACTOR_PRECISION
+    penalties = Machine(*[np.float32(each / max(len(labels), 1)) for each in precisions])
+    return fit_machine(batches(), _STEPS, rank, penalties)

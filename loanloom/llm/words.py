@@ -11,6 +11,8 @@ import xxhash
 from loanloom.llm.buffers import binary_array, byte_set, flat_bytes, offsets_of
 
 _SPACE = 0x20
+# 2^64 over the golden ratio, which spreads any number over the high bits.
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _IS_WHITESPACE = byte_set(b" \t\n\v\f\r")
 _IS_ASCII_SIGN = byte_set(set(range(0x80)) - set((ascii_lowercase + digits).encode()))
 _OTHER_SIGNS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
@@ -44,6 +46,22 @@ class Words(NamedTuple):
         distinct = map(xxhash.xxh64_intdigest, words.dictionary.to_numpy(zero_copy_only=False))
         return np.fromiter(distinct, np.uint64, len(words.dictionary))[words.indices.to_numpy()]
 
+    def gram_hashes(self, size: int) -> np.ndarray:
+        """A hash of the `size` words from each word on, even where they run into the next text."""
+        hashes = self.hashes()
+        grams = np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
+        for place in range(size):
+            grams = (grams + hashes[place : place + len(grams)]) * _MIXER
+        return grams
+
+    def stem_hashes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words of at least `size` bytes, and for each a hash of its first so many."""
+        (long_enough,) = np.nonzero(np.diff(self.starts) > size)
+        starts, stems = self.starts[long_enough], np.uint64(size)
+        for place in range(size):
+            stems = (stems + self.data[starts + place]) * _MIXER
+        return long_enough, stems
+
     def phrases(self, firsts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """The words from each of `firsts` to before its end in `ends`, joined by one space."""
         data, starts = self.data.tobytes(), self.starts[firsts]
