@@ -12,41 +12,61 @@ from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
+_SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # A merge is written as rank * PLACES + place, so a word in a lattice must be shorter than this.
 PLACES = 1024
 
 # Field numbers and values of the model's protocol buffer.
-_PIECE, _TRAINER = 1, 2
+_PIECE, _TRAINER, _NORMALIZER = 1, 2, 3
 _PIECE_KIND, _USER_DEFINED, _UNUSED = 3, 4, 5
 _MODEL_TYPE, _UNIGRAM, _BPE = 3, 1, 2
-# Appended to a model, this turns off its character map, dummy prefix and white space rules.
-_NO_NORMALIZER = b"\x1a\x08" + b"\x12\x00" + b"\x18\x00" + b"\x20\x00" + b"\x28\x00"
+_SPACE_AS_SUFFIX = 24
+_CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES = 2, 3, 4
+# Appended to a model, this turns off those three rules of its normalizer.
+_NO_NORMALIZER = b"\x1a\x06" + b"\x12\x00" + b"\x18\x00" + b"\x20\x00"
 
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A unigram or BPE model, which travels with the tasks."""
+    """A unigram or BPE model, which travels with the tasks. Spaces stand for themselves here."""
 
     proto: bytes
     is_bpe: bool
+    # What the normalizer puts before a text, and whether it changes anything else.
+    prefix: str
+    rewrites_text: bool
 
     @classmethod
     def load(cls, path: str | Path) -> "PieceModel":
         """Read a `.model` file. Models with user-defined or unused pieces are refused."""
         proto = Path(path).read_bytes()
-        model_type = _UNIGRAM
+        specs = {_TRAINER: {}, _NORMALIZER: {}}
         for number, message in _fields(proto):
-            if number == _TRAINER:
-                model_type = dict(_fields(message)).get(_MODEL_TYPE, model_type)
-            elif number == _PIECE:
-                if dict(_fields(message)).get(_PIECE_KIND) in (_USER_DEFINED, _UNUSED):
-                    raise ValueError("user-defined and unused pieces are not supported")
-        if model_type not in (_UNIGRAM, _BPE):
-            raise ValueError("only unigram and BPE models have a lattice")
-        return cls(proto, model_type == _BPE)
+            fields = dict(_fields(message))
+            if number in specs:
+                specs[number] |= fields
+            elif number == _PIECE and fields.get(_PIECE_KIND) in (_USER_DEFINED, _UNUSED):
+                raise ValueError("user-defined and unused pieces are not supported")
+        trainer, rules = specs.values()
+        model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
+        if model_type not in (_UNIGRAM, _BPE) or trainer.get(_SPACE_AS_SUFFIX):
+            raise ValueError("only unigram and BPE models with leading spaces are supported")
+        rewrites_text = bool(rules.get(_CHARACTER_MAP) or rules.get(_SQUEEZE_SPACES, True))
+        return cls(proto, model_type == _BPE, " " * rules.get(_DUMMY_PREFIX, True), rewrites_text)
+
+    def normalize(self, texts: pa.Array) -> pa.Array:
+        """The texts as the model cuts them into pieces; null is empty."""
+        texts = texts.cast(pa.string()).fill_null("")
+        if self.rewrites_text:
+            texts = pa.array(map(self.processor().normalize, texts.to_pylist()), pa.string())
+        else:
+            prefixes = pc.if_else(pc.equal(texts, ""), "", self.prefix)
+            texts = pc.binary_join_element_wise(prefixes, texts, "")
+        return pc.replace_substring(texts, _SPACE_MARK, " ")
 
     def processor(self, normalizing: bool = True) -> SentencePieceProcessor:
         """The library's view of the model; without `normalizing` it takes text as it stands."""
@@ -60,7 +80,8 @@ class PieceModel:
             for each in range(model.get_piece_size())
             if not (model.is_control(each) or model.is_unknown(each) or model.is_byte(each))
         ]
-        scores = dict(zip(model.id_to_piece(ids), model.get_score(ids)))
+        pieces = [piece.replace(_SPACE_MARK, " ") for piece in model.id_to_piece(ids)]
+        scores = dict(zip(pieces, model.get_score(ids)))
         if not self.is_bpe:
             return [(piece, each, -score) for each, (piece, score) in zip(ids, scores.items())]
         rank_of = {score: rank for rank, score in enumerate(sorted({*scores.values()})[::-1])}
@@ -78,7 +99,7 @@ class PieceModel:
                 return bytes([int(piece[1:-1], 16)])
             if model.is_control(each) or model.is_unknown(each):
                 return model.decode([each]).encode()
-            return piece.replace(WORD_START, " ").encode()
+            return piece.replace(_SPACE_MARK, " ").encode()
 
         return [surface(each) for each in range(model.get_piece_size())]
 

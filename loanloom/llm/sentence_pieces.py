@@ -9,19 +9,21 @@ are joined to the documents that use them, so no shuffle holds a row for every w
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm import buffers
-from loanloom.llm.piece_model import WORD_START, PieceModel
-from loanloom.llm.scratch import stored
+from loanloom.llm.piece_model import PLACES, PieceModel
+from loanloom.llm.scratch import stored, stored_briefly
 from loanloom.operators.joins import lookup
-from loanloom.session import small_frame
+from loanloom.session import small_frame, with_settings
 
 BROADCAST_BYTES = 16 << 20
 # The fold's work grows with the square of a word's length. The few longer words, such as a run of
@@ -29,7 +31,11 @@ BROADCAST_BYTES = 16 << 20
 LATTICE_WORD_BYTES = 256
 
 _BATCH_BYTES = 4 << 20
-_LATTICE_BYTES_PER_TASK = 200_000
+_LATTICE_BYTES_PER_TASK = 400_000
+# An edge's label is one number: its end and its start from these bits on, and its piece's id.
+_END_BIT, _START_BIT = 42, 32
+# Follows the ids of each rare word in the list that a document receives.
+_WORD_END = -1
 # How much less likely than the rarest piece a unigram model holds an unknown character, in nats.
 _UNKNOWN_PENALTY = 10.0
 _REPLACEMENTS = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
@@ -42,42 +48,36 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_bytes: int = BROADCAST_
     characters and the word-start mark itself can prevent that. A null text is empty and has no ids.
     """
     costs = model.piece_costs()
-    splitter = _Splitter(model, [piece for piece, _, _ in costs])
+    splitter, decoder = _Splitter(model, [piece for piece, _, _ in costs]), _Decoder(model)
     texts = docs.selectExpr("bigint(doc_id)", "xxhash64(doc_id, text) AS row_key", "text")
     counts = texts.select("text").mapInArrow(splitter.count_words, "word string, uses bigint")
-    words = stored(counts.groupBy("word").agg(F.sum("uses").alias("uses")))
-    lexicon = stored(_segment(words, model, costs))
-
-    is_common = F.col("uses") >= _least_common_uses(lexicon, broadcast_bytes)
-    common = lexicon.where(is_common).selectExpr("binary(word)", "ids").toArrow()
-    common = docs.sparkSession.sparkContext.broadcast(common)
-
-    def list_rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = common.value["word"].combine_chunks()
-        for batch, words, indices, firsts in splitter.split(batches):
-            is_rare = (buffers.places_in(known, words) < 0) & _fits_lattice(words)
-            places = np.flatnonzero(is_rare[indices])
-            keys = batch["row_key"].take(np.searchsorted(firsts, places, side="right") - 1)
-            yield pa.record_batch({"row_key": keys, "word": words.take(indices[places])})
+    with (
+        stored_briefly(counts.groupBy("word").agg(F.sum("uses").alias("uses"))) as words,
+        _segmented(words, model, costs) as lexicon,
+    ):
+        is_common = F.col("uses") >= _least_common_uses(lexicon, broadcast_bytes)
+        common = lexicon.where(is_common).select("word", "ids").toArrow().combine_chunks()
+        common = docs.sparkSession.sparkContext.broadcast(common)
+        rare = stored(_ids_of_rare_words(texts, splitter, common, lexicon.where(~is_common)))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = common.value.to_struct_array().combine_chunks()
+        known_words, known_ids = (column.combine_chunks() for column in common.value.columns)
         library = model.processor(normalizing=False)
         for batch, words, indices, firsts in splitter.split(batches):
-            long_words = words.filter(~_fits_lattice(words)).to_pylist()
-            rest = [{"word": word, "ids": library.encode(word)} for word in long_words]
-            parts = [known, batch["rare"].flatten().cast(known.type), pa.array(rest, known.type)]
-            table = pa.concat_arrays(parts)
-            of_words = table.field("ids").take(buffers.places_in(table.field("word"), words))
-            ids = _concatenate(of_words.take(indices), firsts, library.unk_id())
+            is_long = ~_fits_lattice(words)
+            long_ids = [library.encode(word) for word in words.filter(is_long).to_pylist()]
+            rare_ids = _split_at_word_ends(batch["rare"].flatten().to_numpy())
+            parts = known_ids, pa.array(long_ids, known_ids.type), rare_ids.cast(known_ids.type)
+
+            places = buffers.places_in(known_words, words)
+            places[is_long] = len(known_ids) + np.arange(len(long_ids))
+            places = places[indices]
+            places[places < 0] = len(known_ids) + len(long_ids) + np.arange(len(rare_ids))
+            ids = _concatenate(pa.concat_arrays(parts).take(places), firsts, library.unk_id())
             is_same = pc.equal(decoder.decode(ids), batch["text"].fill_null(""))
             columns = [batch["doc_id"], ids, ids.value_lengths().cast(pa.int64()), is_same]
             yield pa.record_batch(columns, ["doc_id", "ids", "n_tokens", "round_trip"])
 
-    decoder = _Decoder(model)
-    wanted = texts.mapInArrow(list_rare_words, "row_key bigint, word binary")
-    rare = lookup(wanted, lexicon.where(~is_common).selectExpr("binary(word)", "ids"), "word")
-    rare = stored(rare.groupBy("row_key").agg(F.collect_set(F.struct("word", "ids")).alias("rare")))
     return texts.join(rare, "row_key", "left").mapInArrow(
         assemble, "doc_id bigint, ids array<int>, n_tokens bigint, round_trip boolean"
     )
@@ -94,72 +94,124 @@ def decode(ids: Column, model: PieceModel) -> Column:
     return decode_pieces(ids)
 
 
-def _segment(words: DataFrame, model: PieceModel, costs: list[tuple]) -> DataFrame:
-    """Add the `ids` of the cheapest path through each word's lattice."""
-    longest = max(len(piece) for piece, _, _ in costs)
-    cost_type = "array<bigint>" if model.is_bpe else "double"
-    pieces = small_frame(words.sparkSession, costs, f"piece string, id int, cost {cost_type}")
-    unknown_cost = [] if model.is_bpe else max(cost for _, _, cost in costs) + _UNKNOWN_PENALTY
+@contextmanager
+def _segmented(words: DataFrame, model: PieceModel, costs: list[tuple]) -> Iterator[DataFrame]:
+    """The stored words with their `ids`. A task gets few enough to group their edges in memory."""
     tasks = (words.agg(F.sum(F.octet_length("word"))).first()[0] or 0) // _LATTICE_BYTES_PER_TASK
+    tasks = max(tasks, words.sparkSession.sparkContext.defaultParallelism)
+    lattices = _lattices(words.repartition(tasks, "word"), model, costs)
+    paths = lattices.withColumn("path", _viterbi(model.is_bpe))
+    lexicon = paths.select(F.col("word").cast("binary"), "uses", _path_ids(model).alias("ids"))
+    in_memory = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "200000"}
+    with ExitStack() as tables:
+        with with_settings(words.sparkSession, in_memory):
+            lexicon = tables.enter_context(stored_briefly(lexicon))
+        yield lexicon
 
-    edge = F.struct(
-        "end",
-        "size",
-        F.when(F.isnotnull("id"), F.array("id")).otherwise(_unknown_ids(model)).alias("ids"),
-        F.coalesce("cost", F.lit(unknown_cost).cast(cost_type)).alias("cost"),
-    )
-    lattices = (
-        words.repartition(tasks + 1, "word")
-        .selectExpr("*", "explode(sequence(1, length(word))) AS end")
-        .selectExpr("*", f"explode(sequence(1, least(end, {longest}))) AS size")
-        .selectExpr("*", "substring(word, end - size + 1, size) AS piece")
+
+def _lattices(words: DataFrame, model: PieceModel, costs: list[tuple]) -> DataFrame:
+    """Each word's `edges`: its substrings that are pieces, and its characters that are not.
+
+    An edge is an array of its label and its cost; merges are moved to their place in the word.
+    """
+    longest = max(len(piece) for piece, _, _ in costs)
+    piece_id = f"nvl(id, {model.processor().unk_id()})"
+    label = f"shiftleft(bigint(end), {_END_BIT}) + shiftleft(bigint(start), {_START_BIT})"
+    if model.is_bpe:
+        merges = ", ".join(f"get(cost, {turn}) + start" for turn in range(longest))
+        cost_type, edge = "array<bigint>", f"slice(array(label, {merges}), 1, end - start)"
+    else:
+        unknown_cost = max(cost for _, _, cost in costs) + _UNKNOWN_PENALTY
+        cost_type, edge = "double", f"array(label, nvl(cost, {unknown_cost}D))"
+    pieces = small_frame(words.sparkSession, costs, f"piece string, id int, cost {cost_type}")
+    return (
+        words.selectExpr("*", "explode(sequence(1, length(word))) AS end")
+        .selectExpr("*", f"explode(sequence(greatest(end - {longest}, 0), end - 1)) AS start")
+        .selectExpr("*", "substring(word, start + 1, end - start) AS piece")
         .join(F.broadcast(pieces), "piece", "left")
-        .where("id IS NOT NULL OR size = 1")
-        .select("word", "uses", edge.alias("edge"))
+        .where("id IS NOT NULL OR end = start + 1")
+        .selectExpr("*", f"{label} + {piece_id} AS label")
+        .select("word", "uses", F.expr(edge).alias("edge"))
         .groupBy("word", "uses")
-        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+        .agg(F.collect_list("edge").alias("edges"))
     )
-    return lattices.select("word", "uses", _viterbi("edges", longest, model.is_bpe).alias("ids"))
 
 
-def _viterbi(edges: str, longest: int, is_bpe: bool) -> Column:
-    """Fold edges sorted by end and size. The state lists the best path to each of the last places.
+def _start_of(label: Column) -> Column:
+    return F.shiftright(label.cast("bigint"), _START_BIT).bitwiseAND(PLACES - 1)
 
-    Every character has an edge of its own, which is the first to reach the place after it.
-    """
 
-    def path(cost: Column, ids: Column) -> Column:
-        return F.struct(cost.alias("cost"), ids.alias("ids"))
+def _id_of(label: Column) -> Column:
+    return label.bitwiseAND((1 << _START_BIT) - 1)
+
+
+def _viterbi(is_bpe: bool) -> Column:
+    """The labels along the cheapest path. The fold's state lists the best path to each place.
+
+    A path is one array that starts with its cost and goes on with its labels, so that the least
+    array is the best path. Merges are smaller numbers than labels, which lets one sort place both.
+    """
 
-    def extended(earlier: Column, edge: Column) -> Column:
+    def extended(path: Column, edge: Column) -> Column:
         if is_bpe:
-            merges = F.transform(edge["cost"], lambda merge: merge + edge["end"] - edge["size"])
-            cost = F.sort_array(F.concat(earlier["cost"], merges))
-        else:
-            cost = earlier["cost"] + edge["cost"]
-        return path(cost, F.concat(earlier["ids"], edge["ids"]))
-
-    def step(best: Column, edge: Column) -> Column:
-        opened = F.concat(F.array(extended(best[0], edge)), F.slice(best, 1, longest))
-        better = F.least(best[0], extended(best[edge["size"]], edge))
-        improved = F.concat(F.array(better), F.slice(best, 2, longest))
-        return F.when(edge["size"] == 1, opened).otherwise(improved)
-
-    # Lists of merges end in a sentinel, so that one more merge is always better.
-    no_cost = F.array(F.lit(2**63 - 1)) if is_bpe else F.lit(0.0)
-    start = F.array(path(no_cost, F.array().cast("array<int>")))
-    return F.aggregate(edges, start, step, lambda best: best[0]["ids"])
-
-
-def _unknown_ids(model: PieceModel) -> Column:
-    """For a character without a piece: the ids of its bytes, or else the unknown id."""
+            return F.sort_array(F.concat(path, edge))
+        return F.concat(F.array(path[0] + edge[1]), F.slice(path, 2, PLACES), F.array(edge[0]))
+
+    def step(best: Column, end: Column) -> Column:
+        def ends_here(edge: Column) -> Column:
+            return F.shiftright(edge[0].cast("bigint"), _END_BIT) == end
+
+        arriving = F.filter("edges", ends_here)
+        paths = F.transform(arriving, lambda edge: extended(best[_start_of(edge[0])], edge))
+        return F.concat(best, F.array(F.array_min(paths)))
+
+    def labels_of(best: Column) -> Column:
+        return F.filter(F.element_at(best, -1), lambda item: item >= 1 << _END_BIT)
+
+    empty_path = F.array().cast("array<bigint>") if is_bpe else F.array(F.lit(0.0))
+    ends = F.sequence(F.lit(1).cast("bigint"), F.length("word"))
+    return F.aggregate(ends, F.array(empty_path), step, labels_of).cast("array<bigint>")
+
+
+def _path_ids(model: PieceModel) -> Column:
+    """The ids along `path`. Where the model has pieces for bytes, they spell unknown characters."""
     library = model.processor()
     first_byte = library.piece_to_id("<0x00>")
     if not library.is_byte(first_byte):
-        return F.array(F.lit(library.unk_id()))
-    values = [F.conv(F.substring(F.hex("piece"), at, 2), 16, 10) for at in (1, 3, 5, 7)]
-    ids = F.array(*[value.cast("int") + first_byte for value in values])
-    return F.slice(ids, 1, F.octet_length("piece"))
+        return F.transform("path", _id_of).cast("array<int>")
+
+    def ids_of(label: Column) -> Column:
+        digits = F.hex(F.substring("word", _start_of(label).cast("int") + 1, 1))
+        pairs = F.regexp_extract_all(digits, F.lit("(..)"))
+        spelled = F.transform(pairs, lambda pair: F.conv(pair, 16, 10).cast("bigint") + first_byte)
+        return F.when(_id_of(label) == library.unk_id(), spelled).otherwise(F.array(_id_of(label)))
+
+    return F.flatten(F.transform("path", ids_of)).cast("array<int>")
+
+
+def _ids_of_rare_words(
+    texts: DataFrame, splitter: "_Splitter", common: Broadcast, lexicon: DataFrame
+) -> DataFrame:
+    """For each row that uses words which are not `common`, their ids in the order of use."""
+
+    def list_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known_words = common.value["word"].combine_chunks()
+        for batch, words, indices, firsts in splitter.split(batches):
+            is_rare = (buffers.places_in(known_words, words) < 0) & _fits_lattice(words)
+            places = np.flatnonzero(is_rare[indices])
+            rows = np.searchsorted(firsts, places, side="right") - 1
+            uses = batch["row_key"].take(rows), places - firsts[rows], words.take(indices[places])
+            yield pa.record_batch(list(uses), ["row_key", "place", "word"])
+
+    uses = texts.mapInArrow(list_uses, "row_key bigint, place bigint, word binary")
+    use = F.struct("place", F.array_append("ids", _WORD_END).alias("ids"))
+    in_order = F.flatten(F.sort_array(F.collect_set(use))["ids"])
+    return lookup(uses, lexicon, "word").groupBy("row_key").agg(in_order.alias("rare"))
+
+
+def _split_at_word_ends(marked: np.ndarray) -> pa.Array:
+    ends = np.flatnonzero(marked == _WORD_END)
+    return buffers.list_array(np.delete(marked, ends), np.append(0, ends - np.arange(len(ends))))
 
 
 def _least_common_uses(lexicon: DataFrame, broadcast_bytes: int) -> float:
@@ -197,10 +249,8 @@ class _Splitter:
 
     def split(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """Each small batch, followed by what `buffers.distinct_parts` tells of its words."""
-        library = self._model.processor()
         for batch in buffers.small_batches(batches, _BATCH_BYTES):
-            normal = [library.normalize(text or "") for text in batch["text"].to_pylist()]
-            data, offsets = buffers.flat_bytes(pa.array(normal, pa.string()))
+            data, offsets = buffers.flat_bytes(self._model.normalize(batch["text"]))
             is_cut = self._is_cut.ravel().take(np.roll(data, 1).astype(np.uint16) << 8 | data)
             yield batch, *buffers.distinct_parts(data, offsets, is_cut)
 
@@ -214,7 +264,7 @@ class _Splitter:
 class _Decoder:
     def __init__(self, model: PieceModel):
         self._surfaces = pa.array(model.surfaces(), pa.binary())
-        self._prefix = b" " if model.processor().normalize("a").startswith(WORD_START) else b""
+        self._prefix = model.prefix.encode()
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         offsets = buffers.offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
