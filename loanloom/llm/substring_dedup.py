@@ -26,14 +26,14 @@ from pyspark.sql import functions as F
 
 from loanloom.llm import buffers
 from loanloom.llm.corpus import identified, text_variant, unused_name
-from loanloom.llm.scratch import stored
+from loanloom.llm.scratch import stored, stored_briefly
 from loanloom.llm.words import Words, split_words
 from loanloom.operators.joins import lookup
 
 MIN_WORDS = 13
 
-_GRAM_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_SEEDS = "doc_id bigint, variant bigint, anchor bigint, position int, start int, end int"
+_SEEDS = """doc_id bigint, variant bigint, anchor bigint, is_earliest boolean,
+            position int, start int, end int, before string, onward string"""
 
 
 class _Anchors(NamedTuple):
@@ -57,8 +57,10 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     texts = identified(docs).selectExpr("bigint(doc_id)", "text")
-    seeds = stored(_seeds(texts, stored(_shared_anchors(texts, min_words)), min_words))
-    matches = stored(_extend(seeds))
+    with stored_briefly(_list_anchors(texts, min_words)) as anchors:
+        shared = stored(_shared_anchors(anchors))
+    with stored_briefly(_seeds(texts, shared, min_words)) as seeds:
+        matches = stored(_extend(seeds))
     long_matches = matches.where(f"source_id < doc_id AND match_end - match_start >= {min_words}")
     return _chain(
         long_matches.selectExpr(
@@ -100,10 +102,7 @@ def _winnow(words: Words, min_words: int) -> _Anchors:
         return _Anchors(*[starts] * len(_Anchors._fields))
 
     gram_words = max(min_words // 2, 1)
-    hashes = words.hashes()
-    grams = np.zeros(len(hashes) - gram_words + 1, np.uint64)
-    for place in range(gram_words):
-        grams = grams * _GRAM_MULTIPLIER + hashes[place : place + len(grams)]
+    grams = words.gram_hashes(gram_words)
     picks = starts + sliding_window_view(grams, min_words - gram_words + 1).argmin(axis=1)[starts]
     first = np.flatnonzero(np.diff(picks, prepend=-1))
     last = np.append(first[1:], len(picks)) - 1
@@ -113,22 +112,27 @@ def _winnow(words: Words, min_words: int) -> _Anchors:
     return _Anchors(rows, hashes, positions, starts[first], starts[last] + min_words)
 
 
-def _shared_anchors(texts: DataFrame, min_words: int) -> DataFrame:
-    """For each document that has any, its anchors that occur in another row as well."""
-
-    def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_anchors(texts: DataFrame, min_words: int) -> DataFrame:
+    def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in buffers.small_batches(batches):
             found = _winnow(split_words(batch["text"]), min_words)
             firsts = np.searchsorted(found.rows, np.arange(len(batch) + 1))
             anchors = buffers.list_array(found.hashes, firsts)
             yield pa.record_batch({"doc_id": batch["doc_id"], "anchors": anchors})
 
-    listed = texts.mapInArrow(list_anchors, "doc_id bigint, anchors array<bigint>")
-    listed = stored(listed.withColumn("anchors", F.array_distinct("anchors")))
+    listed = texts.mapInArrow(winnow, "doc_id bigint, anchors array<bigint>")
+    return listed.withColumn("anchors", F.array_distinct("anchors"))
+
+
+def _shared_anchors(listed: DataFrame) -> DataFrame:
+    """Each document's anchors that other rows hold too: those it `leads` and those it `follows`."""
     anchors = listed.select("doc_id", F.explode("anchors").alias("anchor"))
-    shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    held = lookup(anchors, shared, "anchor", how="left_semi")
-    return held.groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
+    holders = anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    shared = lookup(anchors, holders.where("n > 1"), "anchor", how="inner")
+    return shared.groupBy("doc_id").agg(
+        F.expr("collect_set(anchor) FILTER (WHERE doc_id = first) AS leads"),
+        F.expr("collect_set(anchor) FILTER (WHERE doc_id > first) AS follows"),
+    )
 
 
 def _seeds(texts: DataFrame, shared: DataFrame, min_words: int) -> DataFrame:
@@ -138,7 +142,8 @@ def _seeds(texts: DataFrame, shared: DataFrame, min_words: int) -> DataFrame:
         for batch in buffers.small_batches(batches):
             words = split_words(batch["text"])
             found = _winnow(words, min_words)
-            is_seed = np.isin(found.hashes, batch["shared"].flatten().to_numpy())
+            wanted = np.append(batch["leads"].flatten(), batch["follows"].flatten())
+            is_seed = np.isin(found.hashes, wanted)
             rows, hashes, positions, starts, ends = (column[is_seed] for column in found)
             places = {"position": positions, "start": starts, "end": ends}
             yield pa.record_batch(
@@ -146,6 +151,7 @@ def _seeds(texts: DataFrame, shared: DataFrame, min_words: int) -> DataFrame:
                     "doc_id": batch["doc_id"].take(rows),
                     "variant": batch["variant"].take(rows),
                     "anchor": hashes,
+                    "is_earliest": _is_earliest(rows, hashes, batch["leads"]),
                     **{name: np.int32(at - words.firsts[rows]) for name, at in places.items()},
                     "before": pa.array(words.phrases(starts, positions), pa.string()),
                     "onward": pa.array(words.phrases(positions, ends), pa.string()),
@@ -153,13 +159,26 @@ def _seeds(texts: DataFrame, shared: DataFrame, min_words: int) -> DataFrame:
             )
 
     seeded = texts.join(shared, "doc_id").withColumn("variant", text_variant())
-    return seeded.mapInArrow(cut_flanks, f"{_SEEDS}, before string, onward string")
+    return seeded.dropDuplicates(["doc_id", "variant"]).mapInArrow(cut_flanks, _SEEDS)
+
+
+def _is_earliest(rows: np.ndarray, anchors: np.ndarray, leads: pa.Array) -> np.ndarray:
+    """Whether a seed is the first in its row of an anchor that the row leads.
+
+    In a stable sort by row and anchor, such a seed comes right after its entry from `leads`.
+    """
+    keys = np.hstack([[leads.value_parent_indices(), leads.flatten()], [rows, anchors]])
+    order, entries = np.lexsort(keys), keys.shape[1] - len(rows)
+    is_earliest = np.zeros(len(order), bool)
+    is_earliest[order[1:]] = (order[:-1] < entries) & ~np.diff(keys[:, order]).any(axis=0)
+    return is_earliest[entries:]
 
 
 def _extend(seeds: DataFrame) -> DataFrame:
     """Match each seed with the earliest of its anchor; `words` stays unless they all agree."""
-    source = F.min(F.struct("doc_id", "position", "before", "onward")).alias("source")
-    pairs = lookup(seeds, seeds.groupBy("anchor").agg(source), "anchor")
+    source = F.struct("doc_id", "before", "onward").alias("source")
+    sources = seeds.where("is_earliest").select("anchor", source)
+    pairs = seeds.where("NOT is_earliest").join(sources, "anchor")
     start, position, end = F.col("start"), F.col("position"), F.col("end")
     is_partial = (F.col("match_start") > start) | (F.col("match_end") < end)
     words = F.concat_ws(" ", F.nullif("before", F.lit("")), "onward")
