@@ -20,7 +20,6 @@ PACKAGES = (
     "risk",
     "reports",
     "telemetry",
-    "streaming",
 )
 
 

@@ -1,4 +1,4 @@
-"""The command line: load the warehouse, run any job, follow a stream or compact a store."""
+"""The command line: load the warehouse, import CSV files, run any job or follow a stream."""
 
 import argparse
 import inspect
@@ -17,6 +17,7 @@ from loanloom.sources.extracts import Extracts
 from loanloom.sources.landing import MODES
 from loanloom.sources.store import TableStore
 from loanloom.streaming import streams
+from loanloom.warehouse import csv_import, facts
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -25,13 +26,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.pop("command")(get_session(), **options)
 
 
-def _load(
-    spark: SparkSession, data_dir: str, store_dir: str, mode: str, run_date: date, dry_run: bool
-) -> None:
+def _load(spark: SparkSession, data_dir: str, store_dir: str, **options) -> None:
     store = TableStore(spark, store_dir)
-    run = load_warehouse(Extracts(spark, data_dir), store, mode, run_date, dry_run)
+    run = load_warehouse(Extracts(spark, data_dir), store, **options)
     columns = "step_name", "status", "rows_processed", "rows_rejected", "duration_seconds"
-    steps = store.read_where(STEP_LOG, run.id).orderBy("started_at", "step_name")
+    steps = store.read(STEP_LOG, [run.id]).orderBy("started_at", "step_name")
     steps.select(*columns).show(len(run.steps), truncate=False)
     print(f"run {run.id}: {run.status}")
 
@@ -46,18 +45,20 @@ def _run(
         result.write.parquet(output)
 
 
+def _import_loans(spark: SparkSession, csv_dir: str, store_dir: str, run_id: int) -> None:
+    rows = csv_import.import_loans(TableStore(spark, store_dir), csv_dir, run_id)
+    rows.groupBy("error_code", "error_field").count().show(truncate=False)
+
+
 def _follow(
-    spark: SparkSession, stream: str, store_dir: str, data_dir: str | None, every: str | None
+    spark: SparkSession, stream: str, store_dir: str, data_dir: str | None, **options
 ) -> None:
     extracts = None if data_dir is None else Extracts(spark, data_dir)
-    streams.follow(stream, TableStore(spark, store_dir), extracts, every).awaitTermination()
+    streams.follow(stream, TableStore(spark, store_dir), extracts, **options).awaitTermination()
 
 
-def _compact(spark: SparkSession, store_dir: str, tables: list[str]) -> None:
-    store = TableStore(spark, store_dir)
-    for table in tables or store.tables():
-        store.compact(table)
-    print(*store.unused_folders(), sep="\n")
+def _list_unused(spark: SparkSession, store_dir: str) -> None:
+    print(*TableStore(spark, store_dir).unused_folders(), sep="\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -71,6 +72,18 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--run-date", type=date.fromisoformat, required=True)
     load.add_argument("--mode", choices=MODES, default="incremental")
     load.add_argument("--dry-run", action="store_true", help="validate, but load nothing")
+    load.add_argument(
+        "--quarters-until",
+        type=int,
+        default=facts.QUARTERS_UNTIL,
+        help="the last year whose facts are partitioned by quarter",
+    )
+
+    loans = commands.add_parser("import-loans", help="stage loans from a folder of CSV files")
+    loans.set_defaults(command=_import_loans)
+    loans.add_argument("csv_dir")
+    loans.add_argument("store_dir")
+    loans.add_argument("--run-id", type=int, required=True)
 
     jobs = commands.add_parser("run", help="run a job").add_subparsers(required=True, metavar="JOB")
     for name, job in catalog.jobs().items():
@@ -89,11 +102,12 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("store_dir")
     follow.add_argument("--data-dir", help="the extracts that hold the stream's static tables")
     follow.add_argument("--every", help="keep running, with a batch every so often: '1 minute'")
+    follow.add_argument("--partition-days", type=int, default=1, help="days in a table partition")
+    follow.add_argument("--shuffle-partitions", type=int, help="default: the session's")
 
-    compact = commands.add_parser("compact", help="merge small commits and list unused folders")
-    compact.set_defaults(command=_compact)
-    compact.add_argument("store_dir")
-    compact.add_argument("tables", nargs="*")
+    unused = commands.add_parser("unused", help="list the folders that a store no longer reads")
+    unused.set_defaults(command=_list_unused)
+    unused.add_argument("store_dir")
     return parser
 
 

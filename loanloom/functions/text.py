@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType
 
 from loanloom.functions import ColumnOrName, as_column
 
@@ -37,3 +38,13 @@ def abbreviated(text: ColumnOrName, length: int) -> Column:
     whole = F.coalesce(text, F.lit(""))
     cut = F.concat(F.substring(whole, 1, length), F.lit("..."))
     return F.when(F.length(whole) > length, cut).otherwise(whole)
+
+
+def parse_exactly(text: ColumnOrName, kind: DataType, default: int | None = None) -> Column:
+    """The text as a `kind`, or the `default` if it is none. Numbers are never rounded or mended."""
+    source = as_column(text)
+    if isinstance(kind, NumericType):
+        places = getattr(kind, "scale", 0)
+        source = F.when(source.rlike(rf"\A[+-]?(?=\.?\d)\d*(\.\d{{0,{places}}}0*)?\z"), source)
+        source = source.try_cast(f"decimal(38,{places})")
+    return F.coalesce(source.try_cast(kind), F.lit(default).cast(kind))

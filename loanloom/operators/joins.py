@@ -44,7 +44,11 @@ def id_set(rows: DataFrame, column: str = "id") -> DataFrame:
     Filtering a large table by a small id set then needs no shuffle of the table, which Spark could
     not foresee from its estimates. A large set is joined by shuffle as usual.
     """
-    ids, count = materialize_measuring(rows.select(column).distinct(), F.count("*"))
+    return broadcast_if_few(*materialize_measuring(rows.select(column).distinct(), F.count("*")))
+
+
+def broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
+    """Mark `count` ids for broadcast, unless they are too many."""
     return F.broadcast(ids) if count <= MAX_BROADCAST_IDS else ids
 
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 @dataclass(frozen=True)
@@ -70,14 +71,26 @@ def refers_to(field: str, table: str, known_flag: str) -> Rule:
     return Rule(field, "INVALID_FK", f"{field} IS NOT NULL AND NOT {known_flag}", message)
 
 
+def readable(field: str, parsed: str, kind: DataType) -> Rule:
+    """The text is empty, or could be read as a `kind` into the column `parsed`."""
+    message = f"{field} must be of type {kind.simpleString()}"
+    return Rule(field, "INVALID_TYPE", f"{field} != '' AND {parsed} IS NULL", message)
+
+
 def first_broken(rules: Iterable[Rule]) -> Column:
     """The code of the first rule that the row breaks; null if it keeps them all."""
     return F.coalesce(*[F.when(F.expr(rule.broken_if), rule.code) for rule in rules])
 
 
 def all_broken(rows: DataFrame, rules: Sequence[Rule], *keep: str | Column) -> DataFrame:
-    """One row per broken rule: the `keep` columns, `field`, `code`, `message` and `value`."""
-    findings = [
+    """One row per broken rule: the `keep` columns and the fields of its finding."""
+    offending = rows.where(" OR ".join(f"({rule.broken_if})" for rule in rules))
+    return offending.select(*keep, F.inline(findings(rules)))
+
+
+def findings(rules: Sequence[Rule]) -> Column:
+    """The `field`, `code`, `message` and `value` of each rule that the row breaks, in order."""
+    each = [
         F.when(
             F.expr(rule.broken_if),
             F.struct(
@@ -89,5 +102,4 @@ def all_broken(rows: DataFrame, rules: Sequence[Rule], *keep: str | Column) -> D
         )
         for rule in rules
     ]
-    offending = rows.where(" OR ".join(f"({rule.broken_if})" for rule in rules))
-    return offending.select(*keep, F.inline(F.array_compact(F.array(*findings))))
+    return F.array_compact(F.array(*each))

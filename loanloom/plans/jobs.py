@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from loanloom.domain import BUSINESS_DATE
 from loanloom.functions.money import ratio_or_zero
-from loanloom.plans import recovery
 from loanloom.plans.run_log import STEP_LOG
 from loanloom.plans.warehouse_load import load_warehouse
 from loanloom.sources import landing
@@ -17,6 +16,7 @@ from loanloom.sources.store import TableStore, replace_run
 from loanloom.warehouse import star
 
 EXTRACT_LOG = "extract_log"
+PLAIN_EXTRACT = landing.Consumer("extract_watermarks", "extracted")
 
 
 def etl_full_run(
@@ -70,7 +70,7 @@ def etl_dry_run(
     """Extract and validate without loading, and report per target how many rows would pass."""
     store = TableStore(spark, store_dir)
     run = load_warehouse(Extracts(spark, data_dir), store, mode, run_date, dry_run=True)
-    validated = store.read_where(STEP_LOG, run.id).where("step_type = 'transform'")
+    validated = store.read(STEP_LOG, [run.id]).where("step_type = 'transform'")
     rejected = F.col("rows_rejected")
     error_rate = ratio_or_zero(rejected * 100, F.col("rows_processed") + rejected, 5, 2)
     return validated.select(
@@ -82,13 +82,6 @@ def etl_dry_run(
     )
 
 
-def etl_restart_after_failure(
-    spark: SparkSession, data_dir: str, *, run_date: date = BUSINESS_DATE
-) -> DataFrame:
-    """Drill recovery: fail a load before its facts commit, restart it, then repeat it."""
-    return recovery.run_drill(Extracts(spark, data_dir), run_date)
-
-
 def source_extract(
     spark: SparkSession,
     data_dir: str,
@@ -99,15 +92,17 @@ def source_extract(
 ) -> DataFrame:
     """Land the sources once per mode, with row counts and next watermarks.
 
-    All modes start from the watermarks stored beforehand, or from `since` in a new store.
+    All modes start from the watermarks stored beforehand, or from `since` in a new store. The rows
+    and watermarks are kept apart from those of warehouse loads.
     """
     store = TableStore(spark, store_dir)
-    watermarks, first_run = landing.read_watermarks(store, initial=since), store.commits + 1
+    source, first_run = Extracts(spark, data_dir), store.commits + 1
+    watermarks = landing.read_watermarks(store, since, PLAIN_EXTRACT)
     for mode in modes:
         run_id = store.commits + 1
-        landings = landing.land(Extracts(spark, data_dir), store, run_id, mode, watermarks)
+        landings = landing.land(source, store, run_id, mode, watermarks, consumer=PLAIN_EXTRACT)
         store.commit(
-            landing.advance_watermarks(spark, landings, run_id),
+            landing.advance_watermarks(spark, landings, run_id, PLAIN_EXTRACT),
             replace_run(EXTRACT_LOG, landing.as_frame(spark, landings), run_id),
         )
     return store.read(EXTRACT_LOG).where(F.col("run_id") >= first_run).drop("run_id")

@@ -4,18 +4,21 @@ Every phase can be repeated without harm, and the facts, the snapshot and the wa
 committed together and last. A load that stops anywhere is therefore recovered by running it again.
 """
 
-from datetime import date
+from collections.abc import Mapping
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions.dates import date_literal
+from loanloom.domain import CALENDAR_END
+from loanloom.functions.dates import date_literal, midnight
 from loanloom.operators.joins import stack, without
 from loanloom.operators.versions import latest
 from loanloom.plans.run_log import Run, Step
 from loanloom.quality.validation import LOAN, USER, passed
 from loanloom.sources import landing, market
 from loanloom.sources.extracts import Extracts
-from loanloom.sources.store import TableStore, Write, replace, upsert
+from loanloom.sources.merging import id_ranges, in_few_files, upsert_by_id
+from loanloom.sources.store import TableStore, Write, replace
 from loanloom.warehouse import dimensions, enrichment, facts, snapshots, staging, star, user_history
 
 # The latest row of every user and loan met so far, valid or not. Incremental runs check borrowers
@@ -39,31 +42,41 @@ _LOGGED_TABLES = {
 
 
 def load_warehouse(
-    extracts: Extracts, store: TableStore, mode: str, run_date: date, dry_run: bool = False
+    extracts: Extracts,
+    store: TableStore,
+    mode: str,
+    run_date: date,
+    dry_run: bool = False,
+    quarters_until: int = facts.QUARTERS_UNTIL,
 ) -> Run:
     """Load the star schema in `store` from the `extracts`, and return the logged run.
 
     A full load reads every row. An incremental one reads what changed after the stored watermarks
     and before `run_date`. Invalid rows are logged and left out, which makes the run partial.
-    A dry run stops after validation, and reads only the sources that are validated.
+    A dry run stops after validation, and reads only the sources that are validated. Facts
+    get a partition for each quarter up to the year `quarters_until`.
     """
     with Run(store, mode, run_date, dry_run) as run:
-        landings = _extract(run, extracts)
+        watermarks = landing.read_watermarks(store)
+        landings = _extract(run, extracts, watermarks)
         users, loans = _stage(run, landings)
         if not dry_run:
             _load_dimensions(run, users)
-            _load_facts(run, users, loans, landings)
+            is_past = max(watermarks["app_user"], watermarks["loan"]) >= midnight(run_date)
+            _load_facts(run, users, loans, landings, is_past, quarters_until)
     return run
 
 
-def _extract(run: Run, extracts: Extracts) -> list[landing.Landed]:
+def _extract(
+    run: Run, extracts: Extracts, watermarks: Mapping[str, datetime]
+) -> list[landing.Landed]:
     with run.phase("extract", "extract") as steps:
         landings = landing.land(
             extracts,
             run.store,
             run.id,
             run.mode,
-            landing.read_watermarks(run.store),
+            watermarks,
             before=run.date,
             tables=tuple(TARGETS if run.dry_run else landing.SOURCES),
             abandoned_runs=run.abandoned,
@@ -93,31 +106,39 @@ def _stage(run: Run, landings: list[landing.Landed]) -> tuple[DataFrame, DataFra
 def _load_dimensions(run: Run, users: DataFrame) -> None:
     with run.phase("load_dimensions", "load") as steps:
         ref_entries = _landed(run, "ref_entry")
+        last_day = max(CALENDAR_END, date(run.date.year, 12, 31))
         steps += _commit(
             run,
-            *dimensions.fixed_dimensions(run.store, ref_entries),
+            *dimensions.fixed_dimensions(run.store, ref_entries, last=last_day),
             *dimensions.product_dimension(run.store, ref_entries, run.date),
             *user_history.merge(run.store, passed(users), ref_entries),
         )
 
 
 def _load_facts(
-    run: Run, users: DataFrame, loans: DataFrame, landings: list[landing.Landed]
+    run: Run,
+    users: DataFrame,
+    loans: DataFrame,
+    landings: list[landing.Landed],
+    is_past: bool,
+    quarters_until: int,
 ) -> None:
+    """A run date `is_past` once later rows have been loaded; its snapshot then stays as it is."""
     with run.phase("load_facts", "load") as steps:
         quotes = market.current_quotes(_landed(run, "market_rate"))
         converted = enrichment.with_usd_amount(passed(loans), quotes)
         run_date = date_literal(run.date).alias("run_date")
-        originations = facts.originations(converted, "fx_rate", "amount_usd", "run_id", run_date)
+        carried = "fx_rate", "amount_usd", "run_id", run_date
+        originations = facts.originations(converted, *carried, quarters_until=quarters_until)
         keyed = star.with_dimension_keys(run.store, originations)
         all_users, remember_users = _remember(run, KNOWN_USERS, users, "role", "credit_score")
         measures = "status", "principal_amount", "interest_rate", "outstanding_balance"
         all_loans, remember_loans = _remember(run, KNOWN_LOANS, loans, *measures)
         steps += _commit(
             run,
-            facts.append_originations(run.store, star.FACTS, keyed),
+            *facts.append_originations(run.store, star.FACTS, keyed),
             enrichment.warn_of_missing_rates(converted, run.id),
-            snapshots.replace_day(all_users, all_loans, run.date),
+            *([] if is_past else [snapshots.replace_day(all_users, all_loans, run.date)]),
             remember_users,
             remember_loans,
             landing.advance_watermarks(run.store.spark, landings, run.id),
@@ -136,8 +157,8 @@ def _remember(run: Run, table: str, staged: DataFrame, *columns: str) -> tuple[D
     """All records known once this run counts, and the write that adds the staged ones."""
     rows, earlier = staged.select("id", *columns), _known_before(run, table)
     if earlier is None:
-        return rows, replace(table, rows)
-    return stack(rows, without(earlier, rows, "id")), upsert(table, rows, ["id"])
+        return rows, replace(table, in_few_files(rows, id_ranges("id")), id_ranges("id"))
+    return stack(rows, without(earlier, rows, "id")), upsert_by_id(run.store, table, rows)
 
 
 def _commit(run: Run, *writes: Write) -> list[Step]:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions import ColumnOrName
-from loanloom.sources.store import Write, replace_where
+from loanloom.operators.joins import without
+from loanloom.sources.store import TableStore, Write, replace_partition
 
 ERROR_LOG = "error_log"
 SEVERITIES = ("INFO", "WARNING", "ERROR", "CRITICAL")
@@ -30,7 +31,7 @@ def log_errors(
     values as `error_data`. What the process logged for `abandoned_runs` is dropped.
     """
     entries = findings.select(
-        F.lit(f"{process}:{run_id}").alias("process_run"),
+        F.lit(f"{process}-{run_id}").alias("process_run"),
         F.lit(run_id).alias("run_id"),
         F.lit(process).alias("process_name"),
         severity_of(F.lit(severity)).alias("severity"),
@@ -40,5 +41,13 @@ def log_errors(
         "error_message",
         "error_data",
     )
-    replaced = [f"{process}:{run}" for run in (run_id, *abandoned_runs)]
-    return replace_where(ERROR_LOG, entries, "process_run", replaced)
+    replaced = [f"{process}-{run}" for run in (run_id, *abandoned_runs)]
+    return replace_partition(ERROR_LOG, entries, "process_run", *replaced)
+
+
+def not_yet_logged(store: TableStore, findings: DataFrame, process: str) -> DataFrame:
+    """The findings that no run of the process has logged with the same code and values."""
+    if (log := store.find(ERROR_LOG)) is None:
+        return findings
+    logged = log.where(F.col("process_run").startswith(f"{process}-"))
+    return without(findings, logged, "source_table", "record_id", "error_code", "error_data")

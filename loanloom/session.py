@@ -42,7 +42,7 @@ def get_session(
 
 
 @contextmanager
-def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def with_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Change SQL settings for the actions inside the block only."""
     before = {name: spark.conf.get(name) for name in settings}
     try:

@@ -5,8 +5,9 @@ without quotes, and empty text is `""`. Backslashes, outer spaces and line break
 """
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 _DIALECT = {
@@ -32,8 +33,18 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read what `write_csv` wrote, failing on any row that does not fit `schema`."""
+    return _reader(spark).schema(schema).csv(folder, mode="FAILFAST")
+
+
+def read_csv_as_text(
+    spark: SparkSession, folder: str, columns: Sequence[str], malformed: str
+) -> DataFrame:
+    """Read every field as text. A row with too few or too many is kept whole as `malformed`."""
+    schema = ", ".join(f"{name} string" for name in (*columns, malformed))
+    return _reader(spark).schema(schema).csv(folder, columnNameOfCorruptRecord=malformed)
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
     # Spark reads a value that equals `nullValue` as null even if it is quoted, so that must be a
     # text which no file holds.
-    no_such_value = uuid.uuid4().hex
-    options = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "nullValue": no_such_value}
-    return spark.read.schema(schema).options(**options).csv(folder)
+    return spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)

@@ -1,6 +1,6 @@
 """The folder of source extracts: one Parquet file or folder per table, named `<table>.parquet`."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +31,18 @@ class Extracts:
 
     spark: SparkSession
     folder: str
+    _verified: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def raw(self, table: str) -> DataFrame:
-        """The table exactly as it was extracted."""
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
+        """The table exactly as it was extracted. A declared column that it lacks is an error."""
+        path = f"{self.folder}/{table}.parquet"
+        rows = self.spark.read.schema(SCHEMAS[table]).parquet(path)
+        if table not in self._verified:
+            present = self.spark.read.parquet(path).columns
+            if missing := [name for name in rows.columns if name not in present]:
+                raise SourceError(f"{table} lacks the columns {', '.join(missing)}")
+            self._verified.add(table)
+        return rows
 
     def read(self, table: str) -> DataFrame:
         """Every row of the table, with its codes in lower case."""
@@ -54,14 +62,3 @@ class Extracts:
     def loans(self) -> DataFrame:
         """The current version of each loan."""
         return self.records("loan")
-
-    def verified(self, table: str) -> DataFrame:
-        """The raw table, after checking that no declared column would silently read as null."""
-        rows = self.raw(table)
-        present = self.spark.read.parquet(self._path(table)).columns
-        if missing := [name for name in rows.columns if name not in present]:
-            raise SourceError(f"{table} lacks the columns {', '.join(missing)}")
-        return rows
-
-    def _path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"

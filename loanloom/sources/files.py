@@ -39,14 +39,12 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, name)
-
-    def move(self, name: str, new_name: str) -> None:
-        """Rename a file, failing if the new name is taken."""
-        target = self._child(new_name)
-        self._fs.mkdirs(target.getParent())
-        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
-            raise FileExistsError(f"could not create {self.path}/{new_name}")
+        if self.exists(name) or not self._fs.rename(self._child(draft), self._child(name)):
+            raise FileExistsError(f"could not create {self.path}/{name}")
+
+    def claim(self, name: str) -> bool:
+        """Create an empty file; False if the name is taken."""
+        return self._fs.createNewFile(self._child(name))
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

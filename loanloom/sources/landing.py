@@ -49,6 +49,20 @@ SOURCES = {
 }
 
 
+class Consumer(NamedTuple):
+    """Whoever lands rows has their own table of watermarks and their own prefix for the rows."""
+
+    watermarks: str
+    prefix: str
+
+    def table_for(self, source_table: str) -> str:
+        """Where the rows of a source table land."""
+        return f"{self.prefix}_{source_table}"
+
+
+WAREHOUSE = Consumer(WATERMARKS, "landed")
+
+
 class Landed(NamedTuple):
     """What one landing took from one table."""
 
@@ -68,27 +82,28 @@ def land(
     before: date | None = None,
     tables: Sequence[str] = tuple(SOURCES),
     abandoned_runs: Sequence[int] = (),
+    consumer: Consumer = WAREHOUSE,
 ) -> list[Landed]:
     """Copy the tables' rows, as they are, into the store under `run_id`.
 
     An incremental landing takes the rows changed after their table's watermark, and earlier than
-    `before` if that is given. Lookups come whole and market data as its newest snapshot. Counts and
-    next watermarks are observed during the copy, so they describe exactly the rows that landed.
+    `before` if that is given. Lookups come whole and market data as its snapshot of that day.
+    Counts and next watermarks are observed during the copy, so they describe exactly what landed.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     writes, newest = [], {}
-    for table, rows in zip(tables, in_parallel(extracts.spark, extracts.verified, tables)):
+    for table, rows in zip(tables, in_parallel(extracts.spark, extracts.raw, tables)):
         source = SOURCES[table]
         rows = rows.selectExpr(*source.columns)
         if table == "market_rate":
-            rows = market.snapshot(rows)
+            rows = market.snapshot(rows, as_of=before)
         if source.change_time:
             if mode == "incremental":
                 rows = _changed(rows, source.change_time, watermarks[table], before)
             newest[table] = Observation()
             rows = rows.observe(newest[table], F.max(source.change_time).alias("time"))
-        writes.append(replace_run(_landing_table(table), rows, run_id, abandoned_runs))
+        writes.append(replace_run(consumer.table_for(table), rows, run_id, abandoned_runs))
     counts = store.commit(*writes)
     reached = {table: seen.get["time"] or watermarks[table] for table, seen in newest.items()}
     return [
@@ -98,8 +113,8 @@ def land(
 
 
 def landed_rows(store: TableStore, table: str, run_id: int) -> DataFrame:
-    """The rows that a run landed, with their codes in lower case."""
-    return lower_codes(store.read_where(_landing_table(table), run_id).drop("run_id"))
+    """The rows that a warehouse load landed, with their codes in lower case."""
+    return lower_codes(store.read(WAREHOUSE.table_for(table), [run_id]).drop("run_id"))
 
 
 def as_frame(spark: SparkSession, landings: Sequence[Landed]) -> DataFrame:
@@ -112,26 +127,26 @@ def as_frame(spark: SparkSession, landings: Sequence[Landed]) -> DataFrame:
     )
 
 
-def read_watermarks(store: TableStore, initial: datetime = EPOCH) -> dict[str, datetime]:
+def read_watermarks(
+    store: TableStore, initial: datetime = EPOCH, consumer: Consumer = WAREHOUSE
+) -> dict[str, datetime]:
     """How far each changing table has been loaded; `initial` for one that never was."""
     marks = {table: initial for table, source in SOURCES.items() if source.change_time}
-    stored = store.find(WATERMARKS)
+    stored = store.find(consumer.watermarks)
     if stored is not None:
         marks.update(stored.select("table_name", "watermark").take(len(SOURCES)))
     return marks
 
 
-def advance_watermarks(spark: SparkSession, landings: Sequence[Landed], run_id: int) -> Write:
+def advance_watermarks(
+    spark: SparkSession, landings: Sequence[Landed], run_id: int, consumer: Consumer = WAREHOUSE
+) -> Write:
     """Move the watermarks; commit this with, or after, whatever was made from the landed rows."""
     marks = as_frame(spark, landings).where("next_watermark IS NOT NULL")
     columns = "source_system", "table_name", "next_watermark AS watermark", f"{run_id} AS run_id"
-    return replace(WATERMARKS, marks.selectExpr(*columns))
+    return replace(consumer.watermarks, marks.selectExpr(*columns))
 
 
 def _changed(rows: DataFrame, time: str, watermark: datetime, before: date | None) -> DataFrame:
     newer = rows.where(F.col(time) > time_literal(watermark))
     return newer if before is None else newer.where(F.col(time) < time_literal(before))
-
-
-def _landing_table(table: str) -> str:
-    return f"landed_{table}"

@@ -61,11 +61,17 @@ SCHEMAS = {
     "market_rate": """
         rate_id bigint, series string, code string, qualifier string, rate decimal(15,6),
         rate_date date, source string""",
+    "gateway_entry": """
+        id bigint, wallet_id bigint, transaction_type string, amount decimal(15,2),
+        counterparty string, created_at timestamp_ntz""",
+    "fraud_case": """
+        case_id bigint, wallet_id bigint, status string, opened_at timestamp_ntz,
+        closed_at timestamp_ntz""",
 }
 
 # Tables that hold one row per version of a record, and feeds that may deliver a row again.
 VERSIONED_TABLES = ("app_user", "loan")
-REPEATING_FEEDS = ("payment", "transaction_ledger", "audit_log", "ops_event")
+REPEATING_FEEDS = ("payment", "transaction_ledger", "audit_log", "ops_event", "gateway_entry")
 
 # The coded columns that the source systems write in mixed case.
 MIXED_CASE_COLUMNS = ("role", "status", "transaction_type", "action", "outcome", "step_type")

@@ -1,62 +1,84 @@
-"""A folder of Parquet tables whose changes become visible together.
+"""A folder of partitioned Parquet tables whose changes become visible together.
 
-Posting a payment changes wallets, loans and the ledger, and Spark's file sink commits one folder at
-a time. So Spark writes each change into a new subfolder, and one small manifest, renamed into place
-last, lists the subfolders that count. A job that dies halfway leaves files that no reader sees.
+Posting a payment changes wallets, loans and the ledger, and Spark's file sink commits one table at
+a time. So each write gets a number, which is the innermost partition column, and one small
+manifest, renamed into place last, tells which numbers count in each partition. A job that dies
+halfway leaves files that no reader sees.
 
-    <root>/<table>/part_id=<commit>-<random>/*.parquet
+    <root>/<table>/[<column>=<value>/]write_no=<number>/*.parquet
     <root>/_commits/<commit>.json
 """
 
 import bisect
-import uuid
+import json
 from collections.abc import Iterable, Sequence
-from datetime import date, datetime
+from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanloom.operators.joins import where_within
 from loanloom.session import in_parallel, work_folder
-from loanloom.sources import manifest
 from loanloom.sources.files import Folder
-from loanloom.sources.manifest import Layout, Part, Table
 
-_PART = "part_id"
+_WRITE_NO = "write_no"
+# Holds the value in tables that are partitioned by an expression; readers do not see it.
+_DERIVED = "partition_key"
 _MAX_COMMITS = 10**9
 
 
+class Written(NamedTuple):
+    """What a write has put on disk."""
+
+    number: int
+    rows: int
+    partitions: list[str]
+
+
 class Write(NamedTuple):
     """New rows for one table; build it with one of the functions below."""
 
     table: str
     rows: DataFrame
-    layout: Layout = Layout()
-    replaced_values: Sequence[str] = ()
-    keeps_stored: bool = True
-    written: Part | None = None
+    # A column or SQL expression whose values are dates, numbers or plain words, and never null.
+    partition_by: str | None = None
+    # The stored partitions that the rows take the place of; None for all of them.
+    replaced: Sequence[str] | None = ()
+    # The partition of all the rows, if that is known. Spark then need not sort them by it.
+    sole_partition: str | None = None
+    written: Written | None = None
 
 
-def append(
-    table: str, rows: DataFrame, partition_by: str | None = None, time_column: str | None = None
-) -> Write:
-    """Add the rows. Naming a `time_column` lets readers ask for recent rows only."""
-    return Write(table, rows, Layout(partitioned_by=partition_by, time_column=time_column))
+class Table(NamedTuple):
+    """A table's entry in the manifest, which does not grow with the writes that succeed."""
+
+    schema: dict
+    partition_by: str | None
+    # The first and last write that count in each partition; "" is the whole of a plain table.
+    partitions: dict[str, list[int]]
+    last_write: int = 0
+    abandoned_writes: Sequence[int] = ()
 
 
-def replace(table: str, rows: DataFrame) -> Write:
+def append(table: str, rows: DataFrame, partition_by: str | None = None) -> Write:
+    """Add the rows."""
+    return Write(table, rows, partition_by)
+
+
+def replace(table: str, rows: DataFrame, partition_by: str | None = None) -> Write:
     """Make the rows the whole table."""
-    return Write(table, rows, keeps_stored=False)
+    return Write(table, rows, partition_by, replaced=None)
 
 
-def replace_where(
-    table: str, rows: DataFrame, column: str, values: Iterable, partition_by: str | None = None
-) -> Write:
-    """Drop the stored rows with one of the `values` (days or run ids) in `column`, then add."""
-    layout = Layout(replaced_by=column, partitioned_by=partition_by)
-    return Write(table, rows, layout, [str(value) for value in values])
+def replace_partitions(table: str, rows: DataFrame, partition_by: str, values: Iterable) -> Write:
+    """Drop the partitions with the `values`, then add the rows."""
+    return Write(table, rows, partition_by, list(map(str, values)))
+
+
+def replace_partition(table: str, rows: DataFrame, column: str, value, *dropped) -> Write:
+    """Store rows that all have one `value` in place of that partition and of the `dropped` ones."""
+    return Write(table, rows, column, list(map(str, (value, *dropped))), str(value))
 
 
 def replace_run(
@@ -64,17 +86,7 @@ def replace_run(
 ) -> Write:
     """Store the rows under `run_id`, in place of that run's earlier rows and of abandoned runs'."""
     stamped = rows.selectExpr(f"{run_id:d} AS run_id", "*")
-    return replace_where(table, stamped, "run_id", [run_id, *abandoned_runs])
-
-
-def upsert(
-    table: str, rows: DataFrame, key: Sequence[str], time_column: str | None = None
-) -> Write:
-    """Let the rows supersede all stored rows with the same `key`, without rewriting the table.
-
-    A key's `time_column`, if one is named, must never move back.
-    """
-    return Write(table, rows, Layout(key=key, time_column=time_column))
+    return replace_partition(table, stamped, "run_id", run_id, *abandoned_runs)
 
 
 class TableStore:
@@ -89,103 +101,52 @@ class TableStore:
         self.root = self._folder.path
         self.commits = self._count_commits() if root else 0
         text = self._folder.read_text(_manifest_name(self.commits)) if self.commits else "{}"
-        self._tables = manifest.loads(text)
+        self._tables = {name: Table(**entry) for name, entry in json.loads(text).items()}
 
     def tables(self) -> list[str]:
         """The names of all tables written so far."""
         return sorted(self._tables)
 
-    def read(
-        self, table: str, since: date | datetime | None = None, among: DataFrame | None = None
-    ) -> DataFrame:
-        """The table's rows, or those from the time `since` on, or those with a key `among` some.
+    def read(self, table: str, partitions: Iterable | None = None) -> DataFrame:
+        """The table's rows, or those of some `partitions`; the others are not even listed."""
+        if table not in self._tables:
+            raise LookupError(f"{self.root} has no table {table}")
+        values = None if partitions is None else sorted(set(map(str, partitions)))
+        return self._scan(table, self._tables[table], values)
 
-        Both filters apply before upserts are merged, and `since` leaves older files unopened.
-        """
-        stored = self._table(table)
-        parts = [part for part in stored.parts if since is None or part.reaches(since)]
-        rows = self._scan(table, stored, parts)
-        columns = rows.columns[:-1]
-        if since is not None:
-            rows = where_within(rows, stored.layout.time_column, low=since)
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        if stored.layout.key and len(parts) > 1:
-            newest_first = Window.partitionBy(*stored.layout.key).orderBy(F.desc(_PART))
-            rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return rows.selectExpr(columns)
-
-    def find(
-        self, table: str, since: date | datetime | None = None, among: DataFrame | None = None
-    ) -> DataFrame | None:
+    def find(self, table: str, partitions: Iterable | None = None) -> DataFrame | None:
         """Like `read`, but None for a table that was never written."""
-        return self.read(table, since, among) if table in self._tables else None
-
-    def read_where(self, table: str, value: int | date) -> DataFrame:
-        """The rows that `replace_where` stored for one day or run, leaving other files unopened."""
-        stored = self._table(table)
-        parts = [part for part in stored.parts if str(value) in part.values]
-        rows = self._scan(table, stored, parts)
-        return where_within(rows, stored.layout.replaced_by, value, value).drop(_PART)
-
-    def read_superseded_too(self, table: str) -> DataFrame:
-        """Every row that was upserted, which is a plain scan: enough to find the greatest key."""
-        stored = self._table(table)
-        return self._scan(table, stored, stored.parts).drop(_PART)
+        return self.read(table, partitions) if table in self._tables else None
 
     def write_ahead(self, *writes: Write) -> list[Write]:
         """Write files for the next commit now; the `rows` of the returned writes read them back.
 
         This serves as a checkpoint when other tables of the same commit derive from these rows.
         """
-        done = []
-        for write, part in zip(writes, in_parallel(self.spark, self._write, writes)):
-            alone = self._table_after(write._replace(keeps_stored=False), part)
-            rows = self._scan(write.table, alone, alone.parts).drop(_PART)
-            done.append(write._replace(rows=rows, written=part))
-        return done
+        done = in_parallel(self.spark, self._write, writes)
+        return [it._replace(rows=self._scan(it.table, _table_after(it, None))) for it in done]
 
     def commit(self, *writes: Write) -> dict[str, int]:
-        """Run the writes side by side, publish all or none, and return each table's new rows."""
+        """Run the writes side by side, publish all or none, and return the rows each one wrote."""
         if len({write.table for write in writes}) < len(writes):
             raise ValueError("a commit takes one write per table")
-        done = list(zip(writes, in_parallel(self.spark, self._write, writes)))
-        if done:
-            self.publish({write.table: self._table_after(write, part) for write, part in done})
-        return {write.table: part.rows for write, part in done}
+        if done := in_parallel(self.spark, self._write, writes):
+            self.publish({it.table: _table_after(it, self._tables.get(it.table)) for it in done})
+        return {it.table: it.written.rows for it in done}
 
     def publish(self, changed: dict[str, Table]) -> None:
         """Rename the next manifest into place: the one step at which a commit takes effect."""
         tables = self._tables | changed
-        self._folder.publish_text(_manifest_name(self.commits + 1), manifest.dumps(tables))
+        text = json.dumps({name: table._asdict() for name, table in tables.items()})
+        self._folder.publish_text(_manifest_name(self.commits + 1), text)
         self._tables, self.commits = tables, self.commits + 1
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table that several commits have built as a single part."""
-        stored = self._table(table)
-        if len(stored.parts) > 1:
-            values = [value for part in stored.parts for value in part.values]
-            self.commit(Write(table, self.read(table), stored.layout, values, keeps_stored=False))
-
-    def crowded_tables(self, max_parts: int) -> list[str]:
-        """The upserted tables with more parts than this, all of which every read has to merge."""
-        return [
-            name
-            for name, table in self._tables.items()
-            if table.layout.key and not table.layout.time_column and len(table.parts) > max_parts
-        ]
-
     def unused_folders(self) -> list[str]:
-        """Superseded and abandoned parts, for a retention policy to remove while no job runs."""
-        tables = self._tables.items()
-        used = {self._part_folder(name, part.id) for name, table in tables for part in table.parts}
-        found = [f"{self.root}/{name}" for name in self._folder.glob(f"*/{_PART}=*")]
-        return [folder for folder in found if folder not in used]
-
-    def _table(self, name: str) -> Table:
-        if name not in self._tables:
-            raise LookupError(f"{self.root} has no table {name}")
-        return self._tables[name]
+        """Replaced and abandoned writes, for a retention policy to remove while no job runs."""
+        found = {*self._folder.glob(f"*/{_WRITE_NO}=*"), *self._folder.glob(f"*/*/{_WRITE_NO}=*")}
+        for name, table in self._tables.items():
+            found.difference_update(self._folders(name, table, table.partitions))
+        return [f"{self.root}/{folder}" for folder in sorted(found)]
 
     def _count_commits(self) -> int:
         def is_missing(commit: int) -> bool:
@@ -193,37 +154,80 @@ class TableStore:
 
         return bisect.bisect(range(1, _MAX_COMMITS), False, key=is_missing)
 
-    def _scan(self, name: str, table: Table, parts: Sequence[Part]) -> DataFrame:
-        """The rows that still count in the `parts`, with the part's id as the last column."""
-        schema = StructType.fromJson(table.schema).add(_PART, "string")
-        if not parts:
+    def _folders(self, name: str, table: Table, values: Iterable[str]) -> list[str]:
+        column = _partition_column(table.partition_by, StructType.fromJson(table.schema).names)
+        folders = []
+        for value in filter(table.partitions.__contains__, values):
+            stem, (first, last) = _folder_stem(name, column, value), table.partitions[value]
+            for folder in [f"{stem}{last}"] if first == last else self._folder.glob(f"{stem}*"):
+                number = int(folder.removeprefix(stem))
+                if first <= number <= last and number not in table.abandoned_writes:
+                    folders.append(folder)
+        return folders
+
+    def _scan(self, name: str, table: Table, values: list[str] | None = None) -> DataFrame:
+        schema = StructType.fromJson(table.schema)
+        folders = self._folders(name, table, table.partitions if values is None else values)
+        if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        rows = reader.parquet(*[self._part_folder(name, part.id) for part in parts])
-        for part in parts:
-            if part.dropped_values:
-                value = F.col(table.layout.replaced_by).cast("string")
-                rows = rows.where((F.col(_PART) != part.id) | ~value.isin(part.dropped_values))
+        rows = reader.parquet(*[f"{self.root}/{folder}" for folder in folders])
+        if values is not None:
+            column = _partition_column(table.partition_by, schema.names)
+            rows = rows.where(f"string({column}) IN ({', '.join(map(repr, values))})")
         return rows.selectExpr(schema.names)
 
-    def _write(self, write: Write) -> Part:
+    def _write(self, write: Write) -> Write:
         if write.written:
-            return write.written
-        part_id, seen = f"{self.commits + 1:010d}-{uuid.uuid4().hex[:12]}", Observation()
-        newest = F.expr(f"cast(max({write.layout.time_column or 'NULL'}) AS string) AS newest_time")
-        writer = write.rows.observe(seen, F.expr("count(*) AS rows"), newest).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-            self._part_folder(write.table, part_id), partitionBy=write.layout.partitioned_by
-        )
-        return Part(part_id, values=write.replaced_values, **seen.get)
-
-    def _table_after(self, write: Write, part: Part) -> Table:
-        stored = self._tables.get(write.table)
-        table = Table(write.rows.schema.jsonValue(), write.layout, [part] if part.rows else [])
-        return stored.followed_by(table, part.values) if stored and write.keeps_stored else table
-
-    def _part_folder(self, table: str, part_id: str) -> str:
-        return f"{self.root}/{table}/{_PART}={part_id}"
+            return write
+        stored, seen = self._tables.get(write.table), Observation()
+        numbers = count(stored.last_write + 1 if stored else 1)
+        number = next(n for n in numbers if self._folder.claim(f"{write.table}/_writes/{n}"))
+        column = _partition_column(write.partition_by, write.rows.columns)
+        value = F.expr(write.partition_by or "''")
+        rows = write.rows.withColumn(column, value) if column == _DERIVED else write.rows
+        values = F.collect_set(F.array(value.cast("string"))).alias("values")
+        rows = rows.observe(seen, F.expr("count(*) AS rows"), values)
+        unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+        if column and write.sole_partition is None:
+            writer = rows.withColumn(_WRITE_NO, F.lit(number)).write.options(**unmarked)
+            writer.parquet(f"{self.root}/{write.table}", "append", [column, _WRITE_NO])
+        else:
+            folder = f"{self.root}/{_folder_stem(write.table, column, write.sole_partition)}{number}"
+            rows.drop(column or _DERIVED).write.options(**unmarked).parquet(folder)
+        if [None] in seen.get["values"]:
+            raise ValueError(f"rows of {write.table} have a null {write.partition_by}")
+        partitions = [value for (value,) in seen.get["values"]]
+        return write._replace(written=Written(number, seen.get["rows"], partitions))
+
+
+def _table_after(write: Write, stored: Table | None) -> Table:
+    schema, number = write.rows.schema.jsonValue(), write.written.number
+    stored = stored or Table(schema, write.partition_by, {}, number - 1)
+    partitions = {}
+    if write.replaced is not None:
+        _check_fit(write, stored)
+        partitions = {it: span for it, span in stored.partitions.items() if it not in write.replaced}
+    for value in write.written.partitions:
+        partitions[value] = [partitions.get(value, [number])[0], number]
+    abandoned = [*stored.abandoned_writes, *range(stored.last_write + 1, number)]
+    return Table(schema, write.partition_by, partitions, number, abandoned)
+
+
+def _check_fit(write: Write, stored: Table) -> None:
+    if write.partition_by != stored.partition_by:
+        raise ValueError(f"{write.table} is partitioned by {stored.partition_by}")
+    types = {it.name: it.dataType.simpleString() for it in StructType.fromJson(stored.schema)}
+    if changed := [name for name, kind in write.rows.dtypes if types.get(name, kind) != kind]:
+        raise TypeError(f"stored files have another type for {', '.join(changed)}")
+
+
+def _partition_column(partition_by: str | None, columns: Sequence[str]) -> str | None:
+    return partition_by if partition_by in (None, *columns) else _DERIVED
+
+
+def _folder_stem(table: str, column: str | None, value: str | None) -> str:
+    return f"{table}/{column}={value}/{_WRITE_NO}=" if column else f"{table}/{_WRITE_NO}="
 
 
 def _manifest_name(commit: int) -> str:

@@ -2,7 +2,7 @@
 
 Feeds deliver rows days late and more than once, and all of them must count exactly once. A
 watermark would drop them, and operator state without one would grow for ever. So most streams here
-keep their memory in the tables they write: each batch reads back only the keys or the stretch of
-time that it touches, and commits all its changes at once. Applying a batch twice changes nothing,
+keep their memory in the tables they write: each batch opens only the partitions, of days or id
+ranges, that it touches, and commits all its changes at once. Applying it twice changes nothing,
 which makes a restart from the checkpoint safe wherever the last run stopped.
 """

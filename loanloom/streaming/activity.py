@@ -2,12 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanloom.functions.dates import day_of
 from loanloom.operators.joins import stack
-from loanloom.sources.store import TableStore, Write, upsert
-from loanloom.streaming.batches import Stream, add_to_counters, first_arrivals
+from loanloom.sources.store import TableStore, Write
+from loanloom.streaming.batches import Stream, Target
 
 SUBMISSIONS = "application_submissions"
 ALERTS = "fraud_alerts"
@@ -52,15 +53,15 @@ def stored_bursts(store: TableStore) -> DataFrame:
 
 
 def stored_sessions(store: TableStore) -> DataFrame:
-    """All sessions so far, open ones included."""
-    return _standing(store.read(SESSIONS))
+    """All sessions so far, open ones included. They are stored cut at midnight, and joined here."""
+    return _join_up(store.read(SESSIONS), F.col("user_id"))
 
 
-def _merge_alerts(store: TableStore, batch: DataFrame) -> list[Write]:
-    new = first_arrivals(store, batch, SUBMISSIONS, "id", "created_at")
+def _merge_alerts(target: Target, batch: DataFrame) -> list[Write]:
+    span = target.span_of(batch, "created_at")
+    new = span.append_unseen(SUBMISSIONS, batch, "id", "created_at")
     key = ["ip_address", "window_start"]
-    recent = new.span.stored(store, SUBMISSIONS, "created_at", reach=timedelta(hours=1))
-    submissions = stack(new.rows.withColumn("is_new", F.lit(True)), recent).withColumn(
+    submissions = stack(new.rows, span.stored(SUBMISSIONS)).withColumn(
         "window_start", F.window("created_at", "1 hour").start
     )
     in_time = Window.partitionBy(key).orderBy("created_at")
@@ -72,72 +73,57 @@ def _merge_alerts(store: TableStore, batch: DataFrame) -> list[Write]:
     sizes = submissions.groupBy(*key).agg(
         F.count("*").alias("applications"),
         F.count_distinct("user_id").alias("applicants"),
-        F.bool_or("is_new").alias("has_grown"),
     )
     levels = [F.when(F.col("applications") >= least, name) for name, least in ALERT_LEVELS.items()]
-    alerts = sizes.where("has_grown").drop("has_grown").join(raised, key)
-    return [new.remember, upsert(ALERTS, alerts.withColumn("severity", F.coalesce(*levels)), key)]
+    alerts = sizes.join(raised, key).withColumn("severity", F.coalesce(*levels))
+    return [new, span.rewrite(ALERTS, alerts, "window_start")]
 
 
-def _merge_windows(store: TableStore, batch: DataFrame) -> list[Write]:
-    new = first_arrivals(store, batch, SEEN_FOR_BURSTS, "id", "created_at")
+def _merge_windows(target: Target, batch: DataFrame) -> list[Write]:
+    span = target.span_of(batch, "created_at", reach=BURST_WINDOW)
+    new = span.append_unseen(SEEN_FOR_BURSTS, batch, "id", "created_at")
     window = F.window("created_at", _interval(BURST_WINDOW), _interval(BURST_WINDOW / 2))
-    counts = (
-        new.rows.withColumn("window_start", window.start)
-        .groupBy("user_id", "window_start")
-        .agg(F.count("*").alias("actions"), F.count_if("is_failure").alias("failed_logins"))
+    counts = new.rows.withColumn("window_start", window.start).selectExpr(
+        "user_id", "window_start", "1L AS actions", "bigint(is_failure) AS failed_logins"
     )
-    key = ["window_start", "user_id"]
-    counters = add_to_counters(store, WINDOW_COUNTERS, counts, key, new.span, BURST_WINDOW)
-    return [new.remember, counters]
+    return [new, span.add_to_counters(WINDOW_COUNTERS, counts, ["window_start", "user_id"])]
 
 
-def _merge_sessions(store: TableStore, batch: DataFrame) -> list[Write]:
-    """Merge the batch with the stored sessions that it could reach.
+def _merge_sessions(target: Target, batch: DataFrame) -> list[Write]:
+    """Merge the batch with the stored sessions of its own days, which is all that it can reach.
 
     Actions within one gap-long slot of the clock always share a session, so they are reduced to one
-    span first. That leaves a user two rows per hour at most, however busy they are.
+    stretch first. That leaves a user two rows per hour at most, however busy they are.
     """
-    new = first_arrivals(store, batch, SEEN_FOR_SESSIONS, "id", "created_at")
-    spans = new.rows.groupBy("user_id", F.window("created_at", _interval(SESSION_GAP))).agg(
+    span = target.span_of(batch, "created_at")
+    new = span.append_unseen(SEEN_FOR_SESSIONS, batch, "id", "created_at")
+    stretches = new.rows.groupBy("user_id", F.window("created_at", _interval(SESSION_GAP))).agg(
         F.min("created_at").alias("session_start"),
         F.max("created_at").alias("session_end"),
         F.count("*").alias("actions"),
         F.count_if("is_application").alias("applications"),
-        F.lit(True).alias("is_new"),
     )
-    stored = store.find(SESSIONS, since=new.span.earliest - SESSION_GAP)
-    changes = _join_up(stack(spans, None if stored is None else _standing(stored)))
-    key = ["user_id", "session_start"]
-    return [new.remember, upsert(SESSIONS, changes, key, time_column="session_end")]
+    stretches = stack(stretches, span.stored(SESSIONS))
+    sessions = _join_up(stretches, F.col("user_id"), day_of("session_start"))
+    return [new, span.rewrite(SESSIONS, sessions, "session_start")]
 
 
-def _join_up(spans: DataFrame) -> DataFrame:
-    """The sessions that new spans form or extend, and a marker for each stored one they absorb."""
-    in_time = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+def _join_up(stretches: DataFrame, *within: Column) -> DataFrame:
+    """Merge the stretches of activity that lie no more than the gap apart."""
+    in_time = Window.partitionBy(*within).orderBy("session_start", "session_end")
     reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opens = reached.isNull() | (F.col("session_start") > reached + SESSION_GAP)
-    session = Window.partitionBy("user_id", "opened_at")
     return (
-        spans.withColumn("opens", opens)
-        .withColumn("opened_at", F.expr("max(if(opens, session_start, NULL))").over(in_time))
-        .withColumns(
-            {
-                "session_end": F.max("session_end").over(session),
-                "actions": F.sum("actions").over(session),
-                "applications": F.sum("applications").over(session),
-                "is_touched": F.bool_or("is_new").over(session),
-                "is_absorbed": F.expr("is_new IS NULL AND session_start > opened_at"),
-            }
+        stretches.withColumn("opens", opens)
+        .withColumn("session_start", F.expr("max(if(opens, session_start, NULL))").over(in_time))
+        .groupBy("user_id", "session_start")
+        .agg(
+            F.max("session_end").alias("session_end"),
+            F.sum("actions").alias("actions"),
+            F.sum("applications").alias("applications"),
         )
-        .where("is_touched AND (opens OR is_absorbed)")
-        .select("user_id", "session_start", "session_end", "actions", "applications", "is_absorbed")
     )
 
 
-def _standing(sessions: DataFrame) -> DataFrame:
-    return sessions.where("NOT is_absorbed").drop("is_absorbed")
-
-
 def _interval(length: timedelta) -> str:
     return f"{length.total_seconds():.0f} seconds"

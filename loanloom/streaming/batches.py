@@ -1,138 +1,113 @@
 """Running a stream into a table store, and the steps that its batches have in common."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
-from typing import NamedTuple, Self
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanloom.functions.dates import END_OF_TIME, EPOCH, day_of, time_literal
-from loanloom.functions.money import or_zero
-from loanloom.operators.joins import without
-from loanloom.sources.store import TableStore, Write, append, upsert
-
-# A table that each batch reads in full is compacted when it has gathered more parts than this.
-MAX_PARTS = 50
+from loanloom.operators.joins import stack, without
+from loanloom.session import with_settings
+from loanloom.sources.merging import in_few_files
+from loanloom.sources.store import TableStore, Write, append, replace_partitions
 
 
 @dataclass(frozen=True)
-class Stream:
-    """Streaming rows, and the writes by which a batch of them changes the stored tables."""
+class Target:
+    """The store that a stream writes to, whose tables have a partition for so many days of events.
 
-    name: str
-    rows: DataFrame
-    merge: Callable[[TableStore, DataFrame], Sequence[Write]]
-    # Whether the rows are an aggregation kept in Spark's state, whose changes are to be merged.
-    is_stateful: bool = False
-
-    def start(self, store: TableStore, every: str | None = None) -> StreamingQuery:
-        """Resume from the progress saved in the store.
+    The width is fixed by a store's first batch. Choose more than a day only for a feed so thin
+    that daily files would be tiny.
+    """
 
-        With an interval such as "1 minute" the stream keeps running; without one it works off what
-        has arrived and stops.
-        """
+    store: TableStore
+    partition_days: int = 1
 
-        def commit(batch: DataFrame, _batch_id: int) -> None:
-            store.commit(*self.merge(store, batch))
-            for table in store.crowded_tables(MAX_PARTS):
-                store.compact(table)
+    def partition_of(self, time: str) -> str:
+        """The first day of the partition in which a time lies, as SQL."""
+        day = f"to_date({time})"
+        return f"date_sub({day}, pmod(unix_date({day}), {self.partition_days:d}))"
 
-        trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        writer = (
-            self.rows.writeStream.trigger(**trigger)
-            .option("checkpointLocation", f"{store.root}/_progress/{self.name}")
-            .foreachBatch(commit)
-        )
-        if not self.is_stateful:
-            return writer.start()
-        with _one_partition_per_core(self.rows.sparkSession):
-            return writer.outputMode("update").start()
-
-
-@contextmanager
-def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """A stream keeps the partitions it starts with, and commits state for each in every batch."""
-    setting = "spark.sql.shuffle.partitions"
-    for_batch_jobs = int(spark.conf.get(setting))
-    spark.conf.set(setting, min(for_batch_jobs, spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, for_batch_jobs)
+    def span_of(self, batch: DataFrame, time: str, reach: timedelta = timedelta(0)) -> "Span":
+        """The partitions that lie within `reach`, at most a day, of any row of the batch."""
+        shifts = {f"INTERVAL {sign * reach.total_seconds():.0f} SECONDS" for sign in (-1, 0, 1)}
+        days = [F.collect_set(F.expr(self.partition_of(f"{time} + {shift}"))) for shift in shifts]
+        return Span(self, batch.agg(F.concat(*days).cast("array<string>")).first()[0])
 
 
 @dataclass(frozen=True)
 class Span:
-    """The time that a batch touches: its earliest moment, and the days on which it has rows."""
+    """The partitions that a batch touches. A stray row from long ago adds its own and no other."""
+
+    target: Target
+    partitions: list[str]
 
-    earliest: datetime
-    days: list[date]
+    def stored(self, table: str) -> DataFrame | None:
+        """The table's rows in these partitions; None if the table is still new."""
+        return self.target.store.find(table, self.partitions)
 
-    @classmethod
-    def of(cls, batch: DataFrame, time: str) -> Self:
-        """Measure a batch. An empty one starts after everything that is stored."""
-        earliest = F.coalesce(F.min(time), time_literal(END_OF_TIME))
-        return cls(*batch.agg(earliest, F.collect_set(day_of(time))).first())
+    def with_following(self) -> "Span":
+        """These partitions and the one after each."""
+        width = timedelta(days=self.target.partition_days)
+        following = [str(date.fromisoformat(day) + width) for day in self.partitions]
+        return Span(self.target, self.partitions + following)
 
-    def stored(
-        self, store: TableStore, table: str, time: str, reach: timedelta = timedelta(0)
-    ) -> DataFrame | None:
-        """The table's rows within `reach`, at most a day, of the span; None if it is still new.
+    def append_unseen(self, table: str, rows: DataFrame, key: str, time: str) -> Write:
+        """Append the rows whose `key` is not stored yet; the write's `rows` read them back.
 
-        One stray row from long ago thus brings in its own day, not all the days since.
+        A repeat carries the time of its original, so only stored rows in the span can match,
+        however long ago that was.
         """
-        rows = store.find(table, since=self.earliest - reach)
-        if rows is None:
-            return None
-        shifts = (-1, 0, 1) if reach else (0,)
-        numbers = {(day - EPOCH.date()).days + shift for day in self.days for shift in shifts}
-        listed = ", ".join(map(str, sorted(numbers))) or "NULL"
-        return rows.where(f"unix_date(to_date({time})) IN ({listed})")
+        unseen = without(rows.dropDuplicates([key]), self.stored(table), key)
+        days = self.target.partition_of(time)
+        (written,) = self.target.store.write_ahead(append(table, in_few_files(unseen, days), days))
+        return written
 
+    def rewrite(self, table: str, rows: DataFrame, time: str) -> Write:
+        """Make the rows all that the table holds in these partitions."""
+        days = self.target.partition_of(time)
+        return replace_partitions(table, in_few_files(rows, days), days, self.partitions)
 
-class Arrivals(NamedTuple):
-    """A batch's rows that were never seen before, its span, and the write that keeps them."""
+    def add_to_counters(self, table: str, increments: DataFrame, key: Sequence[str]) -> Write:
+        """Add to the stored counters, whose first `key` column is the start of their period."""
+        counters = [(name, kind) for name, kind in increments.dtypes if name not in key]
+        totals = [F.sum(name).cast(kind).alias(name) for name, kind in counters]
+        added = stack(increments, self.stored(table)).groupBy(*key).agg(*totals)
+        return self.rewrite(table, added.select(increments.columns), key[0])
 
+
+@dataclass(frozen=True)
+class Stream:
+    """Streaming rows, and the writes by which a batch of them changes the stored tables."""
+
+    name: str
     rows: DataFrame
-    span: Span
-    remember: Write
+    merge: Callable[[Target, DataFrame], Sequence[Write]]
+    # "update" where the rows are an aggregation kept in Spark's state.
+    output_mode: str = "append"
 
+    def start(
+        self, target: Target, every: str | None = None, shuffle_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Resume from the progress saved in the store.
 
-def first_arrivals(
-    store: TableStore, batch: DataFrame, table: str, key: str, time: str
-) -> Arrivals:
-    """Drop the rows that `table` already holds.
+        With an interval such as "1 minute" the stream keeps running; without one it works off what
+        has arrived and stops. `shuffle_partitions` takes the place of the session's number, which
+        a stream with state keeps for good from its first start.
+        """
 
-    A repeat carries the time of its original, so only stored rows in the batch's span can match,
-    however long ago that was.
-    """
-    span = Span.of(batch, time)
-    unseen = without(batch.dropDuplicates([key]), span.stored(store, table, time), key)
-    (written,) = store.write_ahead(append(table, unseen, time_column=time))
-    return Arrivals(written.rows, span, written)
-
-
-def add_to_counters(
-    store: TableStore,
-    table: str,
-    increments: DataFrame,
-    key: Sequence[str],
-    span: Span,
-    period: timedelta,
-) -> Write:
-    """Add to the stored counters, whose first `key` column is the start of their `period`."""
-    stored = span.stored(store, table, key[0], reach=period)
-    if stored is not None:
-        counters = {name: kind for name, kind in increments.dtypes if name not in key}
-        so_far = stored.select(*key, F.struct(*counters).alias("so_far"))
-        totals = {
-            name: (F.col(name) + or_zero(f"so_far.{name}")).cast(kind)
-            for name, kind in counters.items()
-        }
-        added = increments.join(so_far, list(key), "left").withColumns(totals)
-        increments = added.select(increments.columns)
-    return upsert(table, increments, key, time_column=key[0])
+        def commit(batch: DataFrame, _batch_id: int) -> None:
+            target.store.commit(*self.merge(target, batch))
+
+        trigger = {"availableNow": True} if every is None else {"processingTime": every}
+        sizing = {"spark.sql.shuffle.partitions": shuffle_partitions} if shuffle_partitions else {}
+        with with_settings(self.rows.sparkSession, sizing):
+            return (
+                self.rows.writeStream.trigger(**trigger)
+                .option("checkpointLocation", f"{target.store.root}/_progress/{self.name}")
+                .outputMode(self.output_mode)
+                .foreachBatch(commit)
+                .start()
+            )

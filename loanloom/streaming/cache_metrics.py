@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from loanloom.functions.dates import EPOCH, time_literal
 from loanloom.operators.joins import stack, without
 from loanloom.session import materialize_measuring
-from loanloom.sources.store import TableStore, Write, replace
-from loanloom.streaming.batches import Stream, add_to_counters, first_arrivals
+from loanloom.sources.store import Write, replace
+from loanloom.streaming.batches import Stream, Target
 from loanloom.telemetry import cache
 
 SEEN_CALLS = "seen_cache_calls"
@@ -48,27 +48,27 @@ def live_hours(event_feed: DataFrame) -> Stream:
     )
     hour_start = F.timestamp_add("SECOND", F.unix_seconds("hour"), time_literal(EPOCH))
     rows = counts.select(hour_start.alias("hour_start"), *counts.columns[1:])
-    return Stream("cache_hours", rows, _merge_hours, is_stateful=True)
+    return Stream("cache_hours", rows, _merge_hours, output_mode="update")
 
 
-def _merge_minutes(store: TableStore, batch: DataFrame) -> list[Write]:
-    new = first_arrivals(store, batch, SEEN_CALLS, "event_id", "ts")
+def _merge_minutes(target: Target, batch: DataFrame) -> list[Write]:
+    span = target.span_of(batch, "ts")
+    new = span.append_unseen(SEEN_CALLS, batch, "event_id", "ts")
     key = ["minute_start", "operation"]
     counts = (
         new.rows.withColumn("minute_start", F.window("ts", "1 minute").start)
         .groupBy(*key)
         .agg(*cache.counters(), F.sum("keys").alias("invalidated_keys"))
     )
-    counters = add_to_counters(store, MINUTE_COUNTERS, counts, key, new.span, timedelta(minutes=1))
-    return [new.remember, counters]
+    return [new, span.add_to_counters(MINUTE_COUNTERS, counts, key)]
 
 
-def _merge_hours(store: TableStore, batch: DataFrame) -> list[Write]:
+def _merge_hours(target: Target, batch: DataFrame) -> list[Write]:
     updated, count = materialize_measuring(batch, F.count("*"))
-    if not count and LIVE_HOURS in store.tables():
+    if not count and LIVE_HOURS in target.store.tables():
         return []
     hours = updated
-    if (stored := store.find(LIVE_HOURS)) is not None:
+    if (stored := target.store.find(LIVE_HOURS)) is not None:
         hours = stack(updated, without(stored, updated, "hour_start", "operation"))
     oldest_live = hours.agg(F.max("hour_start") - timedelta(hours=RETENTION_HOURS)).scalar()
     return [replace(LIVE_HOURS, hours.where(F.col("hour_start") >= oldest_live))]

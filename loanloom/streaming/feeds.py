@@ -1,20 +1,13 @@
 """Feeds: folders into which Parquet files arrive."""
 
-import math
-import uuid
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.session import in_parallel
-from loanloom.sources.extracts import Extracts, lower_codes
-from loanloom.sources.files import Folder
+from loanloom.session import hadoop_path
+from loanloom.sources.extracts import lower_codes
 from loanloom.sources.schemas import SCHEMAS
 
-# A portion is cut into a file per core, but not into files smaller than this.
-_MIN_ROWS_PER_FILE = 25_000
-
 
 @dataclass(frozen=True)
 class Inbox:
@@ -25,30 +18,9 @@ class Inbox:
     max_files_per_batch: int = 1000
 
     def read(self, table: str) -> DataFrame:
-        """The table's rows as a stream, with their codes in lower case."""
+        """The table's rows as a stream, with their codes in lower case; none need be there yet."""
+        file_system, path = hadoop_path(self.spark, f"{self.folder}/{table}")
+        file_system.mkdirs(path)
         reader = self.spark.readStream.schema(SCHEMAS[table])
         reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return lower_codes(reader.parquet(f"{self.folder}/{table}"))
-
-    def deliver(self, extracts: Extracts, tables: Sequence[str], portions: int) -> Iterator[int]:
-        """Copy whole extracts in, unchanged and in their own order, pausing after each portion.
-
-        This is how a stream takes in the history that predates it without one enormous batch.
-        """
-        folder, waiting = Folder(self.spark, self.folder), f"_waiting-{uuid.uuid4().hex}"
-        cores = self.spark.sparkContext.defaultParallelism
-
-        def cut_into_files(table: str) -> list[str]:
-            rows = extracts.raw(table)
-            portion_rows = math.ceil(rows.count() / portions)
-            size = math.ceil(portion_rows / max(min(portion_rows // _MIN_ROWS_PER_FILE, cores), 1))
-            rows.write.option("maxRecordsPerFile", size).parquet(f"{folder.path}/{waiting}/{table}")
-            return folder.glob(f"{waiting}/{table}/*.parquet")
-
-        queues = in_parallel(self.spark, cut_into_files, tables)
-        for portion in range(portions):
-            for files in queues:
-                first, end = (math.ceil(len(files) * n / portions) for n in (portion, portion + 1))
-                for name in files[first:end]:
-                    folder.move(name, name.removeprefix(f"{waiting}/"))
-            yield portion

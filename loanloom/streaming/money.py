@@ -5,12 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.dates import ONE_DAY, day_of
-from loanloom.functions.money import TOTAL, money_sum, or_zero
-from loanloom.operators.joins import lookup, stack, without
-from loanloom.session import materialize
-from loanloom.sources.store import TableStore, Write, append, upsert
-from loanloom.streaming.batches import Span, Stream, add_to_counters, first_arrivals
+from loanloom.functions.dates import day_of
+from loanloom.functions.money import TOTAL, or_zero
+from loanloom.operators.joins import lookup, stack
+from loanloom.sources.store import Write
+from loanloom.streaming.batches import Stream, Target
 
 LANDED_LEDGER = "streamed_ledger"
 DAILY_FLOWS = "wallet_daily_flows"
@@ -36,36 +35,29 @@ def payment_matches(payment_feed: DataFrame, ledger_feed: DataFrame) -> Stream:
     return Stream("payment_matches", stack(payments, debits), _merge_matches)
 
 
-def _merge_entries(store: TableStore, batch: DataFrame) -> list[Write]:
-    new = first_arrivals(store, batch, LANDED_LEDGER, "id", "created_at")
+def _merge_entries(target: Target, batch: DataFrame) -> list[Write]:
+    span = target.span_of(batch, "created_at")
+    new = span.append_unseen(LANDED_LEDGER, batch, "id", "created_at")
     amount = F.col("amount")
-    flows = new.rows.groupBy("wallet_id", day_of("created_at").alias("entry_date")).agg(
-        F.count("*").alias("entries"),
-        money_sum(amount, amount > 0).alias("money_in"),
-        money_sum(-amount, amount < 0).alias("money_out"),
+    flows = new.rows.select(
+        "wallet_id",
+        day_of("created_at").alias("entry_date"),
+        F.expr("1L AS entries"),
+        F.greatest(amount, F.lit(0)).cast(TOTAL).alias("money_in"),
+        F.greatest(-amount, F.lit(0)).cast(TOTAL).alias("money_out"),
     )
-    key = ["entry_date", "wallet_id"]
-    return [new.remember, add_to_counters(store, DAILY_FLOWS, flows, key, new.span, ONE_DAY)]
+    return [new, span.add_to_counters(DAILY_FLOWS, flows, ["entry_date", "wallet_id"])]
 
 
-def _merge_matches(store: TableStore, batch: DataFrame) -> list[Write]:
-    """Match afresh every payment that the batch brings or debits, whichever side came first."""
-    arrived = materialize(batch.distinct())
-    span = Span.of(arrived, "created_at")
-    old_debits = span.stored(store, DEBITS, "created_at", reach=BOOKING_DELAY)
-    old_payments = span.stored(store, MATCHES, "created_at", reach=BOOKING_DELAY)
-    debits = arrived.where("entry_id IS NOT NULL")
-    new_debits = without(debits, old_debits, "entry_id")
-    payments = arrived.where("entry_id IS NULL").drop("entry_id")
-    if old_payments is not None:
-        debited = old_payments.join(debits.select("pay_id").distinct(), "pay_id", "left_semi")
-        payments = stack(payments, debited.select(payments.columns)).distinct()
-    matches = _match(payments, stack(new_debits, old_debits))
-    return [
-        append(DEBITS, new_debits, time_column="created_at"),
-        # With the time in the key, the span's filter applies before stored versions are merged.
-        upsert(MATCHES, matches, ["pay_id", "created_at"], time_column="created_at"),
-    ]
+def _merge_matches(target: Target, batch: DataFrame) -> list[Write]:
+    """Match afresh the payments of the days that the batch touches, whichever side came first."""
+    span = target.span_of(batch, "created_at", reach=BOOKING_DELAY)
+    is_debit = F.isnotnull("entry_id")
+    debits = span.append_unseen(DEBITS, batch.where(is_debit), "entry_id", "created_at")
+    arrived = batch.where(~is_debit).drop("entry_id")
+    payments = stack(arrived, span.stored(MATCHES)).select(arrived.columns).distinct()
+    matches = _match(payments, stack(debits.rows, span.with_following().stored(DEBITS)))
+    return [debits, span.rewrite(MATCHES, matches, "created_at")]
 
 
 def _match(payments: DataFrame, debits: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.operators.joins import id_set, stack, without
+from loanloom.operators.joins import broadcast_if_few, stack, where_within, without
 from loanloom.operators.versions import earliest, latest
 from loanloom.quality import validation
-from loanloom.session import materialize
+from loanloom.session import materialize, materialize_measuring
 from loanloom.sources.landing import USER_COLUMNS
-from loanloom.sources.store import TableStore, Write, upsert
-from loanloom.streaming.batches import Stream
+from loanloom.sources.merging import Touched, id_ranges, in_few_files
+from loanloom.sources.store import Write, append
+from loanloom.streaming.batches import Stream, Target
 from loanloom.warehouse import facts, user_history
 
 CURRENT_LOANS = "current_loans"
@@ -26,36 +27,47 @@ def loan_ingest(loan_feed: DataFrame, users: DataFrame) -> Stream:
     return Stream("loan_ingest", loan_feed, partial(_merge_loans, users=users))
 
 
-def user_versions(user_feed: DataFrame, ref_entries: DataFrame | None = None) -> Stream:
+def user_versions(user_feed: DataFrame, ref_entries: DataFrame) -> Stream:
     """Merge valid user rows into the user dimension, mending its history for late ones."""
     rows = user_feed.select(*USER_COLUMNS)
     return Stream("user_versions", rows, partial(_merge_users, ref_entries=ref_entries))
 
 
-def _merge_loans(store: TableStore, batch: DataFrame, users: DataFrame) -> list[Write]:
-    checked = materialize(validation.check_loans(batch, users))
-    valid = validation.passed(checked)
-    stored = store.find(CURRENT_LOANS, among=id_set(valid))
+def _merge_loans(target: Target, batch: DataFrame, users: DataFrame) -> list[Write]:
+    checked = materialize(validation.check_loans(batch, _borrowers_of(batch, users)))
+    valid, touched = validation.passed(checked), Touched(target.store, checked.select("id"))
+    stored = touched.stored(CURRENT_LOANS)
     merged = latest(
         stack(valid.withColumn("first_updated_at", F.col("updated_at")), stored),
         first_seen=F.min("first_updated_at"),
     )
     current = merged.drop("first_updated_at").withColumnRenamed("first_seen", "first_updated_at")
-    new_loans = without(earliest(valid), stored, "id")
+    new_facts = facts.originations(without(earliest(valid), stored, "id"))
     return [
-        _quarantine(QUARANTINED_LOANS, checked),
-        upsert(CURRENT_LOANS, current, ["id"]),
-        facts.append_new(store, facts.ORIGINATIONS, facts.originations(new_loans)),
+        _quarantine(QUARANTINED_LOANS, checked, touched),
+        touched.supersede(CURRENT_LOANS, current),
+        *facts.append_new(target.store, facts.ORIGINATIONS, new_facts),
     ]
 
 
-def _merge_users(store: TableStore, batch: DataFrame, ref_entries: DataFrame | None) -> list[Write]:
+def _borrowers_of(loans: DataFrame, users: DataFrame) -> DataFrame:
+    """The users whom the loans name. The range of their ids lets the scan pass over other files."""
+    figures = F.expr("array(count(*), nvl(min(borrower_id), 0), nvl(max(borrower_id), 0))")
+    ids, (count, low, high) = materialize_measuring(loans.select("borrower_id").distinct(), figures)
+    named = broadcast_if_few(ids.toDF("id"), count)
+    return where_within(users, "id", low, high).join(named, "id", "left_semi")
+
+
+def _merge_users(target: Target, batch: DataFrame, ref_entries: DataFrame) -> list[Write]:
     checked = validation.check_users(batch)
+    rejected = Touched(target.store, validation.failed(checked).select("id"))
     return [
-        _quarantine(QUARANTINED_USERS, checked),
-        *user_history.merge(store, validation.passed(checked), ref_entries),
+        _quarantine(QUARANTINED_USERS, checked, rejected),
+        *user_history.merge(target.store, validation.passed(checked), ref_entries),
     ]
 
 
-def _quarantine(table: str, checked: DataFrame) -> Write:
-    return upsert(table, validation.failed(checked).dropDuplicates(_VERSION), _VERSION)
+def _quarantine(table: str, checked: DataFrame, touched: Touched) -> Write:
+    invalid, ranges = validation.failed(checked).dropDuplicates(_VERSION), id_ranges("id")
+    unseen = without(invalid, touched.stored(table), *_VERSION)
+    return append(table, in_few_files(unseen, ranges), ranges)

@@ -1,23 +1,35 @@
-"""The streams by name: following their feeds live, and backfilling them from extracts."""
+"""The streams by name: what each one reads, and how to start it."""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.sources.extracts import Extracts
 from loanloom.sources.store import TableStore
 from loanloom.streaming import activity, cache_metrics, money, records
+from loanloom.streaming.batches import Stream, Target
 from loanloom.streaming.feeds import Inbox
 
-# Each stream's definition, the tables that it takes as feeds, and those it takes as they stand.
+
+class Definition(NamedTuple):
+    """What builds a stream, the tables that it takes as feeds, and those it takes as they stand."""
+
+    build: Callable[..., Stream]
+    feeds: Sequence[str]
+    static_tables: Sequence[str] = ()
+
+
 STREAMS = {
-    "loan_ingest": (records.loan_ingest, ["loan"], ["app_user"]),
-    "user_versions": (records.user_versions, ["app_user"], []),
-    "ledger_flows": (money.ledger_flows, ["transaction_ledger"], []),
-    "payment_matches": (money.payment_matches, ["payment", "transaction_ledger"], []),
-    "cache_minutes": (cache_metrics.minute_counters, ["ops_event"], []),
-    "cache_hours": (cache_metrics.live_hours, ["ops_event"], []),
-    "application_floods": (activity.application_floods, ["audit_log"], []),
-    "activity_windows": (activity.activity_windows, ["audit_log"], []),
-    "user_sessions": (activity.user_sessions, ["audit_log"], []),
+    "loan_ingest": Definition(records.loan_ingest, ["loan"], ["app_user"]),
+    "user_versions": Definition(records.user_versions, ["app_user"], ["ref_entry"]),
+    "ledger_flows": Definition(money.ledger_flows, ["transaction_ledger"]),
+    "payment_matches": Definition(money.payment_matches, ["payment", "transaction_ledger"]),
+    "cache_minutes": Definition(cache_metrics.minute_counters, ["ops_event"]),
+    "cache_hours": Definition(cache_metrics.live_hours, ["ops_event"]),
+    "application_floods": Definition(activity.application_floods, ["audit_log"]),
+    "activity_windows": Definition(activity.activity_windows, ["audit_log"]),
+    "user_sessions": Definition(activity.user_sessions, ["audit_log"]),
 }
 
 
@@ -27,19 +39,22 @@ def inbox_of(store: TableStore) -> Inbox:
 
 
 def follow(
-    name: str, store: TableStore, extracts: Extracts | None = None, every: str | None = None
+    name: str,
+    store: TableStore,
+    extracts: Extracts | None = None,
+    *,
+    every: str | None = None,
+    partition_days: int = 1,
+    shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start or resume a stream on the store's inbox; `extracts` supplies its static tables."""
-    define, feeds, static_tables = STREAMS[name]
+    """Start or resume a stream on the store's inbox; `extracts` supplies its static tables.
+
+    History is taken in like anything else: put its files into the inbox. See `Target` and
+    `Stream.start` for the options.
+    """
+    build, feeds, static_tables = STREAMS[name]
     if static_tables and extracts is None:
         raise ValueError(f"{name} also needs the extract of {', '.join(static_tables)}")
     inputs = [inbox_of(store).read(table) for table in feeds]
     inputs += [extracts.read(table) for table in static_tables]
-    return define(*inputs).start(store, every)
-
-
-def backfill(name: str, store: TableStore, extracts: Extracts, portions: int = 3) -> None:
-    """Feed whole extracts through a stream, which stops and resumes after each portion."""
-    _, feeds, _ = STREAMS[name]
-    for _ in inbox_of(store).deliver(extracts, feeds, portions):
-        follow(name, store, extracts).awaitTermination()
+    return build(*inputs).start(Target(store, partition_days), every, shuffle_partitions)

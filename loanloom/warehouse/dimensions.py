@@ -17,8 +17,10 @@ from loanloom.operators.joins import side_by_side, stack
 from loanloom.operators.keys import carry_keys, fill_keys
 from loanloom.operators.versions import latest
 from loanloom.quality import validation
+from loanloom.session import materialize
 from loanloom.sources import lookups
-from loanloom.sources.store import TableStore, Write, replace, upsert
+from loanloom.sources.merging import upsert, upsert_by_id
+from loanloom.sources.store import TableStore, Write, replace
 
 DIM_DATE = "dim_date"
 DIM_CURRENCY = "dim_currency"
@@ -70,23 +72,40 @@ def date_members(
     )
 
 
-def fixed_dimensions(store: TableStore, ref_entries: DataFrame) -> list[Write]:
-    """Bring the currencies up to date, and create the calendar and statuses if they are missing."""
+def fixed_dimensions(
+    store: TableStore,
+    ref_entries: DataFrame,
+    first: date = HISTORY_START,
+    last: date = CALENDAR_END,
+) -> list[Write]:
+    """Update the currencies, create the statuses, and extend the calendar to `first` and `last`."""
     currencies = lookups.entries(ref_entries, "currency").selectExpr(
         "code AS currency_code", "name AS currency_name", f"code = '{BASE_CURRENCY}' AS is_base"
     )
     stored = stored_members(store, DIM_CURRENCY, "currency_key")
     keyed = carry_keys(currencies, "currency_key", ["currency_code"], stored)
     members = with_unknown_member(keyed, "currency_key", currency_code=UNKNOWN_CODE, is_base=False)
-    writes = [upsert(DIM_CURRENCY, members, ["currency_key"])]
-    if DIM_DATE not in store.tables():
-        days = stack(date_members(store.spark), date_members(store.spark, UNKNOWN_DAY, UNKNOWN_DAY))
+    writes = [upsert(store, DIM_CURRENCY, members, ["currency_key"])]
+    if DIM_STATUS not in store.tables():
         statuses = lookups.loan_statuses(store.spark)
         statuses = with_unknown_member(statuses, "status_key", status_code=UNKNOWN_CODE)
-        writes += [replace(DIM_DATE, days), replace(DIM_STATUS, statuses)]
+        writes.append(replace(DIM_STATUS, statuses))
+    covered = calendar_range(store)
+    wanted = min([first, *covered]), max([last, *covered])
+    if wanted != covered:
+        unknown_day = date_members(store.spark, UNKNOWN_DAY, UNKNOWN_DAY)
+        writes.append(replace(DIM_DATE, stack(date_members(store.spark, *wanted), unknown_day)))
     return writes
 
 
+def calendar_range(store: TableStore) -> tuple[date, ...]:
+    """The first and last day of the stored calendar; nothing before it is created."""
+    if (days := store.find(DIM_DATE)) is None:
+        return ()
+    real_days = days.where(F.col("date_key") != dates.key_of(UNKNOWN_DAY))
+    return tuple(real_days.selectExpr("min(full_date)", "max(full_date)").first())
+
+
 def overwrite_members(
     incoming: DataFrame, stored: DataFrame | None, key: str, natural_key: str, load_date: date
 ) -> DataFrame:
@@ -134,8 +153,8 @@ def product_dimension(store: TableStore, ref_entries: DataFrame, load_date: date
     merged = overwrite_members(incoming, stored, "product_key", "product_code", load_date)
     members = with_unknown_member(merged, "product_key", product_code=UNKNOWN_CODE)
     return [
-        upsert(DIM_PRODUCT, members, ["product_key"]),
-        _record_counts(DIM_PRODUCT, load_date, merged, rejected=incoming.limit(0)),
+        upsert(store, DIM_PRODUCT, members, ["product_key"]),
+        _record_counts(store, DIM_PRODUCT, load_date, merged, rejected=incoming.limit(0)),
     ]
 
 
@@ -153,13 +172,16 @@ def current_user_dimension(store: TableStore, versions: DataFrame, load_date: da
         "is_active",
     )
     stored = store.find(DIM_CURRENT_USER)
-    merged = overwrite_members(incoming, stored, "user_key", "user_id", load_date)
-    (members,) = store.write_ahead(upsert(DIM_CURRENT_USER, merged, ["user_id"]))
-    rejected = validation.failed(checked)
-    return [members, _record_counts(DIM_CURRENT_USER, load_date, members.rows, rejected)]
+    merged = materialize(overwrite_members(incoming, stored, "user_key", "user_id", load_date))
+    return [
+        upsert_by_id(store, DIM_CURRENT_USER, merged, "user_id"),
+        _record_counts(store, DIM_CURRENT_USER, load_date, merged, validation.failed(checked)),
+    ]
 
 
-def _record_counts(table: str, load_date: date, merged: DataFrame, rejected: DataFrame) -> Write:
+def _record_counts(
+    store: TableStore, table: str, load_date: date, merged: DataFrame, rejected: DataFrame
+) -> Write:
     is_new = load_action(load_date) == "inserted"
     counts = side_by_side(
         merged.agg(
@@ -168,4 +190,4 @@ def _record_counts(table: str, load_date: date, merged: DataFrame, rejected: Dat
         rejected.selectExpr("count(*) AS rows_rejected"),
     )
     load = F.lit(table).alias("target_table"), dates.date_literal(load_date).alias("load_date")
-    return upsert(LOAD_COUNTS, counts.select(*load, "*"), ["target_table", "load_date"])
+    return upsert(store, LOAD_COUNTS, counts.select(*load, "*"), ["target_table", "load_date"])

@@ -14,6 +14,8 @@ from loanloom.operators.asof import join_as_of
 from loanloom.operators.joins import lookup, stack, without
 from loanloom.operators.keys import fill_keys
 from loanloom.operators.versions import once
+from loanloom.session import materialize
+from loanloom.sources.merging import last_key, with_last_key
 from loanloom.sources.payments import posted_repayments
 from loanloom.sources.store import TableStore, Write, append
 
@@ -21,33 +23,36 @@ from loanloom.sources.store import TableStore, Write, append
 ORIGINATIONS = "fact_loan_originations"
 EVENTS = "fact_loan_events"
 
-# Each range partition with the first day that it no longer holds.
-PARTITIONS = (
-    ("p2024", date(2025, 1, 1)),
-    ("p2025q1", date(2025, 4, 1)),
-    ("p2025q2", date(2025, 7, 1)),
-    ("p2025q3", date(2025, 10, 1)),
-    ("p2025q4", date(2026, 1, 1)),
-)
-LAST_PARTITION = "p_future"
+# Facts up to the first year share one partition. Each quarter up to the second has its own.
+YEARS_UNTIL = 2024
+QUARTERS_UNTIL = 2025
+FIRST_PARTITION, LAST_PARTITION = f"p{YEARS_UNTIL}", "p_future"
 
 
-def partition_name(key: Column) -> Column:
+def partition_name(key: Column, quarters_until: int = QUARTERS_UNTIL) -> Column:
     """The range partition that holds a date key."""
-    bounded = [F.when(key < key_of(end), name) for name, end in PARTITIONS]
-    return F.coalesce(*bounded, F.lit(LAST_PARTITION))
+    year, month = F.floor(key / 10_000), F.floor(key / 100) % 100
+    return (
+        F.when(year <= YEARS_UNTIL, FIRST_PARTITION)
+        .when(year <= quarters_until, F.concat(F.lit("p"), year, F.lit("q"), F.ceil(month / 3)))
+        .otherwise(LAST_PARTITION)
+    )
 
 
 def dated_within(facts: DataFrame, first: date, last: date) -> DataFrame:
-    """The facts from `first` to `last`, filtered so that other partitions are not read."""
-    names = [name for name, _ in PARTITIONS] + [LAST_PARTITION]
-    low, high = (sum(end <= day for _, end in PARTITIONS) for day in (first, last))
-    return facts.where(F.col("partition_name").isin(names[low : high + 1])).where(
-        F.col("date_key").between(key_of(first), key_of(last))
-    )
+    """The facts from `first` to `last`, filtered so that other partitions are not read.
+
+    That holds whichever `quarters_until` the loads used, so it can be raised from year to year.
+    """
+    name = F.col("partition_name")
+    low, high = (partition_name(F.lit(key_of(day)), day.year) for day in (first, last))
+    may_hold = name.between(low, high) | ((name == LAST_PARTITION) & (high != FIRST_PARTITION))
+    return facts.where(may_hold & F.col("date_key").between(key_of(first), key_of(last)))
 
 
-def originations(valid_loans: DataFrame, *carried: str | Column) -> DataFrame:
+def originations(
+    valid_loans: DataFrame, *carried: str | Column, quarters_until: int = QUARTERS_UNTIL
+) -> DataFrame:
     """One origination fact per loan, with natural codes and any `carried` columns."""
     day = date_key(loan_date())
     interest = simple_interest("principal_amount", "interest_rate", "term_months")
@@ -68,18 +73,18 @@ def originations(valid_loans: DataFrame, *carried: str | Column) -> DataFrame:
         "outstanding_balance",
         "updated_at",
         *carried,
-    ).withColumn("partition_name", partition_name(F.col("date_key")))
+    ).withColumn("partition_name", partition_name(F.col("date_key"), quarters_until))
 
 
-def append_originations(store: TableStore, table: str, facts: DataFrame) -> Write:
+def append_originations(store: TableStore, table: str, facts: DataFrame) -> list[Write]:
     """Append the facts of those loans that have none yet."""
     return append_new(store, table, without(facts, store.find(table), "loan_id"))
 
 
-def append_new(store: TableStore, table: str, new_facts: DataFrame) -> Write:
+def append_new(store: TableStore, table: str, new_facts: DataFrame) -> list[Write]:
     """Append facts that are known to be new, each under an unused `transaction_key`."""
-    keyed = fill_keys(new_facts, "transaction_key", ["loan_id"], taken=store.find(table))
-    return append(table, keyed, partition_by="partition_name")
+    keyed = fill_keys(new_facts, "transaction_key", ["loan_id"], taken=last_key(store, table))
+    return with_last_key(store, append(table, keyed, "partition_name"), "transaction_key")
 
 
 def loan_events(loan_versions: DataFrame, payments: DataFrame) -> DataFrame:
@@ -108,6 +113,7 @@ def loan_events(loan_versions: DataFrame, payments: DataFrame) -> DataFrame:
         "amount",
     )
     statuses = versions.select("loan_id", "event_at", "status")
+    paid = materialize(paid)
     repayments = join_as_of(paid, statuses, "loan_id", "event_at", "source_id", into="loan")
     events = stack(changes, repayments.selectExpr(*paid.columns, "loan.status AS loan_status"))
     return events.select(
@@ -121,8 +127,10 @@ def loan_events(loan_versions: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def append_events(store: TableStore, events: DataFrame) -> Write:
+def append_events(
+    store: TableStore, events: DataFrame, quarters_until: int = QUARTERS_UNTIL
+) -> Write:
     """Append the events that are not stored yet."""
     new = without(events, store.find(EVENTS), "transaction_type", "source_id", "event_at")
-    placed = new.withColumn("partition_name", partition_name(F.col("date_key")))
+    placed = new.withColumn("partition_name", partition_name(F.col("date_key"), quarters_until))
     return append(EVENTS, placed, partition_by="partition_name")

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.domain import BUSINESS_DATE, HISTORY_START
+from loanloom.domain import BUSINESS_DATE, CALENDAR_END, HISTORY_START
 from loanloom.functions.dates import ONE_DAY, key_of, time_literal
 from loanloom.functions.money import money_sum
 from loanloom.operators.joins import stack
@@ -45,11 +45,16 @@ def stage_and_validate(
 
 
 def star_schema_setup(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    first: date = HISTORY_START,
+    last: date = CALENDAR_END,
 ) -> DataFrame:
-    """Create the date, currency and status dimensions, and return the calendar."""
-    store = TableStore(spark, store_dir)
-    store.commit(*dimensions.fixed_dimensions(store, Extracts(spark, data_dir).read("ref_entry")))
+    """Create the date, currency and status dimensions, or extend them, and return the calendar."""
+    store, ref_entries = TableStore(spark, store_dir), Extracts(spark, data_dir).read("ref_entry")
+    store.commit(*dimensions.fixed_dimensions(store, ref_entries, first, last))
     is_real_day = F.col("date_key") != key_of(dimensions.UNKNOWN_DAY)
     return store.read(dimensions.DIM_DATE).where(is_real_day)
 
@@ -63,8 +68,8 @@ def dim_user_scd2(
 ) -> DataFrame:
     """Maintain the user dimension with a version for each change of email, role or score."""
     source, store = Extracts(spark, data_dir), TableStore(spark, store_dir)
-    for run_id, versions in enumerate(_periods(source.read("app_user"), cutoffs), start=1):
-        user_history.load(store, versions, source.read("ref_entry"), run_id)
+    for versions in _periods(source.read("app_user"), cutoffs):
+        user_history.load(store, versions, source.read("ref_entry"))
     return user_history.stored_versions(store).select(
         "user_id",
         "effective_date",
@@ -121,14 +126,16 @@ def fact_partition_append(
     *,
     store_dir: str | None = None,
     cutoffs: Sequence[date] = (date(2025, 10, 1),),
+    quarters_until: int = facts.QUARTERS_UNTIL,
 ) -> DataFrame:
     """Append origination facts in overlapping loads, and report what each partition holds."""
     source, store = Extracts(spark, data_dir), TableStore(spark, store_dir)
     loans = materialize(validation.valid_loans(source.loans(), source.users()))
     early_loads = [loans.where(F.col("updated_at") < time_literal(day)) for day in cutoffs]
     for load in (*early_loads, loans):
-        rows = facts.originations(load, F.lit(store.commits + 1).alias("load_id"))
-        store.commit(facts.append_originations(store, facts.ORIGINATIONS, rows))
+        load_id = F.lit(store.commits + 1).alias("load_id")
+        rows = facts.originations(load, load_id, quarters_until=quarters_until)
+        store.commit(*facts.append_originations(store, facts.ORIGINATIONS, rows))
     return (
         store.read(facts.ORIGINATIONS)
         .groupBy("partition_name")
@@ -167,12 +174,16 @@ def fact_loan_enrich(
 
 
 def fact_loan_events(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    quarters_until: int = facts.QUARTERS_UNTIL,
 ) -> DataFrame:
     """Store one fact per origination, status change and repayment, none of them twice."""
     source, store = Extracts(spark, data_dir), TableStore(spark, store_dir)
     events = facts.loan_events(source.read("loan"), source.read("payment"))
-    store.commit(facts.append_events(store, events))
+    store.commit(facts.append_events(store, events, quarters_until))
     return store.read(facts.EVENTS).drop("partition_name")
 
 
@@ -188,7 +199,7 @@ def portfolio_snapshot_refresh(
     """Measure the portfolio's health and replace that day's row in the snapshot table."""
     source, store = Extracts(spark, data_dir), TableStore(spark, store_dir)
     store.commit(snapshots.replace_day(source.users(), source.loans(), day))
-    return store.read_where(snapshots.SNAPSHOTS, key_of(day))
+    return store.read(snapshots.SNAPSHOTS, [key_of(day)])
 
 
 def portfolio_snapshot_backfill(
@@ -201,8 +212,8 @@ def portfolio_snapshot_backfill(
     newest: int | None = None,
 ) -> DataFrame:
     """Rebuild the daily history of the loan book from loan versions, and read it back."""
-    store = TableStore(spark, store_dir)
-    store.commit(snapshots.replace_history(Extracts(spark, data_dir).read("loan"), first, last))
+    store, versions = TableStore(spark, store_dir), Extracts(spark, data_dir).read("loan")
+    store.commit(snapshots.replace_history(store, versions, first, last))
     return snapshots.read_history(store, first, newest)
 
 

@@ -1,6 +1,6 @@
 """One row of portfolio health per day, so that trend reports need not read the loans."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from loanloom.functions import dates
 from loanloom.functions.money import TOTAL, money_sum, or_zero, ratio_or_zero, rounded_mean
 from loanloom.operators.joins import side_by_side, stack
 from loanloom.operators.versions import latest
-from loanloom.sources.store import TableStore, Write, replace_where
+from loanloom.sources.merging import upsert
+from loanloom.sources.store import TableStore, Write, replace_partition
 
 SNAPSHOTS = "fact_daily_portfolio"
 HISTORY = "portfolio_history"
@@ -59,7 +60,8 @@ def measure_day(users: DataFrame, loans: DataFrame, day: date) -> DataFrame:
 
 def replace_day(users: DataFrame, loans: DataFrame, day: date) -> Write:
     """Replace the stored snapshot of `day`, keeping all other days."""
-    return replace_where(SNAPSHOTS, measure_day(users, loans, day), "date_key", [dates.key_of(day)])
+    row = measure_day(users, loans, day)
+    return replace_partition(SNAPSHOTS, row, "date_key", dates.key_of(day))
 
 
 def measure_history(loan_versions: DataFrame, first: date, last: date) -> DataFrame:
@@ -99,10 +101,9 @@ def measure_history(loan_versions: DataFrame, first: date, last: date) -> DataFr
     )
 
 
-def replace_history(loan_versions: DataFrame, first: date, last: date) -> Write:
+def replace_history(store: TableStore, loan_versions: DataFrame, first: date, last: date) -> Write:
     """Replace exactly the days from `first` to `last` in the stored history."""
-    keys = [dates.key_of(first + timedelta(days)) for days in range((last - first).days + 1)]
-    return replace_where(HISTORY, measure_history(loan_versions, first, last), "date_key", keys)
+    return upsert(store, HISTORY, measure_history(loan_versions, first, last), ["date_key"])
 
 
 def read_history(store: TableStore, start: date, newest: int | None = None) -> DataFrame:

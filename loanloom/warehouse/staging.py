@@ -10,7 +10,7 @@ from loanloom.operators.joins import stack
 from loanloom.quality import validation
 from loanloom.quality.error_log import log_errors
 from loanloom.quality.validation import LOAN, USER, Entity
-from loanloom.session import small_frame, work_folder
+from loanloom.session import passing_folder, small_frame
 from loanloom.sources.csv_files import read_csv, write_csv
 from loanloom.sources.store import TableStore, replace_run
 
@@ -81,7 +81,8 @@ def bulk_load_users(store: TableStore, raw_users: DataFrame, run_id: int) -> Dat
         "if(is_active, 1, 0) AS is_active",
         "updated_at",
     )
-    folder = work_folder(store.spark, "user-csv")
-    write_csv(rows, folder)
-    store.commit(replace_run(BULK_USERS, read_csv(store.spark, folder, rows.schema), run_id))
-    return store.read_where(BULK_USERS, run_id)
+    with passing_folder(store.spark, "user-csv") as folder:
+        write_csv(rows, f"{folder}/files")
+        loaded = read_csv(store.spark, f"{folder}/files", rows.schema)
+        store.commit(replace_run(BULK_USERS, loaded, run_id))
+    return store.read(BULK_USERS, [run_id])

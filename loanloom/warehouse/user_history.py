@@ -13,13 +13,15 @@ from loanloom.functions.credit import credit_tier, loan_date
 from loanloom.functions.dates import END_OF_TIME, date_literal, day_of
 from loanloom.functions.text import normalized
 from loanloom.operators.asof import join_as_of
-from loanloom.operators.joins import id_set, lookup, stack
+from loanloom.operators.joins import lookup, stack
 from loanloom.operators.keys import fill_keys
 from loanloom.operators.versions import latest
 from loanloom.quality import validation
-from loanloom.quality.error_log import log_errors
+from loanloom.quality.error_log import log_errors, not_yet_logged
+from loanloom.session import materialize
 from loanloom.sources import lookups
-from loanloom.sources.store import TableStore, Write, upsert
+from loanloom.sources.merging import Touched, last_key, with_last_key
+from loanloom.sources.store import TableStore, Write
 from loanloom.warehouse.dimensions import UNKNOWN_CODE, stored_members, with_unknown_member
 
 DIM_USER = "dim_user"
@@ -65,34 +67,33 @@ def versions_of(days: DataFrame) -> DataFrame:
     )
 
 
-def merge(store: TableStore, valid_users: DataFrame, ref_entries: DataFrame | None) -> list[Write]:
-    """The writes that expire and insert versions; a version that stays keeps its `user_key`.
+def merge(store: TableStore, valid_users: DataFrame, ref_entries: DataFrame) -> list[Write]:
+    """The writes that expire and insert versions; a version that stays keeps its `user_key`."""
+    touched = Touched(store, valid_users.selectExpr("id AS user_id"))
+    days = materialize(day_states(valid_users, touched.stored(USER_DAYS)))
+    versions, old_versions = versions_of(days), touched.stored(DIM_USER)
+    if old_versions is not None:
+        versions = versions.join(old_versions.select(*_VERSION, "user_key"), _VERSION, "left")
+    versions = fill_keys(versions, "user_key", _VERSION, last_key(store, DIM_USER))
+    members = lookup(versions, lookups.region_names(ref_entries), "region_code")
+    if old_versions is None:
+        members = with_unknown_member(members, "user_key", credit_tier=UNKNOWN_CODE)
+    dimension, states = store.write_ahead(
+        touched.supersede(DIM_USER, members), touched.supersede(USER_DAYS, days)
+    )
+    return [states, *with_last_key(store, dimension, "user_key")]
+
+
+def load(store: TableStore, user_versions: DataFrame, ref_entries: DataFrame) -> None:
+    """Merge the valid rows into the stored dimension and log the others, all in one commit.
 
-    Without `ref_entries`, region names are left null.
+    The commit's number is the run id, and a fault that an earlier load logged is not logged again.
     """
-    touched = id_set(valid_users).toDF("user_id") if DIM_USER in store.tables() else None
-    merged_days = day_states(valid_users, store.find(USER_DAYS, among=touched))
-    (days,) = store.write_ahead(upsert(USER_DAYS, merged_days, ["user_id"]))
-    versions, taken = versions_of(days.rows), None
-    if touched is not None:
-        old_keys = store.read(DIM_USER, among=touched).select(*_VERSION, "user_key")
-        versions = versions.join(old_keys, _VERSION, "left")
-        taken = store.read_superseded_too(DIM_USER)
-    versions = fill_keys(versions, "user_key", _VERSION, taken)
-    if ref_entries is None:
-        versions = versions.withColumn("region_name", F.lit(None).cast("string"))
-    else:
-        versions = lookup(versions, lookups.region_names(ref_entries), "region_code")
-    members = with_unknown_member(versions, "user_key", credit_tier=UNKNOWN_CODE)
-    return [days, upsert(DIM_USER, members, ["user_id"])]
-
-
-def load(store: TableStore, user_versions: DataFrame, ref_entries: DataFrame, run_id: int) -> None:
-    """Merge the valid rows into the stored dimension and log the others, all in one commit."""
     checked = validation.check_users(user_versions)
+    faults = not_yet_logged(store, validation.rejections(checked, validation.USER), DIM_USER)
     store.commit(
         *merge(store, validation.passed(checked), ref_entries),
-        log_errors(validation.rejections(checked, validation.USER), DIM_USER, run_id),
+        log_errors(faults, DIM_USER, run_id=store.commits + 1),
     )
 
 

@@ -72,6 +72,8 @@ DEFAULTS = {
     "ops_event": {"kind": "cache", "ts": "2026-02-14 12:00:00"},
     "ref_entry": {"name": "Some entry", "is_active": True},
     "market_rate": {"series": "fx", "qualifier": "USD", "rate_date": "2025-01-01"},
+    "gateway_entry": {"wallet_id": 1, "transaction_type": "deposit", "amount": 10},
+    "fraud_case": {"wallet_id": 1, "status": "confirmed", "opened_at": "2025-01-01"},
 }
 STAMPS = {"created_at": "2025-01-01", "updated_at": "2025-01-01"}
 
@@ -121,6 +123,12 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=_sort_key)
 
 
+def texts(rows: DataFrame, *columns: str) -> list[str]:
+    """Like `tuples`, with each row's values written out and joined by spaces; null is a dash."""
+    found = tuples(rows, *columns)
+    return [" ".join("-" if value is None else str(value) for value in row) for row in found]
+
+
 def mapping(rows: DataFrame, key: str, value: str) -> dict:
     """One column by another, which must be unique."""
     pairs = tuples(rows, key, value)

@@ -306,6 +306,19 @@ def _rates(dice: _Dice) -> list[dict]:
     return [row | {"rate_id": n} for n, row in enumerate(rows)]
 
 
+def _gateway_entry(dice: _Dice) -> dict:
+    return {
+        "wallet_id": dice.pointer(WALLETS),
+        "amount": dice.choice(_AMOUNTS) * dice.choice([1, -1]),
+        "counterparty": dice.maybe(_TEXTS),
+        "created_at": dice.time(),
+    }
+
+
+def _fraud_case(dice: _Dice) -> dict:
+    return {"wallet_id": dice.pointer(WALLETS), "status": dice.code("confirmed", "false_positive")}
+
+
 def write_hostile_extracts(folder: Path, seed: int) -> str:
     """Write all source tables into `folder`."""
     dice = _Dice(seed)
@@ -334,4 +347,6 @@ def write_hostile_extracts(folder: Path, seed: int) -> str:
         ops_event=redelivered(numbered("event_id", 900, _event)),
         ref_entry=_lookups(dice),
         market_rate=_rates(dice),
+        gateway_entry=redelivered(numbered("id", 300, _gateway_entry)),
+        fraud_case=numbered("case_id", 20, _fraud_case),
     )

@@ -2,7 +2,7 @@ import pytest
 
 from loanloom import catalog
 from loanloom.cli import main
-from loanloom.sources.store import append
+from loanloom.sources.store import replace
 from tests.helpers import tuples
 
 
@@ -20,10 +20,10 @@ def test_a_load_reports_its_status(spark, extracts, store, capsys):
     assert "run 1: partial" in capsys.readouterr().out
 
 
-def test_compaction_lists_the_folders_it_freed(spark, store, capsys):
-    for _ in range(2):
-        store.commit(append("numbers", spark.range(1)))
-    main(["compact", store.root])
+def test_replaced_folders_are_listed_as_unused(spark, store, capsys):
+    for _ in range(3):
+        store.commit(replace("numbers", spark.range(1)))
+    main(["unused", store.root])
     assert len(capsys.readouterr().out.split()) == 2
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from loanloom import catalog
 from loanloom.operators.joins import id_set
-from loanloom.sources.store import upsert
+from loanloom.sources.merging import Touched, upsert_by_id
 from tests.helpers import executed_plan
 
 JOBS = catalog.jobs()
@@ -28,7 +28,8 @@ def test_reports_need_no_broadcast_no_cross_join_and_no_python(plan_of, configur
 
 
 def test_search_filters_reach_the_files(plan_of):
-    (scan,) = [line for line in plan_of("ledger_monitor").splitlines() if "ledger.parquet" in line]
+    lines = plan_of("mid_size_deposits").splitlines()
+    (scan,) = [line for line in lines if "ledger.parquet" in line]
     assert "GreaterThanOrEqual(amount,100.00)" in scan
     assert "GreaterThanOrEqual(created_at,2025-01-01T00:00)" in scan
 
@@ -42,12 +43,11 @@ def test_a_wallets_newest_entries_are_chosen_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 50, Partial", plan_of("wallet_recent_transactions"))
 
 
-def test_a_small_id_set_filters_a_table_before_its_versions_are_merged(spark, store, configure):
+def test_a_few_touched_records_are_found_without_a_shuffle(spark, store, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    for _ in range(2):
-        store.commit(upsert("numbers", spark.range(100), ["id"]))
-    plan = executed_plan(store.read("numbers", among=id_set(spark.range(3))))
-    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+    store.commit(upsert_by_id(store, "numbers", spark.range(100)))
+    plan = executed_plan(Touched(store, spark.range(3)).stored("numbers"))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
 def test_a_large_id_set_is_not_broadcast(spark, configure, monkeypatch):

@@ -1,11 +1,13 @@
-from datetime import date, datetime
+from datetime import date
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 
-from loanloom.session import shared_folder, small_frame
-from loanloom.sources.store import TableStore, append, replace, replace_where, upsert
+from loanloom.session import passing_folder, shared_folder, small_frame
+from loanloom.sources.merging import IDS_PER_RANGE, last_key, upsert, upsert_by_id, with_last_key
+from loanloom.sources.store import TableStore, append, replace, replace_partitions
 from tests.helpers import executed_plan, tuples
 
 
@@ -25,23 +27,22 @@ def test_append_and_replace_survive_reopening(spark, store, pairs):
 
 
 def test_upsert_supersedes_every_row_of_a_key(store, pairs):
-    store.commit(upsert("t", pairs((1, "a"), (1, "b"), (2, "c")), ["id"]))
-    store.commit(upsert("t", pairs((1, "d"), (3, "e"), (3, "f")), ["id"]))
+    store.commit(upsert(store, "t", pairs((1, "a"), (1, "b"), (2, "c")), ["id"]))
+    store.commit(upsert(store, "t", pairs((1, "d"), (3, "e"), (3, "f")), ["id"]))
     assert tuples(store.read("t")) == [(1, "d"), (2, "c"), (3, "e"), (3, "f")]
 
 
-def test_replace_where_touches_only_the_named_days(spark, store):
+def test_replacing_partitions_touches_only_the_named_days(spark, store):
     def days(note, *numbers):
         return small_frame(spark, [(date(2025, 1, n), note) for n in numbers], "day date, v string")
 
     def write(rows, *numbers):
         named = [date(2025, 1, n) for n in numbers]
-        store.commit(replace_where("t", rows, "day", named, partition_by="day"))
+        store.commit(replace_partitions("t", rows, "day", named))
 
     write(days("old", 1, 2, 3), 1, 2, 3)
     write(days("new", 2), 2, 3)
     assert tuples(store.read("t"), "day(day)", "v") == [(1, "old"), (2, "new")]
-    store.compact("t")
     write(days("newer", 1), 1)
     assert tuples(store.read("t"), "day(day)", "v") == [(1, "newer"), (2, "new")]
 
@@ -79,13 +80,37 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, store, pairs):
     assert tuples(TableStore(spark, store.root).read("a")) == [(1, "x")]
 
 
-def test_reading_since_a_time_skips_older_files(spark, store):
-    for days in [(1, 2), (3, 4), (5, 6)]:
-        rows = small_frame(spark, [(datetime(2025, 1, n),) for n in days], "at timestamp_ntz")
-        store.commit(append("t", rows.repartition(1), time_column="at"))
-    recent = store.read("t", since=datetime(2025, 1, 4))
-    assert tuples(recent, "day(at)") == [(4,), (5,), (6,)]
-    assert len(recent.inputFiles()) == 2
+def test_an_upsert_by_id_rewrites_only_the_ranges_that_it_touches(store, pairs):
+    far = 5 * IDS_PER_RANGE
+    store.commit(upsert_by_id(store, "t", pairs((1, "a"), (2, "b"), (far, "c"), (-far, "d"))))
+    files = set(store.read("t").inputFiles())
+    assert store.commit(upsert_by_id(store, "t", pairs((2, "e"), (3, "f")))) == {"t": 3}
+    assert tuples(store.read("t")) == [(-far, "d"), (1, "a"), (2, "e"), (3, "f"), (far, "c")]
+    assert len(files & set(store.read("t").inputFiles())) == 2 and len(store.unused_folders()) == 1
+
+
+def test_appends_neither_grow_the_manifest_nor_revive_an_abandoned_write(spark, store, pairs):
+    for number in range(4):
+        store.commit(append("t", pairs((number, "a")), partition_by="note"))
+    assert len({file.stat().st_size for file in Path(store.root).glob("_commits/*.json")}) == 1
+    store.write_ahead(append("t", pairs((-1, "a")), partition_by="note"))
+    store.commit(append("t", pairs((4, "a")), partition_by="note"))
+    assert tuples(TableStore(spark, store.root).read("t"), "id") == [(n,) for n in range(5)]
+
+
+def test_a_write_must_fit_the_tables_partitions(store, pairs):
+    store.commit(append("t", pairs((1, "a")), partition_by="id % 2"))
+    with pytest.raises(ValueError, match="partitioned by id % 2"):
+        store.commit(append("t", pairs((2, "b")), partition_by="id % 3"))
+    with pytest.raises(ValueError, match="null"):
+        store.commit(append("t", pairs((None, "c")), partition_by="id % 2"))
+    assert tuples(store.read("t")) == [(1, "a")]
+
+
+def test_the_last_key_never_falls(store, pairs):
+    for rows in (pairs((7, "a")), pairs((3, "b")), pairs()):
+        store.commit(*with_last_key(store, replace("t", rows), "id"))
+    assert tuples(last_key(store, "t")) == [(7,)]
 
 
 def test_partition_filters_reach_the_scan(store, pairs):
@@ -94,12 +119,11 @@ def test_partition_filters_reach_the_scan(store, pairs):
     assert "PartitionFilters: [isnotnull(note" in plan
 
 
-def test_compaction_keeps_the_rows_and_the_key(store, pairs):
-    store.commit(upsert("t", pairs((1, "a"), (2, "b")), ["id"]))
-    store.commit(upsert("t", pairs((1, "c")), ["id"]))
-    store.compact("t")
-    assert tuples(store.read("t")) == [(1, "c"), (2, "b")]
-    assert len(store.unused_folders()) == 2
+def test_a_passing_folder_goes_with_its_block(spark, pairs):
+    with passing_folder(spark, "test") as folder:
+        pairs((1, "a")).write.parquet(f"{folder}/rows")
+        assert Path(folder.removeprefix("file:")).is_dir()
+    assert not Path(folder.removeprefix("file:")).exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():

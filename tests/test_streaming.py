@@ -1,4 +1,5 @@
 import itertools
+import re
 from collections import defaultdict
 from pathlib import Path
 
@@ -7,10 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loanloom.sources.extracts import Extracts
+from loanloom.sources.merging import IDS_PER_RANGE
 from loanloom.sources.store import TableStore
 from loanloom.streaming import activity, cache_metrics, money, records, streams
 from loanloom.warehouse import facts, user_history
-from tests.helpers import arrow_table, mapping, tuples
+from tests.helpers import arrow_table, executed_plan, mapping, tuples
 
 
 class CrashBeforeCommit(TableStore):
@@ -68,13 +70,49 @@ def test_a_late_loan_row_never_overwrites_a_newer_one(feed, stored):
     assert tuples(stored(facts.ORIGINATIONS), "loan_id") == [(1,)]
 
 
-def test_a_long_running_stream_compacts_what_it_keeps_reading(feed, stored, monkeypatch):
-    monkeypatch.setattr("loanloom.streaming.batches.MAX_PARTS", 1)
-    feed("loan_ingest", loan=[{"id": 1}, {"id": 2}])
-    feed("loan_ingest", loan=[{"id": 1, "status": "paid_off", "updated_at": "2025-03-01"}])
+@pytest.mark.parametrize(
+    ("stream", "table", "row"),
+    [
+        ("ledger_flows", "transaction_ledger", {}),
+        ("payment_matches", "transaction_ledger", {"pay_id": 1, "amount": -1}),
+        ("activity_windows", "audit_log", {}),
+        ("user_sessions", "audit_log", {}),
+    ],
+)
+def test_a_year_old_row_opens_only_its_own_day(feed, stream, table, row):
+    class Watched(TableStore):
+        def read(self, *arguments):
+            reads.append(super().read(*arguments))
+            return reads[-1]
+
+    def at_noon(*days):
+        return [row | {"id": next(ids), "created_at": f"{day} 12:00"} for day in days]
+
+    reads, ids = [], itertools.count()
+    feed(stream, **{table: at_noon("2024-01-05", "2024-06-01", "2024-12-24", "2025-01-05")})
+    feed(stream, Watched, **{table: at_noon("2024-01-05", "2025-01-05")})
+    opened = " ".join(file for rows in reads for file in rows.inputFiles())
+    assert set(re.findall(r"=(\d{4}-\d\d-\d\d)/", opened)) == {"2024-01-05", "2025-01-05"}
+    assert re.search(r"PartitionFilters: \[[^]]*2024-01-05", executed_plan(reads[0]))
+
+
+def test_a_loan_batch_leaves_other_id_ranges_alone(feed, stored):
+    far = 3 * IDS_PER_RANGE
+    feed("loan_ingest", loan=[{"id": 1}, {"id": 2}, {"id": far}])
+    before = set(stored(records.CURRENT_LOANS).inputFiles())
+    later = {"id": 1, "status": "paid_off", "updated_at": "2025-03-01"}
+    feed("loan_ingest", loan=[later, {"id": 3}])
     loans = stored(records.CURRENT_LOANS)
-    assert mapping(loans, "id", "status") == {1: "paid_off", 2: "active"}
-    assert len({Path(file).parent for file in loans.inputFiles()}) == 1
+    assert mapping(loans, "id", "status") == {1: "paid_off"} | dict.fromkeys([2, 3, far], "active")
+    assert len(before & set(loans.inputFiles())) == 1
+    assert len(mapping(stored(facts.ORIGINATIONS), "transaction_key", "loan_id")) == 4
+
+
+def test_state_is_not_limited_to_the_cores_of_the_first_start(spark, feed, configure):
+    partitions = spark.sparkContext.defaultParallelism + 1
+    configure("spark.sql.shuffle.partitions", partitions)
+    progress = feed("cache_hours", ops_event=[{"event_id": 1, "outcome": "hit"}]).lastProgress
+    assert {operator.numShufflePartitions for operator in progress.stateOperators} == {partitions}
 
 
 def test_a_late_user_row_can_take_back_a_version(spark, feed, store, stored):
@@ -99,6 +137,21 @@ def test_either_side_of_a_booking_may_come_first(feed, stored):
     assert results == [(1, 1, "matched"), (2, 1, "amount_differs")]
 
 
+def test_a_booking_after_midnight_survives_a_later_batch_for_the_day_before(feed, stored):
+    debit = {"id": 1, "pay_id": 1, "amount": -10, "created_at": "2025-01-02 00:10"}
+    late = {"pay_id": 1, "created_at": "2025-01-01 23:50"}
+    feed("payment_matches", payment=[late], transaction_ledger=[debit])
+    feed("payment_matches", payment=[{"pay_id": 2, "created_at": "2025-01-01 12:00"}])
+    assert mapping(stored(money.MATCHES), "pay_id", "result") == {1: "matched", 2: "unbooked"}
+
+
+def test_a_session_runs_on_through_midnight(spark, feed, store):
+    for number, time in enumerate(["02 00:15", "01 23:45", "02 00:46"]):
+        feed("user_sessions", audit_log=[{"id": number, "created_at": f"2025-01-{time}"}])
+    sessions = activity.stored_sessions(TableStore(spark, store.root))
+    assert tuples(sessions, "minute(session_start)", "actions") == [(45, 2), (46, 1)]
+
+
 def _actions(action: str, *minutes: int) -> list[dict]:
     return [
         {"id": n, "action": action, "created_at": f"2025-01-01 {n // 60:02}:{n % 60:02}"}

@@ -4,8 +4,8 @@ from decimal import Decimal
 
 from loanloom.quality.error_log import ERROR_LOG
 from loanloom.sources.store import TableStore
-from loanloom.warehouse import dimensions, jobs, snapshots, staging, user_history
-from tests.helpers import frame, mapping, tuples
+from loanloom.warehouse import csv_import, dimensions, jobs, snapshots, staging, user_history
+from tests.helpers import frame, mapping, texts, tuples
 
 
 def test_csv_staging_keeps_every_awkward_text(spark, extracts, store, stored):
@@ -20,6 +20,42 @@ def test_csv_staging_keeps_every_awkward_text(spark, extracts, store, stored):
     assert stored(staging.BULK_USERS).count() == 2 * len(names)
 
 
+def test_unreadable_values_set_their_rows_aside(spark, tmp_path, store):
+    def line(number, principal="1.5", rate="2", term="3", balance="4"):
+        return f"{number},,,,,,,{principal},{rate},{term},{balance},active,,,,2025-01-01 00:00:00\n"
+
+    # Deliberately corrupted numbers and rows.
+    lines = [
+        line(1, principal="", rate='""', term="12.0", balance="n/a"),
+        *[line(2, principal='"1200,50"', rate="n/a")] * 2,
+        line(3, principal="0.005"),
+        line(4, rate="1000"),
+        line(5, term="1e2"),
+        line(6, term="99999999999"),
+        "7,too short\n",
+    ]
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "loans.csv").write_text("".join(lines))
+    for run_id in (1, 2, 2):
+        rows = csv_import.import_loans(store, str(tmp_path / "files"), run_id)
+    columns = "id", "term_months", "outstanding_balance", "error_field", "error_value"
+    assert texts(rows, *columns) == [
+        "1 12 0.00 - -",
+        *["2 3 4.00 principal_amount 1200,50"] * 2,
+        "3 3 4.00 principal_amount 0.005",
+        "4 3 4.00 interest_rate 1000",
+        "5 - 4.00 term_months 1e2",
+        "6 - 4.00 term_months 99999999999",
+        "7 - 0.00 malformed_row 7,too short",
+    ]
+    assert tuples(store.read(csv_import.STAGED), "run_id", "id") == [(1, 1), (2, 1)]
+    logged = store.read(ERROR_LOG).where("run_id = 2 AND record_id = 2")
+    assert texts(logged, "error_code", "get_json_object(error_data, '$.value')") == [
+        "INVALID_TYPE 1200,50",
+        "INVALID_TYPE n/a",
+    ]
+
+
 def test_staging_a_run_again_logs_its_errors_once(spark, extracts, store, stored):
     folder = extracts(app_user=[{"id": 1, "email": " "}], loan=[{"id": 5}])
     for run_id in (1, 1, 2):
@@ -35,7 +71,8 @@ def test_user_history_is_mended_by_a_late_row_and_keeps_its_keys(spark, store):
             {"id": -1, "updated_at": date(2025, 1, day), "credit_score": score}
             for day, score in scores_by_day
         ]
-        store.commit(*user_history.merge(store, frame(spark, "app_user", rows), None))
+        users, regions = frame(spark, "app_user", rows), frame(spark, "ref_entry", [])
+        store.commit(*user_history.merge(store, users, regions))
         columns = "day(effective_date)", "day(expiry_date)", "credit_score", "user_key"
         return tuples(user_history.stored_versions(store), *columns)
 

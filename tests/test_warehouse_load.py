@@ -9,11 +9,11 @@ from loanloom.plans import jobs
 from loanloom.plans.run_log import RUN_LOG, STEP_LOG
 from loanloom.plans.warehouse_load import load_warehouse
 from loanloom.quality.error_log import ERROR_LOG
-from loanloom.reports.jobs import loans_by_status, monthly_volume
+from loanloom.reports.jobs import analytics_summary, loans_by_status, monthly_volume
 from loanloom.sources.extracts import Extracts, SourceError
 from loanloom.sources.landing import WATERMARKS, read_watermarks
 from loanloom.sources.store import TableStore
-from loanloom.warehouse import snapshots, star, user_history
+from loanloom.warehouse import dimensions, snapshots, star, user_history
 from tests.helpers import arrow_table, executed_plan, mapping, tuples
 
 USERS = [
@@ -75,6 +75,30 @@ def test_incremental_runs_add_only_what_is_new(spark, source, store):
     assert "p2025q4" in executed_plan(other_year) and "p2024" not in executed_plan(other_year)
 
 
+def test_a_run_neither_uses_later_quotes_nor_rewrites_an_earlier_day(spark, extracts, store):
+    quotes = [(1, "2025-01-01", 0.8), (2, "2026-02-01", 0.5)]
+    rates = [{"rate_id": n, "code": "EUR", "rate_date": day, "rate": it} for n, day, it in quotes]
+    loans = [{"id": 1, "currency_code": "EUR"}, {"id": 2, "updated_at": "2025-02-10"}]
+    source = Extracts(spark, extracts(app_user=[{"id": 1}], loan=loans, market_rate=rates))
+    for run_date in (FEBRUARY, MARCH, FEBRUARY):
+        load_warehouse(source, store, "incremental", run_date)
+    assert mapping(store.read(star.FACTS), "loan_id", "amount_usd") == {1: 1250, 2: 1000}
+    days = mapping(store.read(snapshots.SNAPSHOTS), "date_key", "total_loans")
+    assert days == {20250201: 1, 20250301: 2}
+
+
+def test_the_calendar_and_the_partitions_follow_the_years(spark, extracts, store):
+    loan = {"id": 1, "created_at": "2027-05-05", "updated_at": "2027-05-05"}
+    source = Extracts(spark, extracts(app_user=[{"id": 1}], loan=[loan]))
+    store.commit(*dimensions.fixed_dimensions(store, source.read("ref_entry")))
+    load_warehouse(source, store, "full", date(2027, 6, 1), quarters_until=2027)
+    assert dimensions.calendar_range(store) == (date(2024, 1, 1), date(2027, 12, 31))
+    assert tuples(store.read(star.FACTS), "partition_name") == [("p2027q2",)]
+    for warehouse in (None, store.root):
+        report = monthly_volume(spark, source.folder, warehouse_dir=warehouse, year=2027)
+        assert tuples(report) == [(2027, 5, "May", 1, 1000, 1)]
+
+
 def test_a_failed_load_is_logged_and_a_rerun_recovers(spark, source, store, monkeypatch):
     def fail(*_):
         raise OSError("made-up outage")
@@ -111,7 +135,7 @@ def test_landing_moves_watermarks_and_leaves_secrets_behind(spark, source, store
     first = mapping(jobs.source_extract(spark, source.folder, **options), "table_name", "row_count")
     again = mapping(jobs.source_extract(spark, source.folder, **options), "table_name", "row_count")
     assert (first["loan"], again["loan"], again["ref_entry"]) == (2, 0, 1)
-    assert not {"password_hash", "kyc"} & set(stored("landed_app_user").columns)
+    assert not {"password_hash", "kyc"} & set(stored("extracted_app_user").columns)
 
 
 def test_a_missing_column_or_table_fails_the_extract(spark, source, store, tmp_path):
@@ -120,5 +144,7 @@ def test_a_missing_column_or_table_fails_the_extract(spark, source, store, tmp_p
     with pytest.raises(SourceError, match="interest_rate"):
         load_warehouse(source, store, "full", MARCH)
     assert tuples(store.read(RUN_LOG), "status") == [("failed",)]
+    with pytest.raises(SourceError, match="interest_rate"):
+        analytics_summary(spark, source.folder)
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         jobs.source_extract(spark, str(tmp_path))
