@@ -1,38 +1,201 @@
-"""The books that posting jobs keep: the records they changed and the entries they made.
+"""The books: the extracts, with what posting jobs have done since laid over them.
 
-Extracts are read-only, so a job stores only what it changed and lays that over the extract the next
-time. Jobs that share a store therefore see each other's postings. A later row in the extract is
-taken to mean that the source system has taken those postings over.
+Extracts are read-only, so every posting is kept as a difference. It counts until an extract shows
+that the source system has taken it over: a payment as posted, a new loan under its id or offer.
+A newer extract that does not show it yet therefore changes nothing, and money is never spent twice.
+The `changed_*` tables tell the source system what the records came to.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.audit import trail
+from loanloom.domain import OPEN_APPLICATION_STATUSES
 from loanloom.functions.dates import time_literal
 from loanloom.functions.money import TOTAL, or_zero
 from loanloom.operators import running
-from loanloom.operators.joins import lookup, stack
-from loanloom.operators.versions import latest
+from loanloom.operators.joins import flag_known, lookup, stack, without
 from loanloom.session import materialize
-from loanloom.sources.store import TableStore, Write, append, upsert
+from loanloom.sources.extracts import Extracts
+from loanloom.sources.merging import upsert_by_id
+from loanloom.sources.store import TableStore, Write, append
+
+LEDGER = "ledger_entries"
+NEW_LOANS = "new_loans"
+NEW_INSTALMENTS = "new_instalments"
+INSTALMENT_PAYMENTS = "instalment_payments"
+CLOSURES = "loan_closures"
 
 WALLETS = "changed_wallets"
 LOANS = "changed_loans"
+INSTALMENTS = "changed_instalments"
 APPLICATIONS = "changed_applications"
 OFFERS = "changed_offers"
-LEDGER = "ledger_entries"
 
-
-def with_changes(store: TableStore, table: str, extracted: DataFrame) -> DataFrame:
-    """The records as they stand now: a stored change holds until the extract has a later row."""
-    changed = store.find(table)
-    if changed is None:
-        return extracted
-    both = stack(extracted, changed.withColumn("_is_change", F.lit(True)))
-    return latest(both, by="struct(updated_at, _is_change)").select(extracted.columns)
+# Records made here get ids above this, which the source system's counters never reach.
+OWN_IDS_ABOVE = 10**15
+
+
+@dataclass(frozen=True)
+class Books:
+    """The records as they stand now. Without any posting in the `store`, they are the extracts."""
+
+    source: Extracts
+    store: TableStore
+
+    @classmethod
+    def open(cls, spark: SparkSession, data_dir: str, store_dir: str | None) -> "Books":
+        """The books of a folder of extracts and a store; without `store_dir`, of a new store."""
+        return cls(Extracts(spark, data_dir), TableStore(spark, store_dir))
+
+    def wallets(self) -> DataFrame:
+        """Each wallet, its balance including the entries that the source does not show yet."""
+        wallets, entries = self.source.read("wallet_account"), self._open_entries()
+        if entries is None:
+            return wallets
+        moved = wallets.join(moved_by(entries, "wallet_id"), "id", "left")
+        balance = F.coalesce(or_zero("balance") + F.col("moved"), "balance")
+        return moved.withColumn("balance", balance).drop("moved")
+
+    def loans(self) -> DataFrame:
+        """Each loan's current version, after the repayments and closures made here."""
+        loans = stack(self.source.loans(), self._open_loans())
+        if (entries := self._open_entries()) is not None:
+            repayments = entries.where("transaction_type = 'loan_repayment'")
+            loans = after_repayments(loans.join(moved_by(repayments, "loan_id"), "id", "left"))
+        if (closures := self.store.find(CLOSURES)) is not None:
+            closed = loans.join(closures.selectExpr("loan_id AS id", "new_status"), "id", "left")
+            status = F.expr("if(status = 'active', nvl(new_status, status), status)")
+            loans = closed.withColumn("status", status).drop("new_status")
+        return loans
+
+    def instalments(self) -> DataFrame:
+        """All instalments, those of new loans included, after the payments applied to them here."""
+        instalments = self.source.read("repayment_schedule")
+        if (own_loans := self._open_loans()) is not None:
+            own_ids = own_loans.selectExpr("id AS loan_id")
+            own = self.store.read(NEW_INSTALMENTS).join(own_ids, "loan_id", "left_semi")
+            instalments = stack(instalments, own.select(instalments.columns))
+        if (shares := self._not_posted_at_source(INSTALMENT_PAYMENTS)) is None:
+            return instalments
+        return after_payments(instalments, shares).drop("applied")
+
+    def payments(self) -> DataFrame:
+        """All payments; those booked here count as posted."""
+        payments, entries = self.source.read("payment"), self.store.find(LEDGER)
+        if entries is None:
+            return payments
+        booked = entries.where("transaction_type IN ('loan_repayment', 'transfer')")
+        flagged = flag_known(payments, "pay_id", booked.select("pay_id"), "is_booked")
+        status = F.expr("if(is_booked, 'posted', status)")
+        return flagged.withColumn("status", status).drop("is_booked")
+
+    def applications(self) -> DataFrame:
+        """Each application; a decision made here holds while the source shows it as open."""
+        extracted, decided = self.source.read("loan_application"), self.store.find(APPLICATIONS)
+        if decided is None:
+            return extracted
+        closed = extracted.where(~F.col("status").isin(*OPEN_APPLICATION_STATUSES))
+        standing = without(decided, closed, "id")
+        return stack(without(extracted, standing, "id"), standing)
+
+    def change_loans(self, loans: DataFrame) -> Write:
+        """Store new or changed loans. Balances are widened, as postings may leave their range."""
+        balance = F.col("outstanding_balance").cast(TOTAL)
+        return upsert_by_id(self.store, LOANS, loans.withColumn("outstanding_balance", balance))
+
+    def book(self, moves: DataFrame, day: date, audit_rows: DataFrame) -> list[Write]:
+        """The ledger entries, new wallet balances and audit rows that some money movements cause.
+
+        `moves` has `wallet_id`, the signed `amount`, `transaction_type`, `loan_id`, `pay_id`,
+        `ordered_at` and a unique `reference_number`. A wallet's entries chain in the order of
+        `posting_no` and `line_no`. An entry without a wallet has no balances.
+        """
+        touched = materialize(self.wallets().join(moved_by(moves, "wallet_id"), "id"))
+        lines = running.measure(
+            moves,
+            ["wallet_id"],
+            ["ordered_at", "pay_id", "reference_number"],
+            line_no=running.row_number(),
+            net=running.total("amount"),
+        )
+        entries = lookup(lines, funds(touched, "wallet_id"), "wallet_id").selectExpr(
+            "*", "funds + net - amount AS balance_before", "funds + net AS balance_after"
+        )
+        balance = (or_zero("balance") + F.col("moved")).cast(TOTAL)
+        changed = touched.withColumns({"balance": balance, "updated_at": changed_on(day)})
+        updates = trail.updates("wallet_account", touched, changed, ["balance"], owner="user_id")
+        return [
+            self.enter(entries, day),
+            upsert_by_id(self.store, WALLETS, changed.drop("moved")),
+            append(trail.AUDIT_LOG, stack(audit_rows, updates)),
+        ]
+
+    def enter(self, entries: DataFrame, day: date) -> Write:
+        """Append entries to the ledger, under the number of the coming commit."""
+        amounts = "amount", "balance_before", "balance_after"
+        rows = entries.selectExpr(
+            "wallet_id",
+            f"{self.store.commits + 1} AS posting_no",
+            *[f"bigint({name}) AS {name}" for name in ("line_no", "loan_id", "pay_id")],
+            "transaction_type",
+            *[f"cast({name} AS {TOTAL}) AS {name}" for name in amounts],
+            "reference_number",
+        )
+        return append(LEDGER, rows.withColumn("created_at", time_literal(day)))
+
+    def _open_loans(self) -> DataFrame | None:
+        if (made := self.store.find(NEW_LOANS)) is None:
+            return None
+        shown = self.source.read("loan")
+        return without(without(made, shown, "offer_id"), shown, "id").select(shown.columns)
+
+    def _open_entries(self) -> DataFrame | None:
+        """Adjustments are left out: they mend the record of a balance, not the balance."""
+        if (entries := self._not_posted_at_source(LEDGER)) is None:
+            return None
+        payments = entries.where("transaction_type IN ('loan_repayment', 'transfer')")
+        if (own_loans := self._open_loans()) is None:
+            return payments
+        payouts = self.store.read(LEDGER).where("transaction_type = 'loan_disbursement'")
+        return stack(payments, payouts.join(own_loans.selectExpr("id AS loan_id"), "loan_id"))
+
+    def _not_posted_at_source(self, table: str) -> DataFrame | None:
+        if (rows := self.store.find(table)) is None:
+            return None
+        posted = self.source.read("payment").where("status = 'posted'")
+        return without(rows.where("pay_id IS NOT NULL"), posted, "pay_id")
+
+
+def after_repayments(loans: DataFrame) -> DataFrame:
+    """Apply `moved`, the negative sum of a loan's repayments, where it is not null."""
+    balance = or_zero("outstanding_balance") + F.col("moved")
+    is_paid_off = (F.col("status") == "active") & (balance <= 0)
+    return loans.withColumns(
+        {
+            "status": F.when(is_paid_off, "paid_off").otherwise(F.col("status")),
+            "outstanding_balance": F.coalesce(balance, "outstanding_balance"),
+        }
+    ).drop("moved")
+
+
+def after_payments(instalments: DataFrame, shares: DataFrame) -> DataFrame:
+    """The instalments after the `shares` of payments that went to them, with the sum `applied`."""
+    received = shares.groupBy(F.col("schedule_id").alias("id")).agg(
+        F.expr(f"cast(sum(to_interest + to_principal) AS {TOTAL}) AS applied"),
+        F.max("paid_at").alias("last_paid_at"),
+    )
+    paid = or_zero("paid_amount") + F.col("applied")
+    status = F.when(paid >= F.col("total_amount"), "paid").when(paid.isNotNull(), "partial")
+    changes = {"paid_amount": paid, "status": status, "paid_at": F.col("last_paid_at")}
+    return (
+        instalments.join(received, "id", "left")
+        .withColumns({name: F.coalesce(value, name) for name, value in changes.items()})
+        .drop("last_paid_at")
+    )
 
 
 def changed_on(day: date) -> Column:
@@ -40,52 +203,12 @@ def changed_on(day: date) -> Column:
     return F.greatest("updated_at", time_literal(day))
 
 
-def change_loans(loans: DataFrame) -> Write:
-    """Store new or changed loans. Balances are widened, as postings may carry them out of range."""
-    widened = loans.withColumn("outstanding_balance", F.col("outstanding_balance").cast(TOTAL))
-    return upsert(LOANS, widened, ["id"])
-
-
 def funds(wallets: DataFrame, key: str) -> DataFrame:
     """Each wallet's id as `key`, with its `owner_id` and its `funds`; a null balance is 0."""
     return wallets.selectExpr(f"id AS {key}", "user_id AS owner_id", "nvl(balance, 0) AS funds")
 
 
-def book(
-    store: TableStore, moves: DataFrame, wallets: DataFrame, day: date, audit_rows: DataFrame
-) -> list[Write]:
-    """The ledger entries, new wallet balances and audit rows that some money movements cause.
-
-    `moves` has `wallet_id`, the signed `amount`, `transaction_type`, `loan_id`, `pay_id`,
-    `ordered_at` and a unique `reference_number`. A wallet's entries chain in the order of
-    `posting_no` and `line_no`. An entry without a wallet has no balances.
-    """
-    totals = moves.groupBy(F.col("wallet_id").alias("id")).agg(F.sum("amount").alias("moved"))
-    touched = materialize(wallets.join(totals, "id"))
-    lines = running.measure(
-        moves,
-        ["wallet_id"],
-        ["ordered_at", "pay_id", "reference_number"],
-        line_no=running.row_number(),
-        net=running.total("amount"),
-    )
-    entries = lookup(lines, funds(touched, "wallet_id"), "wallet_id").selectExpr(
-        "wallet_id",
-        f"{store.commits + 1} AS posting_no",
-        "line_no",
-        "loan_id",
-        "pay_id",
-        "transaction_type",
-        f"cast(amount AS {TOTAL}) AS amount",
-        f"cast(funds + net - amount AS {TOTAL}) AS balance_before",
-        f"cast(funds + net AS {TOTAL}) AS balance_after",
-        "reference_number",
-    )
-    balance = (or_zero("balance") + F.col("moved")).cast(TOTAL)
-    changed = touched.withColumns({"balance": balance, "updated_at": changed_on(day)}).drop("moved")
-    balance_audit = trail.updates("wallet_account", touched, changed, ["balance"], owner="user_id")
-    return [
-        append(LEDGER, entries.withColumn("created_at", time_literal(day))),
-        upsert(WALLETS, changed, ["id"]),
-        append(trail.AUDIT_LOG, stack(audit_rows, balance_audit)),
-    ]
+def moved_by(entries: DataFrame, column: str) -> DataFrame:
+    """The sum `moved` by the entries for each `id` in `column`."""
+    moved = F.sum("amount").cast(TOTAL).alias("moved")
+    return entries.groupBy(F.col(column).alias("id")).agg(moved)

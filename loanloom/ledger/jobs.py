@@ -6,7 +6,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.domain import BUSINESS_DATE
-from loanloom.ledger import checks, settlement, statements, transfers
+from loanloom.ledger import checks, corrections, settlement, statements, transfers
+from loanloom.ledger.books import Books
 from loanloom.session import materialize
 from loanloom.sources.extracts import Extracts
 from loanloom.sources.store import TableStore, replace
@@ -16,9 +17,7 @@ def transfer_posting(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, day: date = BUSINESS_DATE
 ) -> DataFrame:
     """Post pending transfers as double entries, and record refusals with their deficit."""
-    source, store = Extracts(spark, data_dir), TableStore(spark, store_dir)
-    decisions = transfers.post(store, source.read("payment"), source.read("wallet_account"), day)
-    return transfers.journal(decisions).selectExpr(
+    return transfers.journal(transfers.post(Books.open(spark, data_dir, store_dir), day)).selectExpr(
         "pay_id", "direction", "account_id", "amount", "refusal AS reason", "deficit"
     )
 
@@ -35,6 +34,13 @@ def transfer_settlement(
     return settled.select("pay_id", "outcome", "from_balance_after", "to_balance_after")
 
 
+def ledger_correction_run(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, day: date = BUSINESS_DATE
+) -> DataFrame:
+    """Append an audited adjustment wherever a payment's booking is lost, doubled or wrong."""
+    return corrections.correct(Books.open(spark, data_dir, store_dir), day)
+
+
 def ledger_invariant_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find entries whose balances do not add up or do not continue from the entry before."""
     return checks.broken_entries(Extracts(spark, data_dir).read("transaction_ledger"))
@@ -67,12 +73,12 @@ def ledger_monitor(
     spark: SparkSession,
     data_dir: str,
     *,
-    transaction_type: str | None = "deposit",
+    transaction_type: str | None = None,
     wallet_id: int | None = None,
-    min_amount: Decimal | None = Decimal(100),
-    max_amount: Decimal | None = Decimal(10_000),
-    since: datetime | None = datetime(2025, 1, 1),
-    until: datetime | None = datetime.max.replace(year=2025),
+    min_amount: Decimal | None = None,
+    max_amount: Decimal | None = None,
+    since: datetime | None = None,
+    until: datetime | None = None,
 ) -> DataFrame:
     """Search the ledger by type, wallet, amount and time, naming the owner of each wallet."""
     source = Extracts(spark, data_dir)
@@ -86,6 +92,19 @@ def ledger_monitor(
     return statements.with_owners(entries, source.read("wallet_account"), source.users())
 
 
+def mid_size_deposits(spark: SparkSession, data_dir: str, *, year: int = 2025) -> DataFrame:
+    """List a year's deposits from 100 to 10,000 with their owners: a standing ledger search."""
+    return ledger_monitor(
+        spark,
+        data_dir,
+        transaction_type="deposit",
+        min_amount=Decimal(100),
+        max_amount=Decimal(10_000),
+        since=datetime(year, 1, 1),
+        until=datetime.max.replace(year=year),
+    )
+
+
 def wallet_recent_transactions(spark: SparkSession, data_dir: str, *, count: int = 50) -> DataFrame:
     """Give every wallet's newest ledger entries, for account statements."""
     return statements.newest_entries(Extracts(spark, data_dir).read("transaction_ledger"), count)

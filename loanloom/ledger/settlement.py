@@ -1,61 +1,58 @@
 """Settling transfers exactly as one-by-one processing would, so that receipts fund later orders.
 
-Any transfer may depend on any earlier one, so there is no key to group by. The queue is cut into
-consecutive slices instead, and the slices are replayed side by side, each from assumed opening
-balances of the wallets it touches. The openings are corrected until the slices join up. Chains
-inside a slice cost nothing extra, however long they are, and a busy wallet is one number per slice.
-The slow case is a wallet that keeps running dry and being refilled: it takes a pass per slice.
+A wallet's balance at any moment lies between two running sums: the one in which all its open debits
+pass and no open credit does, and the reverse. A transfer that the lower sum covers is posted
+whatever else happens, and one that exceeds the upper sum is refused. Two such passes decide most of
+the queue in parallel, the transfers of the busiest wallet included.
+
+The rest can only affect each other, and only through payees who have undecided transfers of their
+own. Each connected group of them is replayed in order, batch by batch. Only such a group is
+sequential, as it must be: every one of its outcomes may hang on the one before.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.money import TOTAL, from_cents, or_zero, to_hundredths
+from loanloom.functions.money import TOTAL, from_cents, to_hundredths
 from loanloom.ledger import books, transfers
-from loanloom.operators.folds import reconcile_openings
-from loanloom.operators.joins import lookup, stack
-from loanloom.operators.slices import SLICE, slice_groups
+from loanloom.operators import running
+from loanloom.operators.graphs import connected_components
+from loanloom.operators.joins import flag_known, lookup, stack
 from loanloom.session import materialize
 from loanloom.sources.payments import PAYMENT_ORDER, pending_transfers
 
 CLOSING_BALANCES = "settlement_closing_balances"
 
-# Replaying a transfer is cheap next to another pass, so slices are larger than for windows.
-_SIZE_FACTOR = 5
-
-_CHANGES = f"wallet_id bigint, {SLICE} int, opening bigint, change bigint"
-_RESULTS = "pay_id bigint, from_after bigint, to_after bigint"
+_BOUNDING_PASSES = 2
 
 
 def settle(payments: DataFrame, wallets: DataFrame) -> DataFrame:
     """Each pending transfer's `outcome` and, if posted, both wallets' balances after it."""
     screened = materialize(transfers.screen(pending_transfers(payments), wallets))
-    payable = screened.where("refusal IS NULL").select(
-        *PAYMENT_ORDER, "from_account_id", "to_account_id", to_hundredths("amount").alias("cents")
-    )
-    sliced = slice_groups(payable, [], PAYMENT_ORDER, per_partition=1, size_factor=_SIZE_FACTOR)
-    queue = sliced.rows.withColumn(SLICE, or_zero(SLICE))
-
-    def run_slices(assumed: DataFrame, is_chosen: Column) -> DataFrame:
-        return _by_slice(queue.where(is_chosen), assumed).applyInArrow(_wallet_changes, _CHANGES)
-
-    touched = queue.selectExpr("explode(array(from_account_id, to_account_id)) AS wallet_id", SLICE)
-    openings = lookup(touched.distinct(), books.funds(wallets, "wallet_id"), "wallet_id").select(
-        "wallet_id", SLICE, to_hundredths("funds").alias("opening")
+    queue = screened.where("refusal IS NULL").select(
+        *PAYMENT_ORDER,
+        F.col("from_account_id").alias("sender"),
+        F.col("to_account_id").alias("payee"),
+        to_hundredths("amount").alias("cents"),
+        to_hundredths("funds").alias("opening"),
+        F.lit(None).cast("boolean").alias("is_posted"),
     )
-    if sliced.cut_rows is not None:
-        openings = reconcile_openings(openings, "wallet_id", run_slices)
-    posted = _by_slice(queue, openings).applyInArrow(_transfer_results, _RESULTS)
-    by_funds = F.when(F.isnull("from_after"), transfers.SHORTFALL).otherwise("posted")
-    return screened.join(posted, "pay_id", "left").select(
+    for _ in range(_BOUNDING_PASSES):
+        queue = materialize(_decide_by_bounds(queue))
+    posted = materialize(stack(queue, _replay_undecided(queue)).where("is_posted"))
+    by_funds = F.when(F.isnull("from_balance_after"), transfers.SHORTFALL).otherwise("posted")
+    return screened.join(_balances_after(posted, wallets), "pay_id", "left").select(
         "pay_id",
         "from_account_id",
         "to_account_id",
         "amount",
         F.coalesce("refusal", by_funds).alias("outcome"),
-        from_cents("from_after").alias("from_balance_after"),
-        from_cents("to_after").alias("to_balance_after"),
+        "from_balance_after",
+        "to_balance_after",
     )
 
 
@@ -71,38 +68,65 @@ def closing_balances(settled: DataFrame, wallets: DataFrame) -> DataFrame:
     )
 
 
-def _by_slice(queue: DataFrame, openings: DataFrame) -> PandasCogroupedOps:
-    orders = queue.withColumnRenamed(SLICE, "slice_no").groupBy("slice_no")
-    return orders.cogroup(openings.groupBy(F.col(SLICE)))
-
-
-def _replay_slice(queue: pa.Table, openings: pa.Table) -> tuple[list[tuple], dict[int, int]]:
-    """The slice's posted transfers with both balances after them, and its closing balances."""
-    balances = dict(_tuples(openings, "wallet_id", "opening"))
-    in_order = queue.sort_by([(name, "ascending") for name in PAYMENT_ORDER])
-    posted = []
-    for pay_id, sender, payee, cents in _tuples(
-        in_order, "pay_id", "from_account_id", "to_account_id", "cents"
-    ):
-        if cents <= balances[sender]:
-            balances[sender] -= cents
-            balances[payee] += cents
-            posted.append((pay_id, balances[sender], balances[payee]))
-    return posted, balances
-
+def _running_sums(queue: DataFrame, **counted: str) -> DataFrame:
+    """A row for each transfer and wallet, with sums of the `change`s that meet a condition."""
+    sides = queue.selectExpr("*", "explode(array_distinct(array(sender, payee))) AS wallet_id")
+    change = F.expr("cents * (int(wallet_id = payee) - int(wallet_id = sender))")
+    sums = {name: running.total(F.expr(f"if({it}, change, 0)")) for name, it in counted.items()}
+    return running.measure(sides.withColumn("change", change), ["wallet_id"], PAYMENT_ORDER, **sums)
 
-def _wallet_changes(queue: pa.Table, openings: pa.Table) -> pa.Table:
-    _, closing = _replay_slice(queue, openings)
-    starts = _tuples(openings, "wallet_id", "opening")
-    changes = [closing[wallet] - start for wallet, start in starts]
-    return openings.append_column("change", pa.array(changes, pa.int64()))
 
-
-def _transfer_results(queue: pa.Table, openings: pa.Table) -> pa.Table:
-    posted, _ = _replay_slice(queue, openings)
-    names = ["pay_id", "from_after", "to_after"]
-    return pa.table([pa.array([row[n] for row in posted], pa.int64()) for n in range(3)], names)
-
-
-def _tuples(table: pa.Table, *names: str) -> zip:
-    return zip(*(table[name].to_numpy().tolist() for name in names))
+def _decide_by_bounds(queue: DataFrame) -> DataFrame:
+    bounds = _running_sums(
+        queue, low="nvl(is_posted, change < 0)", high="nvl(is_posted, change > 0)"
+    )
+    decision = """CASE WHEN is_posted IS NOT NULL THEN is_posted
+                       WHEN cents <= opening + low - change THEN true
+                       WHEN cents > opening + high THEN false END"""
+    debits = bounds.where("wallet_id = sender")
+    return debits.withColumn("is_posted", F.expr(decision)).select(queue.columns)
+
+
+def _replay_undecided(queue: DataFrame) -> DataFrame:
+    """Decide the open transfers. `certain` is what the decided ones have done to the sender."""
+    debits = _running_sums(queue, certain="is_posted").where("wallet_id = sender")
+    undecided = materialize(debits.where("is_posted IS NULL").select(*queue.columns, "certain"))
+    linked = flag_known(undecided, "payee", undecided.select("sender"), "is_link")
+    groups = connected_components(linked.where("is_link").select("sender", "payee"))
+    in_order = (
+        lookup(linked, groups.toDF("sender", "group"), "sender")
+        .withColumn("group", F.coalesce("group", "sender"))
+        .repartition("group")
+        .sortWithinPartitions("group", *PAYMENT_ORDER)
+    )
+    return in_order.mapInArrow(_replay_partition, in_order.schema).select(queue.columns)
+
+
+def _replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Holds one batch of transfers, and one number for each sender of the current group."""
+    names = "group", "sender", "payee", "is_link", "cents", "opening", "certain"
+    current, moved = None, None
+    for batch in batches:
+        outcomes, columns = [], (batch[name].to_numpy(False).tolist() for name in names)
+        for group, sender, payee, is_link, cents, opening, certain in zip(*columns):
+            if group != current:
+                current, moved = group, defaultdict(int)
+            outcomes.append(cents <= opening + certain + moved[sender])
+            if outcomes[-1]:
+                moved[sender] -= cents
+                if is_link:
+                    moved[payee] += cents
+        place = batch.schema.get_field_index("is_posted")
+        yield batch.set_column(place, "is_posted", pa.array(outcomes, pa.bool_()))
+
+
+def _balances_after(posted: DataFrame, wallets: DataFrame) -> DataFrame:
+    return (
+        lookup(_running_sums(posted, net="true"), books.funds(wallets, "wallet_id"), "wallet_id")
+        .withColumn("balance", (F.col("funds") + from_cents("net")).cast(TOTAL))
+        .groupBy("pay_id")
+        .agg(
+            F.expr("max(balance) FILTER (WHERE wallet_id = sender) AS from_balance_after"),
+            F.expr("max(balance) FILTER (WHERE wallet_id = payee) AS to_balance_after"),
+        )
+    )

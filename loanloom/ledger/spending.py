@@ -3,23 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.money import or_zero
-from loanloom.operators.folds import fold_balance
+from loanloom.functions.money import TOTAL
+from loanloom.operators import running
+from loanloom.operators.folds import Integers, fold_balance
+from loanloom.operators.joins import stack
+from loanloom.session import materialize_measuring
 from loanloom.sources.payments import PAYMENT_ORDER
 
 
 def spend_in_order(orders: DataFrame, shortfall: str) -> DataFrame:
     """Pay each sender's orders in turn, adding the wallet's `balance_before` and `balance_after`.
 
-    `orders` are payments with the sender's opening `funds` and a `refusal` where they were already
-    found wanting. One that exceeds what is left is refused as `shortfall` and changes nothing, so
-    a later and smaller one may still pass.
+    `orders` are payments with the sender's opening `funds`, and a `refusal` where they were already
+    found wanting; those get no balances. One that exceeds what is left is refused as `shortfall`
+    and changes nothing, so a later and smaller one may still pass. Up to a wallet's first shortfall
+    a running sum settles its orders, and only those from there on are folded one by one.
     """
-    due = orders.withColumns({"funds": or_zero("funds"), "due": F.expr("nvl2(refusal, 0, amount)")})
-    paid = fold_balance(due, "from_account_id", PAYMENT_ORDER, "funds", ["due"], _spend)
-    for_want_of_funds = F.when(F.col("due") > F.col("balance_before"), shortfall)
-    return paid.withColumn("refusal", F.coalesce("refusal", for_want_of_funds)).drop("due")
+    payable, sent = orders.where("refusal IS NULL"), running.total("amount")
+    summed = running.measure(payable, ["from_account_id"], PAYMENT_ORDER, sent=sent)
+    balances = {"balance_before": "funds - sent + amount", "balance_after": "funds - sent"}
+    summed = summed.withColumns({name: F.expr(sql).cast(TOTAL) for name, sql in balances.items()})
+    is_covered = F.col("balance_after") >= 0
+    summed, uncovered = materialize_measuring(summed.drop("sent"), F.count_if(~is_covered))
+    settled = stack(summed.where(is_covered), orders.where("refusal IS NOT NULL"))
+    if not uncovered:
+        return settled
 
+    rest = summed.where(~is_covered).selectExpr(*orders.columns, "balance_before AS left")
+    folded = fold_balance(rest, "from_account_id", PAYMENT_ORDER, "left", ["amount"], _spend)
+    refusal = F.when(F.col("amount") > F.col("balance_before"), shortfall)
+    return stack(settled, folded.withColumn("refusal", refusal).drop("left"))
 
-def _spend(funds: int, amount: int) -> int:
-    return funds - amount if amount <= funds else funds
+
+def _spend(funds: Integers, amount: Integers) -> Integers:
+    return funds - amount * (amount <= funds)

@@ -1,4 +1,3 @@
 SELECT e.id AS entry_id, wallet_id, coalesce(w.user_id, 0) AS user_id,
        coalesce(full_name, 'Unknown') AS user_name, amount, currency, description, e.created_at
 FROM ledger e LEFT JOIN wallet_account w ON w.id = wallet_id LEFT JOIN users u ON u.id = w.user_id
-WHERE transaction_type = 'deposit' AND amount BETWEEN 100 AND 10000 AND year(e.created_at) = 2025

@@ -9,12 +9,12 @@ from loanloom.audit import trail
 from loanloom.functions.dates import time_literal
 from loanloom.functions.documents import json_object
 from loanloom.functions.money import TOTAL
-from loanloom.ledger import books
+from loanloom.ledger.books import Books, funds
 from loanloom.ledger.spending import spend_in_order
 from loanloom.operators.joins import lookup, without
 from loanloom.session import materialize
 from loanloom.sources.payments import pending_transfers
-from loanloom.sources.store import TableStore, append
+from loanloom.sources.store import append
 
 DECISIONS = "transfer_decisions"
 SHORTFALL = "insufficient_balance"
@@ -22,7 +22,7 @@ SHORTFALL = "insufficient_balance"
 
 def screen(transfers: DataFrame, wallets: DataFrame) -> DataFrame:
     """Add the sender's `owner_id` and `funds`, and any `refusal` that does not depend on funds."""
-    with_sender = lookup(transfers, books.funds(wallets, "from_account_id"), "from_account_id")
+    with_sender = lookup(transfers, funds(wallets, "from_account_id"), "from_account_id")
     payees = wallets.selectExpr("id AS to_account_id", "true AS has_payee")
     refusal = F.when(F.expr("amount <= 0"), "invalid_amount").when(
         F.expr("funds IS NULL OR has_payee IS NULL"), "account_not_found"
@@ -54,11 +54,11 @@ def journal(decisions: DataFrame) -> DataFrame:
     )
 
 
-def post(store: TableStore, payments: DataFrame, wallets: DataFrame, day: date) -> DataFrame:
+def post(books: Books, day: date) -> DataFrame:
     """Post the pending transfers not decided before, in one commit; return all stored decisions."""
-    wallets = books.with_changes(store, books.WALLETS, wallets)
+    store, payments = books.store, books.source.read("payment")
     new = without(pending_transfers(payments), store.find(DECISIONS), "pay_id")
-    (decisions,) = store.write_ahead(append(DECISIONS, decide(new, wallets)))
+    (decisions,) = store.write_ahead(append(DECISIONS, decide(new, books.wallets())))
     moves = journal(decisions.rows.where("refusal IS NULL")).selectExpr(
         "account_id AS wallet_id",
         "if(direction = 'DEBIT', -amount, amount) AS amount",
@@ -78,5 +78,5 @@ def post(store: TableStore, payments: DataFrame, wallets: DataFrame, day: date)
         at=time_literal(day),
         new=json_object(**{name: name for name in details}),
     )
-    store.commit(decisions, *books.book(store, moves, wallets, day, audit_rows))
+    store.commit(decisions, *books.book(moves, day, audit_rows))
     return store.read(DECISIONS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.money import MONEY, from_cents, simple_interest, to_hundredths
 from loanloom.lending.schedules import monthly_interest
 from loanloom.operators import running
-from loanloom.operators.folds import fold_balance
+from loanloom.operators.folds import Integers, fold_balance
 from loanloom.operators.joins import lookup, stack
 from loanloom.session import materialize
 from loanloom.sources.payments import PAYMENT_ORDER, agreed_instalments, posted_repayments
@@ -36,23 +36,29 @@ def split_payments(payments: DataFrame, loans: DataFrame) -> DataFrame:
 
 
 def allocate(payments: DataFrame, schedule: DataFrame) -> DataFrame:
+    """What all posted repayments have paid of the agreed instalments."""
+    interest = F.greatest(to_hundredths("interest_amount"), F.lit(0))
+    principal = F.greatest(to_hundredths("principal_amount"), F.lit(0))
+    owed = agreed_instalments(schedule).withColumns(
+        {"interest": interest, "cents": interest + principal}
+    )
+    return fill_instalments(_receipts(payments), owed).drop("paid_at")
+
+
+def fill_instalments(payments: DataFrame, instalments: DataFrame) -> DataFrame:
     """Fill each loan's instalments, oldest first and interest first, with its payments in turn.
 
-    Laid end to end, a loan's payments cover one stretch of money and its instalments another, and
-    a payment goes to the instalments that it overlaps. Every overlap begins where a payment or an
-    instalment begins, so one walk along those starting points finds them all without pairing.
+    An instalment owes `cents`, of which `interest` come first. Laid end to end, a loan's payments
+    cover one stretch of money and its instalments another, and a payment goes to the instalments
+    that it overlaps. Every overlap begins where a payment or an instalment begins, so one walk
+    along those starting points finds them all without pairing.
     """
-    paid = _receipts(payments).withColumn("cents", to_hundredths("amount"))
+    paid = payments.withColumn("cents", to_hundredths("amount"))
     receipts = _end_to_end(paid, PAYMENT_ORDER).selectExpr(
-        "loan_id", "start", "pay_id AS id", "struct(pay_id, end) AS payment"
+        "loan_id", "start", "pay_id AS id", "struct(pay_id, created_at AS paid_at, end) AS payment"
     )
-    interest = F.greatest(to_hundredths("interest_amount"), F.lit(0))
-    principal = F.greatest(to_hundredths("principal_amount"), F.lit(0))
     # The hash never decides the order; slicing samples by it, ahead of the search for doubles.
-    number_hash = F.xxhash64("loan_id", "installment_number")
-    owed = agreed_instalments(schedule).withColumns(
-        {"interest": interest, "cents": interest + principal, "number_hash": number_hash}
-    )
+    owed = instalments.withColumn("number_hash", F.xxhash64("loan_id", "installment_number"))
     oldest_first = ["due_date", "installment_number", "number_hash"]
     dues = _end_to_end(owed.where("cents > 0"), oldest_first).selectExpr(
         "loan_id", "start", "id", "struct(id, start + interest AS interest_end, end) AS instalment"
@@ -69,6 +75,7 @@ def allocate(payments: DataFrame, schedule: DataFrame) -> DataFrame:
     interest_end = F.greatest(F.least(end, "due.interest_end"), "start")
     return walked.where("paying.end > start AND due.end > start").select(
         "paying.pay_id",
+        "paying.paid_at",
         F.col("due.id").alias("schedule_id"),
         "loan_id",
         from_cents(interest_end - F.col("start")).cast(MONEY).alias("to_interest"),
@@ -87,5 +94,6 @@ def _end_to_end(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return totals.withColumn("start", F.col("end") - F.col("cents"))
 
 
-def _repay(balance: int, amount: int, rate: int) -> int:
-    return balance - max(amount - monthly_interest(max(balance, 0), rate), 0)
+def _repay(balance: Integers, amount: Integers, rate: Integers) -> Integers:
+    principal = amount - monthly_interest(balance * (balance > 0), 10 * rate)
+    return balance - principal * (principal > 0)

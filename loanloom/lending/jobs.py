@@ -11,21 +11,27 @@ from pyspark.sql import functions as F
 
 from loanloom.domain import BUSINESS_DATE
 from loanloom.functions.credit import term_category
+from loanloom.functions.dates import date_literal
 from loanloom.functions.money import level_payment, simple_interest
+from loanloom.ledger.books import Books
 from loanloom.lending import (
     allocation,
     intake,
     matching,
+    offers,
     origination,
     repayments,
     review,
     schedules,
+    servicing,
 )
-from loanloom.operators.joins import stack
+from loanloom.operators.joins import stack, where_given
 from loanloom.sources.extracts import Extracts
 from loanloom.sources.store import TableStore, replace
 
 SCHEDULE = "amortization_schedule"
+OFFER_PLANS = "offer_schedules"
+UNPLANNED_OFFERS = "unplanned_offers"
 ALLOCATIONS = "repayment_allocation"
 
 
@@ -49,18 +55,44 @@ def application_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def application_review_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give loan officers each open application with its grade, identity check and offers."""
     source = Extracts(spark, data_dir)
-    applications, offers = source.read("loan_application"), source.read("loan_offer")
-    return review.review_sheet(applications, source.users(), offers)
+    applications = source.read("loan_application")
+    return review.review_sheet(applications, source.users(), source.read("loan_offer"))
+
+
+def application_offers(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    applicant_id: int | None = None,
+    application_id: int | None = None,
+) -> DataFrame:
+    """List the offers on applications, ranked by rate and with all that they would cost."""
+    source = Extracts(spark, data_dir)
+    applications = source.read("loan_application")
+    chosen = where_given(applications, applicant_id=applicant_id, id=application_id)
+    bids = where_given(source.read("loan_offer"), app_id=application_id)
+    return offers.compare(bids, chosen)
+
+
+def offer_schedules(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, start: date = BUSINESS_DATE
+) -> DataFrame:
+    """Work out and store every offer's instalments by its own repayment type and exact rate."""
+    store = TableStore(spark, store_dir)
+    checked = offers.check_terms(Extracts(spark, data_dir).read("loan_offer"))
+    valid = checked.where("reason IS NULL")
+    store.commit(
+        replace(OFFER_PLANS, schedules.instalment_plans(valid, "offer_id", date_literal(start))),
+        replace(UNPLANNED_OFFERS, checked.where("reason IS NOT NULL")),
+    )
+    return store.read(OFFER_PLANS)
 
 
 def application_review_apply(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
     """Apply queued approvals and rejections, refusing those that the current status forbids."""
-    source = Extracts(spark, data_dir)
-    decisions = review.apply_requests(
-        TableStore(spark, store_dir), source.read("audit_log"), source.read("loan_application")
-    )
+    decisions = review.apply_requests(Books.open(spark, data_dir, store_dir))
     return decisions.drop("requested_by", "requested_at", "wanted")
 
 
@@ -74,16 +106,7 @@ def loan_origination(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, day: date = BUSINESS_DATE
 ) -> DataFrame:
     """Turn accepted offers into disbursed loans with instalments, at most one per application."""
-    source = Extracts(spark, data_dir)
-    return origination.originate(
-        TableStore(spark, store_dir),
-        source.read("audit_log"),
-        source.read("loan_offer"),
-        source.read("loan_application"),
-        source.read("loan"),
-        source.read("wallet_account"),
-        day,
-    )
+    return origination.originate(Books.open(spark, data_dir, store_dir), day)
 
 
 def monthly_payment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +126,7 @@ def amortization_schedule(
 ) -> DataFrame:
     """Work out and store the instalment plan of every active loan, exact to the cent."""
     store = TableStore(spark, store_dir)
-    store.commit(replace(SCHEDULE, schedules.instalment_plans(Extracts(spark, data_dir).loans())))
+    store.commit(replace(SCHEDULE, schedules.level_plans(Extracts(spark, data_dir).loans())))
     return store.read(SCHEDULE)
 
 
@@ -111,10 +134,27 @@ def repayment_posting(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, day: date = BUSINESS_DATE
 ) -> DataFrame:
     """Post pending repayments in order, reducing wallets and loans and refusing the unpayable."""
-    source, store = Extracts(spark, data_dir), TableStore(spark, store_dir)
-    payments, wallets = source.read("payment"), source.read("wallet_account")
-    decisions = repayments.post(store, payments, wallets, source.loans(), day)
-    return decisions.drop("loan_id", "from_account_id", "amount")
+    decisions = repayments.post(Books.open(spark, data_dir, store_dir), day)
+    return decisions.drop("created_at", "loan_id", "from_account_id", "amount")
+
+
+def loan_servicing_run(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, day: date = BUSINESS_DATE
+) -> DataFrame:
+    """Carry pending repayments through to wallets, loans, ledger and instalments in one commit."""
+    return servicing.service(Books.open(spark, data_dir, store_dir), day)
+
+
+def loan_closeout_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    day: date = BUSINESS_DATE,
+    days_until_default: int = servicing.DAYS_UNTIL_DEFAULT,
+) -> DataFrame:
+    """Mark repaid loans as paid off and those long in arrears as defaulted, auditing each."""
+    return servicing.close_out(Books.open(spark, data_dir, store_dir), day, days_until_default)
 
 
 def payment_split(spark: SparkSession, data_dir: str) -> DataFrame:

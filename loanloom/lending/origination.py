@@ -8,18 +8,29 @@ from pyspark.sql import functions as F
 from loanloom.audit import history, trail
 from loanloom.functions.dates import date_literal, time_literal
 from loanloom.functions.documents import json_object
-from loanloom.functions.money import or_zero
-from loanloom.ledger import books
+from loanloom.functions.money import MONEY, or_zero
+from loanloom.ledger.books import (
+    APPLICATIONS,
+    NEW_INSTALMENTS,
+    NEW_LOANS,
+    OFFERS,
+    OWN_IDS_ABOVE,
+    Books,
+    changed_on,
+)
 from loanloom.lending import intake, schedules
 from loanloom.operators.joins import flag_known, lookup, stack, without
 from loanloom.operators.keys import fill_keys
 from loanloom.operators.rules import first_broken
 from loanloom.operators.versions import earliest
-from loanloom.session import materialize
-from loanloom.sources.store import TableStore, append, upsert
+from loanloom.session import materialize, small_frame
+from loanloom.sources.merging import upsert_by_id
+from loanloom.sources.store import append
 
 DECISIONS = "origination_decisions"
-INSTALMENTS = "new_instalments"
+
+# Each loan has so many instalment ids to itself.
+_IDS_PER_PLAN = 360
 
 
 def screen(
@@ -43,12 +54,13 @@ def screen(
     return rows.withColumn("refusal", refusal)
 
 
-def new_loans(screened: DataFrame, loan_versions: DataFrame, day: date) -> DataFrame:
-    """An active loan, under an unused id, for each application's first acceptable request."""
+def new_loans(screened: DataFrame, made_before: DataFrame | None, day: date) -> DataFrame:
+    """An active loan, under an id of our own, for each application's first acceptable request."""
     acceptable = screened.where("refusal IS NULL")
     firsts = earliest(acceptable, ["application_id"], by="struct(requested_at, request_id)")
     now = time_literal(day)
-    return fill_keys(firsts, "id", ["application_id"], taken=loan_versions).select(
+    taken = stack(small_frame(screened.sparkSession, [[OWN_IDS_ABOVE]], "id bigint"), made_before)
+    return fill_keys(firsts, "id", ["application_id"], taken).select(
         "id",
         "application_id",
         "offer_id",
@@ -66,10 +78,27 @@ def new_loans(screened: DataFrame, loan_versions: DataFrame, day: date) -> DataF
         now.alias("created_at"),
         now.alias("updated_at"),
         "request_id",
+        "interest_rate_apr",
+        "repayment_type",
         or_zero("fees_flat").alias("origination_fee"),
     )
 
 
+def instalments(loans: DataFrame, day: date) -> DataFrame:
+    """The pending instalments of new loans, by their offers' repayment types and exact rates."""
+    terms = loans.withColumnRenamed("id", "loan_id")
+    first_id = OWN_IDS_ABOVE + (F.col("loan_id") - OWN_IDS_ABOVE) * _IDS_PER_PLAN
+    return schedules.instalment_plans(terms, "loan_id", date_literal(day)).withColumns(
+        {
+            "id": first_id + F.col("installment_number"),
+            "paid_amount": F.lit(0).cast(MONEY),
+            "paid_at": F.lit(None).cast("timestamp_ntz"),
+            "status": F.lit("pending"),
+            "created_at": time_literal(day),
+        }
+    )
+
+
 def disbursements(loans: DataFrame, wallets: DataFrame) -> DataFrame:
     """Each loan's payout, to the borrower's first wallet in its currency or else their first."""
     owned = wallets.selectExpr("id", "user_id AS borrower_id", "currency AS currency_code")
@@ -87,33 +116,26 @@ def disbursements(loans: DataFrame, wallets: DataFrame) -> DataFrame:
     )
 
 
-def originate(
-    store: TableStore,
-    log: DataFrame,
-    offers: DataFrame,
-    applications: DataFrame,
-    loan_versions: DataFrame,
-    wallets: DataFrame,
-    day: date,
-) -> DataFrame:
+def originate(books: Books, day: date) -> DataFrame:
     """Decide the acceptances not decided before; return all stored decisions.
 
     The loans, their instalments and payouts, and the new states of their offers and applications
     become visible in one commit.
     """
-    applications = books.with_changes(store, books.APPLICATIONS, applications)
-    wallets = books.with_changes(store, books.WALLETS, wallets)
-    all_loans = stack(loan_versions, store.find(books.LOANS))
-    requests = history.search(log, action="accept_requested").selectExpr(
+    source, store = books.source, books.store
+    offers, applications = source.read("loan_offer"), books.applications()
+    loan_versions, made_before = source.read("loan"), store.find(NEW_LOANS)
+    all_loans = stack(loan_versions, made_before)
+    requests = history.search(source.read("audit_log"), action="accept_requested").selectExpr(
         "id AS request_id", "record_id AS offer_id", "created_at AS requested_at"
     )
     requests = without(requests, store.find(DECISIONS), "request_id")
     screened = materialize(screen(requests, offers, applications, all_loans))
-    loans = materialize(new_loans(screened, all_loans, day))
+    loans = materialize(new_loans(screened, made_before, day))
 
     accepted = offers.join(loans.select("offer_id"), "offer_id")
     approved = applications.join(loans.selectExpr("application_id AS id"), "id").withColumns(
-        {"status": F.lit("approved"), "updated_at": books.changed_on(day)}
+        {"status": F.lit("approved"), "updated_at": changed_on(day)}
     )
     audit_rows = trail.entries(
         loans,
@@ -126,11 +148,12 @@ def originate(
     )
     store.commit(
         append(DECISIONS, _decisions(screened, loans)),
+        append(NEW_LOANS, loans.select(loan_versions.columns)),
+        append(NEW_INSTALMENTS, instalments(loans, day)),
         books.change_loans(loans.select(loan_versions.columns)),
-        upsert(books.OFFERS, accepted.withColumn("status", F.lit("accepted")), ["offer_id"]),
-        upsert(books.APPLICATIONS, approved, ["id"]),
-        append(INSTALMENTS, schedules.instalment_plans(loans).selectExpr("*", "'pending' status")),
-        *books.book(store, materialize(disbursements(loans, wallets)), wallets, day, audit_rows),
+        upsert_by_id(store, OFFERS, accepted.withColumn("status", F.lit("accepted")), "offer_id"),
+        upsert_by_id(store, APPLICATIONS, approved),
+        *books.book(materialize(disbursements(loans, books.wallets())), day, audit_rows),
     )
     return store.read(DECISIONS)
 

@@ -2,18 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.audit import trail
 from loanloom.functions.money import MONEY, TOTAL, or_zero
-from loanloom.ledger import books
+from loanloom.ledger.books import Books, after_repayments, changed_on, funds, moved_by
 from loanloom.ledger.spending import spend_in_order
 from loanloom.operators import running
 from loanloom.operators.joins import lookup, stack, without
 from loanloom.session import materialize
 from loanloom.sources.payments import PAYMENT_ORDER, pending_repayments
-from loanloom.sources.store import TableStore, append
+from loanloom.sources.store import Write, append
 
 POSTED = "posted_repayments"
 REFUSED = "refused_repayments"
@@ -24,7 +24,7 @@ def screen(repayments: DataFrame, wallets: DataFrame, loans: DataFrame) -> DataF
     debts = loans.where("status = 'active'").select(
         F.col("id").alias("loan_id"), "borrower_id", or_zero("outstanding_balance").alias("owed")
     )
-    payers = books.funds(wallets, "from_account_id")
+    payers = funds(wallets, "from_account_id")
     refusal = (
         F.when(F.col("amount") <= 0, "invalid_amount")
         .when(F.isnull("owed"), "loan_not_active")
@@ -41,16 +41,18 @@ def screen(repayments: DataFrame, wallets: DataFrame, loans: DataFrame) -> DataF
     )
 
 
-def post(
-    store: TableStore, payments: DataFrame, wallets: DataFrame, loans: DataFrame, day: date
-) -> DataFrame:
+def post(books: Books, day: date) -> DataFrame:
     """Post the repayments not decided before, in one commit; return all stored decisions."""
-    wallets = books.with_changes(store, books.WALLETS, wallets)
-    loans = books.with_changes(store, books.LOANS, loans)
-    new = pending_repayments(payments)
+    books.store.commit(*postings(books, day))
+    return stack(books.store.read(POSTED), books.store.read(REFUSED))
+
+
+def postings(books: Books, day: date) -> list[Write]:
+    """The writes that post the undecided repayments; the first holds those that passed."""
+    loans, new = books.loans(), pending_repayments(books.source.read("payment"))
     for decided in (POSTED, REFUSED):
-        new = without(new, store.find(decided), "pay_id")
-    screened = materialize(screen(new, wallets, loans))
+        new = without(new, books.store.find(decided), "pay_id")
+    screened = materialize(screen(new, books.wallets(), loans))
     spent = materialize(spend_in_order(screened, "insufficient_funds"))
 
     paid = spent.where("refusal IS NULL")
@@ -66,18 +68,15 @@ def post(
         "created_at AS ordered_at",
         "concat('REPAYMENT-', pay_id) AS reference_number",
     )
-    reduced, audit_rows = _reduce_loans(loans, paid, day)
-    store.commit(
+    touched = materialize(loans.join(moved_by(moves, "loan_id"), "id"))
+    reduced = after_repayments(touched).withColumn("updated_at", changed_on(day))
+    audited = "status", "outstanding_balance"
+    return [
         append(POSTED, _receipts(paid)),
         append(REFUSED, refused),
         books.change_loans(reduced),
-        *books.book(store, moves, wallets, day, audit_rows),
-    )
-    return stack(store.read(POSTED), store.read(REFUSED))
-
-
-def _status_at(balance: Column) -> Column:
-    return F.when(balance <= 0, "paid_off").otherwise("active")
+        *books.book(moves, day, trail.updates("loan", touched, reduced, audited, "borrower_id")),
+    ]
 
 
 def _receipts(paid: DataFrame) -> DataFrame:
@@ -86,21 +85,12 @@ def _receipts(paid: DataFrame) -> DataFrame:
     still_owed = F.expr("owed - repaid").cast(TOTAL)
     return repaid.select(
         "pay_id",
+        "created_at",
         "loan_id",
         "from_account_id",
         "amount",
         F.lit("posted").alias("outcome"),
         F.col("balance_after").cast(MONEY).alias("wallet_balance_after"),
         still_owed.alias("loan_balance_after"),
-        _status_at(still_owed).alias("loan_status_after"),
+        F.when(still_owed <= 0, "paid_off").otherwise("active").alias("loan_status_after"),
     )
-
-
-def _reduce_loans(loans: DataFrame, paid: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
-    """The repaid loans in their new state, and the audit rows of that change."""
-    totals = paid.groupBy(F.col("loan_id").alias("id")).agg(F.sum("amount").alias("repaid"))
-    touched = materialize(loans.join(totals, "id"))
-    still_owed = or_zero("outstanding_balance") - F.col("repaid")
-    changes = {"status": _status_at(still_owed), "outstanding_balance": still_owed}
-    reduced = touched.withColumns({**changes, "updated_at": books.changed_on(day)}).drop("repaid")
-    return reduced, trail.updates("loan", touched, reduced, list(changes), owner="borrower_id")

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from loanloom.audit import trail
 from loanloom.domain import OPEN_APPLICATION_STATUSES
 from loanloom.functions.documents import json_object
-from loanloom.ledger import books
+from loanloom.ledger.books import APPLICATIONS, Books
 from loanloom.lending.intake import open_applications
 from loanloom.operators.joins import lookup, without
-from loanloom.sources.store import TableStore, append, upsert
+from loanloom.sources.merging import upsert_by_id
+from loanloom.sources.store import append
 
 DECISIONS = "review_decisions"
 REJECTABLE_STATUSES = ("pending", "under_review")
@@ -81,9 +82,9 @@ def decide(requests: DataFrame, applications: DataFrame) -> DataFrame:
     )
 
 
-def apply_requests(store: TableStore, log: DataFrame, applications: DataFrame) -> DataFrame:
+def apply_requests(books: Books) -> DataFrame:
     """Apply the requests not decided before, in one commit; return all stored decisions."""
-    applications = books.with_changes(store, books.APPLICATIONS, applications)
+    store, log, applications = books.store, books.source.read("audit_log"), books.applications()
     requests = without(queued_requests(log), store.find(DECISIONS), "request_id")
     (decisions,) = store.write_ahead(append(DECISIONS, decide(requests, applications)))
     applied = decisions.rows.where("outcome = 'applied'")
@@ -107,7 +108,7 @@ def apply_requests(store: TableStore, log: DataFrame, applications: DataFrame) -
     )
     store.commit(
         decisions,
-        upsert(books.APPLICATIONS, reviewed.select(applications.columns), ["id"]),
+        upsert_by_id(store, APPLICATIONS, reviewed.select(applications.columns)),
         append(trail.AUDIT_LOG, audit_rows),
     )
     return store.read(DECISIONS)

@@ -1,4 +1,4 @@
-"""Level-payment instalment plans, exact to the cent.
+"""Instalment plans, exact to the cent: level payments, interest only, or one payment at the end.
 
 Interest is rounded every month, so a closed formula would drift from the plan. The balances of one
 loan, 360 at most, are worked out in whole numbers by an Arrow function; Spark does the rest.
@@ -6,16 +6,15 @@ loan, 360 at most, are worked out in whole numbers by an Arrow function; Spark d
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.money import MONEY, from_cents, to_hundredths
 from loanloom.lending import intake
+from loanloom.operators.folds import Integers
 
-# A yearly rate in hundredths of a per cent, divided by this, is the rate for one month.
-_MONTHLY = 100 * 100 * 12
-
-Integers = int | np.ndarray
+# A yearly rate in thousandths of a per cent, divided by this, is the rate for one month.
+_MONTHLY = 1000 * 100 * 12
 
 
 def monthly_interest(cents: Integers, rate: Integers) -> Integers:
@@ -32,17 +31,36 @@ def schedulable(loans: DataFrame) -> DataFrame:
     )
 
 
-def instalment_plans(loans: DataFrame) -> DataFrame:
-    """One row per schedulable loan and month; the last instalment takes what rounding left."""
-    plan = F.arrow_udf(_plans, "array<struct<principal: bigint, interest: bigint, rest: bigint>>")
-    terms = to_hundredths("principal_amount"), to_hundredths("interest_rate"), "term_months"
-    months = schedulable(loans).select("id", "disbursed_at", F.posexplode(plan(*terms)))
-    return months.select(
-        F.col("id").alias("loan_id"),
+def level_plans(loans: DataFrame) -> DataFrame:
+    """The level-payment plan of each schedulable loan, from the day it was disbursed."""
+    terms = schedulable(loans).selectExpr(
+        "*", "id AS loan_id", "interest_rate AS interest_rate_apr", "'AMORTIZING' AS repayment_type"
+    )
+    plans = instalment_plans(terms, "loan_id", F.to_date("disbursed_at")).drop("repayment_type")
+    return plans.withColumn("interest_amount", F.col("interest_amount").cast(MONEY))
+
+
+def instalment_plans(terms: DataFrame, key: str, start: Column) -> DataFrame:
+    """The instalments for each `key`'s valid terms, which are named as in an offer.
+
+    The last instalment takes the whole remaining principal. A `repayment_type` other than
+    INTEREST_ONLY and BULLET means level payments.
+    """
+    kind = F.upper("repayment_type")
+    months_each = F.when(kind == "BULLET", F.col("term_months")).otherwise(1)
+    plan = F.arrow_udf(_plans, "array<struct<principal: bigint, interest: bigint, rest: bigint>>")(
+        to_hundredths("principal_amount"),
+        (F.col("interest_rate_apr") * 1000).cast("bigint") * months_each,
+        F.when(kind == "BULLET", 1).otherwise(F.col("term_months")),
+        kind != "INTEREST_ONLY",
+    )
+    return terms.select("*", F.posexplode(plan)).select(
+        key,
         F.expr("pos + 1 AS installment_number"),
-        F.expr("add_months(to_date(disbursed_at), pos + 1) AS due_date"),
+        kind.alias("repayment_type"),
+        F.add_months(start, F.expr("pos + 1") * months_each).alias("due_date"),
         from_cents("col.principal").cast(MONEY).alias("principal_amount"),
-        from_cents("col.interest").cast(MONEY).alias("interest_amount"),
+        from_cents("col.interest").alias("interest_amount"),
         from_cents(F.expr("col.principal + col.interest")).alias("total_amount"),
         from_cents("col.rest").cast(MONEY).alias("balance_after"),
     )
@@ -53,25 +71,26 @@ def _divide(dividend: Integers, divisor: int) -> Integers:
     return (2 * dividend + divisor) // (2 * divisor)
 
 
-def _level_payment(cents: int, rate: int, months: int) -> int:
+def _level_payment(cents: int, rate: int, periods: int) -> int:
     if rate == 0:
-        return _divide(cents, months)
-    grown = (_MONTHLY + rate) ** months
-    return _divide(cents * rate * grown, _MONTHLY * (grown - _MONTHLY**months))
+        return _divide(cents, periods)
+    grown = (_MONTHLY + rate) ** periods
+    return _divide(cents * rate * grown, _MONTHLY * (grown - _MONTHLY**periods))
 
 
-def _plans(cents: pa.Array, rates: pa.Array, months: pa.Array) -> pa.Array:
-    """Step all the loans of a batch through their months together."""
-    balance, rate, term = (column.to_numpy() for column in (cents, rates, months))
+def _plans(cents: pa.Array, rates: pa.Array, periods: pa.Array, amortizes: pa.Array) -> pa.Array:
+    """Step all the loans of a batch through their periods together."""
+    balance, rate, term, repays_early = map(np.asarray, (cents, rates, periods, amortizes))
     payment = np.array(list(map(_level_payment, balance.tolist(), rate.tolist(), term.tolist())))
     offsets = np.concatenate([[0], np.cumsum(term)])
     figures = np.empty((3, offsets[-1]), np.int64)
-    for month in range(term.max(initial=0)):
+    for period in range(term.max(initial=0)):
         interest = monthly_interest(balance, rate)
-        principal = np.where(month + 1 == term, balance, np.minimum(payment - interest, balance))
+        early = np.minimum(payment - interest, balance) * repays_early
+        principal = np.where(period + 1 == term, balance, early)
         balance = balance - principal
-        is_running = month < term
+        is_running = period < term
         instalments = principal[is_running], interest[is_running], balance[is_running]
-        figures[:, offsets[:-1][is_running] + month] = instalments
+        figures[:, offsets[:-1][is_running] + period] = instalments
     flat = pa.StructArray.from_arrays(list(figures), ["principal", "interest", "rest"])
     return pa.ListArray.from_arrays(offsets, flat)

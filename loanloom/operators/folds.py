@@ -1,13 +1,15 @@
 """Balances that no running sum can give, because each step depends on the balance before it.
 
 A refused payment leaves the funds for a later one, and interest is rounded at every step. Such a
-fold runs over sorted Arrow batches and holds one balance at a time. An account that is too large
+fold steps all the accounts of a sorted Arrow batch together. An account that is too large
 for one task is cut into slices that run side by side, from assumed opening balances which are
 corrected until every slice opens where the one before it closed.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +20,13 @@ from loanloom.operators.joins import stack
 from loanloom.operators.slices import SLICE, slice_groups
 from loanloom.session import materialize, materialize_measuring
 
-# Takes the balance and a row's inputs, all in whole hundredths, and returns the next balance.
-Step = Callable[..., int]
+Integers = int | np.ndarray
+# Takes the balance and a row's inputs, all in whole hundredths, and returns the next balance. It
+# must work alike on single numbers and on arrays with one entry for each account.
+Step = Callable[..., Integers]
+
+# Arrays shorter than this cost more per entry than plain numbers.
+_ACCOUNTS_WORTH_AN_ARRAY = 16
 
 # Few, because in the worst case each slice of an account takes a pass of its own.
 _SLICES_PER_PARTITION = 2
@@ -35,7 +42,7 @@ def fold_balance(
 ) -> DataFrame:
     """Add `balance_before` and `balance_after`, applying `step` to each account's rows in order.
 
-    `account` is a non-null id. `opening` is the same on all rows of an account; it and the
+    `account` is a non-null id. An account starts from the `opening` of its first row; that and the
     `inputs` are non-null decimals with two places. Balances must fit 64 bits as cents.
     """
     sliced = slice_groups(rows, [account], order, _SLICES_PER_PARTITION)
@@ -48,7 +55,8 @@ def fold_balance(
 
     if sliced.cut_rows is not None:
         cut = sliced.cut_rows.withColumns(integers).select(account, SLICE, *order, *integers)
-        steps = _open_with(steps, _true_openings(materialize(cut), account, fold), account)
+        openings = _true_openings(materialize(cut), account, order, fold)
+        steps = _open_with(steps, openings, account)
     return fold(steps).select(
         *rows.columns,
         from_cents("_before").alias("balance_before"),
@@ -56,7 +64,7 @@ def fold_balance(
     )
 
 
-def reconcile_openings(
+def _reconcile_openings(
     assumed: DataFrame, account: str, run_slices: Callable[[DataFrame, Column], DataFrame]
 ) -> DataFrame:
     """Correct each account's `opening` per slice until the slices join up.
@@ -81,16 +89,16 @@ def reconcile_openings(
 
 
 def _true_openings(
-    cut: DataFrame, account: str, fold: Callable[[DataFrame], DataFrame]
+    cut: DataFrame, account: str, order: Sequence[str], fold: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    opening = F.expr("first(_opening) AS opening")
+    opening = F.min_by("_opening", F.struct(*order)).alias("opening")
     change = F.expr("sum(_after - _before) AS change")
 
     def run_slices(openings: DataFrame, is_chosen: Column) -> DataFrame:
         folded = fold(_open_with(cut.where(is_chosen), openings, account))
         return folded.groupBy(account, SLICE).agg(opening, change)
 
-    return reconcile_openings(cut.groupBy(account, SLICE).agg(opening), account, run_slices)
+    return _reconcile_openings(cut.groupBy(account, SLICE).agg(opening), account, run_slices)
 
 
 def _open_with(steps: DataFrame, openings: DataFrame, account: str) -> DataFrame:
@@ -105,18 +113,17 @@ def _fold_slices(
     names = [account, SLICE, "_opening", *arguments]
 
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = balance = None
+        last_owner = last_balance = None
         for batch in batches:
-            accounts, slices, openings, *inputs = (batch[n].to_numpy().tolist() for n in names)
-            before, after = [], []
-            for owner, opening, values in zip(zip(accounts, slices), openings, zip(*inputs)):
-                if owner != current:
-                    current, balance = owner, opening
-                before.append(balance)
-                balance = step(balance, *values)
-                after.append(balance)
-            batch = batch.append_column("_before", pa.array(before, pa.int64()))
-            yield batch.append_column("_after", pa.array(after, pa.int64()))
+            accounts, slices, openings, *inputs = (batch[name].to_numpy() for name in names)
+            before = openings.copy()
+            if (accounts[0], slices[0]) == last_owner:
+                before[0] = last_balance
+            is_first = (accounts[1:] != accounts[:-1]) | (slices[1:] != slices[:-1])
+            after = _step_through(before, np.flatnonzero(np.append(True, is_first)), inputs, step)
+            last_owner, last_balance = (accounts[-1], slices[-1]), after[-1]
+            batch = batch.append_column("_before", pa.array(before))
+            yield batch.append_column("_after", pa.array(after))
 
     ordered = (
         steps.withColumn(SLICE, or_zero(SLICE))
@@ -125,3 +132,21 @@ def _fold_slices(
     )
     balances = [StructField("_before", LongType()), StructField("_after", LongType())]
     return ordered.mapInArrow(fold_partition, StructType(ordered.schema.fields + balances))
+
+
+def _step_through(
+    before: np.ndarray, firsts: np.ndarray, inputs: list[np.ndarray], step: Step
+) -> np.ndarray:
+    """The balance after each row. `before` is given for the `firsts` and filled in for others."""
+    after = np.empty_like(before)
+    rows, ends, balances = firsts, np.append(firsts[1:], len(before)), before[firsts]
+    while len(rows) >= _ACCOUNTS_WORTH_AN_ARRAY:
+        before[rows] = balances
+        after[rows] = balances = step(balances, *(values[rows] for values in inputs))
+        goes_on = rows + 1 < ends
+        rows, ends, balances = rows[goes_on] + 1, ends[goes_on], balances[goes_on]
+    for row, end, balance in zip(rows, ends, balances.tolist()):
+        rest = zip(*(values[row:end].tolist() for values in inputs))
+        trail = list(accumulate(rest, lambda last, values: step(last, *values), initial=balance))
+        before[row:end], after[row:end] = trail[:-1], trail[1:]
+    return after

@@ -1,12 +1,14 @@
+import random
 from collections import defaultdict
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 
 from loanloom.audit import trail
-from loanloom.ledger import books, jobs, settlement
+from loanloom.ledger import books, corrections, jobs, settlement, spending
 from loanloom.sources.extracts import Extracts
-from tests.helpers import mapping, tuples
+from tests.helpers import mapping, texts, tuples
 
 
 def _settle_one_by_one(source: Extracts):
@@ -50,6 +52,97 @@ def test_a_chain_of_transfers_stands_or_falls_across_slices(
     assert tuples(jobs.transfer_settlement(spark, folder), "outcome") == [(outcome,)] * 500
 
 
+def test_a_hub_that_keeps_running_dry_is_settled_exactly(spark, extracts, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    draw = random.Random(6)
+    ends = [draw.sample([0, draw.randrange(40)], 2) for _ in range(900)]
+    folder = extracts(
+        wallet_account=[{"id": n, "balance": draw.randrange(30)} for n in range(40)],
+        payment=[
+            {"pay_id": n, "from_account_id": sender, "to_account_id": payee, "status": "pending"}
+            | {"amount": draw.randrange(1, 25)}
+            for n, (sender, payee) in enumerate(ends)
+        ],
+    )
+    expected, _ = _settle_one_by_one(Extracts(spark, folder))
+    assert tuples(jobs.transfer_settlement(spark, folder)) == expected
+
+
+def test_what_running_sums_can_decide_never_reaches_python(spark, extracts, monkeypatch):
+    def refuse_any(batches):
+        assert not list(batches)
+        return iter([])
+
+    covered = [{"pay_id": n, "status": "pending"} for n in range(10)]
+    passed_on = [
+        {"pay_id": n, "status": "pending", "from_account_id": 2, "to_account_id": 1}
+        | {"amount": amount}
+        for n, amount in [(10, 100), (11, 101)]
+    ]
+    wallets = [{"id": 1, "balance": 100}, {"id": 2}]
+    monkeypatch.setattr(settlement, "_replay_partition", refuse_any)
+    folder = extracts(wallet_account=wallets, payment=covered + passed_on)
+    refused = jobs.transfer_settlement(spark, folder).where("outcome != 'posted'")
+    assert tuples(refused, "pay_id") == [(11,)]
+    with patch.object(spending, "fold_balance", wraps=spending.fold_balance) as fold:
+        jobs.transfer_posting(spark, folder)
+    assert tuples(fold.call_args.args[0], "pay_id") == [(10,), (11,)]
+
+
+def test_lost_doubled_and_wrong_bookings_are_adjusted_once(spark, extracts, store, stored):
+    booked = [(1, 1, -10), *[(2, 1, -10)] * 2, (2, 2, 10), (3, 1, -10), (4, 1, -7), (5, 1, -1)]
+    entries = [
+        {"id": n, "pay_id": pay_id, "wallet_id": wallet, "amount": amount}
+        for n, (pay_id, wallet, amount) in enumerate(booked)
+    ]
+    others = [{"status": "failed"}, {"to_account_id": 9}, {"status": "pending"}]
+    folder = extracts(
+        wallet_account=[{"id": 1}, {"id": 2}],
+        payment=[{"pay_id": n} | values for n, values in enumerate([{}, {}, *others], start=1)],
+        transaction_ledger=entries * 2,
+    )
+    held = [(4, 1, -10, -7, -3, "held"), (4, 9, 10, 0, 10, "held")]
+    assert tuples(jobs.ledger_correction_run(spark, folder, store_dir=store.root)) == [
+        (1, 2, 10, 0, 10, "adjusted"),
+        (2, 1, -10, -20, 10, "adjusted"),
+        (3, 1, 0, -10, 10, "adjusted"),
+        *held,
+    ]
+    assert tuples(jobs.ledger_correction_run(spark, folder, store_dir=store.root)) == held
+    assert tuples(stored(corrections.HELD)) == held
+    assert stored(books.LEDGER).count() == stored(trail.AUDIT_LOG).count() == 3
+    balances = books.Books.open(spark, folder, store.root).wallets()
+    assert mapping(balances, "id", "balance") == {1: 0, 2: 0}
+
+
+def test_the_ledger_checks_on_one_small_history(spark, extracts):
+    history = [(1, 10, 100, 110), (2, -30, 110, 81), (3, 5, 90, 95), (4, 1, None, None)]
+    entries = [
+        {"id": n, "amount": amount, "balance_before": before, "balance_after": after}
+        for n, amount, before, after in history
+    ]
+    stray = {"id": 5, "wallet_id": 3, "loan_id": 1, "transaction_type": "Loan_Repayment"}
+    folder = extracts(
+        transaction_ledger=[*entries, *entries, stray | {"amount": -10}],
+        wallet_account=[{"id": 1, "balance": 96}, {"id": 2, "balance": None}],
+        loan=[{"id": 1}, {"id": 2}],
+        payment=[{"pay_id": 1, "loan_id": 1}, {"pay_id": 2, "loan_id": 2}],
+        repayment_schedule=[{"id": 1, "paid_amount": 10}, {"id": 2, "paid_amount": 10}],
+    )
+    broken = texts(jobs.ledger_invariant_check(spark, folder))
+    assert broken == ["2 1 1 1.00 0.00", "3 1 2 0.00 9.00"]
+    running = jobs.ledger_running_balance(spark, folder).where("wallet_id = 1")
+    positions = tuples(running, "entry_no", "net_to_date", "drift")
+    assert positions == [(1, 10, 0), (2, -20, 1), (3, -15, 10), (4, -14, None)]
+    assert texts(jobs.wallet_reconciliation(spark, folder)) == [
+        "1 4 96.00 86.00 10.00 drift",
+        "2 0 0.00 - - no_entries",
+        "3 1 - -10.00 - no_wallet",
+    ]
+    agreement = tuples(jobs.repayment_reconciliation(spark, folder))
+    assert agreement == [(1, 10, 10, 10, True), (2, 10, 0, 0, False)]
+
+
 def test_transfers_are_booked_twice_over_and_only_once(spark, extracts, store, stored):
     orders = [(1, 2, 70), (2, 1, 5), (1, 2, 40), (1, 1, 30)]
     folder = extracts(
@@ -81,9 +174,9 @@ def test_active_wallet_estimates_are_close(spark, data_root):
         assert (daily, monthly) == pytest.approx((len(by_day[day]), len(month)), rel=0.05, abs=2)
 
 
-def test_ledger_filters_can_be_switched_off(spark, extracts):
-    entries = [{"id": 1, "amount": 100}, {"id": 2, "transaction_type": "FEE", "wallet_id": 2}]
-    folder = extracts(transaction_ledger=entries)
-    assert tuples(jobs.ledger_monitor(spark, folder), "entry_id", "user_name") == [(1, "Unknown")]
-    filters = {"transaction_type": None, "min_amount": None, "wallet_id": 2}
-    assert tuples(jobs.ledger_monitor(spark, folder, **filters), "entry_id") == [(2,)]
+def test_a_ledger_search_applies_only_the_filters_given(spark, extracts):
+    old_fee = {"id": 2, "transaction_type": "FEE", "wallet_id": 2, "created_at": "2024-01-01"}
+    folder = extracts(transaction_ledger=[{"id": 1, "amount": 100}, old_fee])
+    deposits = jobs.mid_size_deposits(spark, folder)
+    assert tuples(deposits, "entry_id", "user_name") == [(1, "Unknown")]
+    assert tuples(jobs.ledger_monitor(spark, folder, wallet_id=2), "entry_id") == [(2,)]

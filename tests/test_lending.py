@@ -1,13 +1,15 @@
 import math
+from datetime import datetime
 from decimal import Decimal
 from fractions import Fraction
 
 from dateutil.relativedelta import relativedelta
+from pyspark.sql import Row
 
 from loanloom.audit import trail
 from loanloom.ledger import books
 from loanloom.ledger.jobs import transfer_posting
-from loanloom.lending import intake, jobs, origination, repayments
+from loanloom.lending import intake, jobs, repayments
 from loanloom.sources.extracts import Extracts
 from tests.helpers import mapping, tuples
 
@@ -42,6 +44,25 @@ def test_schedules_equal_exact_arithmetic(spark, any_dir):
     assert expected and tuples(jobs.amortization_schedule(spark, any_dir)) == expected
 
 
+def test_offer_plans_equal_exact_arithmetic(spark, any_dir):
+    expected, start = [], datetime(2026, 2, 15)
+    for offer in sorted(Extracts(spark, any_dir).raw("loan_offer").collect()):
+        lent, apr, months = offer.principal_amount, offer.interest_rate_apr, offer.term_months
+        if lent < 25 or not 0 <= apr <= 100 or not 1 <= months <= 360:
+            continue
+        loan = Row(id=0, interest_rate=apr, disbursed_at=start, **offer.asDict())
+        interest = Fraction(lent) * Fraction(apr) / 1200
+        plans = {
+            "AMORTIZING": [row[3:5] for row in _plan_in_fractions(loan)],
+            "INTEREST_ONLY": [(lent * (n == 1), _to_cents(interest)) for n in range(months, 0, -1)],
+            "BULLET": [(lent, _to_cents(interest * months))],
+        }
+        plan = plans.get(offer.repayment_type.upper(), [])
+        expected += [(offer.offer_id, number, *row) for number, row in enumerate(plan, start=1)]
+    columns = "offer_id", "installment_number", "principal_amount", "interest_amount"
+    assert expected and tuples(jobs.offer_schedules(spark, any_dir), *columns) == expected
+
+
 def test_a_level_payment_that_ends_on_half_a_cent_goes_up(spark, extracts):
     loan = {"id": 1, "principal_amount": 100.5, "term_months": 2, "disbursed_at": "2025-01-31"}
     first, last = tuples(jobs.amortization_schedule(spark, extracts(loan=[loan])))
@@ -89,7 +110,7 @@ def test_origination_books_everything_once(spark, extracts, store, stored):
     assert new_loans == {first[0][3]: "active", first[2][3]: "active"} and min(new_loans) > 50
     assert mapping(stored(books.OFFERS), "offer_id", "status") == {1: "accepted", 3: "accepted"}
     assert mapping(stored(books.APPLICATIONS), "id", "status") == {1: "approved", 2: "approved"}
-    instalments = stored(origination.INSTALMENTS)
+    instalments = stored(books.NEW_INSTALMENTS)
     assert tuples(instalments, "count(*)", "sum(principal_amount)") == [(6, 1200)]
     assert tuples(stored(books.LEDGER), "wallet_id", "balance_after") == [(None, None), (8, 605)]
     assert mapping(stored(books.WALLETS), "id", "balance") == {8: 605}
