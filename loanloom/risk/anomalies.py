@@ -2,6 +2,7 @@
 
 Normal behaviour is learned as a median and a spread per trait, which the outliers being sought
 cannot drag along. Each score comes with the trait behind it, so an analyst knows where to look.
+Amounts count in multiples of their currency's typical entry, so its unit does not matter.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,18 +15,19 @@ from loanloom.operators.versions import once
 from loanloom.session import materialize
 
 ALERT_SCORE = 4.0
-MIN_PEERS = 30
+# A currency's own norm and the overall one weigh alike when it has so many wallets.
+PRIOR_PEERS = 30
 
-# Traits over a wallet's days, of which more is more suspicious. The shares' divisors are padded so
+# Traits of a wallet's totals, of which more is more suspicious. The shares' divisors are padded so
 # that a wallet with two entries does not look extreme.
 TRAITS = {
-    "turnover": "log1p(sum(money_in + money_out))",
-    "largest_entry": "log1p(max(largest))",
-    "burst": "ln(max(entries) / avg(entries))",
-    "pass_through": "sum(least(money_in, money_out)) / (sum(money_in) + 5 * max(largest) + 1)",
-    "cash_out": "sum(cash_outs) / (sum(entries) + 5)",
-    "night_activity": "sum(at_night) / (sum(entries) + 5)",
-    "unbalanced_entries": "sum(unbalanced) / (sum(entries) + 5)",
+    "turnover": "log1p(turnover / unit)",
+    "largest_entry": "log1p(largest / unit)",
+    "burst": "ln(busiest_day * active_days / entry_count)",
+    "pass_through": "in_and_out / (money_in + 5 * largest + unit)",
+    "cash_out": "cash_outs / (entry_count + 5)",
+    "night_activity": "at_night / (entry_count + 5)",
+    "unbalanced_entries": "unbalanced / (entry_count + 5)",
 }
 
 # The 90th percentile of a normal distribution lies this many standard deviations above its median.
@@ -35,7 +37,7 @@ _MIN_SPREAD = 0.05
 
 
 def wallet_traits(ledger: DataFrame, wallets: DataFrame) -> DataFrame:
-    """One row of traits per wallet in the ledger, with its owner, status and currency."""
+    """One row for each wallet on file or in the ledger; its traits are null without entries."""
     entries = once(
         ledger,
         "id",
@@ -55,33 +57,52 @@ def wallet_traits(ledger: DataFrame, wallets: DataFrame) -> DataFrame:
         F.expr("count_if(is_at_night) AS at_night"),
         F.expr("count_if(is_unbalanced) AS unbalanced"),
     )
-    traits = days.groupBy("wallet_id").agg(
-        F.sum("entries").alias("entry_count"),
-        *[F.expr(f"double({formula}) AS {name}") for name, formula in TRAITS.items()],
+    totals = days.groupBy("wallet_id").agg(
+        F.expr("sum(entries) AS entry_count"),
+        F.expr("max(entries) AS busiest_day"),
+        F.expr("count(*) AS active_days"),
+        F.expr("sum(money_in + money_out) AS turnover"),
+        F.expr("sum(least(money_in, money_out)) AS in_and_out"),
+        F.expr("max(largest) AS largest"),
+        *[F.sum(name).alias(name) for name in ("money_in", "cash_outs", "at_night", "unbalanced")],
     )
     details = wallets.selectExpr(
-        "id AS wallet_id", "user_id", "status AS wallet_status", "currency"
+        "id AS wallet_id", "user_id", "status AS wallet_status", "upper(currency) AS currency"
+    )
+    known = totals.join(details, "wallet_id", "full").fillna(BASE_CURRENCY, ["currency"])
+    known = materialize(known)
+    typical_entry = F.percentile_approx(F.expr("nullif(turnover, 0) / entry_count"), 0.5)
+    units = known.groupBy("currency").agg(typical_entry.alias("unit"))
+    return lookup(known, units, "currency").selectExpr(
+        *details.columns,
+        "nvl(entry_count, 0) AS entry_count",
+        *[f"double({formula}) AS {name}" for name, formula in TRAITS.items()],
     )
-    return traits.join(details, "wallet_id", "left").fillna(BASE_CURRENCY, ["currency"])
 
 
 def learn_norms(traits: DataFrame) -> DataFrame:
-    """Each trait's median and 90th percentile per currency, and under null for all wallets.
+    """Each trait's median and 90th percentile per currency.
 
-    A currency with too few wallets to say what is normal gets no row.
+    The fewer wallets a currency has, the nearer its norm lies to that of all wallets.
     """
-    quantiles = [F.percentile_approx(name, [0.5, 0.9]).alias(name) for name in TRAITS]
-    norms = traits.rollup("currency").agg(
-        F.count("*").alias("peers"), F.struct(*quantiles).alias("norm")
+    quantiles = F.struct(*[F.percentile_approx(name, [0.5, 0.9]).alias(name) for name in TRAITS])
+    weight = F.col("peers") / (F.col("peers") + PRIOR_PEERS)
+
+    def shrunk(own: Column, overall: Column) -> Column:
+        return weight * own + (1 - weight) * overall
+
+    blended = [F.zip_with(f"own.{it}", f"overall.{it}", shrunk).alias(it) for it in TRAITS]
+    return (
+        traits.groupBy("currency")
+        .agg(F.expr("count_if(entry_count > 0) AS peers"), quantiles.alias("own"))
+        .withColumn("overall", traits.agg(quantiles).scalar())
+        .select("currency", "peers", F.struct(*blended).alias("norm"))
     )
-    return norms.where(f"currency IS NULL OR peers >= {MIN_PEERS}")
 
 
 def rank_wallets(traits: DataFrame, norms: DataFrame) -> DataFrame:
     """Every wallet's score, the length of its vector of excesses, and its rank from the worst."""
-    overall = norms.where("currency IS NULL").select("norm").scalar()
-    compared = lookup(traits, norms, "currency").withColumn("norm", F.coalesce("norm", overall))
-    excesses = compared.withColumns({name: _excess(name) for name in TRAITS})
+    excesses = lookup(traits, norms, "currency").withColumns({it: _excess(it) for it in TRAITS})
     strongest = ", ".join(f"struct({name} AS excess, '{name}' AS trait)" for name in TRAITS)
     scored = excesses.selectExpr(
         "wallet_id",

@@ -6,16 +6,18 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from loanloom.functions.credit import grade_rank
 from loanloom.functions.dates import time_literal
 from loanloom.operators.asof import join_as_of
-from loanloom.session import materialize, small_frame
+from loanloom.operators.joins import where_given
+from loanloom.session import small_frame
 from loanloom.sources.store import TableStore, append
 
 MODELS = "default_models"
+TEST_FROM = date(2025, 1, 1)
 
 # The probability assumed for everyone until there are both kinds of outcome to learn from.
 PRIOR = 0.05
@@ -74,30 +76,35 @@ def examples(
     )
 
 
-def train_and_score(store: TableStore, all_examples: DataFrame, test_from: date) -> DataFrame:
-    """Fit on the train split, save the model as a new version, and score with the saved copy.
+def train(store: TableStore, rows: DataFrame, test_from: date) -> None:
+    """Fit on the train split of some materialized examples, and save the model as a new version.
 
     The version is registered with its quality on the test split, beside that of the grade alone.
     """
-    rows = materialize(all_examples)
     labelled = rows.where("label IS NOT NULL").groupBy("split", "label").count()
     counts = {(split, label): count for split, label, count in labelled.collect()}
-    train = [counts.get(("train", label), 0) for label in (0, 1)]
+    taught = [counts.get(("train", label), 0) for label in (0, 1)]
     test = [counts.get(("test", label), 0) for label in (0, 1)]
 
     version, path = store.commits + 1, None
-    if all(train):
+    if all(taught):
         path = f"{store.root}/models/default-v{version}-{uuid.uuid4().hex[:8]}"
         learner = LogisticRegression(regParam=0.01, tol=1e-4)
         learner.fit(_with_features(rows.where("split = 'train'"))).save(path)
-    scored = score(rows, path)
 
-    held_out = scored.where("split = 'test'")
+    held_out = score(rows.where("split = 'test'"), path)
     rankings = F.col("probability_of_default"), F.col("grade").cast("double")
     areas = [_area_under_roc(held_out, ranking) if all(test) else None for ranking in rankings]
-    entry = version, path, test_from, sum(train), sum(test), *areas
+    entry = version, path, test_from, sum(taught), sum(test), *areas
     store.commit(append(MODELS, small_frame(store.spark, [entry], _REGISTRY_SCHEMA)))
-    return scored
+
+
+def saved_model(store: TableStore, version: int | None = None) -> Row:
+    """The registry's entry of one version, or of the newest."""
+    entry = where_given(store.read(MODELS), version=version).orderBy(F.desc("version")).first()
+    if entry is None:
+        raise LookupError(f"{store.root} has no default model of version {version}")
+    return entry
 
 
 def score(rows: DataFrame, model_path: str | None) -> DataFrame:

@@ -1,6 +1,6 @@
 """How much borrowers owe, and what that means for an application, a tier or the loan limit."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.credit import by_score_band
@@ -16,17 +16,33 @@ MAX_ACTIVE_LOANS = 3
 def score_applications(
     applications: DataFrame, users: DataFrame, loans: DataFrame, schedule: DataFrame
 ) -> DataFrame:
-    """Points from 20 (safest) to 100 for each applicant's score, active loans and debt."""
+    """Each application's risk points and category, beside its applicant's record."""
     paid = schedule.where("status = 'paid'").groupBy(F.col("loan_id").alias("id")).count()
+    with_paid = loans.join(paid, "id", "left")
+    return add_points(applications, users, with_paid, paid_installments=F.sum("count")).selectExpr(
+        "id AS application_id",
+        "active_loans",
+        "total_borrowed",
+        "paid_installments",
+        "risk_score",
+        """CASE WHEN risk_score <= 30 THEN 'Low Risk'
+                WHEN risk_score <= 60 THEN 'Medium Risk'
+                ELSE 'High Risk' END AS risk_category""",
+    )
+
+
+def add_points(
+    applications: DataFrame, users: DataFrame, loans: DataFrame, **totals: Column
+) -> DataFrame:
+    """Add `risk_score`, from 20 (safest) to 100, for the applicant's score, active loans and debt.
+
+    Those figures are added too, and so are any further `totals` over the applicant's loans.
+    """
     is_active = F.col("status") == "active"
-    records = (
-        loans.join(paid, "id", "left")
-        .groupBy(F.col("borrower_id").alias("applicant_id"))
-        .agg(
-            F.count_if(is_active).alias("active_loans"),
-            money_sum("outstanding_balance", is_active).alias("total_borrowed"),
-            F.sum("count").alias("paid_installments"),
-        )
+    records = loans.groupBy(F.col("borrower_id").alias("applicant_id")).agg(
+        F.count_if(is_active).alias("active_loans"),
+        money_sum("outstanding_balance", is_active).alias("total_borrowed"),
+        *[total.alias(name) for name, total in totals.items()],
     )
     scores = users.selectExpr("id AS applicant_id", "credit_score")
     applicants = records.join(scores, "applicant_id", "full")
@@ -41,14 +57,6 @@ def score_applications(
         lookup(applications, applicants, "applicant_id")
         .withColumns(measures)
         .withColumn("risk_score", points)
-        .selectExpr(
-            "id AS application_id",
-            *measures,
-            "risk_score",
-            """CASE WHEN risk_score <= 30 THEN 'Low Risk'
-                    WHEN risk_score <= 60 THEN 'Medium Risk'
-                    ELSE 'High Risk' END AS risk_category""",
-        )
     )
 
 

@@ -6,10 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.domain import BUSINESS_DATE
 from loanloom.functions.dates import month_ends_before
-from loanloom.risk import anomalies, default_model, delinquency, exposure, rings, yields
+from loanloom.ledger.books import Books
+from loanloom.risk import (
+    anomalies,
+    assessments,
+    default_model,
+    delinquency,
+    exposure,
+    misuse,
+    rings,
+    vintages,
+    yields,
+)
 from loanloom.session import materialize
 from loanloom.sources.extracts import Extracts
-from loanloom.sources.store import TableStore, replace, replace_where
+from loanloom.sources.store import TableStore, replace, replace_partitions
 
 BUCKET_HISTORY = "delinquency_history"
 WALLET_NORMS = "wallet_norms"
@@ -37,19 +48,25 @@ def credit_tier_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.exposure_by_tier(source.users(), source.loans(), source.read("ref_entry"))
 
 
-def payments_due(spark: SparkSession, data_dir: str, *, as_of: date = BUSINESS_DATE) -> DataFrame:
-    """List the pending instalments that have fallen due, as the collection worklist."""
-    return delinquency.due_instalments(Extracts(spark, data_dir).read("repayment_schedule"), as_of)
+def payments_due(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, as_of: date = BUSINESS_DATE
+) -> DataFrame:
+    """List the pending instalments that have fallen due, after the postings in `store_dir`."""
+    return delinquency.due_instalments(Books.open(spark, data_dir, store_dir).instalments(), as_of)
 
 
 def delinquency_report(
-    spark: SparkSession, data_dir: str, *, as_of: date = BUSINESS_DATE, min_days: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    as_of: date = BUSINESS_DATE,
+    min_days: int | None = None,
 ) -> DataFrame:
-    """List active loans in arrears, with days past due, last payment and risk level."""
-    source = Extracts(spark, data_dir)
-    schedule, payments = source.read("repayment_schedule"), source.read("payment")
+    """List active loans in arrears after the postings in `store_dir`, with their risk level."""
+    books = Books.open(spark, data_dir, store_dir)
     return delinquency.overdue_loans(
-        source.loans(), schedule, payments, source.users(), as_of, min_days
+        books.loans(), books.instalments(), books.payments(), books.source.users(), as_of, min_days
     )
 
 
@@ -65,8 +82,8 @@ def delinquency_buckets(
     source, store = Extracts(spark, data_dir), TableStore(spark, store_dir)
     days = month_ends_before(as_of, months)
     states = delinquency.loan_states(source.read("loan"), source.read("repayment_schedule"), days)
-    rows, day = delinquency.buckets(states), "snapshot_date"
-    store.commit(replace_where(BUCKET_HISTORY, rows, day, days, partition_by=day))
+    rows = delinquency.buckets(states)
+    store.commit(replace_partitions(BUCKET_HISTORY, rows, "snapshot_date", days))
     return store.read(BUCKET_HISTORY)
 
 
@@ -83,6 +100,13 @@ def delinquency_roll_rates(
     return delinquency.roll_rates(states)
 
 
+def loan_vintage_losses(
+    spark: SparkSession, data_dir: str, *, as_of: date = BUSINESS_DATE
+) -> DataFrame:
+    """Follow each month's new loans as they age, with cumulative default and loss rates."""
+    return vintages.vintage_losses(Extracts(spark, data_dir).read("loan"), as_of)
+
+
 def loan_realized_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each closed loan's true rate of return from its dated repayments."""
     source = Extracts(spark, data_dir)
@@ -94,17 +118,42 @@ def default_probability_model(
     data_dir: str,
     *,
     store_dir: str | None = None,
-    test_from: date = date(2025, 1, 1),
+    test_from: date = default_model.TEST_FROM,
 ) -> DataFrame:
     """Learn from closed loans, save the model, and give each application's chance of default."""
-    source = Extracts(spark, data_dir)
-    examples = default_model.examples(
-        source.read("loan_application"), source.loans(), source.read("app_user"), test_from
-    )
-    scored = default_model.train_and_score(TableStore(spark, store_dir), examples, test_from)
+    examples, store = _examples(Extracts(spark, data_dir), test_from), TableStore(spark, store_dir)
+    default_model.train(store, examples, test_from)
+    scored = default_model.score(examples, default_model.saved_model(store).path)
     return scored.select("application_id", "split", "label", "probability_of_default")
 
 
+def application_risk_assessment(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    day: date = BUSINESS_DATE,
+    model_version: int | None = None,
+    review_from: float = assessments.REVIEW_FROM,
+    decline_from: float = assessments.DECLINE_FROM,
+) -> DataFrame:
+    """Store each application's points, grade, chance of default and recommendation.
+
+    The chance comes from a saved model, by default the store's newest. A store without any first
+    learns one.
+    """
+    source, store = Extracts(spark, data_dir), TableStore(spark, store_dir)
+    examples = _examples(source, default_model.TEST_FROM)
+    if default_model.MODELS not in store.tables():
+        default_model.train(store, examples, default_model.TEST_FROM)
+    model = default_model.saved_model(store, model_version)
+    pointed = exposure.add_points(source.read("loan_application"), source.users(), source.loans())
+    odds, name = default_model.score(examples, model.path), f"default-v{model.version}"
+    assessed = assessments.assess(pointed, odds, name, review_from, decline_from)
+    assessments.file_assessments(store, assessed, day)
+    return store.read(assessments.ASSESSMENTS).select(assessed.columns)
+
+
 def fraud_rings(
     spark: SparkSession, data_dir: str, *, max_holders: int = rings.MAX_HOLDERS
 ) -> DataFrame:
@@ -124,3 +173,15 @@ def suspicious_wallet_scores(
     ranked = anomalies.rank_wallets(traits, norms)
     store.commit(replace(WALLET_NORMS, norms), replace(WALLET_SCORES, ranked))
     return store.read(WALLET_SCORES)
+
+
+def gateway_misuse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score wallets for card testing, mule work, structuring and takeover, taught by past cases."""
+    source = Extracts(spark, data_dir)
+    signals = misuse.wallet_signals(source.read("gateway_entry"))
+    return misuse.score_wallets(signals, source.read("fraud_case"))
+
+
+def _examples(source: Extracts, test_from: date) -> DataFrame:
+    applications, versions = source.read("loan_application"), source.read("app_user")
+    return materialize(default_model.examples(applications, source.loans(), versions, test_from))

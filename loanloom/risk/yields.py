@@ -64,6 +64,6 @@ def _growth_factors(flows: pa.Array) -> pa.Array:
         total = np.add.reduceat(terms, starts)
         step = (largest + np.log(total)) * total / np.add.reduceat(terms * times, starts)
         log_growth += step
-        if (np.abs(step) < _TOLERANCE).all():
-            break
-    return pa.array(np.exp(log_growth))
+        if (np.abs(step) < _TOLERANCE * np.maximum(np.abs(log_growth), 1)).all():
+            return pa.array(np.exp(log_growth))
+    raise ArithmeticError(f"a rate of return was not found in {_MAX_STEPS} steps")

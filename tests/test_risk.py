@@ -4,11 +4,12 @@ from collections import defaultdict
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from loanloom.risk import default_model, jobs
+from loanloom.risk import assessments, default_model, jobs, yields
 from loanloom.sources.extracts import Extracts
-from tests.helpers import mapping, tuples
+from tests.helpers import mapping, texts, tuples
 
 
 def _growth_by_bisection(principal: float, receipts: list[tuple[int, float]]) -> float:
@@ -118,6 +119,102 @@ def test_a_money_mule_leads_the_alert_queue(spark, extracts):
     assert sum(row.is_alert for row in ranked) <= 3
 
 
+@pytest.mark.parametrize("yen_wallets", [1, 29, 30])
+def test_a_small_currency_with_large_figures_raises_no_alert(spark, extracts, yen_wallets):
+    draw, entries = random.Random(8), []
+    currencies = dict(enumerate(["USD"] * 200 + ["JPY"] * yen_wallets))
+    for wallet, currency in currencies.items():
+        for day in range(10, 25):
+            amount = draw.randint(20, 200) * (150 if currency == "JPY" else 1)
+            noon = f"2025-03-{day} 12:00"
+            entries.append({"wallet_id": wallet, "amount": amount, "created_at": noon})
+    # Made up for the test: large sums in and straight out again, all in one night.
+    entries += [
+        {"wallet_id": 999, "amount": amount, "transaction_type": kind, "created_at": "2025-03-09"}
+        for kind, amount in [("deposit", 1_350_000), ("withdrawal", -1_350_000)] * 15
+    ]
+    currencies |= {998: "JPY", 999: "JPY"}
+    folder = extracts(
+        transaction_ledger=[row | {"id": n} for n, row in enumerate(entries)],
+        wallet_account=[{"id": n, "currency": currency} for n, currency in currencies.items()],
+    )
+    ranked = jobs.suspicious_wallet_scores(spark, folder)
+    assert tuples(ranked.where("is_alert"), "wallet_id") == [(999,)]
+    assert tuples(ranked.where("wallet_id = 998"), "entry_count", "anomaly_score") == [(0, 0)]
+
+
+def test_confirmed_misuse_leads_among_held_out_wallets(spark, data_root):
+    scores = jobs.gateway_misuse_scores(spark, str(data_root / "sf0.1")).where("held_out")
+    findings = [finding for _, finding in tuples(scores, "-misuse_score", "finding")]
+    top = findings[: len(findings) // 20]
+    assert top.count("confirmed") >= 0.7 * findings.count("confirmed") > 10
+    assert top.count("cleared") <= 0.25 * findings.count("cleared")
+
+
+def test_misuse_is_named_even_before_any_case_is_decided(spark, extracts):
+    # Made-up episodes: amounts, and whether each entry has a counterparty of its own.
+    episodes = {
+        "card_testing": ([1, 3] * 6, True),
+        "structuring": ([290, 291] * 4, False),
+        "draining": ([-200] * 5, False),
+        None: ([50], False),
+    }
+    entries = [
+        {"id": 100 * wallet + n, "wallet_id": wallet, "amount": amount}
+        | {"counterparty": f"card-{n * is_varied}"}
+        for wallet, (amounts, is_varied) in enumerate(episodes.values())
+        for n, amount in enumerate(amounts)
+    ]
+    scores = jobs.gateway_misuse_scores(spark, extracts(gateway_entry=entries * 2))
+    assert mapping(scores, "wallet_id", "main_reason") == dict(enumerate(episodes))
+
+
+def test_an_assessment_keeps_its_id_and_names_its_model(spark, extracts, store, stored):
+    budgets = [(1, 2000), (1, 0), (None, 5)]
+    applications = [
+        {"id": n, "existing_debt": debt, "monthly_income": income}
+        for n, (debt, income) in enumerate(budgets)
+    ]
+    ids = []
+    for known, review_from in ((2, 0.1), (3, 0.05)):
+        folder = extracts(app_user=[{"id": 1}], loan_application=applications[:known])
+        found = jobs.application_risk_assessment(
+            spark, folder, store_dir=store.root, review_from=review_from
+        )
+        ids.append(mapping(stored(assessments.ASSESSMENTS), "assessment_id", "application_id"))
+    assert texts(found) == [
+        f"{n} 1 30 A {ratio} 0.05 default-v1 REVIEW" for n, ratio in enumerate(["0.001", "-", "-"])
+    ]
+    assert ids[0].items() < ids[1].items()
+
+
+def test_a_cohort_keeps_its_first_defaults_as_it_ages(spark, extracts):
+    def version(number, month, status="active", balance=1000, disbursed="2025-11-30"):
+        stamps = {"disbursed_at": disbursed, "updated_at": f"{month}-01"}
+        return {"id": number, "status": status, "outstanding_balance": balance} | stamps
+
+    loans = [
+        version(1, "2025-12", "Defaulted", 400),
+        version(1, "2026-01", "defaulted", 300),
+        version(1, "2026-02", "paid_off", 0),
+        version(2, "2026-02", "defaulted"),
+        version(3, "2025-06", "defaulted", -5, disbursed="2026-01-31 23:59"),
+        version(4, "2026-02", disbursed="2026-02-01"),
+    ]
+    assert texts(jobs.loan_vintage_losses(spark, extracts(loan=loans * 2))) == [
+        "2025-11-01 0 2 2000.00 0 0.00 0.0 0.0",
+        "2025-11-01 1 2 2000.00 1 400.00 0.5 0.2",
+        "2025-11-01 2 2 2000.00 1 400.00 0.5 0.2",
+        "2026-01-01 0 1 1000.00 1 0.00 1.0 0.0",
+    ]
+
+
+def test_a_rate_that_is_not_found_is_an_error(monkeypatch):
+    monkeypatch.setattr(yields, "_MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError):
+        yields._growth_factors(pa.array([[{"time": time, "share": 0.7} for time in (1.0, 9.0)]]))
+
+
 def test_an_identifier_links_twenty_users_but_not_twenty_one(spark, extracts):
     users = [{"id": n, "phone": "100" if n < 20 else "200"} for n in range(41)]
     rings = jobs.fraud_rings(spark, extracts(app_user=users))
