@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.audit import history
+from loanloom.audit import history, trail
 from loanloom.operators.joins import flag_known, id_set, lookup, stack
 from loanloom.operators.versions import latest
 from loanloom.session import materialize
@@ -48,7 +48,8 @@ def purge(store: TableStore, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Store the raw `tables` without the users who asked to go; return each record's fate.
 
     Whoever has applied or borrowed must be kept. Anyone else is deleted with their wallets and
-    those wallets' entries, and is forgotten in the records that merely name them.
+    those wallets' entries, and is forgotten in the records that merely name them, the store's own
+    audit trail among them. The copies are called `purged_<table>`.
     """
     current = {**tables, "loan": latest(tables["loan"])}
     requested = materialize(_requested_users(current))
@@ -64,13 +65,13 @@ def purge(store: TableStore, tables: Mapping[str, DataFrame]) -> DataFrame:
     effects = [_effect("app_user", restricted, "restricted")]
     for table, (column, gone) in cascade.items():
         kept = lookup(tables[table], gone.toDF(column), column, how="left_anti")
-        writes.append(replace(table, kept))
+        writes.append(replace(f"purged_{table}", kept))
         effects.append(_effect(table, _naming(tables[table], column, gone), "deleted"))
     for table, column in SET_NULL.items():
-        marked = lookup(tables[table], user_ids.selectExpr(f"id AS {column}", "id AS gone"), column)
-        cleared = marked.withColumn(column, F.nullif(column, "gone"))
-        writes.append(replace(table, cleared.drop("gone")))
+        writes.append(replace(f"purged_{table}", _forgetting(tables[table], column, user_ids)))
         effects.append(_effect(table, _naming(current[table], column, user_ids), "set_null"))
+    if (own_trail := store.find(trail.AUDIT_LOG)) is not None:
+        writes.append(replace(trail.AUDIT_LOG, _forgetting(own_trail, "user_id", user_ids)))
     store.commit(*writes)
     return stack(*effects).distinct()
 
@@ -87,5 +88,10 @@ def _naming(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     return lookup(rows, ids.toDF(column), column, how="left_semi")
 
 
+def _forgetting(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    marked = lookup(rows, ids.selectExpr(f"id AS {column}", "id AS gone"), column)
+    return marked.withColumn(column, F.nullif(column, "gone")).drop("gone")
+
+
 def _effect(table: str, rows: DataFrame, effect: str) -> DataFrame:
     return rows.selectExpr(f"'{table}' AS table_name", "id AS record_id", f"'{effect}' AS effect")

@@ -30,10 +30,10 @@ def audit_search(
     action: str | None = None,
     table: str | None = None,
     record_id: int | None = None,
-    since: date | None = RECENTLY,
+    since: date | None = None,
     newest: int | None = None,
 ) -> DataFrame:
-    """Search the audit log by actor, action, table, record and start; by default, 30 days of it."""
+    """Search the audit log by actor, action, table, record and start; every filter is optional."""
     log = Extracts(spark, data_dir).read("audit_log")
     found = history.search(log, actor, action, table, since, record_id)
     if newest is not None:

@@ -1 +1 @@
-SELECT * RENAME (id AS audit_id) FROM audit WHERE created_at >= '2026-01-16'
+SELECT * RENAME (id AS audit_id) FROM audit

@@ -4,15 +4,14 @@ Parse a text once with `parse_object`, then take members from the result by path
 A member that is missing or of the wrong kind is null and does not spoil the others.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions import ColumnOrName, as_column
 from loanloom.functions.dates import EPOCH, time_literal
 
 _INTEGER = r"\A-?(0|[1-9]\d*)\z"
-# Rounding a number with a longer exponent could occupy a task for hours.
-_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,4})?\z"
+_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 _CLOCK_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
 _ZONED_TIME = _CLOCK_TIME + r"(Z|[+-]\d\d(:?\d\d)?)\z"
 _PLAIN_TIME = _CLOCK_TIME + r"\z|\A\d{4}-\d\d-\d\d\z"
@@ -21,10 +20,11 @@ _PLAIN_TIME = _CLOCK_TIME + r"\z|\A\d{4}-\d\d-\d\d\z"
 def parse_object(text: ColumnOrName) -> Column:
     """The text as a variant if it is exactly one complete JSON object, else null.
 
-    An object that repeats a member name is ambiguous, and null too.
+    Of members that share a name the last counts, which this allows for the session's variants.
     Spark's parsers stop after the first value and ignore whatever follows it. The text is therefore
     also skimmed as the head of a list, which must go on with the text's own hash.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     source = as_column(text)
     seal = F.xxhash64(source).cast("string")
     sealed = F.concat(F.lit("["), source, F.lit(","), seal, F.lit("]"))
@@ -47,7 +47,9 @@ def integer_member(document: ColumnOrName, path: str) -> Column:
 def decimal_member(document: ColumnOrName, path: str, decimal_type: str) -> Column:
     """The member if it is a number, quoted or not, that fits `decimal_type` once rounded."""
     text = text_member(document, path)
-    return F.when(text.rlike(_NUMBER), text.try_cast(decimal_type))
+    # Rounding a number with a huge exponent could occupy a task for hours, so size comes first.
+    size = F.abs(F.when(text.rlike(_NUMBER), text).try_cast("double"))
+    return F.when(size < 1e-39, "0").when(size < 1e38, text).try_cast(decimal_type)
 
 
 def utc_member(document: ColumnOrName, path: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanloom.domain import OPEN_APPLICATION_STATUSES
 from loanloom.functions.text import normalized
-from loanloom.operators.joins import flag_known, stack
+from loanloom.operators.joins import flag_known, lookup, stack
 from loanloom.operators.rules import all_broken, at_least, one_of, positive
 from loanloom.quality.validation import PRINCIPAL, RATE, ROLE, SCORE, TERM
 
@@ -96,3 +96,25 @@ def shared_values(rows: DataFrame, column: str) -> DataFrame:
         )
     )
     return holders.where("record_count > 1").select(F.lit(column).alias("key_name"), "*")
+
+
+def currency_problems(wallets: DataFrame, ref_entries: DataFrame) -> DataFrame:
+    """Wallets whose currency is missing or unlisted, or is that of their owner's earlier wallet."""
+    coded = wallets.withColumn("code", F.lower("currency"))
+    listed = ref_entries.where("ref_type = 'currency'").select(F.lower("code"))
+    age = F.struct(F.isnull("created_at"), "created_at", "id")
+    firsts = coded.groupBy("user_id", "code").agg(F.min_by("id", age).alias("first_id"))
+    problems = """array(if(code IS NULL, 'missing_currency', NULL),
+                        if(code IS NOT NULL AND NOT is_listed, 'unsupported_currency', NULL),
+                        if(id != first_id, 'duplicate_currency', NULL))"""
+    return (
+        lookup(flag_known(coded, "code", listed, "is_listed"), firsts, "user_id", "code")
+        .selectExpr("*", f"explode(array_compact({problems})) AS problem")
+        .selectExpr(
+            "id AS wallet_id",
+            "problem",
+            "user_id",
+            "currency",
+            "if(problem = 'duplicate_currency', first_id, NULL) AS first_wallet_id",
+        )
+    )

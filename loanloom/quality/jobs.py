@@ -47,6 +47,12 @@ def unique_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def wallet_currency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find wallets whose currency is not listed, and users' second wallets in one currency."""
+    source = Extracts(spark, data_dir)
+    return constraints.currency_problems(source.read("wallet_account"), source.read("ref_entry"))
+
+
 def referential_integrity(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:

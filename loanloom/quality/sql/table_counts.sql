@@ -11,3 +11,5 @@ UNION ALL SELECT 'audit_log', count(*), count(DISTINCT id) FROM audit_log
 UNION ALL SELECT 'ops_event', count(*), count(DISTINCT event_id) FROM ops_event
 UNION ALL SELECT 'ref_entry', count(*), count(DISTINCT ref_id) FROM ref_entry
 UNION ALL SELECT 'market_rate', count(*), count(DISTINCT rate_id) FROM market_rate
+UNION ALL SELECT 'gateway_entry', count(*), count(DISTINCT id) FROM gateway_entry
+UNION ALL SELECT 'fraud_case', count(*), count(DISTINCT case_id) FROM fraud_case

@@ -16,10 +16,12 @@ from loanloom.operators.joins import flag_known, stack
 from loanloom.operators.rules import Rule
 from loanloom.quality.error_log import log_errors
 from loanloom.session import materialize
-from loanloom.sources.store import TableStore, Write, replace_run
+from loanloom.sources.store import TableStore, Write, replace_partitions, replace_run
 
 ERROR_COUNTS = "error_counts"
 
+_RUN_AND_VERDICT = "concat(run_id, if(error_code IS NULL, '-valid', '-rejected'))"
+
 EMAIL = rules.not_blank("email")
 ROLE = rules.one_of("role", ROLES)
 SCORE = rules.within("credit_score", 300, 850)
@@ -126,10 +128,10 @@ def explain_loans(loans: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def every_error(versions: DataFrame, rejected: DataFrame, entity: Entity) -> DataFrame:
+def every_error(checked: DataFrame, entity: Entity) -> DataFrame:
     """One row per version and broken rule, and one per version that arrived more than once."""
-    broken = rules.all_broken(rejected, entity.rules, "id", "updated_at").distinct()
-    copies = versions.groupBy("id", "updated_at").count().where("count > 1")
+    broken = rules.all_broken(failed(checked), entity.rules, "id", "updated_at").distinct()
+    copies = checked.groupBy("id", "updated_at").count().where("count > 1")
     duplicates = copies.selectExpr(
         "id",
         "updated_at",
@@ -156,24 +158,29 @@ def sort_out(
 ) -> DataFrame:
     """Store a run's valid rows, rejected rows, errors and error counts; return the errors."""
     users = user_versions.drop("password_hash")
-    versions = {USER: users, LOAN: loan_versions}
-    writes = []
-    for entity, checked in ((USER, check_users(users)), (LOAN, check_loans(loan_versions, users))):
-        writes.append(replace_run(f"valid_{entity.table}", passed(checked), run_id))
-        writes.append(replace_run(f"rejected_{entity.table}", failed(checked), run_id))
-    written = {write.table: write for write in store.write_ahead(*writes)}
-    found = [
-        every_error(rows, written[f"rejected_{entity.table}"].rows, entity)
-        for entity, rows in versions.items()
-    ]
+    checked = {USER: check_users(users), LOAN: check_loans(loan_versions, users)}
+    written = store.write_ahead(*[_by_verdict(*each, run_id) for each in checked.items()])
+    found = [every_error(write.rows, entity) for entity, write in zip(checked, written)]
     errors = materialize(stack(*found))
     counts = errors.groupBy("source_table", "error_type").agg(
         F.sum("occurrences").alias("occurrences")
     )
-    store.commit(*written.values(), replace_run(ERROR_COUNTS, counts, run_id), _log(errors, run_id))
+    store.commit(*written, replace_run(ERROR_COUNTS, counts, run_id), _log(errors, run_id))
     return errors.drop("value")
 
 
+def sorted_rows(store: TableStore, entity: Entity, run_id: int, is_valid: bool) -> DataFrame:
+    """The valid or the rejected rows that `sort_out` stored for a run; each have a partition."""
+    partition = f"{run_id}-{'valid' if is_valid else 'rejected'}"
+    return store.read(f"checked_{entity.table}", [partition])
+
+
+def _by_verdict(entity: Entity, checked: DataFrame, run_id: int) -> Write:
+    rows = checked.selectExpr(f"{run_id:d} AS run_id", "*")
+    both = f"{run_id}-valid", f"{run_id}-rejected"
+    return replace_partitions(f"checked_{entity.table}", rows, _RUN_AND_VERDICT, both)
+
+
 def _log(errors: DataFrame, run_id: int) -> Write:
     findings = errors.withColumns(
         {

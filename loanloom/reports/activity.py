@@ -14,10 +14,10 @@ from loanloom.sources.payments import posted_repayments
 
 
 def admin_overview(
-    users: DataFrame, loans: DataFrame, applications: DataFrame, payments: DataFrame, as_of: date
+    users: DataFrame, loans: DataFrame, applications: DataFrame, payments: DataFrame, month: date
 ) -> DataFrame:
-    """Users, open work, volume, the revenue of the month of `as_of` and the default rate."""
-    earning = earning_payments(payments, loans, start=as_of.replace(day=1))
+    """Users, open work, volume, the revenue from the start of `month` on and the default rate."""
+    earning = earning_payments(payments, loans, start=month.replace(day=1))
     return side_by_side(
         users.selectExpr("count(*) AS total_users"),
         applications.selectExpr("count_if(status = 'pending') AS pending_applications"),

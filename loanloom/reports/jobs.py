@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.domain import BUSINESS_DATE, HISTORY_START
-from loanloom.functions.dates import ONE_DAY
+from loanloom.domain import BUSINESS_DATE, CALENDAR_END, HISTORY_START
+from loanloom.functions.dates import ONE_DAY, time_literal
 from loanloom.operators.joins import where_given
 from loanloom.quality.validation import valid_loans
 from loanloom.reports import activity, listings, portfolio, revenue, volumes
@@ -36,13 +36,17 @@ def lender_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.lender_results(source.loans(), source.read("payment"))
 
 
-def admin_dashboard(
-    spark: SparkSession, data_dir: str, *, as_of: date = BUSINESS_DATE
-) -> DataFrame:
-    """Give the platform's users, open work, volume, this month's revenue and default rate."""
+def admin_dashboard(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
+    """Give the platform's users, open work, volume, this month's revenue and default rate.
+
+    With `as_of`, the revenue is that of its month up to the end of that day.
+    """
     source = Extracts(spark, data_dir)
     applications, payments = source.read("loan_application"), source.read("payment")
-    return activity.admin_overview(source.users(), source.loans(), applications, payments, as_of)
+    if as_of is not None:
+        payments = payments.where(payments.created_at < time_literal(as_of + ONE_DAY))
+    month = as_of or BUSINESS_DATE
+    return activity.admin_overview(source.users(), source.loans(), applications, payments, month)
 
 
 def platform_metrics(
@@ -97,11 +101,15 @@ def monthly_volume(
     data_dir: str,
     *,
     warehouse_dir: str | None = None,
+    first: date = HISTORY_START,
+    last: date = CALENDAR_END,
     year: int | None = None,
     newest: int | None = None,
 ) -> DataFrame:
-    """Report originations and volume per calendar month."""
-    return volumes.by_month(_facts(Extracts(spark, data_dir), warehouse_dir), year, newest)
+    """Report originations and volume per month, from `first` to `last` or in any one `year`."""
+    if year is not None:
+        first, last = date(year, 1, 1), date(year, 12, 31)
+    return volumes.by_month(_facts(Extracts(spark, data_dir), warehouse_dir), first, last, newest)
 
 
 def volume_by_category_tier(

@@ -31,15 +31,14 @@ def by_status(facts: DataFrame) -> DataFrame:
     return named.select("status_name", *totals.columns[1:])
 
 
-def by_month(facts: DataFrame, year: int | None = None, newest: int | None = None) -> DataFrame:
-    """Originations per month of the calendar, of one `year` or the `newest` so many if given."""
-    if year is not None:
-        facts = dated_within(facts, date(year, 1, 1), date(year, 12, 31))
+def by_month(facts: DataFrame, first: date, last: date, newest: int | None = None) -> DataFrame:
+    """Originations per month from `first` to `last`, or only in the `newest` so many months."""
+    facts = dated_within(facts, first, last)
     days = facts.groupBy("date_key").agg(
         F.count("*").alias("loans"), F.sum("principal_amount").alias("principal")
     )
     months = (
-        days.join(date_members(facts.sparkSession), "date_key")
+        days.join(date_members(facts.sparkSession, first, last), "date_key")
         .groupBy("year", "month", "month_name")
         .agg(F.sum("loans").alias("originations"), money_sum("principal").alias("volume"))
     )

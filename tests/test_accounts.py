@@ -50,13 +50,13 @@ def test_a_purge_removes_every_version_and_spares_borrowers(spark, extracts, sto
         ],
     )
     jobs.user_purge_cascade(spark, folder, store_dir=store.root)
-    assert tuples(stored("app_user"), "id", "role") == [(1, "BORROWER")]
+    assert tuples(stored("purged_app_user"), "id", "role") == [(1, "BORROWER")]
     assert tuples(stored(closure.RESTRICTED_USERS)) == [(1,)]
-    assert tuples(stored("wallet_account"), "id") == [(10,)]
-    assert tuples(stored("transaction_ledger"), "id") == [(1,)]
-    assert tuples(stored("loan"), "lender_id") == [(None,), (1,)]
-    assert tuples(stored("loan_application"), "reviewed_by") == [(None,)]
-    assert tuples(stored("audit_log"), "user_id") == [(None,), (1,)]
+    assert tuples(stored("purged_wallet_account"), "id") == [(10,)]
+    assert tuples(stored("purged_transaction_ledger"), "id") == [(1,)]
+    assert tuples(stored("purged_loan"), "lender_id") == [(None,), (1,)]
+    assert tuples(stored("purged_loan_application"), "reviewed_by") == [(None,)]
+    assert tuples(stored("purged_audit_log"), "user_id") == [(None,), (1,)]
 
 
 def test_derived_audit_entries_keep_null_members_and_are_stored_once(spark, extracts, store):

@@ -1,5 +1,6 @@
 """Every job, compared value by value with its DuckDB statement on three sets of tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -11,6 +12,9 @@ from tests.helpers import assert_matches_sql, write_extracts
 
 JOBS = catalog.jobs()
 
+# Plan nodes that pair all rows with all, or call Python row by row.
+UNSCALABLE = "CartesianProduct|NestedLoop|BatchEvalPython"
+
 # Generated keys, of which SQL can say nothing but that they must be unique.
 GENERATED_KEYS = {
     "etl_full_run": "transaction_key",
@@ -37,6 +41,7 @@ def comparisons(request, spark, tmp_path_factory):
         result, sql = job(spark, folder), catalog.expected_sql(job)
         rows = result.count() if sql is None else assert_matches_sql(result, sql, folder)
         assert rows > 0 or request.param == "empty"
+        assert not re.search(UNSCALABLE, result._jdf.queryExecution().executedPlan().toString())
         if rows and (key := GENERATED_KEYS.get(job.__name__)):
             given, distinct = result.selectExpr(f"count({key})", f"count(DISTINCT {key})").first()
             assert given == distinct > 0
@@ -66,7 +71,9 @@ def test_the_comparison_notices_a_difference(spark, sample_dir):
 def test_jobs_without_sql_are_those_checked_by_brute_force():
     assert {name for name, job in JOBS.items() if catalog.expected_sql(job) is None} == {
         "amortization_schedule",
+        "gateway_misuse_scores",
         "loan_realized_yield",
+        "offer_schedules",
         "suspicious_wallet_scores",
         "transfer_settlement",
     }

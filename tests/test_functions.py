@@ -75,7 +75,7 @@ def test_contact_details(check):
 
 def test_only_one_complete_object_parses(check):
     # The broken texts are made up for the test.
-    good = ['{"a": 1}', " {}\n", '{"a": {"b": [1, "}"]}}']
+    good = ['{"a": 1}', " {}\n", '{"a": {"b": [1, "}"]}}', '{"a": 1, "a": 2}']
     trailing = ['{"a": 1} x', '{"a": 1}{}', '{"a": 1},2', '{"a": 1}]']
     other = ['{"a": 1', "{'a': 1}", '{"a": NaN}', '[{"a": 1}]', "null", "7", "", None]
     cases = dict.fromkeys(good, True) | dict.fromkeys(trailing + other, False)
@@ -94,8 +94,9 @@ def test_integer_members(check):
 
 def test_decimal_members(check):
     rejected = dict.fromkeys(["9999999999999.995", "1e400", '"1,000"', '"NaN"', "true", "{}"])
-    rejected['"1e-999999999"'] = None
+    rejected['"1e999999999"'] = None
     cases = {"1.005": Decimal("1.01"), '"-2.5"': Decimal("-2.5"), "1e2": Decimal(100)} | rejected
+    cases |= {'"1e-999999999"': Decimal(0), '"5e00001"': Decimal(50)}
     check("string", documents.decimal_member(_with_member(), "$.m", money.MONEY), cases)
 
 

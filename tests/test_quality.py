@@ -1,9 +1,10 @@
 import json
 
-from loanloom.quality import integrity, jobs
+from loanloom.quality import integrity, jobs, validation
 from loanloom.quality.error_log import ERROR_LOG
 from loanloom.sources.jobs import COMPACT_LOANS, loan_extract_dedupe, payment_fx_asof
 from loanloom.sources.lookups import product_categories
+from loanloom.sources.store import TableStore
 from tests.helpers import frame, mapping, tuples
 
 
@@ -19,9 +20,11 @@ def test_every_broken_rule_is_listed_and_no_row_is_lost(spark, extracts, store,
         (8, "borrower_id", "INVALID_FK"),
         (8, "status", "INVALID_ENUM"),
     ]
-    assert tuples(stored("valid_app_user"), "id") == [(1,), (1,)]
-    assert tuples(stored("rejected_app_user"), "id") == [(2,)]
-    assert stored("valid_loan").count() == stored("rejected_loan").count() == 1
+    assert [
+        tuples(validation.sorted_rows(TableStore(spark, store.root), entity, 1, is_valid), "id")
+        for entity in (validation.USER, validation.LOAN)
+        for is_valid in (True, False)
+    ] == [[(1,), (1,)], [(2,)], [(7,)], [(8,)]]
     assert stored("error_counts").count() == 5
     logged = mapping(stored(ERROR_LOG), "error_code", "struct(severity, error_data)")
     assert logged["DUPLICATE"].severity == "WARNING"
