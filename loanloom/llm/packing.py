@@ -40,9 +40,10 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFr
     Returns `doc_id`, `piece`, `start`, `length` and `ids`. Every row counts, also one with a null
     or repeated `doc_id`. A null or empty text is one piece that holds the end id.
     """
+    encode = vocabulary.batch_encoder(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in vocabulary.encode_batches(batches):
+        for batch in encode(batches):
             data, offsets = buffers.flat_bytes(batch["ids"])
             offsets //= ID_TYPE.itemsize
             counts = -(-np.diff(offsets) // capacity)

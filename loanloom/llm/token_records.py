@@ -56,10 +56,10 @@ def write_records(
     """
     records_uri = shards.qualified(docs.sparkSession, f"{folder}/records")
     id_bytes = 2 if vocabulary.largest_id() < 1 << 16 else 4
+    encode = vocabulary.batch_encoder(docs.sparkSession)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = vocabulary.encode_batches(batches)
-        rows = chain.from_iterable(batch.to_pylist() for batch in encoded)
+        rows = chain.from_iterable(batch.to_pylist() for batch in encode(batches))
         for number, first in zip(count(), rows):
             name = shards.new_name(number, ".records")
             yield _write_file(records_uri, name, chain([first], rows), id_bytes, file_bytes)

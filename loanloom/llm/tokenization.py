@@ -5,7 +5,7 @@ Spark moves that far more cheaply than an array, and `numpy.frombuffer(ids, "<u4
 """
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -13,11 +13,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from loanloom.llm import buffers
 
+Batches = Iterator[pa.RecordBatch]
+
 ID_TYPE = np.dtype("<u4")
 
 _BATCH_BYTES = 4 << 20
@@ -42,7 +44,7 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's definition, which travels with the tasks, and the id that ends a document.
+    """A tokenizer's definition and the id that ends a document.
 
     The names of special tokens are ordinary text, so no document can smuggle in a control id.
     """
@@ -59,19 +61,30 @@ class Vocabulary:
         """The largest id that a document can hold."""
         return max(self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
 
-    def encode_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn one task's batches of `doc_id` and `text` into batches of `doc_id` and `ids`."""
-        encoder, end = None, np.array(self.end_id, ID_TYPE).tobytes()
-        for batch in buffers.small_batches(batches, _BATCH_BYTES):
-            encoder = encoder or _Encoder(self.definition)
-            ids = pc.binary_join_element_wise(encoder.encode(batch["text"]), end, b"")
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+    def batch_encoder(self, spark: SparkSession) -> Callable[[Batches], Batches]:
+        """A function for tasks that turns `doc_id` and `text` into `doc_id` and `ids`.
+
+        A worker holds a broadcast from task to task, so the encoder that it keeps there, with the
+        words it has met, serves all its tasks of a stage.
+        """
+        shared = spark.sparkContext.broadcast({"definition": self.definition})
+        end = np.array(self.end_id, ID_TYPE).tobytes()
+
+        def encode_batches(batches: Batches) -> Batches:
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = _Encoder(shared.value["definition"])
+            for batch in buffers.small_batches(batches, _BATCH_BYTES):
+                ids = shared.value["encoder"].encode(batch["text"])
+                ids = pc.binary_join_element_wise(ids, end, b"")
+                yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+
+        return encode_batches
 
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`doc_id` and `ids` of every row. A null or empty text gives the end id alone."""
     texts = docs.selectExpr("bigint(doc_id)", "text")
-    return texts.mapInArrow(vocabulary.encode_batches, "doc_id bigint, ids binary")
+    return texts.mapInArrow(vocabulary.batch_encoder(docs.sparkSession), "doc_id bigint, ids binary")
 
 
 class _Encoder:
@@ -82,13 +95,19 @@ class _Encoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core, and each further thread would keep a cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()
         probe = pa.array([_PROBE])
-        self.encode = self._by_word if self._by_word(probe) == self._whole(probe) else self._whole
+        self.is_wordwise = self._by_word(probe) == self._whole(probe)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text."""
+        return self._by_word(texts) if self.is_wordwise else self._whole(texts)
 
     def _forget(self) -> None:
         self._words = self._ids = pa.array([], pa.binary())
@@ -113,8 +132,8 @@ class _Encoder:
         places = buffers.places_in(self._words, words)
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, words.take(new)])
         self._ids = pa.concat_arrays([self._ids, self._whole(words.take(new))])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
         return buffers.join_parts(self._ids, places[indices], firsts)
 
 
