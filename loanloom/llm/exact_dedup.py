@@ -39,7 +39,7 @@ def find_copies(
     the text that stays; the job fails rather than drop a document on a hash collision.
 
     A null text is the empty text. Rows without a `doc_id` are left out. Rows that repeat both id
-    and text are one document; different texts under one id are different documents.
+    and text each count and share one verdict; different texts under one id are judged apart.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
@@ -53,8 +53,9 @@ def find_copies(
         stride *= fan_in
         runs = _merge_level(runs, stride)
 
-    groups = runs.select(F.inline("run")).toDF("digest", "keeper", "group_size")
-    members = stored(lookup(digests.select("digest", "member").distinct(), groups, "digest"))
+    # The outer form keeps Spark from testing each run for emptiness, which would merge it again.
+    groups = runs.select(F.inline_outer("run")).toDF("digest", "keeper", "group_size")
+    members = stored(lookup(digests.drop("holder"), groups, "digest"))
     _verify_copies(texts, normal_text, members.where("group_size > 1"))
     return members.select(
         "member.doc_id",
@@ -87,9 +88,7 @@ def _leaf_runs(digests: DataFrame, ranges: int) -> DataFrame:
     """One sorted run for each partition and range, with a partition's own copies collapsed."""
     prefix = F.conv(F.hex(F.substring("digest", 1, 6)), 16, 10).cast("bigint")
     return (
-        digests.groupBy("digest", "member")
-        .agg(F.min("holder").alias("holder"))
-        .groupBy("holder", "digest")
+        digests.groupBy("holder", "digest")
         .agg(F.min("member").alias("least"), F.count("*").alias("copies"))
         .groupBy(F.floor(prefix * (ranges / 2**48)).alias("range"), "holder")
         .agg(F.sort_array(F.collect_list(F.struct("digest", "least", "copies"))).alias("run"))
@@ -127,7 +126,7 @@ def _verify_copies(texts: DataFrame, normal_text: Column, members: DataFrame) ->
     links = members.selectExpr(
         "member.doc_id", "member.variant", "keeper.doc_id AS keep_id", "keeper.variant AS original"
     )
-    linked = texts.join(stored_for_lookup(links), ["doc_id", "variant"])
+    linked = texts.join(stored_for_lookup(links.distinct()), ["doc_id", "variant"])
     is_keeper = F.expr("doc_id = keep_id AND variant = original")
     with stored_briefly(linked.withColumn("text", normal_text)) as rows:
         originals = rows.where(is_keeper).selectExpr("keep_id", "original", "text AS kept_text")

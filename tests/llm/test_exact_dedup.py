@@ -48,8 +48,7 @@ def test_repeated_clashing_extreme_and_missing_ids(spark):
     assert tuples(find_copies(docs, keep="largest"), *VERDICT) == [
         (low, 1, 2, False),
         (0, high, 2, False),
-        (1, 1, 1, True),
-        (1, 1, 2, True),
+        *[(1, 1, 2, True)] * 3,
         (high, high, 2, True),
     ]
     kept = drop_copies(docs)
