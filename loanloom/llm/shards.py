@@ -4,6 +4,7 @@ Every attempt at a task writes under names of its own and reports them as rows.
 rows of one attempt only, so the files of a lost or speculative attempt are never listed or read.
 """
 
+import re
 import uuid
 
 import pyarrow as pa
@@ -27,14 +28,14 @@ def new_name(number: int, suffix: str) -> str:
 
 def create(folder_uri: str, name: str) -> pa.NativeFile:
     """Open a new file for writing."""
-    file_system, folder = fs.FileSystem.from_uri(folder_uri)
+    file_system, folder = _locate(folder_uri)
     file_system.create_dir(folder)
     return file_system.open_output_stream(f"{folder}/{name}", None, buffer_size=1 << 20)
 
 
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
-    file_system, path = fs.FileSystem.from_uri(uri)
+    file_system, path = _locate(uri)
     return file_system.open_input_file(path)
 
 
@@ -42,3 +43,8 @@ def spread(work: DataFrame, *keys: str) -> DataFrame:
     """Deal out rows that each stand for much work, which Spark would take for one small task."""
     partitions = int(work.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return work.repartition(partitions, *keys)
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow knows S3 under a shorter name than Hadoop does."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
