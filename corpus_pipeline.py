@@ -5,12 +5,14 @@ last return the columns that they were given. What each stage does with null tex
 ids and ties is stated at its operator.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.llm import exact_dedup, jobs, language_id, packing, simhash, substring_dedup
 from loanloom.llm.corpus import unused_name
-from loanloom.llm.scratch import stored
+from loanloom.llm.scratch import stored, stored_briefly
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,6 +68,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`; each reads the Parquet that the one before it wrote."""
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *filters, last = (stage for _, stage in STAGES)
+    with ExitStack() as latest_table:
+        for stage in filters:
+            with latest_table.pop_all():
+                docs = latest_table.enter_context(stored_briefly(stage(spark, docs, sf_dir)))
+        return stored(last(spark, docs, sf_dir))
