@@ -34,6 +34,8 @@ BLOCK_QUERIES = 4096
 CERTAINTY = 2.0
 
 _ROTATION_STEPS = 20
+# Very long vectors get fewer rows a shard, so that their doubles stay within 128 MB.
+_SHARD_COMPONENTS = 1 << 24
 _HITS = "query_id bigint, vec_id bigint, score double"
 
 
@@ -103,6 +105,7 @@ def nearest_neighbours(
     """
     coder, dimension = index.coder, len(index.coder.directions)
     queries = _usable(queries).where(F.size("embedding") == dimension)
+    shard_rows = min(shard_rows, _SHARD_COMPONENTS // dimension + 1)
     shards, blocks = index.size // shard_rows + 1, queries.count() // block_queries + 1
 
     def search_tile(rows: pa.Table, asked: pa.Table) -> pa.Table:
