@@ -87,18 +87,15 @@ def find_near_copies(
     """The `fingerprints`, each with its `component_id`: the least `doc_id` that links lead to.
 
     Texts without words share the fingerprint 0 and link like any others. Rows without a `doc_id`
-    are left out, and repeated rows each get their row.
+    are left out. Rows that share one each get their row, and may join their texts' groups.
     """
     prints = stored(fingerprints(docs, shingle_words))
-    points = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(near_pairs(points, max_distance, segment_bits))
-    classes = stored(
-        points.join(roots.toDF("fingerprint", "root"), "fingerprint", "left").withColumn(
-            "root", F.coalesce("root", "fingerprint")
-        )
-    )
-    least = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = lookup(classes, least, "root").select("fingerprint", "component_id")
+    points = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    links = near_pairs(points, max_distance, segment_bits)
+    for end in ("a", "b"):
+        links = links.join(points.toDF(end, f"node_{end}"), end).drop(end)
+    components = points.join(connected_components(links), "node", "left")
+    components = components.selectExpr("fingerprint", "nvl(component, node) AS component_id")
     return lookup(prints, components, "fingerprint")
 
 
