@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.corpus import identified, keep_only, lower_ascii, text_or_empty, text_variant
-from loanloom.llm.scratch import stored, stored_briefly, stored_for_lookup
+from loanloom.llm.scratch import for_lookup, stored, stored_briefly
 from loanloom.operators.joins import lookup
 
 Keep = Literal["smallest", "largest"]
@@ -126,7 +126,7 @@ def _verify_copies(texts: DataFrame, normal_text: Column, members: DataFrame) ->
     links = members.selectExpr(
         "member.doc_id", "member.variant", "keeper.doc_id AS keep_id", "keeper.variant AS original"
     )
-    linked = texts.join(stored_for_lookup(links.distinct()), ["doc_id", "variant"])
+    linked = texts.join(for_lookup(links.distinct()), ["doc_id", "variant"])
     is_keeper = F.expr("doc_id = keep_id AND variant = original")
     with stored_briefly(linked.withColumn("text", normal_text)) as rows:
         originals = rows.where(is_keeper).selectExpr("keep_id", "original", "text AS kept_text")

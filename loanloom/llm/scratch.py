@@ -32,13 +32,12 @@ def stored(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession, 'corpus')}/rows")
 
 
-def stored_for_lookup(narrow_rows: DataFrame) -> DataFrame:
-    """Store rows of fixed width, and mark them for broadcast if a count shows that they are few.
+def for_lookup(narrow_rows: DataFrame) -> DataFrame:
+    """Mark stored rows of fixed width for broadcast, if a count shows that they are few.
 
     Texts that are joined to them then need no shuffle. Many rows are joined by shuffle as usual.
     """
-    table = stored(narrow_rows)
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+    return F.broadcast(narrow_rows) if narrow_rows.count() <= MAX_BROADCAST_ROWS else narrow_rows
 
 
 @contextmanager

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from loanloom.llm import buffers
 from loanloom.llm.corpus import bounded_sample
 from loanloom.llm.factorization import Machine, fit_machine
-from loanloom.llm.scratch import stored, stored_for_lookup
+from loanloom.llm.scratch import for_lookup, stored
 from loanloom.llm.words import Words, split_terms
 from loanloom.operators.joins import lookup
 
@@ -65,9 +65,9 @@ def fit_toxicity(
     any labelled document, the model scores every text below the threshold.
     """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id")
-    known = stored_for_lookup(known.agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
+    known = for_lookup(stored(known.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))))
     texts = docs.selectExpr("bigint(doc_id)", "text")
-    known = stored_for_lookup(_without_copies(texts.join(known, "doc_id")))
+    known = for_lookup(stored(_without_copies(texts.join(known, "doc_id"))))
     terms, evidence = _choose_terms(texts.join(known, "doc_id"), max_terms)
     sampled = F.broadcast(bounded_sample(known, "doc_id", sample_documents))
 

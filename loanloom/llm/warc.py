@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from loanloom.llm import shards, warc_format
 from loanloom.llm.buffers import batches_of
-from loanloom.llm.scratch import stored, stored_for_lookup, write_table
+from loanloom.llm.scratch import for_lookup, stored, write_table
 from loanloom.operators.joins import lookup
 
 FILE_BYTES = 1 << 30
@@ -142,7 +142,7 @@ def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
     digests = stored(rows.where(F.octet_length("payload") >= min_bytes).select("page_id", "digest"))
     originals = digests.groupBy("digest").agg(F.min("page_id").alias("original"))
     revisits = lookup(digests, originals, "digest").where("page_id > original")
-    return stored_for_lookup(revisits.distinct())
+    return for_lookup(stored(revisits.distinct()))
 
 
 def _reachable_stretches(files: DataFrame, range_bytes: int) -> DataFrame:
