@@ -2,8 +2,8 @@
 
 Vectors become binary codes through rotations learned by iterative quantization (Gong and Lazebnik,
 2011). A code is split into m substrings, each with a hash table of its own. Two codes that differ
-in fewer than m * (s + 1) bits have a substring that differs in at most s, so probing all tables up
-to s flipped bits retrieves every code within that radius. Those are reranked on their floats.
+in at most r bits have a substring that differs in at most r / m, so probing the tables with so many
+flipped bits retrieves every code within that radius. Those are reranked on their floats.
 
 Each query widens its radius until a vector nearer than its k-th best would almost surely have been
 retrieved. Queries with close neighbours stop after a few probes; without any, probing comes close
@@ -11,7 +11,7 @@ to a scan of the codes. The index is cut into shards and the queries into blocks
 the id, so a task's memory is fixed and equal vectors are spread evenly.
 """
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -137,34 +137,54 @@ def nearest_neighbours(
 
 
 class SubstringTables:
-    """One hash table for each substring of some codes, all laid out in one pair of arrays."""
+    """One hash table for each of the m substrings of some codes, laid out in one pair of arrays.
+
+    Step t of a search probes table t mod m with every way to flip t div m bits. A code that the
+    steps up to r have all missed differs in more than r bits, by the pigeonhole principle.
+    """
 
     def __init__(self, codes: np.ndarray, substring_bits: int):
-        self._codes = codes
-        self._table_starts = np.arange(codes.shape[1]) << substring_bits
+        self.codes, tables = codes, codes.shape[1]
+        self.bits = tables * substring_bits
+        self._table_starts = np.arange(tables) << substring_bits
         buckets = (codes + self._table_starts).ravel()
-        self._rows = (np.argsort(buckets, kind="stable") // codes.shape[1]).astype(np.int32)
-        self._sizes = np.bincount(buckets, minlength=codes.shape[1] << substring_bits)
+        self._rows = np.argsort(buckets, kind="stable") // tables
+        self._sizes = np.bincount(buckets, minlength=tables << substring_bits)
         self._starts = buffers.offsets_of(self._sizes)
-        masks = np.arange(1 << substring_bits)
-        self._flips = [masks[np.bitwise_count(masks) == bits] for bits in range(substring_bits + 1)]
-
-    def probe(self, code: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Ever wider Hamming radii, each with the rows within it that no earlier one has given."""
-        is_seen = np.zeros(len(self._codes), bool)
-        waiting = distances = np.zeros(0, np.int64)
-        for flipped, flips in enumerate(self._flips):
-            buckets = ((code[:, None] ^ flips) + self._table_starts[:, None]).ravel()
-            met = self._rows[buffers.ranges(self._starts[buckets], self._sizes[buckets])]
-            was_seen = is_seen.copy()
-            is_seen[met] = True
-            new = np.flatnonzero(is_seen != was_seen)
-            waiting = np.append(waiting, new)
-            differing = np.bitwise_count(self._codes[new] ^ code).sum(axis=1, dtype=np.int64)
-            distances = np.append(distances, differing)
-            radius = len(code) * (flipped + 1) - 1
-            yield radius, waiting[distances <= radius]
-            waiting, distances = waiting[distances > radius], distances[distances > radius]
+
+        table, flips = np.divmod(np.arange(tables << substring_bits), 1 << substring_bits)
+        steps = np.bitwise_count(flips).astype(np.int64) * tables + table
+        in_order = np.argsort(steps, kind="stable")
+        self._probe_tables, self._probe_flips = table[in_order], flips[in_order]
+        self._step_starts = buffers.offsets_of(np.bincount(steps))
+
+    def probe(self, code: np.ndarray, first_step: int, last_step: int) -> np.ndarray:
+        """The rows in the buckets that these steps visit, some of them more than once."""
+        probes = slice(self._step_starts[first_step], self._step_starts[last_step + 1])
+        own_buckets = code + self._table_starts
+        buckets = own_buckets[self._probe_tables[probes]] ^ self._probe_flips[probes]
+        return self._rows[buffers.ranges(self._starts[buckets], self._sizes[buckets])]
+
+
+class HammingBall:
+    """The codes around one code, within a `radius` that can only grow."""
+
+    def __init__(self, tables: SubstringTables, code: np.ndarray):
+        self.radius = -1
+        self._tables, self._code = tables, code
+        self._is_met = np.zeros(len(tables.codes), bool)
+        self._outside = self._distances = np.zeros(0, np.int64)
+
+    def widen(self, radius: int) -> np.ndarray:
+        """All rows within the new radius that lay outside the last one."""
+        was_met = self._is_met.copy()
+        self._is_met[self._tables.probe(self._code, self.radius + 1, radius)] = True
+        met = np.flatnonzero(self._is_met != was_met)
+        differing = np.bitwise_count(self._tables.codes[met] ^ self._code).sum(axis=1, dtype=int)
+        rows, distances = np.append(self._outside, met), np.append(self._distances, differing)
+        self.radius, is_outside = radius, distances > radius
+        self._outside, self._distances = rows[is_outside], distances[is_outside]
+        return rows[~is_outside]
 
 
 class _Shard:
@@ -173,7 +193,6 @@ class _Shard:
     def __init__(self, rows: pa.Table, dimension: int, substring_bits: int):
         codes, _ = buffers.flat_bytes(rows["code"].combine_chunks())
         codes = codes.view(np.uint16).reshape(len(rows), -1)
-        self._bits = codes.shape[1] * substring_bits
         self._tables = SubstringTables(codes, substring_bits)
         self._ids = rows["vec_id"].to_numpy()
         self._vectors = _matrix(rows["embedding"], dimension)
@@ -183,7 +202,10 @@ class _Shard:
         self, query_id: int, vector: np.ndarray, code: np.ndarray, k: int, certainty: float
     ) -> list[dict]:
         ids, scores = np.zeros(0, np.int64), np.zeros(0)
-        for radius, rows in self._tables.probe(code):
+        ball, bits = HammingBall(self._tables, code), self._tables.bits
+        needed = bits
+        while ball.radius < needed:
+            rows = ball.widen(min(ball.radius + len(code), needed))
             if len(rows := rows[self._ids[rows] != query_id]):
                 # Summed row by row, so that equal vectors get equal scores wherever they lie.
                 products = (self._vectors[rows] * vector).sum(axis=1)
@@ -191,9 +213,8 @@ class _Shard:
                 ids, scores = _best(np.append(ids, self._ids[rows]), np.append(scores, cosines), k)
             if len(ids) == k:
                 flip_chance = np.arccos(np.clip(scores[-1], -1, 1)) / np.pi
-                deviation = np.sqrt(self._bits * flip_chance * (1 - flip_chance))
-                if radius >= self._bits * flip_chance + certainty * deviation:
-                    break
+                deviation = np.sqrt(bits * flip_chance * (1 - flip_chance))
+                needed = min(math.ceil(bits * flip_chance + certainty * deviation), bits)
         return [{"query_id": query_id, "vec_id": i, "score": s} for i, s in zip(ids, scores)]
 
 

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from loanloom.llm import jobs
-from loanloom.llm.neighbours import SubstringTables, build_index, nearest_neighbours
+from loanloom.llm.neighbours import HammingBall, SubstringTables, build_index, nearest_neighbours
 from loanloom.session import small_frame
 from tests.helpers import tuples
 from tests.llm.samples import table_rows, with_clashes
@@ -48,8 +48,11 @@ def test_clusters_off_the_origin_over_many_shards_and_blocks(spark):
 def test_probing_retrieves_exactly_the_codes_within_each_radius():
     codes = np.random.default_rng(1).integers(64, size=(3000, 4)).astype(np.uint16)
     distances, retrieved = np.bitwise_count(codes ^ codes[0]).sum(axis=1), []
-    for radius, rows in SubstringTables(codes, substring_bits=6).probe(codes[0]):
-        retrieved += rows.tolist()
+    tables = SubstringTables(codes, substring_bits=6)
+    assert len(tables.probe(codes[0], 0, 3)) < len(codes) / 10
+    ball = HammingBall(tables, codes[0])
+    for radius in [*range(14), 19, 24]:
+        retrieved += ball.widen(radius).tolist()
         assert sorted(retrieved) == np.flatnonzero(distances <= radius).tolist()
     assert len(retrieved) == len(codes)
 
