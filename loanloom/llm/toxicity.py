@@ -39,6 +39,7 @@ _STEPS, _BATCH_ROWS = 1500, 256
 _BIAS_PRECISION, _FACTOR_PRECISION = 0.1, 10.0
 _WEIGHT_PRECISIONS = (100.0, 0.02)
 _SCORED_ROWS = 1024
+_PASSAGE_WORDS = 600
 # One use of a term counts 1 in a text of so many words, and less in a longer one.
 _USUAL_WORDS = 400
 
@@ -73,7 +74,7 @@ def fit_toxicity(
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in buffers.small_batches(batches):
-            features = _features(batch["text"], terms)
+            features = _features(split_terms(batch["text"]), terms)
             yield batch.drop_columns("text").append_column("features", features)
 
     schema = "draw bigint, toxic int, features array<struct<column: int, value: float>>"
@@ -93,23 +94,33 @@ def score_toxicity(
 ) -> DataFrame:
     """`doc_id`, `score` from 0 to 1 and `predicted` for every row, whatever its `doc_id` is.
 
-    A text that is null or empty scores like any other text without a known term.
+    A text is as toxic as its worst passage of a few hundred words, so that length hides nothing.
+    One that is null or empty scores like any other text without a known term.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in buffers.small_batches(batches):
-            features = _features(batch["text"], model.terms)
-            for start in range(0, len(batch), _SCORED_ROWS):
-                rows = slice(start, start + _SCORED_ROWS)
-                matrix = np.float64(_dense(features[rows], len(model.terms)))
-                scores = model.machine.probabilities(matrix)
-                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "score": scores})
+            scores = _worst_passages(split_terms(batch["text"]), model)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
     texts = docs.selectExpr("bigint(doc_id)", "text")
     scores = texts.mapInArrow(score, "doc_id bigint, score double")
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _worst_passages(words: Words, model: ToxicityModel) -> np.ndarray:
+    """The highest score of each text's passages, which are about equally long."""
+    parts = words.counts // _PASSAGE_WORDS + 1
+    rows = np.repeat(np.arange(len(parts)), parts)
+    into_text = buffers.ranges(np.zeros_like(parts), parts) * words.counts[rows] // parts[rows]
+    passages = words._replace(firsts=np.append(words.firsts[rows] + into_text, words.firsts[-1]))
+    features = _features(passages, model.terms)
+    blocks = (features[start : start + _SCORED_ROWS] for start in range(0, len(rows), _SCORED_ROWS))
+    matrices = (np.float64(_dense(block, len(model.terms))) for block in blocks)
+    scores = np.concatenate([model.machine.probabilities(matrix) for matrix in matrices])
+    return np.maximum.reduceat(scores, buffers.offsets_of(parts)[:-1])
+
+
 def _without_copies(labelled: DataFrame) -> DataFrame:
     """`doc_id` and `toxic` of the documents that share no min-hash with an earlier one like it.
 
@@ -174,19 +185,18 @@ def _choose_terms(labelled: DataFrame, max_terms: int) -> tuple[np.ndarray, np.n
     return np.int64([row.term for row in chosen]), np.array([row.evidence for row in chosen])
 
 
-def _features(texts: pa.Array, terms: np.ndarray) -> pa.Array:
+def _features(words: Words, terms: np.ndarray) -> pa.Array:
     """For each text, the `column` and `value` of each of the `terms` that it holds.
 
     The value rises from 0 towards 2 with the count, the more slowly the longer the text is.
     """
-    words = split_terms(texts)
     rows, held, counts = _term_counts(words)
     columns = pc.index_in(held, pa.array(terms))
     is_known = columns.is_valid().to_numpy(zero_copy_only=False)
     rows, counts = rows[is_known], counts[is_known]
     values = 2 * counts / (counts + (1 + words.counts[rows] / _USUAL_WORDS) / 2)
     entries = {"column": columns.drop_null(), "value": np.float32(values)}
-    firsts = np.searchsorted(rows, np.arange(len(texts) + 1))
+    firsts = np.searchsorted(rows, np.arange(len(words.firsts)))
     return buffers.list_array(pa.record_batch(entries).to_struct_array(), firsts)
 
 

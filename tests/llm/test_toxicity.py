@@ -52,7 +52,7 @@ def test_odd_rows_and_odd_labels(spark):
     model = fit_toxicity(docs, labels_of(spark, pairs), sample_documents=150, max_terms=64)
     assert len(model.terms) <= 64
 
-    late = prose(7, 50_000) + " grubby" * 2000
+    late = prose(7, 50_000) + " grubby" * 6
     odd = with_clashes(documents(spark, [*ODD_TEXTS, (-1, late), (None, texts[5])]))
     found = mapping(score_toxicity(odd, model), "doc_id", "predicted")
     assert found == {None: 1, -1: 1} | dict.fromkeys(range(len(ODD_TEXTS)), 0)
