@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from loanloom.llm import shards, warc_format
 from loanloom.llm.buffers import batches_of
-from loanloom.llm.scratch import for_lookup, stored, write_table
+from loanloom.llm.scratch import for_lookup, stored, stored_briefly, write_table
 from loanloom.operators.joins import lookup
 
 FILE_BYTES = 1 << 30
@@ -154,19 +154,28 @@ def _reachable_stretches(files: DataFrame, range_bytes: int) -> DataFrame:
         for batch in batches:
             yield from (_candidates(**each, size=range_bytes) for each in batch.to_pylist())
 
-    candidates = stored(ranges.mapInArrow(scan, "path string, offset bigint, exit bigint"))
-    entries = candidates.select("path", "exit").union(files.select("path", F.lit(0))).distinct()
-    links = stored(
-        candidates.join(entries.toDF("path", "offset"), ["path", "offset"], "left_semi").selectExpr(
-            "*", "exit AS target", "offset = 0 AS is_reached"
-        )
-    )
+    schema = "path string, start bigint, offsets array<bigint>, exits array<bigint>"
+    with stored_briefly(ranges.mapInArrow(scan, schema)) as candidates:
+        links = stored(_links_between_ranges(candidates, range_bytes))
     most_hops = ((files.agg(F.max("size")).first()[0] or 1) - 1) // range_bytes
     for _ in range(most_hops.bit_length()):
         links = stored(_jump(links))
     return links.where("is_reached").select("path", "offset", "exit")
 
 
+def _links_between_ranges(candidates: DataFrame, range_bytes: int) -> DataFrame:
+    """The candidates at which a file starts or some chain enters a range, each with its `exit`."""
+    entries = candidates.selectExpr("path", "explode(array_union(exits, array(0L))) AS offset")
+    return (
+        entries.distinct()
+        .withColumn("start", F.col("offset") - F.col("offset") % range_bytes)
+        .join(candidates, ["path", "start"])
+        .withColumn("exit", F.expr("get(exits, int(array_position(offsets, offset)) - 1)"))
+        .where("exit IS NOT NULL")
+        .selectExpr("path", "offset", "exit", "exit AS target", "offset = 0 AS is_reached")
+    )
+
+
 def _jump(links: DataFrame) -> DataFrame:
     """Mark the targets of reached candidates, then point every candidate at its target's target."""
     marks = links.where("is_reached").selectExpr("path", "target AS offset", "true AS is_marked")
@@ -190,8 +199,8 @@ def _candidates(path: str, start: int, size: int) -> pa.RecordBatch:
     offsets, exits = np.array(pairs, np.int64).reshape(-1, 2).T.copy()
     while (is_inside := np.isin(exits, offsets)).any():
         exits[is_inside] = exits[np.searchsorted(offsets, exits[is_inside])]
-    paths = pa.repeat(path, len(offsets))
-    return pa.record_batch({"path": paths, "offset": offsets, "exit": exits})
+    row = {"path": path, "start": start, "offsets": offsets, "exits": exits}
+    return pa.RecordBatch.from_pylist([row])
 
 
 def _reader(file: pa.NativeFile, start: int, size: int) -> warc_format.ReadAt:
