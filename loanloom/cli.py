@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 from types import NoneType
 from typing import get_args, get_origin
@@ -22,10 +22,29 @@ from loanloom.warehouse import csv_import, facts
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Any failure is raised, so that a scheduler sees a non-zero exit."""
-    options = vars(_parser().parse_args(arguments))
+    execute(_parser(), arguments)
+
+
+def execute(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> None:
+    """Run the command that the arguments choose, in a session with the library's settings."""
+    options = vars(parser.parse_args(arguments))
     options.pop("command")(get_session(), **options)
 
 
+def offer_jobs(parser: argparse.ArgumentParser, jobs: Iterable[catalog.Job]) -> None:
+    """Make each job a command of the parser, with its keyword arguments as options."""
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for job in jobs:
+        summary = inspect.getdoc(job).partition("\n")[0]
+        run = commands.add_parser(job.__name__, help=summary, description=inspect.getdoc(job))
+        run.set_defaults(command=_run, job=job)
+        run.add_argument("data_dir")
+        run.add_argument("--output", help="a new folder for the result; else some rows are shown")
+        for parameter in inspect.signature(job).parameters.values():
+            if parameter.kind is parameter.KEYWORD_ONLY:
+                _add_option(run, parameter)
+
+
 def _load(spark: SparkSession, data_dir: str, store_dir: str, **options) -> None:
     store = TableStore(spark, store_dir)
     run = load_warehouse(Extracts(spark, data_dir), store, **options)
@@ -85,16 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     loans.add_argument("store_dir")
     loans.add_argument("--run-id", type=int, required=True)
 
-    jobs = commands.add_parser("run", help="run a job").add_subparsers(required=True, metavar="JOB")
-    for name, job in catalog.jobs().items():
-        summary = inspect.getdoc(job).partition("\n")[0]
-        run = jobs.add_parser(name, help=summary, description=inspect.getdoc(job))
-        run.set_defaults(command=_run, job=job)
-        run.add_argument("data_dir")
-        run.add_argument("--output", help="a new folder for the result; else some rows are shown")
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY:
-                _add_option(run, parameter)
+    offer_jobs(commands.add_parser("run", help="run a job"), catalog.jobs().values())
 
     follow = commands.add_parser("follow", help="run a stream on the files in STORE_DIR/inbox")
     follow.set_defaults(command=_follow)
