@@ -123,6 +123,20 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+JOBS = (
+    exact_copies,
+    token_record_round_trip,
+    sentence_piece_ids,
+    document_languages,
+    toxicity_scores,
+    repeated_passages,
+    similar_embeddings,
+    web_archive_round_trip,
+    packed_sequences,
+    near_copies,
+)
+
+
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Documents as pieces that fit a training sequence, with their `ids` and their checksum."""
     vocabulary = Vocabulary.load(vocabulary_file("word_bpe_49k.json", tokenizer_dir), end_id=0)

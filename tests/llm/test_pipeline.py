@@ -4,25 +4,13 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from loanloom.llm import jobs
+from loanloom.llm.__main__ import main
 from loanloom.llm.scratch import stored
 from loanloom.session import small_frame
 from tests.helpers import mapping, tuples
 from tests.llm.samples import library_ids, prose, with_clashes
 
 OTHER_SYLLABLES = "zch urg ebb yff och dwi pff gh"
-JOBS = [
-    jobs.exact_copies,
-    jobs.token_record_round_trip,
-    jobs.sentence_piece_ids,
-    jobs.document_languages,
-    jobs.toxicity_scores,
-    jobs.repeated_passages,
-    jobs.similar_embeddings,
-    jobs.web_archive_round_trip,
-    jobs.packed_sequences,
-    jobs.near_copies,
-    corpus_pipeline.run,
-]
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +66,12 @@ def test_the_whole_run_fills_its_sequences(spark, data_root):
     assert 170 < documents < 200 and tokens / (sequences * jobs.SEQUENCE_TOKENS) > 0.97
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", [*jobs.JOBS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
+
+
+def test_a_job_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    output = str(tmp_path / "found")
+    main(["similar_embeddings", sample_dir, "--every", "400", "--count", "1", "--output", output])
+    assert tuples(spark.read.parquet(output), "query_id", "rank") == [(0, 1), (400, 1)]
