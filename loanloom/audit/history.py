@@ -33,7 +33,7 @@ def search(
 def balance_changes(entries: DataFrame) -> DataFrame:
     """Wallet and loan entries with the balances in their JSON; broken JSON gives nulls."""
     documents = entries.withColumns(
-        {"old": parse_object("old_values"), "new": parse_object("new_values")}
+        {side: parse_object(entries.sparkSession, f"{side}_values") for side in ("old", "new")}
     )
     balances = {
         f"{side}_balance": F.when(
@@ -97,7 +97,7 @@ def action_summary(log: DataFrame, recent_from: date) -> DataFrame:
 def ratings(log: DataFrame, user_id: int | None = None) -> DataFrame:
     """The well-formed star ratings, of one user if given, numbered per user from the newest."""
     submitted = where_given(log, action="rating_submitted", user_id=user_id)
-    parsed = submitted.withColumn("form", parse_object("new_values")).select(
+    parsed = submitted.withColumn("form", parse_object(log.sparkSession, "new_values")).select(
         F.col("id").alias("rating_id"),
         F.col("user_id").alias("reviewer_id"),
         integer_member("form", "$.rating").try_cast("int").alias("rating"),

@@ -17,14 +17,14 @@ _ZONED_TIME = _CLOCK_TIME + r"(Z|[+-]\d\d(:?\d\d)?)\z"
 _PLAIN_TIME = _CLOCK_TIME + r"\z|\A\d{4}-\d\d-\d\d\z"
 
 
-def parse_object(text: ColumnOrName) -> Column:
+def parse_object(spark: SparkSession, text: ColumnOrName) -> Column:
     """The text as a variant if it is exactly one complete JSON object, else null.
 
-    Of members that share a name the last counts, which this allows for the session's variants.
+    Of members that share a name the last counts; the session is set to allow that from now on.
     Spark's parsers stop after the first value and ignore whatever follows it. The text is therefore
     also skimmed as the head of a list, which must go on with the text's own hash.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     source = as_column(text)
     seal = F.xxhash64(source).cast("string")
     sealed = F.concat(F.lit("["), source, F.lit(","), seal, F.lit("]"))

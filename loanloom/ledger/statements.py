@@ -3,11 +3,12 @@
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.domain import BASE_CURRENCY
 from loanloom.functions.money import TOTAL, money_sum
+from loanloom.operators import running
 from loanloom.operators.joins import lookup, where_given, where_within
 from loanloom.operators.versions import once
 
@@ -51,14 +52,10 @@ def with_owners(entries: DataFrame, wallets: DataFrame, users: DataFrame) -> Dat
 def newest_entries(ledger: DataFrame, count: int) -> DataFrame:
     """Each wallet's `count` newest entries, with the number of all its entries.
 
-    Spark applies a limit on a rank before the shuffle, so a busy wallet sends at most `count` rows
-    from each task. The total is aggregated apart, as counting over the window would prevent that.
+    The total is aggregated apart, as counting over a window would gather a busy wallet's rows.
     """
     entries = once(ledger, "id", "wallet_id", "created_at", "transaction_type", "amount")
-    newest_first = Window.partitionBy("wallet_id").orderBy(F.desc("created_at"), F.desc("id"))
-    newest = entries.withColumn("recency", F.row_number().over(newest_first)).where(
-        F.col("recency") <= count
-    )
+    newest = running.newest(entries, ["wallet_id"], ["created_at", "id"], count)
     totals = entries.groupBy("wallet_id").agg(F.count("*").alias("total_count"))
     return newest.join(totals, "wallet_id").selectExpr(
         "wallet_id",

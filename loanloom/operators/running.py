@@ -127,6 +127,21 @@ def measure(
     return result.select(*rows.columns, *measures)
 
 
+def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+    """The last `count` rows of each group, with their `recency` from 1.
+
+    Spark applies a small limit on a rank before the shuffle, so a large group sends only so many
+    rows from each task. For a limit beyond that, large groups are cut into slices instead.
+    """
+    if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+        numbered = rows.withColumn("recency", F.row_number().over(newest_first))
+    else:
+        measured = measure(rows, keys, order, _place=row_number(), _size=group_size())
+        numbered = measured.select(*rows.columns, F.expr("int(_size - _place + 1) AS recency"))
+    return numbered.where(F.col("recency") <= count)
+
+
 def _inherited(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:

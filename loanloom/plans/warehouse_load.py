@@ -8,9 +8,11 @@ from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loanloom.domain import CALENDAR_END
-from loanloom.functions.dates import date_literal, midnight
+from loanloom.domain import CALENDAR_END, HISTORY_START
+from loanloom.functions.credit import loan_date
+from loanloom.functions.dates import date_literal, key_of, midnight
 from loanloom.operators.joins import stack, without
 from loanloom.operators.versions import latest
 from loanloom.plans.run_log import Run, Step
@@ -61,9 +63,8 @@ def load_warehouse(
         landings = _extract(run, extracts, watermarks)
         users, loans = _stage(run, landings)
         if not dry_run:
-            _load_dimensions(run, users)
-            is_past = max(watermarks["app_user"], watermarks["loan"]) >= midnight(run_date)
-            _load_facts(run, users, loans, landings, is_past, quarters_until)
+            _load_dimensions(run, users, loans)
+            _load_facts(run, users, loans, landings, _is_past(run, watermarks), quarters_until)
     return run
 
 
@@ -103,13 +104,12 @@ def _stage(run: Run, landings: list[landing.Landed]) -> tuple[DataFrame, DataFra
     return staged[USER].rows, staged[LOAN].rows
 
 
-def _load_dimensions(run: Run, users: DataFrame) -> None:
+def _load_dimensions(run: Run, users: DataFrame, loans: DataFrame) -> None:
     with run.phase("load_dimensions", "load") as steps:
         ref_entries = _landed(run, "ref_entry")
-        last_day = max(CALENDAR_END, date(run.date.year, 12, 31))
         steps += _commit(
             run,
-            *dimensions.fixed_dimensions(run.store, ref_entries, last=last_day),
+            *dimensions.fixed_dimensions(run.store, ref_entries, *_years_needed(run, loans)),
             *dimensions.product_dimension(run.store, ref_entries, run.date),
             *user_history.merge(run.store, passed(users), ref_entries),
         )
@@ -123,7 +123,6 @@ def _load_facts(
     is_past: bool,
     quarters_until: int,
 ) -> None:
-    """A run date `is_past` once later rows have been loaded; its snapshot then stays as it is."""
     with run.phase("load_facts", "load") as steps:
         quotes = market.current_quotes(_landed(run, "market_rate"))
         converted = enrichment.with_usd_amount(passed(loans), quotes)
@@ -145,6 +144,24 @@ def _load_facts(
         )
 
 
+def _years_needed(run: Run, loans: DataFrame) -> tuple[date, date]:
+    """The first and last day of a calendar of whole years that holds the run and all its loans."""
+    loan_days = passed(loans).agg(F.min(loan_date()), F.max(loan_date())).first()
+    years = [day.year for day in (HISTORY_START, CALENDAR_END, run.date, *loan_days) if day]
+    return date(min(years), 1, 1), date(max(years), 12, 31)
+
+
+def _is_past(run: Run, watermarks: Mapping[str, datetime]) -> bool:
+    """Whether earlier loads have gone beyond the run's date, whose snapshot must then stay.
+
+    A full load always measures the whole extract, and so still supplies a day that has none.
+    """
+    if max(watermarks["app_user"], watermarks["loan"]) < midnight(run.date):
+        return False
+    that_day = run.store.read(snapshots.SNAPSHOTS, [key_of(run.date)])
+    return run.mode != "full" or not that_day.isEmpty()
+
+
 def _landed(run: Run, table: str) -> DataFrame:
     return landing.landed_rows(run.store, table, run.id)
 

@@ -2,11 +2,12 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.dates import day_of, time_literal
 from loanloom.functions.money import ratio_or_zero, rounded_mean
+from loanloom.operators import running
 from loanloom.operators.joins import side_by_side, stack
 
 # The counter that each outcome of a lookup adds to.
@@ -56,13 +57,9 @@ def current(events: DataFrame, minute: datetime, latency_calls: int) -> DataFram
     counts = lookups.dropDuplicates(["event_id"]).agg(
         *counters("minute_", where="is_now"), *counters("total_")
     )
-    newest_first = Window.partitionBy("outcome").orderBy(F.desc("ts"), F.desc("event_id"))
-    latencies = (
-        lookups.where("is_now AND latency_ms > 0")
-        .dropDuplicates(["event_id"])
-        .withColumn("recency", F.row_number().over(newest_first))
-        .where(F.col("recency") <= latency_calls)
-        .agg(_mean_latency("hit").alias("avg_cache_ms"), _mean_latency("miss").alias("avg_db_ms"))
+    timed = lookups.where("is_now AND latency_ms > 0").dropDuplicates(["event_id"])
+    latencies = running.newest(timed, ["outcome"], ["ts", "event_id"], latency_calls).agg(
+        _mean_latency("hit").alias("avg_cache_ms"), _mean_latency("miss").alias("avg_db_ms")
     )
     columns = []
     for prefix in ("minute_", "total_"):

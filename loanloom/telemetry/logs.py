@@ -23,7 +23,8 @@ _ERROR_CODE = r"\A\[([A-Z_]+)\]"
 
 def parse_lines(events: DataFrame) -> DataFrame:
     """One typed row per log event; one that is not a JSON object keeps only its `raw_line`."""
-    documents = events.where("kind = 'log'").withColumn("document", parse_object("line"))
+    lines = events.where("kind = 'log'")
+    documents = lines.withColumn("document", parse_object(events.sparkSession, "line"))
     fields = documents.withColumns(
         {name: read("document", path) for name, (path, read) in LINE_SCHEMA.items()}
     )

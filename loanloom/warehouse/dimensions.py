@@ -94,7 +94,9 @@ def fixed_dimensions(
     wanted = min([first, *covered]), max([last, *covered])
     if wanted != covered:
         unknown_day = date_members(store.spark, UNKNOWN_DAY, UNKNOWN_DAY)
-        writes.append(replace(DIM_DATE, stack(date_members(store.spark, *wanted), unknown_day)))
+        is_inside = wanted[0] <= UNKNOWN_DAY <= wanted[1]
+        days = stack(date_members(store.spark, *wanted), None if is_inside else unknown_day)
+        writes.append(replace(DIM_DATE, days))
     return writes
 
 

@@ -73,36 +73,37 @@ def test_contact_details(check):
     check("string", text.abbreviated("x", 3), {"abc": "abc", "abcd": "abc...", None: ""})
 
 
-def test_only_one_complete_object_parses(check):
+def test_only_one_complete_object_parses(spark, check):
     # The broken texts are made up for the test.
     good = ['{"a": 1}', " {}\n", '{"a": {"b": [1, "}"]}}', '{"a": 1, "a": 2}']
     trailing = ['{"a": 1} x', '{"a": 1}{}', '{"a": 1},2', '{"a": 1}]']
     other = ['{"a": 1', "{'a': 1}", '{"a": NaN}', '[{"a": 1}]', "null", "7", "", None]
     cases = dict.fromkeys(good, True) | dict.fromkeys(trailing + other, False)
-    check("string", documents.parse_object("x").isNotNull(), cases)
+    check("string", documents.parse_object(spark, "x").isNotNull(), cases)
 
 
-def _with_member():
-    return documents.parse_object(F.concat(F.lit('{"m": '), "x", F.lit("}")))
+@pytest.fixture
+def with_member(spark):
+    return documents.parse_object(spark, F.concat(F.lit('{"m": '), "x", F.lit("}")))
 
 
-def test_integer_members(check):
+def test_integer_members(check, with_member):
     rejected = dict.fromkeys(["5.0", "5e0", "true", "null", '"5 "', "[5]", "9" * 20])
     cases = {"5": 5, '"5"': 5, "-7": -7} | rejected
-    check("string", documents.integer_member(_with_member(), "$.m"), cases)
+    check("string", documents.integer_member(with_member, "$.m"), cases)
 
 
-def test_decimal_members(check):
+def test_decimal_members(check, with_member):
     rejected = dict.fromkeys(["9999999999999.995", "1e400", '"1,000"', '"NaN"', "true", "{}"])
     rejected['"1e999999999"'] = None
     cases = {"1.005": Decimal("1.01"), '"-2.5"': Decimal("-2.5"), "1e2": Decimal(100)} | rejected
     cases |= {'"1e-999999999"': Decimal(0), '"5e00001"': Decimal(50)}
-    check("string", documents.decimal_member(_with_member(), "$.m", money.MONEY), cases)
+    check("string", documents.decimal_member(with_member, "$.m", money.MONEY), cases)
 
 
-def test_time_members_are_utc_in_any_session_zone(check, configure):
+def test_time_members_are_utc_in_any_session_zone(check, configure, with_member):
     configure("spark.sql.session.timeZone", "America/New_York")
     moment = datetime(2025, 3, 9, 2, 30)
     same = ['"2025-03-09T02:30:00.000Z"', '"2025-03-09T04:30+02:00"', '"2025-03-09T02:30:00"']
     cases = dict.fromkeys(same, moment) | dict.fromkeys(['"2025-13-01T00:00:00Z"', '"now"', "2025"])
-    check("string", documents.utc_member(_with_member(), "$.m"), cases)
+    check("string", documents.utc_member(with_member, "$.m"), cases)

@@ -121,6 +121,15 @@ def test_as_of_join_equals_a_search(spark, lopsided, either_way):
     assert mapping(joined, "id", "version.label") == expected
 
 
+def test_many_newest_rows_are_found_without_gathering_a_group(spark, tiny_slices, configure):
+    rows = spark.range(200).selectExpr("id", "int(id > 2) AS key")
+    few = tuples(running.newest(rows, ["key"], ["id"], 5))
+    configure("spark.sql.optimizer.windowGroupLimitThreshold", 4)
+    many = running.newest(rows, ["key"], ["id"], 5)
+    assert tuples(many) == few and few[2:4] == [(2, 0, 1), (195, 1, 5)]
+    assert SLICE in executed_plan(many)
+
+
 def test_fold_equals_a_loop_when_large_orders_are_refused(spark, either_way):
     draw = random.Random(2)
     orders = [

@@ -91,7 +91,7 @@ def test_the_calendar_and_the_partitions_follow_the_years(spark, extracts, store
     loan = {"id": 1, "created_at": "2027-05-05", "updated_at": "2027-05-05"}
     source = Extracts(spark, extracts(app_user=[{"id": 1}], loan=[loan]))
     store.commit(*dimensions.fixed_dimensions(store, source.read("ref_entry")))
-    load_warehouse(source, store, "full", date(2027, 6, 1), quarters_until=2027)
+    load_warehouse(source, store, "full", MARCH, quarters_until=2027)
     assert dimensions.calendar_range(store) == (date(2024, 1, 1), date(2027, 12, 31))
     assert tuples(store.read(star.FACTS), "partition_name") == [("p2027q2",)]
     for warehouse in (None, store.root):
