@@ -29,6 +29,8 @@ SAMPLE_DOCUMENTS = 30_000
 MAX_TERMS = 1024
 RANK = 8
 THRESHOLD = 0.5
+# Letting a toxic document through counts as so many clean ones lost.
+MISS_COST = 3.0
 
 _HASH_BITS = 26
 _STEM_BYTES = (4, 6)
@@ -58,12 +60,14 @@ def fit_toxicity(
     sample_documents: int = SAMPLE_DOCUMENTS,
     max_terms: int = MAX_TERMS,
     rank: int = RANK,
+    miss_cost: float = MISS_COST,
 ) -> ToxicityModel:
     """Learn from the documents for which `labels` holds a `toxic` of 0 or 1.
 
     Other labels and null ids are ignored; of two labels for one id, 1 wins. Copies count once. At
     most `sample_documents` documents, reduced to `max_terms` terms, reach the fitting step. Without
-    any labelled document, the model scores every text below the threshold.
+    any labelled document, the model scores every text below the threshold. The fitted odds are
+    multiplied by `miss_cost`.
     """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id")
     known = for_lookup(stored(known.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))))
@@ -86,7 +90,8 @@ def fit_toxicity(
         .orderBy("draw")
         .limit(sample_documents)
     )
-    return ToxicityModel(terms, _fit(sample.toArrow(), evidence, rank))
+    machine = _fit(sample.toArrow(), evidence, rank)
+    return ToxicityModel(terms, machine._replace(bias=machine.bias + np.log(miss_cost)))
 
 
 def score_toxicity(
