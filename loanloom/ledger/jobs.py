@@ -17,7 +17,8 @@ def transfer_posting(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, day: date = BUSINESS_DATE
 ) -> DataFrame:
     """Post pending transfers as double entries, and record refusals with their deficit."""
-    return transfers.journal(transfers.post(Books.open(spark, data_dir, store_dir), day)).selectExpr(
+    decisions = transfers.post(Books.open(spark, data_dir, store_dir), day)
+    return transfers.journal(decisions).selectExpr(
         "pay_id", "direction", "account_id", "amount", "refusal AS reason", "deficit"
     )
 

@@ -6,7 +6,8 @@ sides AS (
 ), compared AS (
     SELECT pay_id, wallet_id,
            if(status = 'posted', p.amount, 0)
-               * ((wallet_id = to_account_id)::INT - (wallet_id = from_account_id)::INT) AS expected,
+               * ((wallet_id = to_account_id)::INT - (wallet_id = from_account_id)::INT)
+               AS expected,
            (SELECT coalesce(sum(e.amount), 0) FROM ledger e
             WHERE e.pay_id = p.pay_id AND e.wallet_id = sides.wallet_id) AS booked
     FROM sides JOIN decided p USING (pay_id)

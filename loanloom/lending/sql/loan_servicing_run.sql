@@ -29,5 +29,6 @@ SELECT id AS schedule_id, o.loan_id,
            AS status,
        coalesce(max(p.created_at), o.paid_at) AS paid_at
 FROM owing o
-LEFT JOIN paid p ON p.loan_id = o.loan_id AND p.reach > o.reach - owed AND p.reach - amount < o.reach
+LEFT JOIN paid p
+    ON p.loan_id = o.loan_id AND p.reach > o.reach - owed AND p.reach - amount < o.reach
 GROUP BY id, o.loan_id, owed, o.reach, o.status, o.paid_at

@@ -193,8 +193,9 @@ class TableStore:
             writer = rows.withColumn(_WRITE_NO, F.lit(number)).write.options(**unmarked)
             writer.parquet(f"{self.root}/{write.table}", "append", [column, _WRITE_NO])
         else:
-            folder = f"{self.root}/{_folder_stem(write.table, column, write.sole_partition)}{number}"
-            rows.drop(column or _DERIVED).write.options(**unmarked).parquet(folder)
+            stem = _folder_stem(write.table, column, write.sole_partition)
+            writer = (rows.drop(column) if column else rows).write.options(**unmarked)
+            writer.parquet(f"{self.root}/{stem}{number}")
         if [None] in seen.get["values"]:
             raise ValueError(f"rows of {write.table} have a null {write.partition_by}")
         partitions = [value for (value,) in seen.get["values"]]
@@ -207,7 +208,8 @@ def _table_after(write: Write, stored: Table | None) -> Table:
     partitions = {}
     if write.replaced is not None:
         _check_fit(write, stored)
-        partitions = {it: span for it, span in stored.partitions.items() if it not in write.replaced}
+        kept = stored.partitions.keys() - write.replaced
+        partitions = {value: stored.partitions[value] for value in sorted(kept)}
     for value in write.written.partitions:
         partitions[value] = [partitions.get(value, [number])[0], number]
     abandoned = [*stored.abandoned_writes, *range(stored.last_write + 1, number)]
