@@ -80,10 +80,14 @@ def join_parts(parts: pa.Array, indices: np.ndarray, offsets: np.ndarray) -> pa.
 
 
 def row_slices(texts: pa.Array, size: int = WORKING_BYTES) -> Iterator[slice]:
-    """Runs of whole rows with about `size` bytes of text each."""
+    """Runs of whole rows with about `size` bytes of text each.
+
+    After the last, Arrow hands back the memory that they used; it would else keep it for good.
+    """
     before = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     starts = np.flatnonzero(np.diff(before // size, prepend=-1)).tolist()
-    return (slice(*bounds) for bounds in pairwise([*starts, len(texts)]))
+    yield from (slice(*bounds) for bounds in pairwise([*starts, len(texts)]))
+    pa.default_memory_pool().release_unused()
 
 
 def small_batches(
