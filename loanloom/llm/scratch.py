@@ -1,6 +1,6 @@
 """Intermediate tables in the shared folder, where they outlive any executor."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from loanloom.session import passing_folder, scratch_folder, with_settings
 
+Settings = Mapping[str, str] | None
+
 # So many rows of a few fixed-width columns take some tens of megabytes on each executor.
 MAX_BROADCAST_ROWS = 250_000
 
@@ -19,10 +21,10 @@ _WHILE_WRITING = {
 }
 
 
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Write `rows` to the new `folder` as Parquet and read them back."""
+def write_table(rows: DataFrame, folder: str, settings: Settings = None) -> DataFrame:
+    """Write `rows` to the new `folder` as Parquet, under any `settings`, and read them back."""
     spark = rows.sparkSession
-    with with_settings(spark, _WHILE_WRITING):
+    with with_settings(spark, {**_WHILE_WRITING, **(settings or {})}):
         rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -41,7 +43,7 @@ def for_lookup(narrow_rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+def stored_briefly(rows: DataFrame, settings: Settings = None) -> Iterator[DataFrame]:
     """Compute `rows` once, into a table that is removed when the block ends."""
     with passing_folder(rows.sparkSession, "corpus") as folder:
-        yield write_table(rows, f"{folder}/rows")
+        yield write_table(rows, f"{folder}/rows", settings)

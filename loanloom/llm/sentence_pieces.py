@@ -9,7 +9,6 @@ are joined to the documents that use them, so no shuffle holds a row for every w
 """
 
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -31,7 +30,9 @@ BROADCAST_BYTES = 16 << 20
 LATTICE_WORD_BYTES = 256
 
 _BATCH_BYTES = 4 << 20
+# A task gets so few words that it can group their edges in memory instead of sorting them.
 _LATTICE_BYTES_PER_TASK = 400_000
+_GROUP_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "200000"}
 # An edge's label is one number: its end and its start from these bits on, and its piece's id.
 _END_BIT, _START_BIT = 42, 32
 # Follows the ids of each rare word in the list that a document receives.
@@ -49,11 +50,12 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_bytes: int = BROADCAST_
     """
     costs = model.piece_costs()
     splitter, decoder = _Splitter(model, [piece for piece, _, _ in costs]), _Decoder(model)
-    texts = docs.selectExpr("bigint(doc_id)", "xxhash64(doc_id, text) AS row_key", "text")
+    row_key = "array(nvl(doc_id, 0), xxhash64(text)) AS row_key"
+    texts = docs.selectExpr("bigint(doc_id)", row_key, "text")
     counts = texts.select("text").mapInArrow(splitter.count_words, "word string, uses bigint")
     with (
         stored_briefly(counts.groupBy("word").agg(F.sum("uses").alias("uses"))) as words,
-        _segmented(words, model, costs) as lexicon,
+        stored_briefly(_segment(words, model, costs), _GROUP_IN_MEMORY) as lexicon,
     ):
         is_common = F.col("uses") >= _least_common_uses(lexicon, broadcast_bytes)
         common = lexicon.where(is_common).select("word", "ids").toArrow().combine_chunks()
@@ -94,19 +96,13 @@ def decode(ids: Column, model: PieceModel) -> Column:
     return decode_pieces(ids)
 
 
-@contextmanager
-def _segmented(words: DataFrame, model: PieceModel, costs: list[tuple]) -> Iterator[DataFrame]:
-    """The stored words with their `ids`. A task gets few enough to group their edges in memory."""
+def _segment(words: DataFrame, model: PieceModel, costs: list[tuple]) -> DataFrame:
+    """The words with the `ids` along the cheapest path through their lattices."""
     tasks = (words.agg(F.sum(F.octet_length("word"))).first()[0] or 0) // _LATTICE_BYTES_PER_TASK
     tasks = max(tasks, words.sparkSession.sparkContext.defaultParallelism)
     lattices = _lattices(words.repartition(tasks, "word"), model, costs)
     paths = lattices.withColumn("path", _viterbi(model.is_bpe))
-    lexicon = paths.select(F.col("word").cast("binary"), "uses", _path_ids(model).alias("ids"))
-    in_memory = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "200000"}
-    with ExitStack() as tables:
-        with with_settings(words.sparkSession, in_memory):
-            lexicon = tables.enter_context(stored_briefly(lexicon))
-        yield lexicon
+    return paths.select(F.col("word").cast("binary"), "uses", _path_ids(model).alias("ids"))
 
 
 def _lattices(words: DataFrame, model: PieceModel, costs: list[tuple]) -> DataFrame:
@@ -203,7 +199,7 @@ def _ids_of_rare_words(
             uses = batch["row_key"].take(rows), places - firsts[rows], words.take(indices[places])
             yield pa.record_batch(list(uses), ["row_key", "place", "word"])
 
-    uses = texts.mapInArrow(list_uses, "row_key bigint, place bigint, word binary")
+    uses = texts.mapInArrow(list_uses, "row_key array<bigint>, place bigint, word binary")
     use = F.struct("place", F.array_append("ids", _WORD_END).alias("ids"))
     in_order = F.flatten(F.sort_array(F.collect_set(use))["ids"])
     return lookup(uses, lexicon, "word").groupBy("row_key").agg(in_order.alias("rare"))

@@ -83,8 +83,8 @@ class Vocabulary:
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`doc_id` and `ids` of every row. A null or empty text gives the end id alone."""
-    texts = docs.selectExpr("bigint(doc_id)", "text")
-    return texts.mapInArrow(vocabulary.batch_encoder(docs.sparkSession), "doc_id bigint, ids binary")
+    encode = vocabulary.batch_encoder(docs.sparkSession)
+    return docs.selectExpr("bigint(doc_id)", "text").mapInArrow(encode, "doc_id bigint, ids binary")
 
 
 class _Encoder:

@@ -69,8 +69,8 @@ def fit_toxicity(
     any labelled document, the model scores every text below the threshold. The fitted odds are
     multiplied by `miss_cost`.
     """
-    known = labels.where("toxic IN (0, 1)").groupBy("doc_id")
-    known = for_lookup(stored(known.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))))
+    known = labels.selectExpr("doc_id", "int(toxic)").where("toxic IN (0, 1)").groupBy("doc_id")
+    known = for_lookup(stored(known.agg(F.max("toxic").alias("toxic"))))
     texts = docs.selectExpr("bigint(doc_id)", "text")
     known = for_lookup(stored(_without_copies(texts.join(known, "doc_id"))))
     terms, evidence = _choose_terms(texts.join(known, "doc_id"), max_terms)

@@ -32,7 +32,8 @@ ODD_TEXTS = [
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "variant digest member holder fingerprint cleaned found bounds anchor start end rank row lane "
-    "count base turn score verdict toxic ids n_words shared row_key word code shard payload original"
+    "count base turn score verdict toxic ids n_words shared row_key word code shard payload "
+    "original offset size value path"
 ).split()
 
 

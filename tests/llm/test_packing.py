@@ -89,8 +89,8 @@ def test_one_common_length_and_clashing_columns(spark):
     lengths = [3 if n % 3 else n % 10 + 1 for n in range(900)]
     rows = [(n, 0, length) for n, length in enumerate(lengths)]
     pieces = with_clashes(small_frame(spark, rows, "doc_id bigint, piece int, length int"))
-    placed = pack(pieces.withColumn("offset", pieces.piece), 10)
-    assert placed.columns == [*pieces.columns, "sequence_id", "offset"]
+    placed = pack(pieces, 10)
+    assert placed.columns == [*pieces.drop("offset").columns, "sequence_id", "offset"]
     fills = fills_of(tuples(placed, "sequence_id", "offset", "length"))
     assert fills == best_fit_one_by_one(lengths, 10)
     with pytest.raises(ValueError, match="30 pieces"):
