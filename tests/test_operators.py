@@ -130,7 +130,8 @@ def test_many_newest_rows_are_found_without_gathering_a_group(spark, tiny_slices
     assert SLICE in executed_plan(many)
 
 
-def test_fold_equals_a_loop_when_large_orders_are_refused(spark, either_way):
+def test_fold_equals_a_loop_when_large_orders_are_refused(spark, either_way, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 220)
     draw = random.Random(2)
     orders = [
         (draw.choice([1, 1, draw.randrange(2, 20)]), n, Decimal(draw.choice([1, 2, 70, 900])) / 4)
@@ -139,7 +140,7 @@ def test_fold_equals_a_loop_when_large_orders_are_refused(spark, either_way):
     rows = small_frame(spark, orders, "wallet bigint, n bigint, amount decimal(15,2)")
 
     def spend(funds, amount):
-        return funds - amount if amount <= funds else funds
+        return funds - amount * (amount <= funds)
 
     funds, expected = defaultdict(lambda: Decimal(2000)), []
     for wallet, n, amount in orders:
