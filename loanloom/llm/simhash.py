@@ -70,8 +70,10 @@ def near_pairs(
     cells = points.select("fingerprint", _cell(F.col("fingerprint"), segment_bits).alias("cell"))
     upper = _walk(cells, (max_distance + 1) // 2, [-1], segment_bits).toDF("a", "cell")
     lower = _walk(cells, max_distance // 2, [-1, 1], segment_bits).toDF("b", "cell")
+    # Spark takes a walk to be as small as its points, though it has tens of rows for each, and
+    # would gather it on the driver for a broadcast. A merge join spills at any size.
     return (
-        upper.join(lower, "cell")
+        upper.join(lower.hint("merge"), "cell")
         .where("bit_count(a) > bit_count(b) OR bit_count(a) = bit_count(b) AND a > b")
         .where(f"bit_count(a ^ b) <= {max_distance}")
         .select("a", "b")

@@ -214,7 +214,8 @@ def _match_remaining_windows(matches: DataFrame, min_words: int) -> DataFrame:
         .withColumn("window", F.expr(f"array_join(slice(words, skipped + 1, {min_words}), ' ')"))
         .selectExpr("doc_id", "variant", "first AS start", f"first + {min_words} AS end", "window")
     )
-    earliest = windows.groupBy("window").agg(F.min("doc_id").alias("source_id"))
+    # Spark would size a broadcast by the compressed matches, which are far smaller than this.
+    earliest = windows.groupBy("window").agg(F.min("doc_id").alias("source_id")).hint("merge")
     return lookup(windows, earliest, "window").where("source_id < doc_id").drop("window")
 
 

@@ -43,6 +43,11 @@ def documents(spark: SparkSession, texts, partitions: int = 3) -> DataFrame:
     return small_frame(spark, rows, "doc_id bigint, text string").repartition(partitions)
 
 
+def unrelated_documents(spark: SparkSession, count: int) -> DataFrame:
+    """So many documents of one word each, no two alike."""
+    return spark.range(count).selectExpr("id AS doc_id", "concat('word', id) AS text")
+
+
 def with_clashes(rows: DataFrame) -> DataFrame:
     """The rows with an extra column under each of the clashing names."""
     return rows.withColumns({name: F.lit("extra") for name in CLASHING_NAMES})

@@ -6,9 +6,9 @@ import corpus_pipeline
 from loanloom.llm import jobs
 from loanloom.llm.__main__ import main
 from loanloom.llm.scratch import stored
-from loanloom.session import small_frame
+from loanloom.session import small_frame, with_settings
 from tests.helpers import mapping, tuples
-from tests.llm.samples import library_ids, prose, with_clashes
+from tests.llm.samples import library_ids, prose, unrelated_documents, with_clashes
 
 OTHER_SYLLABLES = "zch urg ebb yff och dwi pff gh"
 
@@ -58,6 +58,14 @@ def test_each_stage_acts_on_what_was_planted_for_it_and_on_nothing_else(spark):
     assert mapping(packed, "doc_id", "tokens") == dict(zip(left, sizes))
 
 
+def test_the_search_for_near_copies_needs_no_large_broadcast(spark):
+    docs = unrelated_documents(spark, 40_000)
+    copies = docs.where("doc_id < 100").withColumn("doc_id", F.col("doc_id") + 40_000)
+    with with_settings(spark, {"spark.sql.maxBroadcastTableSize": "16m"}):
+        kept = corpus_pipeline.drop_near_copies(spark, docs.union(copies), "unused")
+    assert tuple(kept.agg(F.count("*"), F.max("doc_id")).first()) == (40_000, 39_999)
+
+
 def test_the_whole_run_fills_its_sequences(spark, data_root):
     pieces = corpus_pipeline.run(spark, str(data_root / "sf0.001"))
     documents, sequences, tokens = pieces.agg(

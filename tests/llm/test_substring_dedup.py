@@ -5,7 +5,7 @@ import pytest
 
 from loanloom.llm import jobs
 from loanloom.llm.substring_dedup import find_repeats, remove_repeats
-from tests.helpers import mapping, tuples
+from tests.helpers import executed_plan, mapping, tuples
 from tests.llm.samples import ODD_TEXTS, documents, prose, stated_by_sql, with_clashes
 
 
@@ -69,3 +69,8 @@ def test_repeats_are_maximal_and_the_rest_of_a_text_stays_as_it_was(spark):
     ]
     cleaned = mapping(remove_repeats(docs, 3), "doc_id", "cleaned.text")
     assert cleaned == dict(enumerate(texts)) | {1: " x\n\ny\t", 5: "", None: "a b c"}
+
+
+def test_the_windows_of_partial_matches_are_not_broadcast(spark):
+    docs = documents(spark, [f"{prose(n, 20)} {prose(99, 15)} {prose(-n, 20)}" for n in range(30)])
+    assert "Broadcast" not in executed_plan(find_repeats(docs))
