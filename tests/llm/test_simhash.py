@@ -6,9 +6,10 @@ import pytest
 import xxhash
 
 from loanloom.llm import jobs
+from loanloom.llm.scratch import stored
 from loanloom.llm.simhash import drop_near_copies, find_near_copies, near_pairs
 from loanloom.session import small_frame
-from tests.helpers import tuples
+from tests.helpers import executed_plan, tuples
 from tests.llm.samples import ODD_TEXTS, documents, prose, table_rows, with_clashes
 
 
@@ -50,6 +51,12 @@ def test_the_grid_loses_no_pair(spark, distance, segment_bits):
     assert set(map(frozenset, found)) == set(map(frozenset, signed[near].tolist()))
 
 
+@pytest.mark.parametrize("distance", [1, 2, 3])
+def test_neighbouring_cells_are_not_broadcast_however_small_the_points_look(spark, distance):
+    points = stored(spark.range(200).selectExpr("xxhash64(id) AS fingerprint"))
+    assert "Broadcast" not in executed_plan(near_pairs(points, distance))
+
+
 def test_odd_rows_and_a_chain_of_small_edits(spark):
     words, drifting = prose(1, 900).split(), []
     for step in range(120):
