@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.llm import buffers
-from loanloom.llm.scratch import stored
+from loanloom.llm.scratch import SMALL_BATCHES, stored
 from loanloom.llm.tokenization import ID_TYPE, Vocabulary
 from loanloom.session import small_frame
 
@@ -70,7 +70,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     for any with those two names. A length that is null, below 1 or above `capacity` is an error.
     """
     spark = pieces.sparkSession
-    pieces = stored(pieces.drop("sequence_id", "offset"))
+    pieces = stored(pieces.drop("sequence_id", "offset"), SMALL_BATCHES)
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(fitting).count().collect())
     if None in histogram:

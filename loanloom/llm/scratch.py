@@ -13,6 +13,10 @@ Settings = Mapping[str, str] | None
 # So many rows of a few fixed-width columns take some tens of megabytes on each executor.
 MAX_BROADCAST_ROWS = 250_000
 
+# For steps that hand texts to Python. By default a batch takes up to 64 MB, of which each task
+# holds several copies outside the JVM's heap, where Spark neither counts nor spills them.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 _WHILE_WRITING = {
     # Once the table is written nothing reads the shuffles behind it, so their disk is freed.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -29,9 +33,9 @@ def write_table(rows: DataFrame, folder: str, settings: Settings = None) -> Data
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, settings: Settings = None) -> DataFrame:
     """Compute `rows` once, into a table that lasts as long as the application."""
-    return write_table(rows, f"{scratch_folder(rows.sparkSession, 'corpus')}/rows")
+    return write_table(rows, f"{scratch_folder(rows.sparkSession, 'corpus')}/rows", settings)
 
 
 def for_lookup(narrow_rows: DataFrame) -> DataFrame:

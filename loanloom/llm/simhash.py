@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm import buffers
 from loanloom.llm.corpus import identified, keep_only, text_variant
-from loanloom.llm.scratch import stored
+from loanloom.llm.scratch import SMALL_BATCHES, stored
 from loanloom.llm.words import split_words
 from loanloom.operators.graphs import connected_components
 from loanloom.operators.joins import lookup
@@ -91,7 +91,7 @@ def find_near_copies(
     Texts without words share the fingerprint 0 and link like any others. Rows without a `doc_id`
     are left out. Rows that share one each get their row, and may join their texts' groups.
     """
-    prints = stored(fingerprints(docs, shingle_words))
+    prints = stored(fingerprints(docs, shingle_words), SMALL_BATCHES)
     points = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     links = near_pairs(points, max_distance, segment_bits)
     for end in ("a", "b"):

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm import buffers
 from loanloom.llm.corpus import identified, text_variant, unused_name
-from loanloom.llm.scratch import stored, stored_briefly
+from loanloom.llm.scratch import SMALL_BATCHES, stored, stored_briefly
 from loanloom.llm.words import Words, split_words
 from loanloom.operators.joins import lookup
 
@@ -57,9 +57,9 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     texts = identified(docs).selectExpr("bigint(doc_id)", "text")
-    with stored_briefly(_list_anchors(texts, min_words)) as anchors:
+    with stored_briefly(_list_anchors(texts, min_words), SMALL_BATCHES) as anchors:
         shared = stored(_shared_anchors(anchors))
-    with stored_briefly(_seeds(texts, shared, min_words)) as seeds:
+    with stored_briefly(_seeds(texts, shared, min_words), SMALL_BATCHES) as seeds:
         matches = stored(_extend(seeds))
     long_matches = matches.where(f"source_id < doc_id AND match_end - match_start >= {min_words}")
     return _chain(

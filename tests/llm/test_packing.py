@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -95,3 +96,17 @@ def test_one_common_length_and_clashing_columns(spark):
     assert fills == best_fit_one_by_one(lengths, 10)
     with pytest.raises(ValueError, match="30 pieces"):
         pack(pieces, 9)
+
+
+def test_a_large_partition_reaches_python_a_few_megabytes_at_a_time(spark):
+    def note_size(batches):
+        for batch in batches:
+            sizes = pa.repeat(batch.nbytes, len(batch))
+            yield batch.drop_columns("text").append_column("batch_bytes", sizes)
+
+    texts = spark.range(0, 2000, numPartitions=1).selectExpr(
+        "id AS doc_id", "0 AS piece", "5 AS length", "repeat('x', 10000) AS text"
+    )
+    pieces = texts.mapInArrow(note_size, "doc_id bigint, piece int, length int, batch_bytes bigint")
+    sizes = mapping(pack(pieces, 10), "doc_id", "batch_bytes")
+    assert len(sizes) == 2000 and max(sizes.values()) < 3 << 20
