@@ -25,6 +25,7 @@ from loanloom.llm.scratch import SMALL_BATCHES, stored
 from loanloom.llm.words import split_words
 from loanloom.operators.graphs import connected_components
 from loanloom.operators.joins import lookup
+from loanloom.session import with_settings
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -35,6 +36,7 @@ SEGMENT_BITS = 2
 _SEED = 42
 # Cells are counted from the least bigint up, so that the top segment cannot overflow.
 _ORIGIN = -(2**63)
+_NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -96,9 +98,13 @@ def find_near_copies(
     links = near_pairs(points, max_distance, segment_bits)
     for end in ("a", "b"):
         links = links.join(points.toDF(end, f"node_{end}"), end).drop(end)
-    components = points.join(connected_components(links), "node", "left")
+    # All these tables grow with the corpus, and take many times their stored size once they are
+    # hashed for a broadcast. So they are merge-joined, however small they look.
+    with with_settings(docs.sparkSession, _NO_BROADCASTS):
+        linked = stored(connected_components(links))
+    components = points.join(linked.hint("merge"), "node", "left")
     components = components.selectExpr("fingerprint", "nvl(component, node) AS component_id")
-    return lookup(prints, components, "fingerprint")
+    return lookup(prints, components.hint("merge"), "fingerprint")
 
 
 def drop_near_copies(docs: DataFrame, **options) -> DataFrame:

@@ -8,9 +8,16 @@ import xxhash
 from loanloom.llm import jobs
 from loanloom.llm.scratch import stored
 from loanloom.llm.simhash import drop_near_copies, find_near_copies, near_pairs
-from loanloom.session import small_frame
+from loanloom.session import small_frame, with_settings
 from tests.helpers import executed_plan, tuples
-from tests.llm.samples import ODD_TEXTS, documents, prose, table_rows, with_clashes
+from tests.llm.samples import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    table_rows,
+    unrelated_documents,
+    with_clashes,
+)
 
 
 def fingerprint_of(text: str | None) -> int:
@@ -57,6 +64,14 @@ def test_neighbouring_cells_are_not_broadcast_however_small_the_points_look(spar
     assert "Broadcast" not in executed_plan(near_pairs(points, distance))
 
 
+def test_groups_are_found_without_room_for_any_broadcast(spark):
+    docs = unrelated_documents(spark, 300)
+    copies = docs.where("doc_id < 20").selectExpr("doc_id + 300", "text")
+    with with_settings(spark, {"spark.sql.maxBroadcastTableSize": "1"}):
+        found = tuples(find_near_copies(docs.union(copies)), "doc_id", "component_id")
+    assert found == [(n, n % 300) for n in range(320)]
+
+
 def test_odd_rows_and_a_chain_of_small_edits(spark):
     words, drifting = prose(1, 900).split(), []
     for step in range(120):
