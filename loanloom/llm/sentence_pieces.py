@@ -1,8 +1,8 @@
 """SentencePiece encoding as a relational lattice, and decoding.
 
 Normalised texts are cut into words wherever no piece could span the cut. Each distinct word of the
-corpus is then segmented once, in Spark SQL: its substrings are exploded and joined to the piece
-table, the resulting edges are grouped by word, and `aggregate` folds Viterbi over them.
+corpus is then segmented once: in Spark SQL its substrings are exploded and joined to the piece
+table and the resulting edges are grouped by word. Viterbi is then folded over batches of words.
 
 The commonest words, up to a fixed number of bytes, go back to the texts by broadcast. All others
 are joined to the documents that use them, so no shuffle holds a row for every word of the corpus.
@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm import buffers
-from loanloom.llm.piece_model import PLACES, PieceModel
+from loanloom.llm.piece_model import PieceModel
+from loanloom.llm.piece_paths import END_BIT, START_BIT, PathFinder
 from loanloom.llm.scratch import stored, stored_briefly
 from loanloom.operators.joins import lookup
 from loanloom.session import small_frame
@@ -33,12 +34,10 @@ _BATCH_BYTES = 4 << 20
 # A task gets so few words that it can group their edges in memory instead of sorting them.
 _LATTICE_BYTES_PER_TASK = 400_000
 _GROUP_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "200000"}
-# An edge's label is one number: its end and its start from these bits on, and its piece's id.
-_END_BIT, _START_BIT = 42, 32
+# So many first characters rule out most substrings that are no piece.
+_HEAD = 4
 # Follows the ids of each rare word in the list that a document receives.
 _WORD_END = -1
-# How much less likely than the rarest piece a unigram model holds an unknown character, in nats.
-_UNKNOWN_PENALTY = 10.0
 _REPLACEMENTS = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
 
@@ -100,89 +99,49 @@ def _segment(words: DataFrame, model: PieceModel, costs: list[tuple]) -> DataFra
     """The words with the `ids` along the cheapest path through their lattices."""
     tasks = (words.agg(F.sum(F.octet_length("word"))).first()[0] or 0) // _LATTICE_BYTES_PER_TASK
     tasks = max(tasks, words.sparkSession.sparkContext.defaultParallelism)
-    lattices = _lattices(words.repartition(tasks, "word"), model, costs)
-    paths = lattices.withColumn("path", _viterbi(model.is_bpe))
-    return paths.select(F.col("word").cast("binary"), "uses", _path_ids(model).alias("ids"))
+    finder = PathFinder(model, costs)
 
+    def find_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = finder.ids(batch["word"], batch["edges"])
+            yield batch.drop_columns("edges").append_column("ids", ids)
 
-def _lattices(words: DataFrame, model: PieceModel, costs: list[tuple]) -> DataFrame:
-    """Each word's `edges`: its substrings that are pieces, and its characters that are not.
+    lattices = _lattices(words.repartition(tasks, "word"), costs)
+    return lattices.withColumn("word", F.col("word").cast("binary")).mapInArrow(
+        find_paths, "word binary, uses bigint, ids array<int>"
+    )
 
-    An edge is an array of its label and its cost; merges are moved to their place in the word.
-    """
-    longest = max(len(piece) for piece, _, _ in costs)
-    piece_id = f"nvl(id, {model.processor().unk_id()})"
-    label = f"shiftleft(bigint(end), {_END_BIT}) + shiftleft(bigint(start), {_START_BIT})"
-    if model.is_bpe:
-        merges = ", ".join(f"get(cost, {turn}) + start" for turn in range(longest))
-        cost_type, edge = "array<bigint>", f"slice(array(label, {merges}), 1, end - start)"
-    else:
-        unknown_cost = max(cost for _, _, cost in costs) + _UNKNOWN_PENALTY
-        cost_type, edge = "double", f"array(label, nvl(cost, {unknown_cost}D))"
-    pieces = small_frame(words.sparkSession, costs, f"piece string, id int, cost {cost_type}")
+
+def _lattices(words: DataFrame, costs: list[tuple]) -> DataFrame:
+    """Each word's `edges`: the labels of its substrings that are pieces of several characters."""
+    ids = {piece: piece_id for piece, piece_id, _ in costs if len(piece) > 1}
+    pieces = small_frame(words.sparkSession, ids.items(), "piece string, id int")
+    label = f"shiftleft(bigint(end), {END_BIT}) + shiftleft(bigint(start), {START_BIT}) + id"
     return (
-        words.selectExpr("*", "explode(sequence(1, length(word))) AS end")
-        .selectExpr("*", f"explode(sequence(greatest(end - {longest}, 0), end - 1)) AS start")
-        .selectExpr("*", "substring(word, start + 1, end - start) AS piece")
+        _substrings(words, list(ids))
         .join(F.broadcast(pieces), "piece", "left")
-        .where("id IS NOT NULL OR end = start + 1")
-        .selectExpr("*", f"{label} + {piece_id} AS label")
-        .select("word", "uses", F.expr(edge).alias("edge"))
+        # The first substring stays in any case, so that a word without such pieces is not lost.
+        .where("id IS NOT NULL OR end = 2")
+        .select("word", "uses", F.expr(label).alias("label"))
         .groupBy("word", "uses")
-        .agg(F.collect_list("edge").alias("edges"))
+        .agg(F.collect_list("label").alias("edges"))
     )
 
 
-def _start_of(label: Column) -> Column:
-    return F.shiftright(label.cast("bigint"), _START_BIT).bitwiseAND(PLACES - 1)
-
-
-def _id_of(label: Column) -> Column:
-    return label.bitwiseAND((1 << _START_BIT) - 1)
-
-
-def _viterbi(is_bpe: bool) -> Column:
-    """The labels along the cheapest path. The fold's state lists the best path to each place.
-
-    A path is one array that starts with its cost and goes on with its labels, so that the least
-    array is the best path. Merges are smaller numbers than labels, which lets one sort place both.
-    """
-
-    def extended(path: Column, edge: Column) -> Column:
-        if is_bpe:
-            return F.sort_array(F.concat(path, edge))
-        return F.concat(F.array(path[0] + edge[1]), F.slice(path, 2, PLACES), F.array(edge[0]))
-
-    def step(best: Column, end: Column) -> Column:
-        def ends_here(edge: Column) -> Column:
-            return F.shiftright(edge[0].cast("bigint"), _END_BIT) == end
-
-        arriving = F.filter("edges", ends_here)
-        paths = F.transform(arriving, lambda edge: extended(best[_start_of(edge[0])], edge))
-        return F.concat(best, F.array(F.array_min(paths)))
-
-    def labels_of(best: Column) -> Column:
-        return F.filter(F.element_at(best, -1), lambda item: item >= 1 << _END_BIT)
-
-    empty_path = F.array().cast("array<bigint>") if is_bpe else F.array(F.lit(0.0))
-    ends = F.sequence(F.lit(1).cast("bigint"), F.length("word"))
-    return F.aggregate(ends, F.array(empty_path), step, labels_of).cast("array<bigint>")
-
-
-def _path_ids(model: PieceModel) -> Column:
-    """The ids along `path`. Where the model has pieces for bytes, they spell unknown characters."""
-    library = model.processor()
-    first_byte = library.piece_to_id("<0x00>")
-    if not library.is_byte(first_byte):
-        return F.transform("path", _id_of).cast("array<int>")
-
-    def ids_of(label: Column) -> Column:
-        digits = F.hex(F.substring("word", _start_of(label).cast("int") + 1, 1))
-        pairs = F.regexp_extract_all(digits, F.lit("(..)"))
-        spelled = F.transform(pairs, lambda pair: F.conv(pair, 16, 10).cast("bigint") + first_byte)
-        return F.when(_id_of(label) == library.unk_id(), spelled).otherwise(F.array(_id_of(label)))
-
-    return F.flatten(F.transform("path", ids_of)).cast("array<int>")
+def _substrings(words: DataFrame, pieces: list[str]) -> DataFrame:
+    """Each word's substrings, from two characters up to the longest piece with the same head."""
+    long_pieces = sorted((piece for piece in pieces if len(piece) >= _HEAD), key=len)
+    reaches = {piece[:_HEAD]: len(piece) for piece in long_pieces}
+    heads = small_frame(words.sparkSession, reaches.items(), "head string, reach int")
+    last_end = f"greatest(least(start + nvl(reach, {_HEAD - 1}), size), 2)"
+    return (
+        words.selectExpr("*", "length(word) AS size")
+        .selectExpr("*", "explode(sequence(0, greatest(size - 2, 0))) AS start")
+        .selectExpr("*", f"substring(word, start + 1, {_HEAD}) AS head")
+        .join(F.broadcast(heads), "head", "left")
+        .selectExpr("word", "uses", "start", f"explode(sequence(start + 2, {last_end})) AS end")
+        .selectExpr("*", "substring(word, start + 1, end - start) AS piece")
+    )
 
 
 def _ids_of_rare_words(

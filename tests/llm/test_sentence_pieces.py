@@ -54,6 +54,27 @@ def test_odd_rows_get_the_librarys_ids_by_join_or_broadcast(spark, model, broadc
     assert sorted(actual, key=repr) == sorted(expected, key=repr)
 
 
+def test_words_of_every_length_are_segmented_without_interpreted_lambdas(spark, model):
+    draw = random.Random(7)
+    lengths = range(1, sentence_pieces.LATTICE_WORD_BYTES + 1)
+    words = {"".join(draw.choices("aeinrst= ", k=length)) for length in lengths}
+    words |= {"𐍈", "a𐍈𐍈the", "qz", " internationalization", " représentation", " " * 256}
+    rows = small_frame(spark, [(word, 1) for word in words], "word string, uses bigint")
+    lexicon = sentence_pieces._segment(rows, model, model.piece_costs())
+    library = model.processor(normalizing=False)
+    found = {row.word.decode(): row.ids for row in lexicon.collect()}
+    assert found == {word: library.encode(word) for word in words}
+    assert "lambdafunction" not in lexicon._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_substrings_end_with_the_longest_piece_that_shares_their_head(spark):
+    words = small_frame(spark, [("abcdefg", 1)], "word string, uses bigint")
+    found = sentence_pieces._substrings(words, ["bcdeX", "bcde", "fg"]).collect()
+    assert sorted(row.piece for row in found) == (
+        "ab abc bc bcd bcde bcdef cd cde de def ef efg fg".split()
+    )
+
+
 def test_a_unigram_model_takes_the_likeliest_path(spark, tmp_path):
     draw = random.Random(5)
     pieces = ["▁", "a", "b", "c", "ab", "bc", "abc", "ca", "▁a", "▁bc", "cab", "dc"]
