Read each batch once in stream_payment_ledger_match

Symptom: The payment matching stream scanned every arriving file four times and de-duplicated each batch's payments twice.
Evidence: 1.68 million feed rows led to 15,516,499 rows read; finding the days, storing debits and both sides of the match each scanned both feeds, and stored matches were read twice.
Fix: Checkpoint the filtered batch and its distinct payments, and let the later steps share them. The joins are unchanged.
Effect: at 1 GB of input CPU 553 -> 535 s, shuffle 1.19 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 2.06 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 1810 -> 1645 s, shuffle 7.16 -> 6.28 GB, spill 0.00 -> 0.00 GB, read 18.22 -> 12.16 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 700 -> 484 s, shuffle 1.17 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 2.06 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.dates import day_of
 from loanloom.functions.money import TOTAL, or_zero
 from loanloom.operators.joins import lookup, stack
+from loanloom.session import materialize
 from loanloom.sources.store import Write
 from loanloom.streaming.batches import Stream, Target
 
@@ -51,11 +52,13 @@ def _merge_entries(target: Target, batch: DataFrame) -> list[Write]:
 
 def _merge_matches(target: Target, batch: DataFrame) -> list[Write]:
     """Match afresh the payments of the days that the batch touches, whichever side came first."""
+    # Every use of a batch scans both feeds' files again, even if it wants one side only.
+    batch = materialize(batch)
     span = target.span_of(batch, "created_at", reach=BOOKING_DELAY)
     is_debit = F.isnotnull("entry_id")
     debits = span.append_unseen(DEBITS, batch.where(is_debit), "entry_id", "created_at")
     arrived = batch.where(~is_debit).drop("entry_id")
-    payments = stack(arrived, span.stored(MATCHES)).select(arrived.columns).distinct()
+    payments = materialize(stack(arrived, span.stored(MATCHES)).select(arrived.columns).distinct())
     matches = _match(payments, stack(debits.rows, span.with_following().stored(DEBITS)))
     return [debits, span.rewrite(MATCHES, matches, "created_at")]
 

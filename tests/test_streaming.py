@@ -145,6 +145,36 @@ def test_a_booking_after_midnight_survives_a_later_batch_for_the_day_before(feed
     assert mapping(stored(money.MATCHES), "pay_id", "result") == {1: "matched", 2: "unbooked"}
 
 
+def test_matching_reads_each_arriving_row_once(feed):
+    payments = [{"pay_id": 1}, {"pay_id": 2}]
+    debits = [{"id": n, "pay_id": n, "amount": -10} for n in range(3)]
+    query = feed("payment_matches", payment=payments, transaction_ledger=debits)
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 5
+
+
+def test_matching_keeps_payments_with_null_keys_or_a_reused_id(feed, stored):
+    payments = [
+        {"pay_id": None},
+        {"pay_id": 1, "from_account_id": None},
+        {"pay_id": 2},
+        {"pay_id": 2, "amount": 20},
+        {"pay_id": 3, "status": None},
+    ]
+    debits = [
+        {"id": 1, "pay_id": None, "amount": -10},
+        {"id": 2, "pay_id": 1, "amount": -10, "wallet_id": None},
+        {"id": 3, "pay_id": 2, "amount": -10},
+    ]
+    feed("payment_matches", payment=payments * 2, transaction_ledger=debits * 2)
+    feed("payment_matches", payment=[], transaction_ledger=[])
+    assert tuples(stored(money.MATCHES), "pay_id", "amount", "bookings", "result") == [
+        (None, 10, 0, "unbooked"),
+        (1, 10, 0, "unbooked"),
+        (2, 10, 2, "amount_differs"),
+        (2, 20, 2, "matched"),
+    ]
+
+
 def test_a_session_runs_on_through_midnight(spark, feed, store):
     for number, time in enumerate(["02 00:15", "01 23:45", "02 00:46"]):
         feed("user_sessions", audit_log=[{"id": number, "created_at": f"2025-01-{time}"}])
