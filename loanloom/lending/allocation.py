@@ -1,7 +1,6 @@
 """What posted repayments paid for: interest or principal, and which instalment."""
 
-from collections.abc import Sequence
-
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +41,7 @@ def allocate(payments: DataFrame, schedule: DataFrame) -> DataFrame:
     owed = agreed_instalments(schedule).withColumns(
         {"interest": interest, "cents": interest + principal}
     )
-    return fill_instalments(_receipts(payments), owed).drop("paid_at")
+    return fill_instalments(materialize(_receipts(payments)), owed).drop("paid_at")
 
 
 def fill_instalments(payments: DataFrame, instalments: DataFrame) -> DataFrame:
@@ -53,19 +52,17 @@ def fill_instalments(payments: DataFrame, instalments: DataFrame) -> DataFrame:
     that it overlaps. Every overlap begins where a payment or an instalment begins, so one walk
     along those starting points finds them all without pairing.
     """
-    paid = payments.withColumn("cents", to_hundredths("amount"))
-    receipts = _end_to_end(paid, PAYMENT_ORDER).selectExpr(
-        "loan_id", "start", "pay_id AS id", "struct(pay_id, created_at AS paid_at, end) AS payment"
-    )
-    # The hash never decides the order; slicing samples by it, ahead of the search for doubles.
-    owed = instalments.withColumn("number_hash", F.xxhash64("loan_id", "installment_number"))
-    oldest_first = ["due_date", "installment_number", "number_hash"]
-    dues = _end_to_end(owed.where("cents > 0"), oldest_first).selectExpr(
-        "loan_id", "start", "id", "struct(id, start + interest AS interest_end, end) AS instalment"
-    )
-    starts = stack(receipts, dues).withColumn("is_payment", F.isnotnull("payment"))
+    # Unlike a checkpoint, this keeps the rows partitioned by loan, which saves the walk a shuffle.
+    starts = _starting_points(_end_to_end(payments, instalments)).persist(StorageLevel.DISK_ONLY)
+    try:
+        return materialize(_walk(starts))
+    finally:
+        starts.unpersist()
+
+
+def _walk(starts: DataFrame) -> DataFrame:
     walked = running.measure(
-        materialize(starts),
+        starts,
         ["loan_id"],
         ["start", "is_payment", "id"],
         paying=running.last_known("payment"),
@@ -88,10 +85,48 @@ def _receipts(payments: DataFrame) -> DataFrame:
     return receipts.select("loan_id", *PAYMENT_ORDER, "amount")
 
 
-def _end_to_end(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add where each row's `cents` start and end in its loan's running total."""
-    totals = running.measure(rows, ["loan_id"], order, end=running.total("cents"))
-    return totals.withColumn("start", F.col("end") - F.col("cents"))
+def _end_to_end(payments: DataFrame, instalments: DataFrame) -> DataFrame:
+    """Each loan's payments and then its instalments, with the cents `paid` and `owed` so far."""
+    receipts = payments.select(
+        "loan_id",
+        F.lit(False).alias("is_instalment"),
+        F.col("created_at").alias("paid_at"),
+        F.col("pay_id").alias("turn"),
+        to_hundredths("amount").alias("pays"),
+    )
+    dues = instalments.where("cents > 0").selectExpr(
+        "loan_id",
+        "true AS is_instalment",
+        "due_date",
+        # The hash never decides the order; slicing samples by it, ahead of the search for doubles.
+        "bigint(hash(loan_id)) + installment_number AS turn",
+        "cents AS owes",
+        "interest",
+        "id",
+    )
+    return running.measure(
+        stack(receipts, dues),
+        ["loan_id"],
+        ["is_instalment", "paid_at", "due_date", "turn"],
+        paid=running.total("pays"),
+        owed=running.total("owes"),
+    )
+
+
+def _starting_points(totals: DataFrame) -> DataFrame:
+    """Where each payment starts, and each instalment that the payments reach.
+
+    Instalments come last, so their `paid` is all that the loan has received.
+    """
+    return totals.where("NOT is_instalment OR owed - owes < paid").selectExpr(
+        "loan_id",
+        "if(is_instalment, owed - owes, paid - pays) AS start",
+        "NOT is_instalment AS is_payment",
+        "if(is_instalment, id, turn) AS id",
+        "if(is_instalment, NULL, struct(turn AS pay_id, paid_at, paid AS end)) AS payment",
+        "if(is_instalment, struct(id, owed - owes + interest AS interest_end, owed AS end), NULL)"
+        " AS instalment",
+    )
 
 
 def _repay(balance: Integers, amount: Integers, rate: Integers) -> Integers:
