Shuffle fewer whole instalments in loan_servicing_run

Symptom: Servicing loans shuffled about four times as much as its input holds, most of it instalment rows.
Evidence: Of 122 MB shuffled on 0.03 GB of input, the search for doubled instalments took 43 MB, carrying settled ones whole and the id beside every column. Joining instalments to their payments took 23 MB, as it ran once for the table and again for the result.
Fix: Send only the keys of settled instalments through that search, and the other columns of owing ones as one value. Join to the payments once, and take both outputs from that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 623 -> 592 s, shuffle 1.08 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.37 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 117 -> 107 MB; at 6 GB of input CPU 1493 -> 1281 s, shuffle 8.01 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.22 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 319 -> 336 MB; with hot keys, at 1 GB of input CPU 560 -> 567 s, shuffle 0.95 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.37 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 117 -> 101 MB.

@@ -29,11 +29,17 @@ DAYS_UNTIL_DEFAULT = 120
 
 def owing_instalments(schedule: DataFrame) -> DataFrame:
     """The agreed instalments of which something is still `unpaid`."""
-    unpaid = F.col("total_amount") - or_zero("paid_amount")
+    unpaid = (F.col("total_amount") - or_zero("paid_amount")).cast(TOTAL)
+    is_owing = F.col("status").isin("pending", "partial", "overdue") & (unpaid > 0)
+    keys = "loan_id", "installment_number", "id"
+    # A settled entry still hides its later doubles, but needs only its keys for that. The other
+    # columns travel as one, because the search for doubles shuffles the id again with each column.
+    details = F.when(is_owing, F.struct(*schedule.drop(*keys).columns))
     return (
-        agreed_instalments(schedule)
-        .withColumn("unpaid", unpaid.cast(TOTAL))
-        .where("status IN ('pending', 'partial', 'overdue') AND unpaid > 0")
+        agreed_instalments(schedule.select(*keys, details.alias("details")))
+        .where("details IS NOT NULL")
+        .select(*keys, "details.*")
+        .withColumn("unpaid", unpaid)
     )
 
 
@@ -55,9 +61,9 @@ def service(books: Books, day: date) -> DataFrame:
     )
     filled = allocation.fill_instalments(new, dues)
     (shares,) = books.store.write_ahead(append(INSTALMENT_PAYMENTS, filled))
-    after = after_payments(owing, shares.rows)
+    after = materialize(after_payments(owing.drop("unpaid"), shares.rows))
     widened = {name: F.col(name).cast(TOTAL) for name in after.columns if name.endswith("_amount")}
-    changed = after.where("applied > 0").withColumns(widened).drop("unpaid", "applied")
+    changed = after.where("applied > 0").withColumns(widened).drop("applied")
     books.store.commit(
         receipts,
         *postings,
@@ -69,7 +75,7 @@ def service(books: Books, day: date) -> DataFrame:
         "id AS schedule_id",
         "loan_id",
         "nvl(applied, 0) AS applied",
-        f"cast(unpaid - nvl(applied, 0) AS {TOTAL}) AS amount_due",
+        f"cast(total_amount - nvl(paid_amount, 0) AS {TOTAL}) AS amount_due",
         "status",
         "paid_at",
     )
@@ -79,8 +85,9 @@ def judge_loans(
     loans: DataFrame, schedule: DataFrame, day: date, days_until_default: int
 ) -> DataFrame:
     """Each active loan with its arrears at the start of `day` and the `new_status` they lead to."""
+    needed = "due_date", "total_amount", "paid_amount", "status"
     arrears = (
-        owing_instalments(schedule)
+        owing_instalments(schedule.select("id", "loan_id", "installment_number", *needed))
         .where(F.col("due_date") < date_literal(day))
         .groupBy(F.col("loan_id").alias("id"))
         .agg(money_sum("unpaid").alias("overdue"), F.min("due_date").alias("due_since"))

@@ -7,9 +7,10 @@ import pytest
 
 from loanloom.audit import trail
 from loanloom.ledger import books
-from loanloom.lending import jobs
+from loanloom.lending import jobs, servicing
 from loanloom.risk.jobs import delinquency_report, payments_due
-from tests.helpers import mapping, texts, tuples
+from loanloom.sources.extracts import Extracts
+from tests.helpers import executed_plan, frame, mapping, texts, tuples
 
 TERMS = {"principal_amount": 100_000, "interest_rate_apr": 12.345, "term_months": 2}
 KINDS = ["amortizing", "Interest_Only", "BULLET"]
@@ -108,6 +109,50 @@ def test_a_paid_instalment_leaves_the_worklists_for_good(spark, extracts, store,
     assert mapping(stored(books.LOANS), "id", "outstanding_balance") == {1: 800}
 
 
+def test_only_the_first_entry_of_an_instalment_can_owe(spark):
+    schedule = [
+        instalment(1, status="paid"),
+        instalment(1, id=11),
+        instalment(2, paid_amount=10, paid_at="2025-02-03", status="Partial"),
+        instalment(2, id=12, status="paid"),
+        instalment(3, status=None),
+        instalment(3, id=13),
+        instalment(4, total_amount=None),
+        instalment(5, id=None),
+        instalment(6, loan_id=None, installment_number=None, due_date=None),
+    ]
+    owing = servicing.owing_instalments(frame(spark, "repayment_schedule", schedule * 2))
+    assert texts(owing) == [
+        "- - 6 - 100.00 10.00 110.00 - - pending 2025-01-01 00:00:00 110.00",
+        "1 2 2 2025-02-01 100.00 10.00 110.00 10.00 2025-02-03 00:00:00 partial"
+        " 2025-01-01 00:00:00 100.00",
+    ]
+    assert texts(servicing.owing_instalments(frame(spark, "repayment_schedule", []))) == []
+
+
+def test_the_search_for_doubles_does_not_shuffle_the_id_with_every_column(spark):
+    owing = servicing.owing_instalments(frame(spark, "repayment_schedule", [instalment(1)]))
+    assert executed_plan(owing).count("partial_min_by") == 2
+
+
+def test_the_result_reuses_the_join_that_changed_the_instalments(spark, extracts):
+    folder = extracts(
+        loan=[{"id": 1}],
+        wallet_account=[{"id": 1, "balance": 200}],
+        repayment_schedule=[instalment(1), instalment(2)],
+        payment=[repayment(1, 40)],
+    )
+    plan = executed_plan(jobs.loan_servicing_run(spark, folder))
+    assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_arrears_are_judged_without_reading_the_other_columns(spark, extracts):
+    source = Extracts(spark, extracts(loan=[{"id": 1}], repayment_schedule=[instalment(1)]))
+    schedule = source.read("repayment_schedule")
+    plan = executed_plan(servicing.judge_loans(source.loans(), schedule, date(2026, 1, 1), 120))
+    assert "total_amount" in plan and "interest_amount" not in plan and "paid_at" not in plan
+
+
 def test_loans_are_closed_and_audited_once(spark, extracts, store, stored):
     balances = {1: 0, 2: None, 3: 5, 4: 5}
     folder = extracts(
